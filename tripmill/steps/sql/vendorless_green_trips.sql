@@ -1,0 +1 @@
+SELECT * FROM ${declared_green_trips} WHERE vendorid IS NULL
