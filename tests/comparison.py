@@ -6,9 +6,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripmill.crosscheck import crosscheck_sql
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a dataset."""
@@ -44,3 +47,12 @@ def _same(left, right) -> bool:
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
+
+
+def select(data_dir: str, statement: str, query: str = "SELECT * FROM rows") -> pd.DataFrame:
+    """Run ``query`` in DuckDB, where ``rows`` is the result of a named cross-check statement."""
+    return run_sql(data_dir, f"WITH rows AS ({crosscheck_sql(statement)}) {query}").to_pandas()
+
+
+def to_pandas(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().to_pandas()

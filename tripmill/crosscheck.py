@@ -9,13 +9,15 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def crosscheck_names() -> set[str]:
+    """The names of all statements."""
+    return set(_FILES)
 
 
 def crosscheck_sql(name: str) -> str:
     """The complete statement for the result called ``name``."""
-    found = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
-    if len(found) != 1:
-        raise LookupError(f"expected one statement called {name}, found {len(found)}")
-    text = found[0].read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{crosscheck_sql(match[1])})", text)

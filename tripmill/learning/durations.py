@@ -20,10 +20,9 @@ _CATEGORIES = ("service_type", *ROUTE, "boroughs", "hour_of_day")
 def train_duration_model(fact: DataFrame, path: str) -> None:
     """Fit and store a linear model of the logarithm of the duration.
 
-    Congestion multiplies a duration rather than adding to it, hence the logarithm. Huber's loss
-    keeps meters that were left running from bending the fit.
+    Congestion multiplies a duration rather than adding to it, hence the logarithm.
     """
-    regression = LinearRegression(labelCol="log_seconds", loss="huber", regParam=1e-3, maxIter=40)
+    regression = LinearRegression(labelCol="log_seconds", solver="l-bfgs", regParam=1e-3, maxIter=40)
     examples = _examples(fact).withColumn("log_seconds", F.ln("actual_seconds"))
     fit_and_store([hashed_features(_NUMBERS, _CATEGORIES), regression], examples, path)
 

@@ -28,15 +28,17 @@ def surcharge_effect(fact: DataFrame, start: date = SURCHARGE_START, weeks: int
     """Compare the change in covered zones, over ``weeks`` either side of ``start``, with others'.
 
     There is one row for ``log_pickups`` and one for ``card_tip_rate``. Covered zones are compared
-    with unaffected zones of the same size class, and count by their trips. The ``effect`` is the
-    surcharge's if both kinds of zone would have moved alike without it; its standard error treats
+    with unaffected zones of the nearest size class, and count by their trips. The ``effect`` is
+    the surcharge's if both kinds of zone would have moved alike without it; its standard error treats
     each zone as one observation. A ``start`` at which nothing changed makes a placebo test.
     """
     zones = materialize(_zone_changes(fact, start, timedelta(weeks=weeks)))
-    # The busiest zones are all covered, so they join the largest class that can be compared with.
     comparable = zones.where("NOT covered").groupBy("size_class").count().where("count > 1")
-    largest = comparable.agg(F.max("size_class")).first()[0]
-    changes = zones.withColumn("size_class", F.least("size_class", F.lit(largest))).unpivot(
+    sizes = F.lit(sorted(row.size_class for row in comparable.collect())).cast("array<bigint>")
+    nearest = F.array_min(
+        F.transform(sizes, lambda size: F.array(F.abs(size - F.col("size_class")), size))
+    )[1]
+    changes = zones.withColumn("size_class", nearest).unpivot(
         ["covered", "size_class", "trips"], ["log_pickups", "card_tip_rate"], "outcome", "change"
     )
 

@@ -12,7 +12,6 @@ from tripmill.maintenance.fact_store import Correction, FactStore
 from tripmill.maintenance.zone_editions import count_touching_trips, merge_edition
 from tripmill.operators.rows import conform, union_all
 from tripmill.plans.facts import ROUTE
-from tripmill.plans.queries import open_dataset
 from tripmill.plans.staging import meter_records, read_meter_records, read_staged
 from tripmill.schemas import GREEN, TAXI_SERVICES, YELLOW, Service
 from tripmill.session import run_concurrently
@@ -74,7 +73,7 @@ def merge_zone_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup merged with the downloaded edition, and the trips that each zone touches."""
     lines = dataset.read_table(spark, data_dir, dataset.ZONE_CSV)
     merged = merge_edition(
-        open_dataset(spark, data_dir), lines.withColumnRenamed("line_no", "position")
+        dataset.open_dataset(spark, data_dir), lines.withColumnRenamed("line_no", "position")
     )
     return count_touching_trips(merged, read_staged(spark, data_dir, *ROUTE))
 

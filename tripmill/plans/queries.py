@@ -9,18 +9,9 @@ from tripmill.plans.fhv import build_fact_fhv_trips
 from tripmill.plans.revenue import build_monthly_zone_revenue
 from tripmill.plans.staging import publish_staging_view
 from tripmill.plans.zones import build_dim_zones
-from tripmill.schemas import FHV, GREEN, TAXI_SERVICES, YELLOW, ZONE_SCHEMA, Service
+from tripmill.schemas import FHV, GREEN, TAXI_SERVICES, YELLOW
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.dataset import ZONE_LOOKUP, table_path
-
-
-def open_dataset(spark: SparkSession, data_dir: str, *services: Service) -> Warehouse:
-    """A scratch warehouse that names a dataset's zone lookup and trip tables where they lie."""
-    warehouse = Warehouse.scratch(spark)
-    schemas = {ZONE_LOOKUP: ZONE_SCHEMA} | {service.table: service.schema for service in services}
-    for name, schema in schemas.items():
-        warehouse.register_external(table_path(data_dir, name), name, schema)
-    return warehouse
+from tripmill.sources.dataset import open_dataset
 
 
 def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:

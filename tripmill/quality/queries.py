@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.rows import require, union_all
 from tripmill.plans.facts import FACT_KEY, FACT_TRIPS, ROUTE, read_fact
-from tripmill.plans.queries import open_dataset
 from tripmill.plans.staging import (
     STAGED_COLUMNS,
     TRIP_KEY,
@@ -31,7 +30,7 @@ from tripmill.schemas import (
     YELLOW,
 )
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.dataset import read_table, read_trips, read_zones
+from tripmill.sources.dataset import open_dataset, read_table, read_trips, read_zones
 
 ACCEPTED_CODES = {
     "payment_type": tuple(PAYMENT_TYPES),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmill.functions.columns import among
-from tripmill.operators.rows import no_rows
+from tripmill.operators.rows import conform, no_rows
 from tripmill.sources import files
 
 Partition = tuple
@@ -48,7 +48,7 @@ class PartitionedTable:
 
     def write(self, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for. Hot ones are written by many tasks."""
-        df.select(*self.schema.names).hint("rebalance", *self.partition_by).write.save(
+        conform(df, self.schema).hint("rebalance", *self.partition_by).write.save(
             self.path,
             format="parquet",
             mode="overwrite",

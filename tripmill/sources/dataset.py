@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.schemas import ZONE_SCHEMA, Service
+from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.parquet import read_conformed, read_declared
 
 ZONE_LOOKUP = "zone_lookup"
@@ -47,5 +48,14 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, ZONE_LOOKUP), ZONE_SCHEMA)
 
 
+def open_dataset(spark: SparkSession, data_dir: str, *services: Service) -> Warehouse:
+    """A scratch warehouse that names the zone lookup and some trip tables where they lie."""
+    warehouse = Warehouse.scratch(spark)
+    schemas = {ZONE_LOOKUP: ZONE_SCHEMA} | {service.table: service.schema for service in services}
+    for name, schema in schemas.items():
+        warehouse.register_external(table_path(data_dir, name), name, schema)
+    return warehouse
+
+
 def _reissue_path(data_dir: str, service: Service) -> str:
     return table_path(data_dir, f"{service.name}_reissued")

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.ingest.loading import consolidate, store_by_pickup_date
 from tripmill.operators.rows import union_all
 from tripmill.period import REPORTING_PERIOD
-from tripmill.plans.queries import open_dataset
 from tripmill.plans.staging import meter_records, stage_trips
 from tripmill.schemas import FHV, GREEN, TAXI_SERVICES, YELLOW, Service
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.scratch import new_folder
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.dataset import read_reissues, read_table, table_path
+from tripmill.sources.dataset import open_dataset, read_reissues, read_table, table_path
 from tripmill.sources.monthly import read_months
 from tripmill.sources.parquet import read_declared
 from tripmill.sources.replay import replay_monthly_files
