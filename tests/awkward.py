@@ -63,6 +63,7 @@ _HOT_SPOTS = [
 ]
 _TICK = timedelta(microseconds=1)
 _DURATIONS = [timedelta(minutes=n) for n in (-5, 0, 5, 5, 10, 10, 15, 30, 60, 360, 2000)]
+_FRACTIONS = [0.5, 2.5, -1.5, NAN, INF]
 _AMOUNTS = [0.0, -0.0, -7.5, 0.01, 4.9999999995, 12.299999999999999, 50.0, 1000.0, 1000.5, NAN, INF]
 
 
@@ -104,7 +105,8 @@ class _Maker:
 
     def fhv_trip(self) -> dict:
         base = self.pick("HX001", "HX001", "hx001 ", " HX002", "hx002\t", "00123", "é1", "", "  ")
-        return self.journey(FHV) | {"dispatching_base_num": base, "sr_flag": self.pick(1, 1, 2, None)}
+        shared = self.pick(1, 1, 2, None)
+        return self.journey(FHV) | {"dispatching_base_num": base, "sr_flag": shared}
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         """Add copies that differ from a row in at most one column."""
@@ -140,7 +142,7 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> None:
 
     issues = [(date(2019, 3, 1), 1), (date(2019, 3, 1), 3), (date(2019, 8, 1), 1)]
     reissued = [
-        row | {"passenger_count": make.pick(*[row["passenger_count"]] * 20, 0.5, 2.5, -1.5, NAN, INF)}
+        row | {"passenger_count": make.pick(*[row["passenger_count"]] * 20, *_FRACTIONS)}
         for issue in issues
         for row in make.reissue(yellow, YELLOW, *issue)
     ]

@@ -20,7 +20,7 @@ UNKNOWN_ZONE = 8
 
 
 def trip(pickup: str | None, minutes: float = 10, month: str | None = None, **columns) -> dict:
-    """A raw row that suits any service. It comes in its pickup's month unless ``month`` is given."""
+    """A raw row that suits any service, in the file of ``month`` or else of its pickup."""
     start = datetime.fromisoformat(pickup) if pickup else None
     end = start + timedelta(minutes=minutes) if start else None
     row = {

@@ -47,7 +47,8 @@ def test_sampled_revenue_lies_within_its_standard_error(spark, dataset):
     exact = select(
         dataset,
         "period_trips",
-        """SELECT service_type, pickup_month, count(*) AS size, sum(total_amount)::DOUBLE AS revenue,
+        """SELECT service_type, pickup_month, count(*) AS size,
+                  sum(total_amount)::DOUBLE AS revenue,
                   stddev(total_amount) AS deviation
            FROM rows WHERE total_amount IS NOT NULL GROUP BY ALL""",
     )
@@ -70,7 +71,8 @@ def test_samples_are_exact_in_size_even_and_repeatable(spark):
 
     rows = spark.range(30_005).selectExpr("id", "if(id < 30000, 'hot', NULL) AS stratum")
     sample = draw(rows)
-    assert values(sample.groupBy("stratum").count(), "stratum", "count") == [("hot", 3000), (None, 1)]
+    sizes = values(sample.groupBy("stratum").count(), "stratum", "count")
+    assert sizes == [("hot", 3000), (None, 1)]
     thirds = sample.where("stratum = 'hot'").groupBy(F.expr("id DIV 10000")).count()
     assert values(thirds, "count") == pytest.approx([1000] * 3, abs=100)
     assert_same_rows(draw(rows.repartition(5)), sample)

@@ -38,16 +38,19 @@ def test_tariff_is_the_least_squares_fit(spark, dataset):
     trips = select(
         dataset,
         "period_trips",
-        f"""SELECT service_type, date_trunc('quarter', pickup_date)::DATE AS quarter, 1 AS flag_drop,
-                   trip_distance::DOUBLE AS miles, seconds / 60 AS minutes, fare_amount::DOUBLE AS fare
+        f"""SELECT service_type, date_trunc('quarter', pickup_date)::DATE AS quarter,
+                   1 AS flag_drop, trip_distance::DOUBLE AS miles, seconds / 60 AS minutes,
+                   fare_amount::DOUBLE AS fare
             FROM rows WHERE {TIMED} AND ratecodeid = 1 AND fare > 0 AND fare <= 1000""",
     )
     expected = {}
     for quarter, group in trips.groupby(["service_type", "quarter"]):
         if len(group) >= 20:
-            rates, squares, *_ = np.linalg.lstsq(group[["flag_drop", "miles", "minutes"]], group.fare)
-            expected[quarter] = pytest.approx((len(group), *rates, (squares[0] / len(group)) ** 0.5))
-    assert {row[:2]: row[2:] for row in queries.fit_fare_tariff(spark, dataset).collect()} == expected
+            inputs = group[["flag_drop", "miles", "minutes"]]
+            rates, (squares,), *_ = np.linalg.lstsq(inputs, group.fare)
+            expected[quarter] = pytest.approx((len(group), *rates, (squares / len(group)) ** 0.5))
+    fits = queries.fit_fare_tariff(spark, dataset).collect()
+    assert {row[:2]: row[2:] for row in fits} == expected
 
 
 @pytest.mark.parametrize("miles", [lambda minutes: minutes / 10, lambda minutes: 0.1])
@@ -65,7 +68,8 @@ def test_predicted_durations_beat_the_median(spark, medium_dataset):
     is_later = trips.pickup_datetime >= "2020-10-01"
     found = to_pandas(queries.predict_trip_duration(spark, medium_dataset))
     later = trips[is_later]
-    assert sorted(zip(found.tripid, found.actual_seconds)) == sorted(zip(later.tripid, later.seconds))
+    expected = sorted(zip(later.tripid, later.seconds))
+    assert sorted(zip(found.tripid, found.actual_seconds)) == expected
     error = (found.predicted_seconds - found.actual_seconds).abs().mean(skipna=False)
     assert error <= 0.45 * (trips.seconds[~is_later].median() - found.actual_seconds).abs().mean()
 
@@ -118,7 +122,9 @@ def test_training_without_trips_is_refused(fact, tmp_path):
 
 def test_inferred_boroughs_beat_the_commonest_one(spark, medium_dataset):
     rides = select(
-        medium_dataset, "known_zones", "FROM fhv_tripdata LEFT JOIN rows ON locationid = pulocationid"
+        medium_dataset,
+        "known_zones",
+        "FROM fhv_tripdata LEFT JOIN rows ON locationid = pulocationid",
     )
     examples = rides.borough[rides.source_month < date(2020, 10, 1)].dropna()
     found = to_pandas(queries.infer_fhv_pickup_borough(spark, medium_dataset))
@@ -141,7 +147,8 @@ def test_forecast_beats_repeating_the_last_week(spark, request, size):
     assert sorted(keys) == [(z, first + timedelta(n)) for z in sorted(active) for n in range(28)]
     assert list(found.actual_trips) == [counts.get(key, 0) for key in keys]
     assert (found.forecast_trips >= 0).all()
-    naive = [counts.get((zone, first + timedelta((day - first).days % 7 - 7)), 0) for zone, day in keys]
+    last_week = [(zone, first + timedelta((day - first).days % 7 - 7)) for zone, day in keys]
+    naive = [counts.get(key, 0) for key in last_week]
     error = np.linalg.norm(found.forecast_trips - found.actual_trips)
     assert error < np.linalg.norm(naive - found.actual_trips)
 
@@ -156,7 +163,8 @@ def test_forecast_follows_trend_and_weekdays_and_ignores_the_future(spark):
     found = to_pandas(forecast_demand(daily, history).sort("pickup_date"))
     np.testing.assert_allclose(found.forecast_trips, found.actual_trips, rtol=0.02)
     blind = forecast_demand(daily.where(history.contains("pickup_date")), history)
-    np.testing.assert_allclose(to_pandas(blind.sort("pickup_date")).forecast_trips, found.forecast_trips)
+    unseen = to_pandas(blind.sort("pickup_date"))
+    np.testing.assert_allclose(unseen.forecast_trips, found.forecast_trips)
 
 
 def test_every_zone_is_in_the_cluster_with_the_nearest_centre(spark, dataset):
@@ -165,7 +173,7 @@ def test_every_zone_is_in_the_cluster_with_the_nearest_centre(spark, dataset):
     hourly = hourly[hourly.sum(axis=1) >= 20]
     profiles = hourly.div(hourly.sum(axis=1), axis=0)
 
-    found = to_pandas(queries.cluster_zone_profiles(spark, dataset)).sort_values("pickup_locationid")
+    found = to_pandas(queries.cluster_zone_profiles(spark, dataset).sort("pickup_locationid"))
     assert list(found.pickup_locationid) == list(hourly.index)
     assert list(found.trips) == list(hourly.sum(axis=1))
     assert list(found.peak_hour) == list(hourly.idxmax(axis=1))
@@ -184,13 +192,14 @@ def test_equal_profiles_share_a_cluster_even_if_that_leaves_fewer(spark):
         for zone, hour in [(1, 8), (2, 23), (3, 8), (4, 23), (5, 8)]
     ]
     found = cluster_zones(fact_of(spark, trips), min_trips=1)
-    assert values(found, "pickup_locationid", "cluster_id") == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 1)]
+    clusters = dict(values(found, "pickup_locationid", "cluster_id"))
+    assert clusters == {1: 1, 2: 2, 3: 1, 4: 2, 5: 1}
 
 
 @pytest.mark.parametrize(
     ("fault", "reason"),
     [
-        ({"fare_amount": "fare_amount + 900", "total_amount": "total_amount + 900"}, "fare_for_distance"),
+        ({name: f"{name} + 900" for name in ("fare_amount", "total_amount")}, "fare_for_distance"),
         ({"dropoff_datetime": "dropoff_datetime + INTERVAL 9 DAY"}, "time_for_distance"),
         ({"total_amount": "total_amount + 400"}, "total_for_charges"),
     ],
@@ -208,7 +217,7 @@ def test_planted_faults_come_first_with_their_reason(fact, fault, reason):
 
 
 def test_surcharge_effect_recovers_a_planted_drop_despite_a_common_trend(spark):
-    # Everywhere demand rises by a quarter and tips by 2 points; covered zones lose 20% and 3 points.
+    # Everywhere demand rises by a quarter and tips by 2 points. Covered zones lose 20% and 3.
     trips = (
         spark.range(0, 200_000, numPartitions=4)
         .selectExpr(

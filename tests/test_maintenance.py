@@ -33,7 +33,8 @@ def billed(store):
     """Each month's total, which the fact table and the revenue table must agree on."""
     in_fact = store.fact.read().groupBy("pickup_month").agg(F.sum("total_amount").alias("total"))
     totals = values(in_fact, "month(pickup_month)", "total")
-    assert values(store.revenue.read(), "month(revenue_month)", "revenue_monthly_total_amount") == totals
+    revenue = store.revenue.read()
+    assert values(revenue, "month(revenue_month)", "revenue_monthly_total_amount") == totals
     return dict(totals)
 
 
@@ -69,7 +70,8 @@ def test_a_copy_in_another_file_takes_over_from_a_withdrawn_trip(spark, store):
 def test_a_reissue_of_only_vendorless_rows_empties_its_month(spark, store):
     correction = store.apply_reissues(records(spark, trip(JANUARY, vendorid=None)))
     assert values(correction.trips, "action") == ["delete"]
-    store.merge_delivery(records(spark, trip("2019-01-20 10:00", month="2019-03", total_amount=1.0)))
+    late = trip("2019-01-20 10:00", month="2019-03", total_amount=1.0)
+    store.merge_delivery(records(spark, late))
     assert billed(store) == {1: 1, 2: 10}
 
 

@@ -82,7 +82,10 @@ def test_only_a_stray_green_dropoff_is_an_error(warehouse):
 
 
 def test_checks_can_be_declared_on_any_table(warehouse):
-    checks = [Unique(YELLOW.table, YELLOW.pickup), NotNull(YELLOW.table, "vendorid", severity="warn")]
+    checks = [
+        Unique(YELLOW.table, YELLOW.pickup),
+        NotNull(YELLOW.table, "vendorid", severity="warn"),
+    ]
     report = run_checks(warehouse.table, checks)
     assert values(report, "check_name", "failures", "status") == [
         ("not_null", 1, "warn"),

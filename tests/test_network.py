@@ -50,7 +50,8 @@ def test_ranks_solve_the_linear_system(spark, dataset):
 def test_ranks_with_sinks_islands_and_a_cycle(spark):
     pairs = [(1, 2), (2, 1), (3, 1), (3, 4), (3, 4), (5, 5), (6, 7)]
     ranks = to_pandas(rank_zones(routes(spark, pairs))).sort_values("locationid")
-    np.testing.assert_allclose(ranks.score, solve_page_rank(trip_matrix(*zip(*pairs))[1]), rtol=1e-8)
+    _, matrix = trip_matrix(*zip(*pairs))
+    np.testing.assert_allclose(ranks.score, solve_page_rank(matrix), rtol=1e-8)
 
 
 def test_travel_times_match_floyd_warshall(spark, dataset):
@@ -108,7 +109,8 @@ def test_communities_beat_the_boroughs_and_no_move_improves_them(spark, dataset)
     members = pd.get_dummies(found.community_id).to_numpy(float)
     lookup = select(dataset, "known_zones").set_index("locationid")
     boroughs = pd.get_dummies(lookup.borough[ids]).to_numpy(float)
-    assert np.trace(members.T @ excess @ members) >= np.trace(boroughs.T @ excess @ boroughs) - 1e-12
+    gain = np.trace(members.T @ excess @ members) - np.trace(boroughs.T @ excess @ boroughs)
+    assert gain >= -1e-12
     affinity = 2 * excess @ members
     assert (affinity.max(axis=1) - (affinity * members).sum(axis=1)).max() <= 1e-6
 

@@ -1,5 +1,6 @@
 """The general operators against the plain loops that they stand for."""
 
+import itertools
 import random
 from datetime import datetime, timedelta
 
@@ -9,9 +10,15 @@ from pyspark.sql import functions as F
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from tripmill.operators.changes import apply_changes, find_changes
-from tripmill.operators.dedup import keep_first, keep_preferred, number_rows
+from tripmill.operators.dedup import keep_first, keep_preferred
 from tripmill.operators.joins import join_next_event, join_null_safe
-from tripmill.operators.running import nearest_rank, order_statistics, running_totals, sum_nearby
+from tripmill.operators.running import (
+    nearest_rank,
+    number_rows,
+    order_statistics,
+    running_totals,
+    sum_nearby,
+)
 
 EVENTS = "key bigint, time timestamp_ntz, n bigint"
 
@@ -22,7 +29,8 @@ def events(seed, count=300):
     start = datetime(2019, 3, 9, 20)
     offsets = [timedelta(minutes=10 * rng.randrange(300)) for _ in range(count)]
     nudge = [timedelta(microseconds=n) for n in (-1, 0, 0, 1)]
-    return [(rng.choice([1, 1, 2]), start + o + rng.choice(nudge), rng.randrange(3)) for o in offsets]
+    times = [start + offset + rng.choice(nudge) for offset in offsets]
+    return [(rng.choice([1, 1, 2]), time, rng.randrange(3)) for time in times]
 
 
 def test_keep_first_puts_numbers_before_nan_before_null(spark):
@@ -31,23 +39,23 @@ def test_keep_first_puts_numbers_before_nan_before_null(spark):
     assert values(kept, "key", "string(x)") == [(1, "NaN"), (None, "2.0")]
 
 
-def test_rows_are_numbered_through_their_copies(spark):
-    rows = [(1, 5), (1, None), (1, 5), (1, 2), (None, 7), (None, 7)]
-    numbered = number_rows(frame(spark, rows, "key bigint, x bigint"), ["key"])
-    assert values(numbered, "key", "x", "rn") == [
-        (1, 2, 1),
-        (1, 5, 2),
-        (1, 5, 3),
-        (1, None, 4),
-        (None, 7, 1),
-        (None, 7, 2),
+def test_rows_are_numbered_in_order_through_long_runs_of_copies(spark):
+    rows = [*events(6), *[(1, datetime(2019, 3, 10, 12), 0)] * 25_000, (1, None, 1), (1, None, 0)]
+    in_order = sorted(rows, key=lambda row: (row[0], row[1] or datetime.max, row[2]))
+    expected = [
+        (*row, number)
+        for _, of_key in itertools.groupby(in_order, key=lambda row: row[0])
+        for number, row in enumerate(of_key, start=1)
     ]
+    numbered = number_rows(frame(spark, rows, EVENTS), ["key"], "time")
+    assert values(numbered, "key", "time", "n", "rn") == expected
 
 
 def test_keep_preferred_follows_each_direction_and_lets_nulls_lose(spark):
-    rows = [(1, None, 0, "a"), (1, -(2**63), 0, "b"), (1, 9, None, "c"), (1, 9, 4, "e"), (1, 9, 4, "d")]
+    losers = [(1, None, 0, "a"), (1, -(2**63), 0, "b"), (1, 9, None, "c"), (1, 9, 4, "e")]
+    rows = [*losers, (1, 9, 4, "d")]
     df = frame(spark, rows, "key bigint, high bigint, low bigint, label string")
-    best = keep_preferred(df, ["key"], {"high": "greatest", "low": "least"}, F.count("*").alias("n"))
+    best = keep_preferred(df, ["key"], {"high": "greatest", "low": "least"}, F.expr("count(*) n"))
     assert values(best, *best.columns) == [(1, 9, 4, "d", 5)]
     for preference in ({"high": "newest"}, {"label": "greatest"}):
         with pytest.raises(ValueError):

@@ -8,7 +8,7 @@ import pytest
 from tests.builders import plan
 from tests.comparison import assert_same_rows
 from tripmill.catalog import named_queries
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import read_fact
 from tripmill.plans.revenue import monthly_zone_revenue
 from tripmill.reports import queries as reports

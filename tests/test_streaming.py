@@ -90,7 +90,7 @@ def test_offending_rows_are_kept_with_the_rules_they_break(spark, run, source, t
     assert values(offenders, "broken_rules") == ["null_vendor,orphan_dropoff"]
 
 
-def test_a_closed_month_is_written_once_and_later_rows_are_adjustments(spark, run, source, tmp_path):
+def test_a_month_is_closed_once_and_later_rows_are_adjustments(spark, run, source, tmp_path):
     def january():
         books = run(close_months, service=YELLOW).where("pickup_month = '2019-01-01'")
         return values(books, "booked_rows", "late_rows", "is_closed")

@@ -23,7 +23,7 @@ def trip_quantiles(
     measures: Sequence[str] = ("trip_distance", "fare_amount", "total_amount"),
     percents: Sequence[int] = (50, 90, 99),
 ) -> DataFrame:
-    """Approximate quantiles of ``measures`` per service and borough; each is a value that occurs."""
+    """Approximate quantiles of ``measures`` per service and borough; each is an actual value."""
     market = ("service_type", "pickup_borough")
     fractions = [percent / 100 for percent in percents]
 

@@ -61,7 +61,7 @@ def month_number(time: ColumnOrName) -> Column:
 
 
 def months_earlier(value: str, series: Sequence[str], month: str, months: int = 1) -> Column:
-    """A monthly series' value exactly so many calendar months earlier; null if it has no row then."""
+    """A series' value exactly so many calendar months earlier; null if it has no row then."""
     then = Window.partitionBy(*series).orderBy(month_number(month)).rangeBetween(-months, -months)
     return F.first(value).over(then)
 

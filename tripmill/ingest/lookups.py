@@ -59,7 +59,7 @@ def land_zone_file(source: str, lake: Lake) -> DataFrame:
 
 
 def load_zone_lookup(warehouse: Warehouse, source: str) -> DataFrame:
-    """Replace the warehouse's zone lookup by a CSV file, with decimal ids, or by a Parquet table."""
+    """Replace the warehouse's zone lookup by a CSV file, with decimal ids, or a Parquet table."""
     if source.endswith(".csv"):
         column_types = ZONE_NAME_TYPES | {"locationid": NUMERIC}
         return load_seed(warehouse, source, ZONE_LOOKUP, column_types, PLAIN_DECIMAL)

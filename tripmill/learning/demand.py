@@ -45,10 +45,11 @@ def forecast_demand(daily: DataFrame, history: Period, horizon_days: int = 28) -
     expected = F.col("share") * F.lit(city_by_weekday)[weekday]
     lift = (F.col("by_weekday")[weekday] + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
     horizon = Period(history.end, history.end + timedelta(days=horizon_days))
+    actual = daily.where(horizon.contains("pickup_date"))
     return (
         zones.select("*", F.posexplode(F.lit(city)).alias("days_ahead", "city_trips"))
         .withColumn("pickup_date", F.date_add(F.lit(history.end), "days_ahead"))
-        .join(daily.where(horizon.contains("pickup_date")), ["pickup_locationid", "pickup_date"], "left")
+        .join(actual, ["pickup_locationid", "pickup_date"], "left")
         .select(
             "pickup_locationid",
             "pickup_date",

@@ -22,8 +22,8 @@ def train_duration_model(fact: DataFrame, path: str) -> None:
 
     Congestion multiplies a duration rather than adding to it, hence the logarithm.
     """
-    regression = LinearRegression(labelCol="log_seconds", solver="l-bfgs", regParam=1e-3, maxIter=40)
-    examples = _examples(fact).withColumn("log_seconds", F.ln("actual_seconds"))
+    regression = LinearRegression(solver="l-bfgs", regParam=1e-3, maxIter=40)
+    examples = _examples(fact).withColumn("label", F.ln("actual_seconds"))
     fit_and_store([hashed_features(_NUMBERS, _CATEGORIES), regression], examples, path)
 
 
@@ -32,7 +32,8 @@ def predict_durations(fact: DataFrame, path: str) -> DataFrame:
     longest = math.log(MAX_DURATION.total_seconds())
     seconds = F.exp(F.greatest(F.least("prediction", F.lit(longest)), F.lit(0)))
     scored = PipelineModel.load(path).transform(_examples(fact))
-    return scored.select("service_type", "tripid", "actual_seconds", seconds.alias("predicted_seconds"))
+    predicted = seconds.alias("predicted_seconds")
+    return scored.select("service_type", "tripid", "actual_seconds", predicted)
 
 
 def _examples(fact: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models, each fitted to a dataset. Trained models are stored in scratch space and read back."""
+"""The models, each fitted to a dataset. Trained ones are stored in scratch space and read back."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Estimate what the congestion surcharge did to demand and tipping, by difference in differences."""
+"""What the congestion surcharge did to demand and tipping, by difference in differences."""
 
 from __future__ import annotations
 
@@ -28,8 +28,8 @@ def surcharge_effect(fact: DataFrame, start: date = SURCHARGE_START, weeks: int
     """Compare the change in covered zones, over ``weeks`` either side of ``start``, with others'.
 
     There is one row for ``log_pickups`` and one for ``card_tip_rate``. Covered zones are compared
-    with unaffected zones of the nearest size class, and count by their trips. The ``effect`` is
-    the surcharge's if both kinds of zone would have moved alike without it; its standard error treats
+    with unaffected zones of the nearest size class, and count by their trips. The ``effect`` is the
+    surcharge's if both kinds of zone would have moved alike without it; its standard error treats
     each zone as one observation. A ``start`` at which nothing changed makes a placebo test.
     """
     zones = materialize(_zone_changes(fact, start, timedelta(weeks=weeks)))
@@ -59,7 +59,8 @@ def surcharge_effect(fact: DataFrame, start: date = SURCHARGE_START, weeks: int
     )
 
     def pooled(value: str, power: int = 1) -> Column:
-        return F.sum(F.col("treated.trips") ** power * F.expr(value)) / F.sum("treated.trips") ** power
+        weight = F.col("treated.trips")
+        return F.sum(weight**power * F.expr(value)) / F.sum(weight) ** power
 
     effect = pooled("treated.mean - control.mean")
     error = F.sqrt(pooled("treated.variance + control.variance", power=2))
@@ -92,7 +93,8 @@ def _zone_changes(fact: DataFrame, start: date, span: timedelta) -> DataFrame:
 
     def tip_rate(in_span: Column) -> Column:
         counted = in_span & has_known_tip()
-        return money.ratio(*(F.sum(F.when(counted, F.col(n))) for n in ("tip_amount", "fare_amount")))
+        tips, fares = (F.when(counted, F.col(name)) for name in ("tip_amount", "fare_amount"))
+        return money.ratio(F.sum(tips), F.sum(fares))
 
     zones = fact.groupBy("pickup_locationid").agg(
         covered.alias("covered"),

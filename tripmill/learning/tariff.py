@@ -15,7 +15,9 @@ from tripmill.schemas import STANDARD_RATE
 _COLLINEAR = 1e-12
 
 
-def fit_tariff(fact: DataFrame, min_trips: int = 20, period: Period = REPORTING_PERIOD) -> DataFrame:
+def fit_tariff(
+    fact: DataFrame, min_trips: int = 20, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """Least-squares ``base_fare``, ``per_mile`` and ``per_minute`` for each service and quarter.
 
     Only plausible trips at the standard rate count. All groups are fitted in one aggregation, by

@@ -30,7 +30,9 @@ def hashed_features(numbers: Sequence[str], categories: Sequence[str]) -> Featur
     )
 
 
-def fit_and_store(stages: Sequence[Estimator | Transformer], examples: DataFrame, path: str) -> None:
+def fit_and_store(
+    stages: Sequence[Estimator | Transformer], examples: DataFrame, path: str
+) -> None:
     """Fit the stages to ``examples``, and store the model in place of any earlier one."""
     if examples.isEmpty():
         raise ValueError("there are no trips to train on")

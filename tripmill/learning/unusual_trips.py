@@ -7,79 +7,88 @@ treats missing, zero and negative values as bins like any other.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import money
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import join_null_safe
 from tripmill.operators.running import cumulative_counts
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import trip_seconds
-from tripmill.schemas import CHARGES
+from tripmill.quality.fares import unexplained_total
+from tripmill.session import run_concurrently
 from tripmill.sinks.scratch import materialize
 
 _BINS_PER_DOUBLING = 2
+_SHOWN = ("service_type", "tripid", "pickup_datetime", "trip_distance", "total_amount")
 
-
-def _aspects() -> dict[str, tuple[Column, Column]]:
-    """For each aspect: what makes trips comparable in it, and the bin that a trip falls into."""
-
-    def magnitude(value: Column) -> Column:
-        number = value.cast("double")
-        return (F.signum(number) * F.ceil(F.log2(1 + F.abs(number)) * _BINS_PER_DOUBLING)).cast("int")
-
-    def key(*parts: Column | str) -> Column:
-        return F.struct(*parts).cast("string")
-
-    miles = magnitude(F.col("trip_distance"))
-    tip_tenths = money.ratio("tip_amount", "fare_amount") * 10
-    unbilled = money.subtract("total_amount", money.add(*map(money.or_zero, CHARGES)))
-    return {
-        "fare_for_distance": (key("ratecodeid", miles), key(magnitude(F.col("fare_amount")))),
-        "distance_for_route": (key("pickup_locationid", "dropoff_borough"), key(miles)),
-        "time_for_distance": (key(F.hour("pickup_datetime"), miles), key(magnitude(trip_seconds()))),
-        "payment_and_tip": (key("service_type"), key("payment_type", magnitude(tip_tenths))),
-        "total_for_charges": (key("service_type", "vendorid"), key(magnitude(unbilled))),
-    }
-
-
-def learn_normal_trips(fact: DataFrame) -> DataFrame:
-    """The model: each bin's ``surprise``, in bits against the commonest bin among its ``peers``."""
-    cells = [
-        F.struct(F.lit(name).alias("aspect"), peers.alias("peers"), bin_.alias("bin"))
-        for name, (peers, bin_) in _aspects().items()
-    ]
-    histograms = fact.select(F.inline(F.array(*cells))).groupBy("aspect", "peers", "bin").count()
-    commonest = F.max("count").over(Window.partitionBy("aspect", "peers"))
-    return histograms.withColumn("surprise", F.log2(commonest / F.col("count"))).drop("count")
+# For each aspect of a trip: the traits that make trips comparable, and those that are judged.
+ASPECTS = {
+    "fare_for_distance": (("ratecodeid", "miles"), ("fare",)),
+    "distance_for_route": (("pickup_locationid", "dropoff_borough"), ("miles",)),
+    "time_for_distance": (("hour", "miles"), ("seconds",)),
+    "payment_and_tip": (("service_type",), ("payment_type", "tip_share")),
+    "total_for_charges": (("service_type", "vendorid"), ("unbilled",)),
+}
 
 
 def rank_unusual_trips(fact: DataFrame) -> DataFrame:
     """Every trip with its ``score``, the aspect that adds most to it, and its ``review_rank``.
 
-    Rank 1 is the most unusual trip, and equal scores share a rank.
+    An aspect adds how much rarer the trip's bin is than the commonest one among comparable trips,
+    in bits. Rank 1 is the most unusual trip, and equal scores share a rank.
     """
-    model = materialize(learn_normal_trips(fact))
-    aspects = _aspects()
-    for name, (peers, bin_) in aspects.items():
-        bins = model.where(F.col("aspect") == name).selectExpr("peers", "bin", f"surprise AS {name}")
-        placed = fact.withColumns({"peers": peers, "bin": bin_})
-        fact = placed.join(broadcast_if_small(bins), ["peers", "bin"])
-
-    strongest = F.greatest(*aspects)
-    reason = F.coalesce(*(F.when(F.col(name) == strongest, name) for name in aspects))
-    scored = materialize(
-        fact.select(
-            "service_type",
-            "tripid",
-            "pickup_datetime",
-            "trip_distance",
-            "total_amount",
-            F.round(sum(map(F.col, aspects)), 2).alias("score"),
-            F.when(strongest > 0, reason).alias("main_reason"),
-        )
+    trips = materialize(_traits(fact))
+    histograms = run_concurrently(fact.sparkSession, partial(_learn, trips), ASPECTS)
+    for histogram, (peers, judged) in zip(histograms, ASPECTS.values()):
+        trips = join_null_safe(trips, broadcast_if_small(histogram), [*peers, *judged])
+
+    strongest = F.greatest(*ASPECTS)
+    reason = F.coalesce(*(F.when(F.col(name) == strongest, name) for name in ASPECTS))
+    scored = trips.select(
+        *_SHOWN,
+        (F.rint(sum(map(F.col, ASPECTS)) * 100) / 100).alias("score"),
+        F.when(strongest > 0, reason).alias("main_reason"),
     )
     ranks = cumulative_counts(scored, [], "score").selectExpr(
         "score", "rows_overall - rows_so_far + 1 AS review_rank"
     )
     ranked = scored.join(broadcast_if_small(materialize(ranks)), "score")
     return ranked.select(*scored.columns, "review_rank")
+
+
+def _traits(fact: DataFrame) -> DataFrame:
+    """The trips with their measures cut into bins that widen with the magnitude."""
+
+    def binned(value: Column) -> Column:
+        number = value.cast("double")
+        doublings = F.log2(1 + F.abs(number))
+        return (F.signum(number) * F.ceil(doublings * _BINS_PER_DOUBLING)).cast("int")
+
+    measures = {
+        "miles": F.col("trip_distance"),
+        "fare": F.col("fare_amount"),
+        "seconds": trip_seconds(),
+        "tip_share": money.ratio("tip_amount", "fare_amount") * 10,
+        "unbilled": unexplained_total(),
+    }
+    return fact.select(
+        *_SHOWN,
+        "vendorid",
+        "ratecodeid",
+        "payment_type",
+        "pickup_locationid",
+        "dropoff_borough",
+        F.hour("pickup_datetime").alias("hour"),
+        *(binned(value).alias(name) for name, value in measures.items()),
+    )
+
+
+def _learn(trips: DataFrame, aspect: str) -> DataFrame:
+    """An aspect's histograms, with each bin's surprise in the column named after the aspect."""
+    peers, judged = ASPECTS[aspect]
+    commonest = F.max("count").over(Window.partitionBy(*peers))
+    bins = trips.groupBy(*peers, *judged).count()
+    return materialize(bins.withColumn(aspect, F.log2(commonest / F.col("count"))).drop("count"))

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import picked_up_in
+from tripmill.session import run_concurrently
 from tripmill.sinks.scratch import materialize
 
 _HOURS = range(24)
-_SEEDS = range(20)
+_STARTS = 6
 
 
 def cluster_zones(
     fact: DataFrame, clusters: int = 4, min_trips: int = 20, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
-    """K-means over the zones' shares of pickups by hour; a cluster is named after its smallest id."""
+    """K-means over the zones' shares of pickups by hour. A cluster goes by its smallest id."""
     hourly = [F.count_if(F.col("hour") == hour) for hour in _HOURS]
     zones = materialize(
         picked_up_in(fact, period)
@@ -44,13 +45,17 @@ def cluster_zones(
 
 
 def _assign(zones: DataFrame, clusters: int) -> DataFrame:
-    """Add each zone's ``cluster``. A start that ends with an empty cluster is tried again."""
+    """Add each zone's ``cluster``, from the tightest of several starts that fills them all."""
     if zones.select("profile").distinct().count() <= clusters:
         return zones.withColumn("cluster", F.col("profile"))
     points = zones.withColumn("features", array_to_vector(F.col("profile")))
-    for seed in _SEEDS:
+
+    def fit(seed: int) -> KMeansModel:
         k_means = KMeans(k=clusters, predictionCol="cluster", seed=seed, maxIter=500, tol=1e-9)
-        model = k_means.fit(points.sortWithinPartitions("pickup_locationid"))
-        if all(model.summary.clusterSizes):
-            return model.transform(points)
-    raise RuntimeError(f"k-means found no division into {clusters} non-empty clusters")
+        return k_means.fit(points.sortWithinPartitions("pickup_locationid"))
+
+    models = run_concurrently(zones.sparkSession, fit, range(_STARTS))
+    filled = [model for model in models if all(model.summary.clusterSizes)]
+    if not filled:
+        raise RuntimeError(f"k-means found no division into {clusters} non-empty clusters")
+    return min(filled, key=lambda model: model.summary.trainingCost).transform(points)

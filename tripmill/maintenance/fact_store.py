@@ -7,6 +7,7 @@ brought up to date from its own meter records, and no other month is read or wri
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,12 @@ from tripmill.plans.facts import FACT_COLUMNS, FACT_KEY, fact_trips, pickup_mont
 from tripmill.plans.revenue import REVENUE_KEY, monthly_zone_revenue
 from tripmill.plans.staging import STAGED_COLUMNS, SURVIVOR_ORDER, TRIP_KEY, meter_records
 from tripmill.schemas import GREEN
-from tripmill.sinks.partitioned import PartitionedTable, partitions_of
+from tripmill.sinks.partitioned import BatchLedger, Partition, PartitionedTable
 from tripmill.sinks.scratch import materialize
 
 SERVICE_MONTH = ("service_type", "pickup_month")
 _FILE = ("service_type", "source_month")
-_MONTH_OF_FILE = (*SERVICE_MONTH, "source_month")
+_FILE_MONTH = (*_FILE, "pickup_month")
 
 
 @dataclass(frozen=True)
@@ -40,21 +41,23 @@ class Correction:
 
 
 class FactStore:
-    """Three tables under ``root``, each partitioned by service and pickup month.
+    """The tables ``fact`` and ``revenue`` under ``root``, partitioned by service and pickup month.
 
-    ``records`` keeps the meter records of every merged file. The losers of deduplication are among
-    them, because one of those can win once a correction withdraws the survivor. ``fact`` and
-    ``revenue`` follow from ``records`` alone, so any step that was stopped can be run again.
+    Both follow from a log of the delivered meter records, to which deliveries are only ever added,
+    so any job that was stopped can be run again. The log keeps the losers of deduplication too:
+    one of those can win once a correction withdraws the survivor.
     """
 
     def __init__(self, spark: SparkSession, root: str, zones: DataFrame) -> None:
-        self.zones = zones
-        records = contenders(meter_records(no_rows(spark, GREEN.file_schema), GREEN, "source_month"))
+        self._zones = zones
+        empty_file = no_rows(spark, GREEN.file_schema)
+        records = contenders(meter_records(empty_file, GREEN, "source_month"))
         fact = self._fact_of(records)
         revenue = revenue_by_service_month(fact)
-        self.records = PartitionedTable(spark, f"{root}/records", records.schema, _MONTH_OF_FILE)
         self.fact = PartitionedTable(spark, f"{root}/fact", fact.schema, SERVICE_MONTH)
         self.revenue = PartitionedTable(spark, f"{root}/revenue", revenue.schema, SERVICE_MONTH)
+        self._records = BatchLedger(spark, f"{root}/records", records.schema, SERVICE_MONTH)
+        self._files = BatchLedger(spark, f"{root}/files", records.select(*_FILE_MONTH).schema)
 
     def merge_delivery(self, delivery: DataFrame) -> None:
         """Merge the meter records of some whole monthly files, told apart by ``source_month``.
@@ -62,33 +65,45 @@ class FactStore:
         New trips are inserted. A late repeat replaces the stored trip if it wins under the staging
         rule, and deletes it if it wins but lies in an unknown zone.
         """
-        records = contenders(delivery)
-        months = partitions_of(records, SERVICE_MONTH)
-        self.records.write(records)
-        self.fact.replace(months, self._fact_of(self.records.read(months)))
+        months, fact = self._take_in(delivery)
+        self.fact.replace(months, fact)
         self.revenue.replace(months, revenue_by_service_month(self.fact.read(months)))
 
     def apply_reissues(self, reissued: DataFrame) -> Correction:
-        """Let corrected files take the place of those of the same service and ``source_month``.
-
-        The old records are replaced last: until then they tell a rerun which months to correct.
-        """
-        is_withdrawn = among(_FILE, partitions_of(reissued, _FILE))
-        withdrawn = partitions_of(self.records.read().where(is_withdrawn), _MONTH_OF_FILE)
-        records = contenders(reissued)
-        months = partitions_of(records, SERVICE_MONTH) | {partition[:2] for partition in withdrawn}
-
+        """Let corrected files take the place of those of the same service and ``source_month``."""
+        months, after = self._take_in(reissued)
         before = self.fact.read(months)
-        after = self._fact_of(self.records.read(months).where(~is_withdrawn).unionByName(records))
         changes = materialize(find_changes(before, after, FACT_KEY, ["first_source_month"]))
         self.fact.replace(months, apply_changes(before, changes, FACT_KEY))
 
         revenue = materialize(revenue_by_service_month(self.fact.read(months)))
         restated = materialize(restatement(self.revenue.read(months), revenue))
         self.revenue.replace(months, revenue)
+        trips = changes.where("action != 'touch'").select(*FACT_COLUMNS, "action")
+        return Correction(trips, restated)
 
-        self.records.replace(withdrawn, records)
-        return Correction(changes.where("action != 'touch'").select(*FACT_COLUMNS, "action"), restated)
+    def _take_in(self, delivery: DataFrame) -> tuple[set[Partition], DataFrame]:
+        """Log a delivery; return the months it touches and the fact rows that they now have.
+
+        Of each file only the version delivered last counts, and the months that its earlier
+        versions had rows for are touched as well. A delivery takes effect with its entry in the
+        list of files, which has one row per file and pickup month.
+        """
+        earlier = self._files.read().collect()
+        number = max([time.time_ns(), *(entry.batch_id + 1 for entry in earlier)])
+        self._records.record(contenders(delivery), number)
+        self._files.record(delivery.select(*_FILE, pickup_month()).distinct(), number)
+
+        entries = sorted(self._files.read().collect(), key=lambda entry: entry.batch_id)
+        latest = {(entry.service_type, entry.source_month): entry.batch_id for entry in entries}
+        months = {
+            (entry.service_type, entry.pickup_month)
+            for entry in entries
+            if latest[entry.service_type, entry.source_month] == number
+        }
+        versions = [(batch_id, *file) for file, batch_id in latest.items()]
+        current = self._records.read(months).where(among(("batch_id", *_FILE), versions))
+        return months, self._fact_of(current)
 
     def _fact_of(self, records: DataFrame) -> DataFrame:
         """The fact rows of ``records``, each with the first file that mentions its trip."""
@@ -97,7 +112,7 @@ class FactStore:
         survivors = keep_preferred(records, TRIP_KEY, staging_rule, first_file)
         kept = ("first_source_month", "pickup_month")
         staged = project(survivors, STAGED_COLUMNS, "service_type", *kept)
-        return fact_trips(staged, self.zones, *kept)
+        return fact_trips(staged, self._zones, *kept)
 
 
 def contenders(records: DataFrame) -> DataFrame:
@@ -114,8 +129,9 @@ def restatement(old: DataFrame, new: DataFrame) -> DataFrame:
     """The groups whose trip count or billed total differs between two revenue tables."""
 
     def figures(revenue: DataFrame, version: str) -> DataFrame:
-        published = revenue.select(*REVENUE_KEY, "total_monthly_trips", "revenue_monthly_total_amount")
-        return published.toDF(*REVENUE_KEY, f"{version}_trips", f"{version}_total")
+        trips = F.col("total_monthly_trips").alias(f"{version}_trips")
+        total = F.col("revenue_monthly_total_amount").alias(f"{version}_total")
+        return revenue.select(*REVENUE_KEY, trips, total)
 
     change = money.subtract(money.or_zero("new_total"), money.or_zero("old_total"))
     return (

@@ -31,7 +31,8 @@ def merge_monthly_fact(spark: SparkSession, data_dir: str, deliveries: int = 2)
     months = sorted(month for (month,) in partitions_of(records, ["source_month"]))
     size = max(math.ceil(len(months) / deliveries), 1)
     for first in range(0, len(months), size):
-        store.merge_delivery(records.where(F.col("source_month").isin(months[first : first + size])))
+        delivered = F.col("source_month").isin(months[first : first + size])
+        store.merge_delivery(records.where(delivered))
     return store.fact.read().drop("pickup_month")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import money
 from tripmill.functions.columns import among
-from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.rows import conform, require
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.schemas import Service
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.partitioned import partitions_of

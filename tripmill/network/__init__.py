@@ -1,5 +1,6 @@
 """The city as a network of zones that are linked by trips.
 
 Every job here first reduces the trips to one row per route, and then iterates on those rows with
-joins. Each pass ends in a table in the shared folder, which keeps plans short and outlives executors.
+joins. Each pass ends in a table in the shared folder, which keeps plans short and outlives
+executors.
 """

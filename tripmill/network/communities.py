@@ -62,8 +62,9 @@ def _move(zones: DataFrame, moves: int) -> DataFrame:
 def _appraise(zones: DataFrame, links: DataFrame, ends: int, min_gain: float) -> _Division:
     """Find each zone's best ``target`` community and its ``gain``; ``ends`` is twice the trips.
 
-    A zone's affinity to a community is the modularity that it adds by being in it. Some neighbouring
-    community always has a positive affinity and no other one has, so only those are looked at.
+    A zone's affinity to a community is the modularity that it adds by being in it. Some
+    neighbouring community always has a positive affinity and no other one has, so only those are
+    looked at.
     """
     homes = zones.selectExpr("locationid AS neighbour", "community AS target")
     options = (

@@ -2,54 +2,49 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import ROUTE
 from tripmill.sinks.scratch import materialize
 
 _STEPS_PER_PASS = 8
 
 
-def rank_zones(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def rank_zones(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each zone's PageRank ``score``, with links weighted by trips, and its ``inbound_trips``.
 
     Trips within a zone make no link, and a zone without outgoing links spreads its score evenly.
-    Iteration ends when a step moves the scores by no more than ``tolerance`` in all.
+    Whatever is spread evenly only scales the result, so it is enough to solve ``score = 1 +
+    damping * received`` and to divide by the total. Iteration ends when a step would move the
+    scores by no more than ``tolerance`` in all.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    links = materialize(_links(fact))
-    scores = links.groupBy(F.col("target").alias("zone")).agg(
-        F.lit(1.0).alias("score"), F.lit(0.0).alias("previous"), F.max("is_sink").alias("is_sink")
-    )
-    score = F.col("score")
-    while True:
-        zones, mass, stranded, moved = scores.agg(
-            F.count("*"),
-            F.sum(score),
-            F.sum(F.when(F.col("is_sink"), score).otherwise(0)),
-            F.sum(F.abs(score - F.col("previous"))),
-        ).first()
-        if not zones or moved <= tolerance * mass:
-            break
-        even_share = ((1 - damping) * mass + damping * stranded) / zones
-        for _ in range(_STEPS_PER_PASS):
-            scores = _step(scores, links, damping, even_share)
-        scores = materialize(scores)
+    links = broadcast_if_small(materialize(_links(fact)))
+    scores = links.where("zone = target").select("zone", F.lit(1.0).alias("score"))
 
-    inbound = links.groupBy("target").agg(F.sum("trips").alias("inbound_trips"))
-    return scores.join(inbound, F.expr("zone = target")).select(
-        F.col("zone").alias("locationid"), (score / (mass or 1)).alias("score"), "inbound_trips"
+    error = np.inf
+    while error > tolerance:
+        zones = scores.select("zone", F.array("score").alias("trail"))
+        for _ in range(_STEPS_PER_PASS):
+            zones = _step(zones, links, damping)
+        zones = materialize(zones)
+        weights, total, error = _extrapolate(zones)
+        blend = sum(weight * F.col("trail")[step + 1] for step, weight in enumerate(weights))
+        scores = zones.withColumn("score", blend)
+    return scores.select(
+        F.col("zone").alias("locationid"), (F.col("score") / total).alias("score"), "inbound_trips"
     )
 
 
 def _links(fact: DataFrame) -> DataFrame:
-    """The links with their ``share`` of the source's trips.
+    """The links from ``zone`` to ``target``, with their ``share`` of the zone's trips.
 
-    Every zone also links to itself with no trips. That keeps it in each step's result even if
-    nothing leads to it, and carries whether it is a sink.
+    Every zone also links to itself with no trips, which keeps it in each step's result even if
+    nothing leads to it.
     """
     routes = fact.groupBy(*ROUTE).count().toDF("origin", "destination", "trips")
     links = (
@@ -61,19 +56,51 @@ def _links(fact: DataFrame) -> DataFrame:
         .agg(F.sum("trips").alias("trips"))
     )
     outbound = F.sum("trips").over(Window.partitionBy("zone"))
-    share = F.coalesce(F.try_divide("trips", outbound), F.lit(0.0))
-    return links.withColumns({"share": share, "is_sink": outbound == 0})
+    return links.withColumn("share", F.coalesce(F.try_divide("trips", outbound), F.lit(0.0)))
 
 
-def _step(scores: DataFrame, links: DataFrame, damping: float, even_share: float) -> DataFrame:
-    """Pass the scores along the links once. ``even_share`` is what every zone gets besides."""
-    passed_on = scores.select("zone", "score").join(broadcast_if_small(links), "zone")
+def _step(zones: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Pass the last score of each zone's ``trail`` along the links, and append the new one."""
+    own_trail = F.max(F.expr("if(zone = target, trail, NULL)"))
+    received = F.sum(F.element_at("trail", -1) * F.col("share"))
     return (
-        passed_on.groupBy("target")
+        zones.join(links, "zone")
+        .groupBy("target")
         .agg(
-            (even_share + damping * F.sum(F.expr("score * share"))).alias("score"),
-            F.max(F.expr("if(zone = target, score, NULL)")).alias("previous"),
-            F.max("is_sink").alias("is_sink"),
+            F.array_append(own_trail, 1 + damping * received).alias("trail"),
+            F.sum("trips").alias("inbound_trips"),
         )
         .withColumnRenamed("target", "zone")
     )
+
+
+def _extrapolate(zones: DataFrame) -> tuple[list[float], float, float]:
+    """Weights for blending a pass's scores, the blend's total, and a bound on its relative error.
+
+    Boroughs exchange few trips, so plain steps converge slowly. Reduced rank extrapolation (Sidi,
+    2008) picks the blend whose moves cancel best; all it needs from Spark is their dot products.
+    Unless the blend is provably the better one, the last step's scores are taken as they are.
+    """
+    trail, steps = F.col("trail"), range(_STEPS_PER_PASS)
+    moves = [f"(trail[{step + 1}] - trail[{step}])" for step in steps]
+    count, totals, products, last_move = zones.agg(
+        F.count("*"),
+        F.array(*(F.sum(trail[step + 1]) for step in steps)),
+        F.array(*(F.expr(f"sum({first} * {second})") for first in moves for second in moves)),
+        F.expr(f"sum(abs({moves[-1]}))"),
+    ).first()
+    weights = np.eye(_STEPS_PER_PASS)[-1]
+    if not count:
+        return weights.tolist(), 1.0, 0.0
+
+    error = last_move
+    if error:
+        gram = np.reshape(products, (_STEPS_PER_PASS, _STEPS_PER_PASS))
+        gram += 1e-13 * np.diag(gram.diagonal())
+        blend = np.linalg.solve(gram, np.ones(_STEPS_PER_PASS))
+        blend /= blend.sum()
+        bound = np.sqrt(count * abs(blend @ gram @ blend))
+        if bound < error:
+            weights, error = blend, bound
+    total = float(weights @ totals)
+    return weights.tolist(), total, error / total

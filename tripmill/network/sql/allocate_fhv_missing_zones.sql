@@ -10,7 +10,8 @@ estimates AS (
            route.trips::DOUBLE AS estimate, 0 AS step
     FROM cells AS route
     LEFT JOIN cells AS leaving ON leaving.origin_id = route.origin_id AND leaving.target_id IS NULL
-    LEFT JOIN cells AS arriving ON arriving.target_id = route.target_id AND arriving.origin_id IS NULL
+    LEFT JOIN cells AS arriving
+      ON arriving.target_id = route.target_id AND arriving.origin_id IS NULL
     WHERE route.origin_id IS NOT NULL AND route.target_id IS NOT NULL
     UNION ALL
     SELECT origin_id, target_id, trips, leaving, arriving,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.running import nearest_rank, order_statistics
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import ROUTE, trip_seconds
 from tripmill.sinks.scratch import materialize
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import all_of
+from tripmill.operators.sizing import broadcast_if_small
 
 
 def find_changes(
@@ -39,5 +40,6 @@ def find_changes(
 
 def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after the ``changes`` of ``find_changes``. Applying them twice does no harm."""
-    untouched = table.join(changes.select(*keys), list(keys), "left_anti").select(*table.columns)
+    changed = broadcast_if_small(changes.select(*keys))
+    untouched = table.join(changed, list(keys), "left_anti").select(*table.columns)
     return untouched.unionByName(changes.where("action != 'delete'").drop("action"))

@@ -8,43 +8,24 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    FractionalType,
-    IntegralType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, TimestampNTZType
 
 from tripmill.functions.clock import instant
 
 Preference = Mapping[str, Literal["least", "greatest"]]
 
 
-def number_rows(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None, name: str = "rn"
-) -> DataFrame:
-    """Number each key's rows from 1 by ``order_by``: ascending, nulls last.
-
-    The order defaults to all other columns. Null keys are equal.
-    """
-    if order_by is None:
-        key_names = {key.lower() for key in keys}
-        order_by = [column for column in df.columns if column.lower() not in key_names]
-    window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order_by or keys))
-    return df.withColumn(name, F.row_number().over(window))
-
-
 def keep_first(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Keep the first row of each key, in the order of ``number_rows``.
+    """Keep each key's first row by ``order_by`` (ascending, nulls last; by default all columns).
 
-    Spark applies the limit before the shuffle as well as after it, so even a key that holds most
-    of the table sends just one row per input partition. Name the most selective key first: the
-    sort then settles most comparisons on its eight-byte prefix.
+    Null keys are equal. Spark applies the limit before the shuffle as well as after it, so even a
+    key that holds most of the table sends just one row per input partition. Name the most selective
+    key first: the sort then settles most comparisons on its eight-byte prefix.
     """
-    return number_rows(df, keys, order_by, "_place").where("_place = 1").drop("_place")
+    window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order_by or df.columns))
+    return df.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
 
 
 def keep_preferred(

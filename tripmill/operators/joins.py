@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcasts, null-safe keys and the as-of join."""
+"""Joins: on null-safe keys, and as of a time."""
 
 from __future__ import annotations
 
@@ -10,18 +10,6 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import slot_of
 
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
-
-
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast if the files behind it show it to be within ``limit_bytes``.
-
-    Anything larger, or of unknown size, is returned as it is and joins through a shuffle, where
-    adaptive execution splits the hot keys.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(df) if size <= limit_bytes else df
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

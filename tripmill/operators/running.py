@@ -12,10 +12,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import HOUR, MICROSECOND, slot_of
+from tripmill.functions.clock import HOUR, MICROSECOND, at_utc, slot_of
 from tripmill.functions.columns import any_of
 
-_BLOCKS_PER_E_FOLD = 16
+_BLOCKS_PER_E_FOLD = 64
+_LAST_BLOCK = 2**63 - 1
+_COPIES_PER_RUN = 10_000
 
 
 def running_totals(
@@ -30,7 +32,7 @@ def running_totals(
     steps = (
         df.groupBy(*keys, order)
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts))
-        .withColumns({"_block": F.coalesce(block, F.lit(-(2**63))), "_key": F.struct(*keys)})
+        .withColumns({"_block": F.coalesce(block, F.lit(_LAST_BLOCK)), "_key": F.struct(*keys)})
     )
     whole_key = Window.partitionBy("_key")
     earlier_blocks = whole_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,7 +45,7 @@ def running_totals(
     )
     own_block = (
         Window.partitionBy("_block", "_key")
-        .orderBy(order)
+        .orderBy(F.asc_nulls_last(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
@@ -66,6 +68,25 @@ def running_totals_over_time(
     return running_totals(df, keys, time, slot_of(time, HOUR), amounts)
 
 
+def number_rows(df: DataFrame, keys: Sequence[str], time: str, name: str = "rn") -> DataFrame:
+    """Number each key's rows from 1: by ``time``, nulls last, and then by their other columns.
+
+    Identical rows are numbered as one run of copies, and long runs are shared out among tasks.
+    """
+    others = [column for column in df.columns if column not in (*keys, time)]
+    row = F.struct(F.isnull(time).alias("_untimed"), time, *others).alias("_row")
+    ones = df.select(*keys, row, F.lit(1).alias("rows"))
+    first, last = F.expr("rows_so_far - rows + 1"), F.col("rows_so_far")
+    run_end = F.least(F.col("_run") + _COPIES_PER_RUN - 1, last)
+    return (
+        running_totals(ones, keys, "_row", slot_of(f"_row.{time}", HOUR), ["rows"])
+        .select(*keys, "_row.*", "rows", "rows_so_far")
+        .withColumn("_run", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_RUN))))
+        .repartition("_run", *keys)
+        .select(*df.columns, F.explode(F.sequence("_run", run_end)).alias(name))
+    )
+
+
 def cumulative_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The distribution of a number: ``rows``, ``rows_so_far`` and ``rows_overall`` per value.
 
@@ -115,24 +136,28 @@ def sum_nearby(
 
     Returns one row per key and instant at which any of ``counts`` isn't zero, with their sums and
     with ``nearby``: the key's sum of ``amount`` from ``before`` the instant until ``after`` it,
-    both ends included. Every amount enters a running total when it comes into range and leaves it
-    again, so the work is linear however many partners an instant has.
+    both ends included. That is the difference of two running totals, so the work is linear however
+    many partners an instant has. Each ``slot`` of time is swept on its own, after being lent the
+    amounts just outside it, and the result stays partitioned by key and slot.
     """
-
-    def step(at: Column, **values: Column) -> Column:
-        fields = (values.get(name, F.lit(0)).alias(name) for name in (*counts, "change"))
-        return F.struct(at.alias(time), *fields)
-
+    width = max(before + after, HOUR)
     now = F.col(time)
-    steps = F.array(
-        step(now, **{name: F.col(name) for name in counts}),
-        step(now - F.lit(after), change=F.col(amount)),
-        step(now + F.lit(before + MICROSECOND), change=-F.col(amount)),
+    instants = df.groupBy(time, *keys).agg(
+        *(F.sum(name).alias(name) for name in dict.fromkeys([*counts, amount]))
     )
-    is_counted = any_of(F.col(name) != 0 for name in counts)
-    events = df.select(*keys, F.inline(steps)).where(is_counted | (F.col("change") != 0))
+    home = slot_of(now, width)
+    reached = F.sequence(slot_of(now - F.lit(after), width), slot_of(now + F.lit(before), width))
+    slots = F.when(F.col(amount) != 0, reached).otherwise(F.array(home))
+    swept = Window.partitionBy("slot", *keys).orderBy("_micros")
+
+    def total_until(offset: timedelta) -> Column:
+        frame = swept.rangeBetween(Window.unboundedPreceding, offset // MICROSECOND)
+        return F.coalesce(F.sum(amount).over(frame), F.lit(0))
+
     return (
-        running_totals_over_time(events, keys, time, [*counts, "change"])
-        .where(is_counted)
-        .select(*keys, time, *counts, F.col("change_so_far").alias("nearby"))
+        instants.withColumns({"_home": home, "_micros": F.unix_micros(at_utc(now))})
+        .withColumn("slot", F.explode(slots))
+        .withColumn("nearby", total_until(after) - total_until(-before - MICROSECOND))
+        .where((F.col("slot") == F.col("_home")) & any_of(F.col(name) != 0 for name in counts))
+        .select(*keys, "slot", time, *counts, "nearby")
     )

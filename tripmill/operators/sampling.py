@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.sinks.scratch import materialize
 
 _BLOCK_BITS = 10

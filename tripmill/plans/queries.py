@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.plans.facts import build_fact_trips
+from tripmill.plans.facts import FACT_TRIPS, build_fact_trips, read_fact
 from tripmill.plans.fhv import build_fact_fhv_trips
 from tripmill.plans.revenue import build_monthly_zone_revenue
 from tripmill.plans.staging import publish_staging_view
@@ -40,9 +40,9 @@ def build_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored revenue table."""
-    warehouse = open_dataset(spark, data_dir, *TAXI_SERVICES)
-    _build_fact(warehouse)
+    """The stored revenue table. Nothing else reads the fact table here, so it stays a view."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.publish_frame(read_fact(spark, data_dir), FACT_TRIPS)
     return build_monthly_zone_revenue(warehouse)
 
 

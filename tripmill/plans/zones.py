@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.money import to_numeric
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.dataset import ZONE_LOOKUP
 
@@ -15,7 +15,7 @@ UNKNOWN_BOROUGH = "Unknown"
 
 
 def dim_zones(lookup: DataFrame) -> DataFrame:
-    """Every zone of the lookup. Service zones say ``Green`` for the taxis that it calls ``Boro``."""
+    """Every zone of the lookup, with the ``Boro`` taxis' service zone relabelled ``Green``."""
     return lookup.select(
         to_numeric("locationid"),
         "borough",

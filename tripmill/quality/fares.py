@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import money
 from tripmill.functions.clock import months_earlier
-from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.rows import require
 from tripmill.operators.running import nearest_rank, order_statistics
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import ROUTE, picked_up_in, pickup_month
 from tripmill.schemas import CHARGES
@@ -19,6 +19,11 @@ FARE_BIN_WIDTH = 5
 FARE_BINS = 11
 
 
+def unexplained_total() -> Column:
+    """The billed total less the sum of the charges, exactly, with missing charges as 0."""
+    return money.subtract("total_amount", money.add(*map(money.or_zero, CHARGES)))
+
+
 def total_mismatches(fact: DataFrame) -> DataFrame:
     """Per service, vendor and month: how often and how far totals miss the sum of their charges.
 
@@ -26,10 +31,9 @@ def total_mismatches(fact: DataFrame) -> DataFrame:
     vendor leaves out.
     """
     group = ("service_type", "vendorid", "pickup_month")
-    gap = money.subtract("total_amount", money.add(*map(money.or_zero, CHARGES)))
     gaps = (
         require(fact, "total_amount")
-        .select("service_type", "vendorid", pickup_month(), gap.alias("gap"))
+        .select("service_type", "vendorid", pickup_month(), unexplained_total().alias("gap"))
         .groupBy(*group, F.expr("CASE WHEN abs(gap) >= 0.01 THEN gap END").alias("mismatch"))
         .agg(F.count("*").alias("trips"), F.sum("gap").alias("gaps"))
     )

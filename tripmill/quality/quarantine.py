@@ -50,7 +50,17 @@ def rejection_reasons(period: Period = REPORTING_PERIOD) -> Column:
 
 
 def quarantine_trips(warehouse: Warehouse, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Split the stored fact table into a clean table and a quarantine, and return the latter."""
-    judged = warehouse.table(FACT_TRIPS).withColumn("reasons", rejection_reasons(period))
-    warehouse.store(judged.where("reasons = ''").drop("reasons"), CLEAN_TRIPS)
-    return warehouse.store(judged.where("reasons != ''"), QUARANTINED_TRIPS)
+    """Split the fact table into a clean table and a quarantine, and return the latter.
+
+    One write fills both, so the fact table is read once and the two always belong together.
+    """
+    fact = warehouse.table(FACT_TRIPS)
+    judged = fact.withColumn("reasons", rejection_reasons(period))
+    table = F.when(F.col("reasons") == "", CLEAN_TRIPS).otherwise(QUARANTINED_TRIPS)
+    folder = f"{warehouse.root}/judged_trips"
+    judged.withColumn("verdict", table).write.save(
+        folder, "parquet", "overwrite", partitionBy="verdict", partitionOverwriteMode="static"
+    )
+    for name, schema in {CLEAN_TRIPS: fact.schema, QUARANTINED_TRIPS: judged.schema}.items():
+        warehouse.register_external(f"{folder}/verdict={name}", name, schema)
+    return warehouse.table(QUARANTINED_TRIPS)

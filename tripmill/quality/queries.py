@@ -20,7 +20,6 @@ from tripmill.quality.quarantine import quarantine_trips
 from tripmill.quality.reconciliation import reconcile
 from tripmill.quality.suite import check_staging
 from tripmill.schemas import (
-    CHARGES,
     GREEN,
     PAYMENT_TYPES,
     RATE_CODES,
@@ -95,7 +94,7 @@ def find_cross_service_tripids(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that are kept out of the clean table, each with all its reasons."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.store(read_fact(spark, data_dir), FACT_TRIPS)
+    warehouse.publish_frame(read_fact(spark, data_dir), FACT_TRIPS)
     return quarantine_trips(warehouse).select("service_type", "tripid", "reasons")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import any_of
-from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.rows import require
+from tripmill.operators.sizing import broadcast_if_small
 
 
 def unique(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +25,9 @@ def not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _per_column(df.where(any_of(missing.values())), flags).drop("bad_value")
 
 
-def relationships(df: DataFrame, columns: Sequence[str], parent: DataFrame, field: str) -> DataFrame:
+def relationships(
+    df: DataFrame, columns: Sequence[str], parent: DataFrame, field: str
+) -> DataFrame:
     """Each row once for every non-null value of ``columns`` that the parent's ``field`` lacks.
 
     The column is named in ``column_name``, and its value is ``bad_value``.

@@ -1,5 +1,7 @@
 WITH staged AS ${staged_trips},
-models(model, service) AS (VALUES ('stg_green_tripdata', 'Green'), ('stg_yellow_tripdata', 'Yellow')),
+models(model, service) AS (
+    VALUES ('stg_green_tripdata', 'Green'), ('stg_yellow_tripdata', 'Yellow')
+),
 failures(service, column_name, check_name) AS (
     SELECT service_type, 'tripid', 'unique' FROM staged
     WHERE tripid IS NOT NULL GROUP BY service_type, tripid HAVING count(*) > 1

@@ -84,12 +84,12 @@ class AcceptedValues(Check):
 
 
 def _staging_checks(service: Service, stray_dropoff: str) -> list[Check]:
-    model = staging_view(service)
+    model, zone_ids = staging_view(service), (ZONE_LOOKUP, "locationid")
     return [
         Unique(model, "tripid", severity=WARN),
         NotNull(model, "tripid", severity=WARN),
-        Relationship(model, "pickup_locationid", ZONE_LOOKUP, "locationid", severity=WARN),
-        Relationship(model, "dropoff_locationid", ZONE_LOOKUP, "locationid", severity=stray_dropoff),
+        Relationship(model, "pickup_locationid", *zone_ids, severity=WARN),
+        Relationship(model, "dropoff_locationid", *zone_ids, severity=stray_dropoff),
         AcceptedValues(model, "payment_type", tuple(PAYMENT_TYPES), severity=WARN),
     ]
 

@@ -59,7 +59,8 @@ def shared_ride_overlaps(fhv_fact: DataFrame) -> DataFrame:
     ended when it starts, less itself. Both numbers are running totals.
     """
     pool = ("base", "pickup_locationid")
-    rides = fhv_fact.where(F.col("sr_flag") == SHARED_RIDE).where("dropoff_datetime > pickup_datetime")
+    shared = fhv_fact.where(F.col("sr_flag") == SHARED_RIDE)
+    rides = shared.where("dropoff_datetime > pickup_datetime")
     events = rides.selectExpr(
         *pool, "stack(2, pickup_datetime, 1, 0, dropoff_datetime, 0, 1) AS (time, starts, ends)"
     )

@@ -15,7 +15,7 @@ from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import picked_up_in, pickup_date
 from tripmill.quality.quarantine import plausible_duration
 
-_FOLD_SLOT = timedelta(minutes=5)
+_FOLD_SPAN = timedelta(minutes=5)
 
 
 def peak_concurrency(fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -86,7 +86,7 @@ def minimum_fleet(
         fresh = max(fresh, net)
 
     That is a product with a 2x2 matrix in which max takes the place of plus, and plus that of
-    times. Such products are associative, so short slots are folded in parallel and then combined.
+    times. Such products are associative, so short spans are folded in parallel and then combined.
     """
     stand = ("service_type", "pickup_date", "zone")
     events = (
@@ -104,8 +104,8 @@ def minimum_fleet(
     instants = sum_nearby(events, stand, "time", counts, "dropoffs", patience, timedelta(0))
     surplus, shortfall = F.expr("pickups - dropoffs"), F.expr("pickups - nearby")
     step = F.array(surplus, shortfall, surplus, F.greatest(shortfall, F.lit(0)))
-    steps = instants.withColumns({"matrix": step, "slot": slot_of("time", _FOLD_SLOT)})
-    stands = _fold(_fold(steps, (*stand, "slot"), "time"), stand, "slot")
+    steps = instants.withColumns({"matrix": step, "span": slot_of("time", _FOLD_SPAN)})
+    stands = _fold(_fold(steps, (*stand, "slot", "span"), "time"), stand, "span")
     fresh = F.expr("greatest(matrix[2], matrix[3])")
     return stands.groupBy("service_type", "pickup_date").agg(
         F.sum("pickups").alias("trips"), F.sum(fresh).alias("vehicles")

@@ -1,6 +1,6 @@
 WITH fact AS ${period_trips},
 calendar AS (
-    SELECT *, unnest(range(DATE '2019-01-01', DATE '2021-01-01', INTERVAL 1 DAY))::DATE AS pickup_date
+    SELECT *, DATE '2019-01-01' + unnest(range(731))::INTEGER AS pickup_date
     FROM (SELECT DISTINCT service_type, pickup_borough FROM fact)
 ),
 days AS (

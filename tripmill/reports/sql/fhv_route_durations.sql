@@ -7,6 +7,7 @@ WITH routes AS (
     WHERE pickup_year IN (2019, 2020) AND seconds > 0 AND seconds <= 21600
     GROUP BY ALL
 )
-SELECT *, rank() OVER (PARTITION BY pickup_year, pickup_locationid ORDER BY p90_seconds DESC)::INTEGER
+SELECT *,
+       rank() OVER (PARTITION BY pickup_year, pickup_locationid ORDER BY p90_seconds DESC)::INTEGER
               AS slow_rank
 FROM routes

@@ -6,6 +6,7 @@ paired AS (
       AND ride.pickup_datetime < other.dropoff_datetime
     GROUP BY ALL
 )
-SELECT base, pickup_month, count(*) AS shared_trips, count(*) FILTER (partners > 0) AS matched_trips,
+SELECT base, pickup_month, count(*) AS shared_trips,
+       count(*) FILTER (partners > 0) AS matched_trips,
        sum(partners)::BIGINT AS partners_total, max(partners) AS partners_max
 FROM paired GROUP BY ALL

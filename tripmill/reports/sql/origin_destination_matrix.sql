@@ -4,7 +4,8 @@ WITH routes AS (
     FROM ${period_trips} GROUP BY ALL
 )
 SELECT there.*,
-       there.trips / sum(there.trips) OVER (PARTITION BY there.pickup_month, there.pickup_locationid)
+       there.trips / sum(there.trips)
+           OVER (PARTITION BY there.pickup_month, there.pickup_locationid)
            AS share_of_origin,
        coalesce(back.trips, 0) AS return_trips
 FROM routes AS there

@@ -12,4 +12,4 @@ SELECT service_type, trip_date, count(*) AS peak_trips, peak_at
 FROM instants JOIN spells USING (service_type, trip_date)
 WHERE pickup_datetime <= peak_at AND peak_at < dropoff_datetime
 GROUP BY service_type, trip_date, peak_at
-QUALIFY row_number() OVER (PARTITION BY service_type, trip_date ORDER BY peak_trips DESC, peak_at) = 1
+QUALIFY 1 = rank() OVER (PARTITION BY service_type, trip_date ORDER BY peak_trips DESC, peak_at)

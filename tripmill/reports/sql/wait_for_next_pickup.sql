@@ -10,5 +10,6 @@ waits AS (
       ON service = service_type AND zone = dropoff_locationid AND dropoff_datetime <= picked_up
 )
 SELECT service_type, tripid, dropoff_locationid,
-       if(wait <= 3600, candidate, NULL) AS next_tripid, if(wait <= 3600, wait, NULL) AS wait_seconds
+       if(wait <= 3600, candidate, NULL) AS next_tripid,
+       if(wait <= 3600, wait, NULL) AS wait_seconds
 FROM waits

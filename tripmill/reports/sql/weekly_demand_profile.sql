@@ -4,7 +4,8 @@ WITH weekdays AS (
     GROUP BY ALL
 ),
 trips AS (
-    SELECT *, trip_distance > 0 AND trip_distance <= 200 AND seconds > 0 AND seconds <= 21600 AS timed
+    SELECT *,
+           trip_distance > 0 AND trip_distance <= 200 AND seconds > 0 AND seconds <= 21600 AS timed
     FROM ${period_trips}
 )
 SELECT service_type, pickup_borough, pickup_weekday, hour(pickup_datetime)::INTEGER AS pickup_hour,

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions import money
-from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.running import order_statistics
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import (
     has_known_tip,

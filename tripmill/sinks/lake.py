@@ -50,7 +50,8 @@ class Lake:
         """Replace every month that occurs in the rows' ``source_month`` by its rows."""
 
         def land_year(year: int) -> None:
-            in_year = rows.where(F.col("source_month").between(date(year, 1, 1), date(year, 12, 31)))
+            first, last = date(year, 1, 1), date(year, 12, 31)
+            in_year = rows.where(F.col("source_month").between(first, last))
             self._replace(in_year, service, year, period_label("source_month", "yyyy-MM"))
 
         years = {month.year for (month,) in partitions_of(rows, ["source_month"])}
@@ -62,7 +63,7 @@ class Lake:
         return {month_from_label(folder): folder for folder in files.glob(self.spark, pattern)}
 
     def read(self, service: Service, period: Period | None = None) -> DataFrame:
-        """The landed rows under ``service.issue_schema``, with the ``file_month`` they lie under."""
+        """The landed rows under ``service.issue_schema``, each with its ``file_month``."""
         landed = self.landed_months(service)
         months = landed.keys() & period.months() if period else landed
         rows = read_conformed(

@@ -6,10 +6,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripmill.functions.columns import among
 from tripmill.operators.rows import conform, no_rows
+from tripmill.operators.sizing import cluster_for_write
 from tripmill.sources import files
 
 Partition = tuple
@@ -48,7 +50,7 @@ class PartitionedTable:
 
     def write(self, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for. Hot ones are written by many tasks."""
-        conform(df, self.schema).hint("rebalance", *self.partition_by).write.save(
+        cluster_for_write(conform(df, self.schema), self.partition_by).write.save(
             self.path,
             format="parquet",
             mode="overwrite",
@@ -72,3 +74,21 @@ class PartitionedTable:
             for name, value in zip(self.partition_by, partition, strict=True)
         ]
         return "/".join([self.path, *levels])
+
+
+class BatchLedger(PartitionedTable):
+    """A table that keeps what each batch adds apart, so that a replay overwrites its own rows."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        numbered = StructType([*schema, StructField("batch_id", LongType())])
+        super().__init__(spark, path, numbered, (*partition_by, "batch_id"))
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as the contribution of a batch."""
+        self.write(rows.withColumn("batch_id", F.lit(batch_id)))
+
+    def recorded(self, batch_id: int) -> DataFrame:
+        """The stored contribution of a batch."""
+        return self.read().where(F.col("batch_id") == batch_id)

@@ -10,18 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmill.functions.macros import quoted
+from tripmill.operators.sizing import cluster_for_write
 from tripmill.sinks.scratch import new_folder
 from tripmill.sources import files
 
+_PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
 
 class Warehouse:
-    """A database of Spark's catalog whose tables are Parquet folders under ``root``."""
+    """A database of Spark's catalog whose tables are Parquet folders under ``root``.
+
+    Without a metastore the catalog ends with its session, so tables that an earlier session stored
+    under ``root`` get their names back here. Views have to be published again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "trips") -> None:
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.database = _checked(database)
+        self._session_views: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(self.root)}")
+        for marker in files.glob(spark, f"{self.root}/*/_SUCCESS"):
+            self._recover(marker.split("/")[-2])
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -30,20 +40,18 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view of this warehouse."""
-        return f"{self.database}.{_checked(name)}"
+        separator = "_" if name in self._session_views else "."
+        return f"{self.database}{separator}{_checked(name)}"
 
     def table(self, name: str) -> DataFrame:
         """Read a table or view by name."""
         return self.spark.table(self.qualified(name))
 
     def store(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``df`` as a table, replacing all of an earlier one, and return the stored rows.
-
-        Partitioned rows are rebalanced first: a small partition becomes one file, and a hot one
-        is written by as many tasks as its size calls for.
-        """
+        """Store ``df`` as a table, replacing all of an earlier one, and return the stored rows."""
+        self._session_views.discard(name)
         if partition_by:
-            df = df.hint("rebalance", *partition_by)
+            df = cluster_for_write(df, partition_by)
         df.write.saveAsTable(
             self.qualified(name),
             format="parquet",
@@ -59,6 +67,12 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.table(name)
 
+    def publish_frame(self, df: DataFrame, name: str) -> DataFrame:
+        """Let ``df`` go by a name for the rest of the session, without storing it."""
+        self._session_views.add(name)
+        df.createOrReplaceTempView(self.qualified(name))
+        return self.table(name)
+
     def register_external(self, path: str, name: str, schema: StructType) -> DataFrame:
         """Give a name and a schema to the Parquet files under ``path``, without copying them."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
@@ -70,8 +84,17 @@ class Warehouse:
             recursiveFileLookup="true",
         )
 
+    def _recover(self, name: str) -> None:
+        catalog, folder = self.spark.catalog, f"{self.root}/{name}"
+        if _PLAIN_NAME.fullmatch(name) and not catalog.tableExists(self.qualified(name)):
+            if files.glob(self.spark, f"{folder}/*=*"):
+                catalog.createTable(self.qualified(name), folder, "parquet")
+                catalog.recoverPartitions(self.qualified(name))
+            elif files.glob(self.spark, f"{folder}/part-*"):
+                catalog.createTable(self.qualified(name), folder, "parquet")
+
 
 def _checked(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+    if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a plain SQL name")
     return name

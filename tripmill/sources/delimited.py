@@ -45,7 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path).select(position.alias("position"), F.col("value").alias("line_text"))
+    return spark.read.text(path).select(position, "value").toDF("position", "line_text")
 
 
 def parse_lines(

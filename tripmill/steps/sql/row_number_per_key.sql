@@ -1,2 +1,2 @@
-SELECT pickup_datetime, vendorid, service_type, dropoff_datetime, place::INTEGER AS rn
+SELECT pickup_datetime, vendorid, service_type, dropoff_datetime, place AS rn
 FROM ${ranked_records}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import period_label
-from tripmill.operators.dedup import number_rows
 from tripmill.operators.rows import project, require
+from tripmill.operators.running import number_rows
 from tripmill.plans.facts import pickup_date
 from tripmill.plans.staging import (
     STAGED_COLUMNS,
@@ -38,7 +38,7 @@ def filter_vendor_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_number_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's place among the repeats of its key, going by the dropoff time."""
     records = filter_vendor_not_null(spark, data_dir).select(*TRIP_KEY, "dropoff_datetime")
-    return number_rows(records, TRIP_KEY)
+    return number_rows(records, TRIP_KEY, "dropoff_datetime")
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

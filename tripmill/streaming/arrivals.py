@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tripmill.functions.clock import month_number
 from tripmill.operators.rows import union_all
 from tripmill.plans.staging import meter_records
 from tripmill.schemas import TAXI_SERVICES, Service
-from tripmill.sinks.partitioned import PartitionedTable
 from tripmill.sources.monthly import file_path, month_in_path
 
 # By default Spark overlooks a file that is a week older than the newest one it has seen.
@@ -42,8 +40,8 @@ def read_arriving_records(
 ) -> DataFrame:
     """Stream both taxi services' files as meter records with ``source_month``."""
     return union_all(
-        meter_records(read_arrivals(spark, source, service, files_per_batch), service, "source_month")
-        for service in TAXI_SERVICES
+        meter_records(read_arrivals(spark, source, taxis, files_per_batch), taxis, "source_month")
+        for taxis in TAXI_SERVICES
     )
 
 
@@ -64,27 +62,10 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQ
 
 def append_to_files(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append a stream to a Parquet folder, where readers only see batches that were completed."""
-    return run_until_caught_up(stream.writeStream.format("parquet").option("path", path), checkpoint)
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return run_until_caught_up(writer, checkpoint)
 
 
 def for_each_batch(stream: DataFrame, folder: str, step: Callable[[DataFrame, int], None]) -> None:
     """Call ``step`` with every batch and its number. After a failure the last batch comes again."""
     run_until_caught_up(stream.writeStream.foreachBatch(step), f"{folder}/checkpoint")
-
-
-class BatchLedger(PartitionedTable):
-    """A table that keeps what each batch adds apart, so that a replay overwrites its own rows."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
-        numbered = StructType([*schema, StructField("batch_id", LongType())])
-        super().__init__(spark, path, numbered, (*partition_by, "batch_id"))
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as the contribution of a batch."""
-        self.write(rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def recorded(self, batch_id: int) -> DataFrame:
-        """The stored contribution of a batch."""
-        return self.read().where(F.col("batch_id") == batch_id)

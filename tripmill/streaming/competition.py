@@ -12,8 +12,8 @@ from tripmill.operators.rows import no_rows, require
 from tripmill.operators.running import sum_nearby
 from tripmill.plans.facts import pickup_date
 from tripmill.schemas import FHV, Service
-from tripmill.sinks.partitioned import PartitionedTable, partitions_of
-from tripmill.streaming.arrivals import BatchLedger, for_each_batch, is_timely, read_arrivals
+from tripmill.sinks.partitioned import BatchLedger, PartitionedTable, partitions_of
+from tripmill.streaming.arrivals import for_each_batch, is_timely, read_arrivals
 
 REACH = timedelta(minutes=30)
 

@@ -10,8 +10,8 @@ from tripmill.operators.dedup import keep_first
 from tripmill.operators.joins import join_null_safe
 from tripmill.plans.staging import TRIP_KEY, meter_records
 from tripmill.schemas import Service
-from tripmill.sinks.partitioned import partitions_of
-from tripmill.streaming.arrivals import BatchLedger, for_each_batch, read_arrivals
+from tripmill.sinks.partitioned import BatchLedger, partitions_of
+from tripmill.streaming.arrivals import for_each_batch, read_arrivals
 
 
 def deduplicate_arrivals(
@@ -34,7 +34,8 @@ def deduplicate_arrivals(
     def append_new_keys(batch: DataFrame, batch_id: int) -> None:
         months = partitions_of(batch, ["pickup_month"])
         seen = trips.read(months).where(F.col("batch_id") < batch_id).select(*TRIP_KEY)
-        trips.record(join_null_safe(keep_first(batch, TRIP_KEY), seen, TRIP_KEY, "left_anti"), batch_id)
+        fresh = join_null_safe(keep_first(batch, TRIP_KEY), seen, TRIP_KEY, "left_anti")
+        trips.record(fresh, batch_id)
 
     for_each_batch(records, folder, append_new_keys)
     return trips.read().drop("pickup_month", "batch_id")

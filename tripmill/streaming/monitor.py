@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import names_that_hold
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.quality.suite import ERROR, PASS, WARN
 from tripmill.schemas import GREEN, PAYMENT_TYPES
-from tripmill.sinks.partitioned import PartitionedTable
-from tripmill.streaming.arrivals import BatchLedger, for_each_batch, read_arriving_records
+from tripmill.sinks.partitioned import BatchLedger, PartitionedTable
+from tripmill.streaming.arrivals import for_each_batch, read_arriving_records
 
 RULES = ("null_vendor", "orphan_pickup", "orphan_dropoff", "bad_payment")
 _FILE = ("service_type", "source_month")
@@ -40,7 +40,7 @@ def monitor_quality(
 
 
 def flag_violations(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add a flag for each of ``RULES``, and the names of those that are raised as ``broken_rules``."""
+    """Add a flag for each of ``RULES``, and the names of the raised ones as ``broken_rules``."""
     checked = records
     for column in ("pulocationid", "dolocationid"):
         listed = broadcast_if_small(zones.select(F.col("locationid").alias(f"listed_{column}")))

@@ -10,8 +10,8 @@ from tripmill.functions.clock import month_number, month_of
 from tripmill.operators.rows import require
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.schemas import Service
-from tripmill.sinks.partitioned import PartitionedTable
-from tripmill.streaming.arrivals import BatchLedger, for_each_batch, read_arrivals
+from tripmill.sinks.partitioned import BatchLedger, PartitionedTable
+from tripmill.streaming.arrivals import for_each_batch, read_arrivals
 
 
 def close_months(

@@ -87,7 +87,7 @@ def stream_taxi_fhv_competition(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _replay(spark: SparkSession, data_dir: str, *services: Service) -> tuple[str, str, int]:
-    """Publish the services' files; return their folder, one for the job, and the files per batch."""
+    """Publish the services' files; return their folder, one for the job, and a batch size."""
     source = replay_monthly_files(spark, data_dir, *services)
     most_files = max(count_parts(spark, source, service) for service in services)
     return source, new_folder(spark, "stream"), math.ceil(most_files / REPLAY_BATCHES)

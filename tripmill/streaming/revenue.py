@@ -8,8 +8,8 @@ from tripmill.maintenance.fact_store import SERVICE_MONTH, contenders, revenue_b
 from tripmill.operators.rows import no_rows
 from tripmill.plans.facts import fact_trips
 from tripmill.plans.staging import stage_records
-from tripmill.sinks.partitioned import PartitionedTable, partitions_of
-from tripmill.streaming.arrivals import BatchLedger, for_each_batch, read_arriving_records
+from tripmill.sinks.partitioned import BatchLedger, PartitionedTable, partitions_of
+from tripmill.streaming.arrivals import for_each_batch, read_arriving_records
 
 
 def maintain_revenue(
