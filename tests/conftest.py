@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

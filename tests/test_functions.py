@@ -51,6 +51,7 @@ def test_money_keeps_its_ninth_place(evaluate):
     assert evaluate(money.add(large, tiny, tiny)) == Decimal("123456789012.000000007")
     assert evaluate(money.subtract(large, tiny)) == Decimal("123456789011.999999998")
     assert evaluate(money.times(tiny, F.lit(-7))) == Decimal("-0.000000021")
+    assert evaluate(money.times(-large, F.lit(10**15))) == Decimal("-123456789012.000000001e15")
 
 
 def test_a_mean_just_below_a_half_goes_down(spark):

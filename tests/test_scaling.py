@@ -12,16 +12,16 @@ from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import read_fact
 from tripmill.plans.revenue import monthly_zone_revenue
 from tripmill.reports import queries as reports
-from tripmill.session import session_setting
+from tripmill.session import session_settings
 from tripmill.sinks.scratch import materialize, shared_folder
 from tripmill.sources.dataset import read_zones
 
-AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTS = {name: q for name, q in named_queries().items() if q.__module__ == reports.__name__}
 
 
 def test_revenue_takes_one_shuffle_of_trips_and_one_of_groups(spark, small_dataset):
-    with session_setting(spark, AUTO_BROADCAST, "-1"):
+    with session_settings(spark, NO_AUTO_BROADCAST):
         steps = plan(monthly_zone_revenue(read_fact(spark, small_dataset)))
     assert steps.count("Exchange hashpartitioning") == 2
     assert steps.count("BroadcastHashJoin") == 2
@@ -45,7 +45,7 @@ def test_reports_need_neither_python_nor_all_pairs(spark, small_dataset, name):
 
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, small_dataset):
     zones, trips = read_zones(spark, small_dataset), spark.range(300).toDF("locationid")
-    with session_setting(spark, AUTO_BROADCAST, "-1"):
+    with session_settings(spark, NO_AUTO_BROADCAST):
         small = trips.join(broadcast_if_small(zones), "locationid")
         large = trips.join(broadcast_if_small(zones, limit_bytes=10), "locationid")
         assert "Broadcast" in plan(small) and "Broadcast" not in plan(large)

@@ -38,8 +38,10 @@ def subtract(amount: ColumnOrName, deduction: ColumnOrName) -> Column:
 
 
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
-    """The exact product of an amount below 10^15 and a whole number below 10^13."""
-    return to_column(amount).cast("decimal(24,9)") * to_column(count).cast("decimal(13,0)")
+    """The exact product of an amount and a whole number."""
+    amount, count = to_column(amount), to_column(count)
+    whole, fraction = F.floor(amount), F.pmod(amount, F.lit(1)).cast("decimal(10,9)")
+    return F.when(count == 1, amount).otherwise(add(whole * count, fraction * count))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

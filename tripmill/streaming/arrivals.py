@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tripmill.functions.clock import month_number
 from tripmill.operators.rows import union_all
 from tripmill.plans.staging import meter_records
 from tripmill.schemas import TAXI_SERVICES, Service
+from tripmill.session import session_settings
 from tripmill.sources.monthly import file_path, month_in_path
 
 # By default Spark overlooks a file that is a week older than the newest one it has seen.
@@ -50,22 +51,31 @@ def is_timely(service: Service) -> Column:
     return (month_number("source_month") - month_number(service.pickup)).between(0, 1)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Run a query over the files that are there now, keeping its progress in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
-
+def append_to_files(
+    stream: DataFrame, path: str, checkpoint: str, settings: Mapping[str, str] | None = None
+) -> StreamingQuery:
+    """Append a stream to a Parquet folder, where readers only see batches that were completed.
 
-def append_to_files(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream to a Parquet folder, where readers only see batches that were completed."""
-    writer = stream.writeStream.format("parquet").option("path", path)
-    return run_until_caught_up(writer, checkpoint)
+    ``settings`` apply to this query alone, which copies the session's when it starts.
+    """
+    with session_settings(stream.sparkSession, settings or {}):
+        query = _start(stream.writeStream.format("parquet").option("path", path), checkpoint)
+    return _finish(query)
 
 
 def for_each_batch(stream: DataFrame, folder: str, step: Callable[[DataFrame, int], None]) -> None:
     """Call ``step`` with every batch and its number. After a failure the last batch comes again."""
-    run_until_caught_up(stream.writeStream.foreachBatch(step), f"{folder}/checkpoint")
+    _finish(_start(stream.writeStream.foreachBatch(step), f"{folder}/checkpoint"))
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query over the files that are there now, keeping its progress in ``checkpoint``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _finish(query: StreamingQuery) -> StreamingQuery:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return query

@@ -18,13 +18,11 @@ from tripmill.plans.facts import with_route
 from tripmill.plans.fhv import dispatch_base
 from tripmill.plans.zones import attach_zone
 from tripmill.schemas import FHV, Service
-from tripmill.session import session_setting
 from tripmill.sources import files
 from tripmill.streaming.arrivals import append_to_files, is_timely, read_arrivals
 
 # The longest two calendar months: the widest span of timely pickups within one file.
 _WATERMARK_DELAY = "62 days"
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def zone_demand_windows(
@@ -83,8 +81,7 @@ def base_sessions(
         )
 
     in_state = ("value.base", "value.session_window", "value.count AS pickups")
-    with session_setting(spark, _MERGE_BEFORE_SHUFFLE, "true"):
-        return _store_windows(sessions, in_state, publish, folder)
+    return _store_windows(sessions, in_state, publish, folder)
 
 
 def _timely_pickups(
@@ -114,7 +111,7 @@ def _store_windows(
     spark = windows.sparkSession
     checkpoint = f"{folder}/checkpoint"
     published = publish(windows)
-    query = append_to_files(published, f"{folder}/final", checkpoint)
+    query = append_to_files(published, f"{folder}/final", checkpoint, _state_settings(spark))
     operators = [state for batch in query.recentProgress for state in batch.stateOperators]
     if any(state.numRowsDroppedByWatermark for state in operators):
         raise RuntimeError(f"files came out of month order, so {folder} is incomplete")
@@ -127,3 +124,11 @@ def _store_windows(
 
     reader = spark.read.schema(published.schema)
     return reader.parquet(f"{folder}/final").unionByName(reader.parquet(f"{folder}/open"))
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The state grows with zones, bases and hours, not with trips: one store a core will do."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
