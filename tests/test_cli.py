@@ -3,8 +3,11 @@
 import pytest
 
 from tests.builders import publish, trip, values, zones
+from tripmill.catalog import STREAMS
 from tripmill.cli import main
+from tripmill.plans.facts import FACT_TRIPS, read_fact
 from tripmill.schemas import GREEN, SERVICES, YELLOW
+from tripmill.sinks.warehouse import Warehouse
 
 JANUARY = "--months 2019-01 2019-01"
 
@@ -42,16 +45,30 @@ def test_a_corrected_file_restates_merged_revenue(run, tmp_path, capsys):
     places = ("source", "zones", "folder")
     assert run(f"merge {JANUARY}", *places) == 0
     publish(tmp_path / "source", YELLOW, "2019-01", trip("2019-01-15 08:30", total_amount=6.5))
-    assert run(f"correct {JANUARY} --services yellow", *places) == 0
+    assert run(f"correct {JANUARY} --taxis yellow", *places) == 0
     assert "-3.500000000" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="fhv"):
-        run("merge --services fhv", *places)
+    with pytest.raises(SystemExit):
+        run("merge --taxis fhv", *places)
 
 
-@pytest.mark.parametrize(("job", "shown"), [("revenue", "Alder"), ("month-close", "2019-01-01")])
-def test_streams_show_their_result(run, capsys, job, shown):
-    assert run(f"stream {job}", "source", "zones", "folder") == 0
-    assert shown in capsys.readouterr().out
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_show_their_result(run, capsys, name):
+    _, inputs = STREAMS[name]
+    service = "--service green" if "service" in inputs else ""
+    assert run(f"stream-{name} {service}", "source", "folder", *{"zones"} & set(inputs)) == 0
+    assert "2019-01-" in capsys.readouterr().out
+
+
+def test_a_later_session_analyses_and_scores_the_stored_fact(spark, run, tmp_path, small_dataset):
+    fact = read_fact(spark, small_dataset)
+    Warehouse(spark, str(tmp_path / "warehouse"), "earlier").store(fact, FACT_TRIPS)
+    assert run("analyse trips --database later", "warehouse", "output") == 0
+    assert sum(values(spark.read.parquet(str(tmp_path / "output")), "trips")) == fact.count()
+
+    assert run("train tip --database later --months 2019-02 2019-12", "warehouse", "folder") == 0
+    predict = f"predict tip --database later {JANUARY} --output {tmp_path / 'scores'}"
+    assert run(predict, "warehouse", "folder") == 0
+    assert values(spark.read.parquet(str(tmp_path / "scores")), "probability")
 
 
 def test_a_query_stores_its_result(spark, run, tmp_path, small_dataset):

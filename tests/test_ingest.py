@@ -138,7 +138,7 @@ def test_only_csv_files_are_converted(lake, tmp_path):
 def test_types_come_from_the_values_unless_they_are_overridden(spark, tmp_path):
     path = tmp_path / "mixed.csv"
     path.write_text("A,b,c,d,e,f,g\n1,1,true,2019-03-10,2019-03-10 02:30:00,1,\n-2,2e3,,,,NA,\n")
-    converted = csv_to_parquet(spark, str(path), str(tmp_path / "converted"))
+    converted = csv_to_parquet(Lake.scratch(spark), str(path), "mixed")
     inferred = ["bigint", "double", "boolean", "date", "timestamp_ntz", "string", "string"]
     assert converted.dtypes == list(zip("abcdefg", inferred))
 

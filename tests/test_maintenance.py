@@ -55,6 +55,12 @@ def test_a_winner_in_an_unknown_zone_deletes_the_trip_for_good(spark, store):
     assert billed(store) == {2: 10}
 
 
+def test_trips_at_the_ends_of_the_calendar_are_merged_like_any_other(spark, store):
+    strays = [trip(time, 0, "2019-03") for time in ("0001-05-01 00:00", "9999-12-31 23:59")]
+    store.merge_delivery(records(spark, *strays))
+    assert billed(store) == {1: 10, 2: 10, 5: 10, 12: 10}
+
+
 def test_a_copy_in_another_file_takes_over_from_a_withdrawn_trip(spark, store):
     store.merge_delivery(records(spark, trip(JANUARY, 20, "2019-03", total_amount=4.0)))
     reissue = records(spark, trip("2019-04-01 00:00", month="2019-01"))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.catalog import named_queries
+from tripmill.catalog import ANALYSES, MODELS, STREAMS, named_queries
 from tripmill.ingest.build import build_warehouse, describe_warehouse
 from tripmill.ingest.landing import describe_months, land_months
 from tripmill.ingest.loading import load_trip_table
@@ -18,43 +17,36 @@ from tripmill.ingest.lookups import land_zone_file
 from tripmill.maintenance.fact_store import FactStore
 from tripmill.operators.rows import union_all
 from tripmill.period import REPORTING_PERIOD, Period
+from tripmill.plans.facts import FACT_TRIPS, picked_up_in
 from tripmill.plans.staging import meter_records
-from tripmill.schemas import GREEN, SERVICES, TAXI_SERVICES, YELLOW, ZONE_SCHEMA, Service
+from tripmill.schemas import SERVICES, TAXI_SERVICES, ZONE_SCHEMA, Service
 from tripmill.session import build_session
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.monthly import read_months
 from tripmill.sources.parquet import read_conformed
-from tripmill.streaming import catch_up, competition, dedup, monitor, month_close, revenue, windows
+from tripmill.streaming.catch_up import catch_up
 
 Args = argparse.Namespace
 
 _ROWS_SHOWN = 30
-
-# Each streaming job, and the taxi service that it follows if it follows just one.
-_STREAMS = {
-    "dedup": (dedup.deduplicate_arrivals, YELLOW),
-    "revenue": (revenue.maintain_revenue, None),
-    "quality": (monitor.monitor_quality, None),
-    "month-close": (month_close.close_months, YELLOW),
-    "demand": (windows.zone_demand_windows, YELLOW),
-    "sessions": (windows.base_sessions, None),
-    "competition": (competition.track_competition, GREEN),
-}
+_SERVICES = {service.name: service for service in SERVICES}
+_TAXIS = [service.name for service in TAXI_SERVICES]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return 1 if args.job(build_session(), args) else 0
+    needs_attention = args.job(build_session(), args)
+    return 1 if needs_attention else 0
 
 
 def _land(spark: SparkSession, args: Args) -> bool:
     """Land monthly trip files in the raw lake."""
     lake, period = Lake(spark, args.lake), _period(args)
     missing = []
-    for service in _services(args, SERVICES):
+    for service in _services(args.services):
         missing += land_months(args.source, lake, service, period, args.resume)
         _show(describe_months(lake, service, period))
     return bool(missing)
@@ -67,8 +59,9 @@ def _land_zones(spark: SparkSession, args: Args) -> None:
 
 def _load(spark: SparkSession, args: Args) -> None:
     """Rebuild the date-partitioned trip tables from the lake."""
-    for service in _services(args, SERVICES):
-        load_trip_table(Lake(spark, args.lake), _warehouse(spark, args), service)
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    for service in _services(args.services):
+        load_trip_table(lake, warehouse, service)
 
 
 def _build(spark: SparkSession, args: Args) -> bool:
@@ -92,83 +85,105 @@ def _correct(spark: SparkSession, args: Args) -> None:
 
 def _catch_up(spark: SparkSession, args: Args) -> None:
     """Ingest every monthly file that hasn't been seen yet."""
-    for service in _services(args, SERVICES):
-        catch_up.catch_up(spark, args.source, args.folder, service, args.files_per_batch)
+    for service in _services(args.services):
+        catch_up(spark, args.source, args.folder, service, args.files_per_batch)
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
-    """Run a streaming job over the files that it hasn't seen yet."""
-    job, service = _STREAMS[args.stream]
-    inputs = {"service": service} if service else {}
-    if "zones" in inspect.signature(job).parameters:
+    job, _ = STREAMS[args.command.removeprefix("stream-")]
+    inputs = {"files_per_batch": args.files_per_batch}
+    if "service" in args:
+        inputs["service"] = _SERVICES[args.service]
+    if "zones" in args:
         inputs["zones"] = _zones(spark, args)
-    _show(job(spark, args.source, args.folder, files_per_batch=args.files_per_batch, **inputs))
+    _show(job(spark, args.source, args.folder, **inputs))
+
+
+def _analyse(spark: SparkSession, args: Args) -> None:
+    """Run a report, audit or analysis on the warehouse's fact table."""
+    _deliver(ANALYSES[args.analysis](_warehouse(spark, args).table(FACT_TRIPS)), args)
+
+
+def _train(spark: SparkSession, args: Args) -> None:
+    """Train a model on some months of the warehouse's fact table, and store it."""
+    train, _ = MODELS[args.model]
+    train(picked_up_in(_warehouse(spark, args).table(FACT_TRIPS), _period(args)), args.folder)
+
+
+def _predict(spark: SparkSession, args: Args) -> None:
+    """Score some months of the warehouse's fact table with a stored model."""
+    _, predict = MODELS[args.model]
+    trips = picked_up_in(_warehouse(spark, args).table(FACT_TRIPS), _period(args))
+    _deliver(predict(trips, args.folder), args)
 
 
 def _query(spark: SparkSession, args: Args) -> None:
-    """Run a named query on a dataset, and store its result or show the first rows."""
-    result = named_queries()[args.query](spark, args.dataset)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    """Run a named query on a dataset."""
+    _deliver(named_queries()[args.query](spark, args.dataset), args)
 
 
 def _parser() -> argparse.ArgumentParser:
+    listed = "one of: %(choices)s"
     options = {
         "--source": dict(required=True, help="folder of the published monthly files"),
         "--zones": dict(required=True, help="zone lookup: Parquet, or CSV to land or build from"),
         "--lake": dict(required=True, help="root of the raw lake"),
         "--warehouse": dict(required=True, help="root of the warehouse's tables"),
         "--database": dict(default="trips", help="the warehouse's name in the catalog"),
-        "--folder": dict(required=True, help="where the job keeps its tables and its progress"),
-        "--services": dict(nargs="+", choices=[service.name for service in SERVICES]),
+        "--folder": dict(required=True, help="where the job keeps its tables, progress or model"),
+        "--services": dict(nargs="+", choices=_SERVICES, default=list(_SERVICES)),
+        "--taxis": dict(nargs="+", choices=_TAXIS, default=_TAXIS),
+        "--service": dict(required=True, choices=_TAXIS),
         "--months": dict(nargs=2, type=_month, metavar="YYYY-MM", help="the first and last month"),
         "--resume": dict(action="store_true", help="skip the months that are already landed"),
         "--test-run": dict(action="store_true", help="stage only 100 trips per service"),
         "--files-per-batch": dict(type=int),
         "--dataset": dict(required=True, help="folder with one Parquet table per feed"),
-        "--output": dict(help="a new folder for the result"),
-        "stream": dict(choices=_STREAMS),
-        "query": dict(choices=named_queries(), metavar="QUERY", help="one of: %(choices)s"),
-    }
-    commands = {
-        "land": (_land, "--source --lake --services --months --resume"),
-        "land-zones": (_land_zones, "--zones --lake"),
-        "load": (_load, "--lake --warehouse --database --services"),
-        "build": (_build, "--source --zones --lake --warehouse --database --months --test-run"),
-        "merge": (_merge, "--source --zones --folder --services --months"),
-        "correct": (_correct, "--source --zones --folder --services --months"),
-        "catch-up": (_catch_up, "--source --folder --services --files-per-batch"),
-        "stream": (_stream, "stream --source --zones --folder --files-per-batch"),
-        "query": (_query, "query --dataset --output"),
+        "--output": dict(help="a new folder for the result; else its first rows are shown"),
+        "analysis": dict(choices=ANALYSES, metavar="ANALYSIS", help=listed),
+        "model": dict(choices=MODELS),
+        "query": dict(choices=named_queries(), metavar="QUERY", help=listed),
     }
     parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (job, option_names) in commands.items():
-        command = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, job: Callable, option_names: str, purpose: str | None = None) -> None:
+        purpose = (purpose or job.__doc__).splitlines()[0]
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(job=job)
         for option in option_names.split():
             command.add_argument(option, **options[option])
+
+    add("land", _land, "--source --lake --services --months --resume")
+    add("land-zones", _land_zones, "--zones --lake")
+    add("load", _load, "--lake --warehouse --database --services")
+    add("build", _build, "--source --zones --lake --warehouse --database --months --test-run")
+    add("merge", _merge, "--source --zones --folder --taxis --months")
+    add("correct", _correct, "--source --zones --folder --taxis --months")
+    add("catch-up", _catch_up, "--source --folder --services --files-per-batch")
+    for name, (job, inputs) in STREAMS.items():
+        own = " ".join(f"--{option}" for option in inputs)
+        add(f"stream-{name}", _stream, f"--source --folder --files-per-batch {own}", job.__doc__)
+    add("analyse", _analyse, "analysis --warehouse --database --output")
+    add("train", _train, "model --warehouse --database --folder --months")
+    add("predict", _predict, "model --warehouse --database --folder --months --output")
+    add("query", _query, "query --dataset --output")
     return parser
 
 
-def _month(text: str) -> datetime:
-    return datetime.strptime(text, "%Y-%m")
+def _month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
 
 
 def _period(args: Args) -> Period:
     if not args.months:
         return REPORTING_PERIOD
-    first, last = (month.date() for month in args.months)
+    first, last = args.months
     return Period(first, (last + timedelta(days=31)).replace(day=1))
 
 
-def _services(args: Args, possible: Sequence[Service]) -> list[Service]:
-    by_name = {service.name: service for service in possible}
-    if refused := set(args.services or ()) - by_name.keys():
-        raise SystemExit(f"this job doesn't apply to {', '.join(sorted(refused))}")
-    return [by_name[name] for name in args.services or by_name]
+def _services(names: Sequence[str]) -> list[Service]:
+    return [_SERVICES[name] for name in names]
 
 
 def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
@@ -183,9 +198,16 @@ def _records(spark: SparkSession, args: Args) -> DataFrame:
     period = _period(args)
     return union_all(
         meter_records(read_months(spark, args.source, service, period), service, "source_month")
-        for service in _services(args, TAXI_SERVICES)
+        for service in _services(args.taxis)
     )
 
 
+def _deliver(result: DataFrame, args: Args) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _show(df: DataFrame) -> None:
     df.show(_ROWS_SHOWN, truncate=False)

@@ -1 +1 @@
-"""Quick answers with a stated error: sketches and samples."""
+"""Estimates: from sketches, from samples, and of trips that are still to be reported."""

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.estimates import sketches
+from tripmill.estimates.completeness import expected_rows
 from tripmill.estimates.revenue_sample import estimate_revenue, sample_trips
-from tripmill.operators.rows import union_all
 from tripmill.plans.facts import read_fact, read_journeys
 from tripmill.plans.staging import read_meter_records
-from tripmill.schemas import SERVICES
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.dataset import read_trips
+from tripmill.sources.dataset import read_pickups
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +27,12 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest routes across all three raw feeds."""
-    feeds = (read_trips(spark, data_dir, service) for service in SERVICES)
-    return sketches.heavy_routes(union_all(f.select("pulocationid", "dolocationid") for f in feeds))
+    return sketches.heavy_routes(read_pickups(spark, data_dir))
+
+
+def estimate_unreported_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each service's months are, going by how late earlier months' trips came."""
+    return expected_rows(read_pickups(spark, data_dir))
 
 
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

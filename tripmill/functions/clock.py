@@ -60,7 +60,9 @@ def month_number(time: ColumnOrName) -> Column:
     return F.year(day_of(time)) * 12 + F.month(day_of(time))
 
 
-def months_earlier(value: str, series: Sequence[str], month: str, months: int = 1) -> Column:
+def months_earlier(
+    value: ColumnOrName, series: Sequence[str], month: str, months: int = 1
+) -> Column:
     """A series' value exactly so many calendar months earlier; null if it has no row then."""
     then = Window.partitionBy(*series).orderBy(month_number(month)).rangeBetween(-months, -months)
     return F.first(value).over(then)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
@@ -39,7 +40,9 @@ def among(columns: Sequence[str], combinations: Iterable[Sequence]) -> Column:
         endings[tuple(leading)].append(last)
 
     def is_in(name: str, values: Sequence) -> Column:
-        listed = F.col(name).isin([value for value in values if value is not None])
+        # Dates go as text, because PySpark can't make literals of those before the year 1000.
+        literals = [str(v) if isinstance(v, date) else v for v in values if v is not None]
+        listed = F.col(name).isin(literals)
         return listed | F.col(name).isNull() if None in values else listed
 
     return any_of(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tripmill.functions.money import NUMERIC
 from tripmill.schemas import ZONE_SCHEMA
@@ -22,16 +22,17 @@ ZONE_NAME_TYPES = {"borough": "string", "zone": "string", "service_zone": "strin
 
 
 def csv_to_parquet(
-    spark: SparkSession,
+    lake: Lake,
     source: str,
-    target: str,
+    name: str,
     column_types: Mapping[str, str] | None = None,
     id_pattern: str | None = None,
 ) -> DataFrame:
-    """Convert a CSV file, as ``parse_lines`` reads it, replacing any earlier copy at ``target``.
+    """Convert a CSV file, as ``parse_lines`` reads it, to the lake's raw table ``name``.
 
-    Rejected lines are kept in ``<target>_rejected``.
+    It replaces any earlier copy. Rejected lines are kept beside it, in ``<name>_rejected``.
     """
+    spark, target = lake.spark, f"{lake.root}/{raw_folder(name)}"
     parsed = parse_lines(read_lines(spark, source), column_types, id_pattern)
     _report(parsed.rejected, source, f"{target}_rejected")
     rows = parsed.rows.drop("position")
@@ -54,8 +55,7 @@ def load_seed(
 
 def land_zone_file(source: str, lake: Lake) -> DataFrame:
     """Convert the downloaded zone file to Parquet in the raw lake."""
-    target = f"{lake.root}/{raw_folder(ZONE_LOOKUP)}"
-    return csv_to_parquet(lake.spark, source, target, ZONE_NAME_TYPES, INTEGER)
+    return csv_to_parquet(lake, source, ZONE_LOOKUP, ZONE_NAME_TYPES, INTEGER)
 
 
 def load_zone_lookup(warehouse: Warehouse, source: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.learning.training import fit_and_store, hashed_features
-from tripmill.plans.facts import ROUTE, trip_seconds
+from tripmill.learning.training import band, condense, fit_and_store, hashed_features
+from tripmill.plans.facts import trip_seconds
 from tripmill.quality.quarantine import MAX_DURATION, plausible_distance, plausible_duration
 
 _NUMBERS = ("log_miles", "log_miles_squared")
-_CATEGORIES = ("service_type", *ROUTE, "boroughs", "hour_of_day")
+_CATEGORIES = ("service_type", "pickup_locationid", "boroughs", "hour_of_day")
 
 
 def train_duration_model(fact: DataFrame, path: str) -> None:
@@ -22,8 +22,9 @@ def train_duration_model(fact: DataFrame, path: str) -> None:
 
     Congestion multiplies a duration rather than adding to it, hence the logarithm.
     """
-    regression = LinearRegression(solver="l-bfgs", regParam=1e-3, maxIter=40)
-    examples = _examples(fact).withColumn("label", F.ln("actual_seconds"))
+    regression = LinearRegression(weightCol="weight", solver="l-bfgs", regParam=1e-3, maxIter=40)
+    trips = _examples(fact).withColumn("label", F.ln("actual_seconds"))
+    examples = condense(trips, [*_CATEGORIES, band("log_miles")], [*_NUMBERS, "label"])
     fit_and_store([hashed_features(_NUMBERS, _CATEGORIES), regression], examples, path)
 
 

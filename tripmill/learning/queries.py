@@ -31,7 +31,7 @@ def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later trips' durations, predicted by a model of the earlier ones."""
-    fact = materialize(read_journeys(spark, data_dir, "tripid", "trip_distance"))
+    fact = read_journeys(spark, data_dir, "tripid", "trip_distance")
     model = new_folder(spark, "model")
     train_duration_model(picked_up_in(fact, TRAINING_PERIOD), model)
     return predict_durations(picked_up_in(fact, SCORING_PERIOD), model)
@@ -40,7 +40,7 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_generous_tip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later card-paid trips' chances of a generous tip, by a model of the earlier ones."""
     payment = ("ratecodeid", "payment_type", "fare_amount", "tip_amount")
-    fact = materialize(read_journeys(spark, data_dir, "tripid", *payment))
+    fact = read_journeys(spark, data_dir, "tripid", *payment)
     model = new_folder(spark, "model")
     train_tip_model(picked_up_in(fact, TRAINING_PERIOD), model)
     return predict_tips(picked_up_in(fact, SCORING_PERIOD), model)

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions import money
-from tripmill.learning.training import fit_and_store, hashed_features
-from tripmill.plans.facts import ROUTE, has_known_tip
+from tripmill.learning.training import band, condense, fit_and_store, hashed_features
+from tripmill.plans.facts import has_known_tip
 
 _NUMBERS = ("log_fare",)
-_CATEGORIES = ("service_type", *ROUTE, "pickup_borough", "dropoff_borough", "ratecodeid", "hour")
+_CATEGORIES = ("pickup_locationid", "pickup_borough", "dropoff_borough", "ratecodeid", "hour")
 
 
 def is_generous() -> Column:
@@ -23,8 +23,9 @@ def is_generous() -> Column:
 
 def train_tip_model(fact: DataFrame, path: str) -> None:
     """Fit and store a logistic regression on the fare, the route, the rate and the hour."""
-    classifier = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-5)
-    examples = _examples(fact).withColumn("label", F.col("is_generous").cast("double"))
+    classifier = LogisticRegression(family="binomial", weightCol="weight", regParam=0.01, tol=1e-5)
+    trips = _examples(fact).withColumn("label", F.col("is_generous").cast("double"))
+    examples = condense(trips, [*_CATEGORIES, band("log_fare"), "label"], _NUMBERS)
     fit_and_store([hashed_features(_NUMBERS, _CATEGORIES), classifier], examples, path)
 
 

@@ -7,9 +7,11 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.period import REPORTING_PERIOD, Period
+from tripmill.sinks.scratch import materialize
 
 # Models learn from the earlier trips and are judged on the later ones.
 TRAINING_PERIOD = Period(REPORTING_PERIOD.start, date(2020, 10, 1))
@@ -30,10 +32,25 @@ def hashed_features(numbers: Sequence[str], categories: Sequence[str]) -> Featur
     )
 
 
+def condense(examples: DataFrame, alike: Sequence[Column | str], means: Sequence[str]) -> DataFrame:
+    """Merge the examples that are ``alike`` into one with their ``means`` and their ``weight``.
+
+    An optimizer goes over its examples dozens of times. After this one pass over all trips, their
+    number depends on the features and no longer on the trips.
+    """
+    summaries = [F.avg(name).alias(name) for name in means]
+    return materialize(examples.groupBy(*alike).agg(F.count("*").alias("weight"), *summaries))
+
+
+def band(logarithm: str) -> Column:
+    """The band, about 28% wide, that a number falls into, given its natural logarithm."""
+    return F.floor(F.col(logarithm) * 4).alias("band")
+
+
 def fit_and_store(
     stages: Sequence[Estimator | Transformer], examples: DataFrame, path: str
 ) -> None:
-    """Fit the stages to ``examples``, and store the model in place of any earlier one."""
+    """Fit the stages to ``examples``, and store the model in the new folder ``path``."""
     if examples.isEmpty():
         raise ValueError("there are no trips to train on")
-    Pipeline(stages=list(stages)).fit(examples).write().overwrite().save(path)
+    Pipeline(stages=list(stages)).fit(examples).save(path)

@@ -8,7 +8,7 @@ from tripmill.network.allocation import allocate_missing_zones
 from tripmill.network.catchments import find_catchments
 from tripmill.network.communities import find_communities
 from tripmill.network.ranking import rank_zones
-from tripmill.network.travel_times import direct_legs, fastest_paths
+from tripmill.network.travel_times import travel_times
 from tripmill.plans.facts import read_journeys
 from tripmill.schemas import FHV
 from tripmill.sources.dataset import read_trips, read_zones
@@ -26,7 +26,7 @@ def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest travel time between all zones, also where no taxi went directly."""
-    return fastest_paths(direct_legs(read_journeys(spark, data_dir)))
+    return travel_times(read_journeys(spark, data_dir))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:

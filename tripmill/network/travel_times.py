@@ -13,6 +13,11 @@ from tripmill.sinks.scratch import materialize
 _PAIR = ("from_locationid", "to_locationid")
 
 
+def travel_times(fact: DataFrame) -> DataFrame:
+    """The fastest time between all zones that can be reached from each other by ``direct_legs``."""
+    return fastest_paths(direct_legs(fact))
+
+
 def direct_legs(fact: DataFrame, min_trips: int = 3) -> DataFrame:
     """The median duration, in whole seconds, between different zones with enough direct trips."""
     durations = (

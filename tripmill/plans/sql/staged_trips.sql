@@ -1,4 +1,4 @@
--- The staged trips of both services. Going through text rounds a double's shortest decimal form.
+-- The staged trips of both services. A double is converted by its shortest decimal form.
 WITH exact AS (
     SELECT COLUMNS(lambda c: NOT regexp_matches(c, 'distance|amount|extra|tax|surcharge')),
            TRY_CAST(COLUMNS('distance|amount|extra|tax|surcharge')::VARCHAR AS DECIMAL(38, 9))

@@ -23,13 +23,12 @@ from tripmill.schemas import (
     GREEN,
     PAYMENT_TYPES,
     RATE_CODES,
-    SERVICES,
     STORE_AND_FORWARD_FLAGS,
     TAXI_SERVICES,
     YELLOW,
 )
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.dataset import open_dataset, read_table, read_trips, read_zones
+from tripmill.sources.dataset import open_dataset, read_pickups, read_table, read_zones
 
 ACCEPTED_CODES = {
     "payment_type": tuple(PAYMENT_TYPES),
@@ -111,15 +110,7 @@ def reconcile_raw_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips of each monthly file belong to earlier or later months."""
-    pickups = union_all(
-        read_trips(spark, data_dir, service).select(
-            F.lit(service.name).alias("service"),
-            "source_month",
-            F.col(service.pickup).alias("pickup_datetime"),
-        )
-        for service in SERVICES
-    )
-    return feeds.lateness(pickups)
+    return feeds.lateness(read_pickups(spark, data_dir))
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:

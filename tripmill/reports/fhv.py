@@ -10,6 +10,7 @@ from tripmill.operators.running import nearest_rank, order_statistics, running_t
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import ROUTE, picked_up_in, pickup_month, trip_seconds
 from tripmill.quality.quarantine import plausible_duration
+from tripmill.sinks.scratch import materialize
 
 SHARED_RIDE = 1
 
@@ -64,7 +65,7 @@ def shared_ride_overlaps(fhv_fact: DataFrame) -> DataFrame:
     events = rides.selectExpr(
         *pool, "stack(2, pickup_datetime, 1, 0, dropoff_datetime, 0, 1) AS (time, starts, ends)"
     )
-    totals = running_totals_over_time(events, pool, "time", ["starts", "ends"])
+    totals = materialize(running_totals_over_time(events, pool, "time", ["starts", "ends"]))
     at_pickup = totals.selectExpr(*pool, "time AS pickup_datetime", "ends_so_far AS ended")
     at_dropoff = totals.selectExpr(
         *pool, "time AS dropoff_datetime", "starts_so_far - starts AS started"

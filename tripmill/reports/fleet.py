@@ -12,8 +12,9 @@ from tripmill.functions.clock import day_of, day_start, seconds_between, slot_of
 from tripmill.operators.joins import join_next_event
 from tripmill.operators.running import running_totals_over_time, sum_nearby
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import picked_up_in, pickup_date
+from tripmill.plans.facts import FACT_KEY, ROUTE, picked_up_in, pickup_date
 from tripmill.quality.quarantine import plausible_duration
+from tripmill.sinks.scratch import materialize
 
 _FOLD_SPAN = timedelta(minutes=5)
 
@@ -56,7 +57,8 @@ def peak_concurrency(fact: DataFrame, period: Period = REPORTING_PERIOD) -> Data
 
 def next_pickups(fact: DataFrame, patience: timedelta = timedelta(hours=1)) -> DataFrame:
     """For every trip, its service's next pickup in the zone where it ends, within ``patience``."""
-    trips = fact.where("dropoff_datetime > pickup_datetime")
+    columns = (*FACT_KEY, *ROUTE, "pickup_datetime", "dropoff_datetime")
+    trips = materialize(fact.where("dropoff_datetime > pickup_datetime").select(*columns))
     dropoffs = trips.selectExpr(
         "service_type", "dropoff_locationid AS zone", "dropoff_datetime AS time", "tripid"
     )

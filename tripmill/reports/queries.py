@@ -41,6 +41,11 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_trend(read_journeys(spark, data_dir, "total_amount"))
 
 
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in revenue came from volume, prices and zone mix."""
+    return revenue.change_breakdown(read_journeys(spark, data_dir, "total_amount"))
+
+
 def payment_and_tip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by payment type, and the card tip rate, per service, borough and month."""
     fact = read_journeys(spark, data_dir, "payment_type", "fare_amount", "tip_amount")

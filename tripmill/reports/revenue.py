@@ -9,7 +9,7 @@ from tripmill.functions import money
 from tripmill.functions.clock import months_earlier, quarter_of
 from tripmill.operators.rows import require
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import picked_up_in, pickup_date
+from tripmill.plans.facts import picked_up_in, pickup_date, pickup_month
 from tripmill.plans.revenue import REVENUE_COMPONENTS
 
 _MARKET = ("service_type", "pickup_borough")
@@ -108,3 +108,33 @@ def daily_trend(fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame
     return filled.withColumns(
         {"revenue_7d": F.sum("revenue").over(week), "revenue_ytd": F.sum("revenue").over(year)}
     )
+
+
+def change_breakdown(fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Split each service's change in revenue against the month before into three effects.
+
+    ``volume_effect`` comes from more or fewer trips, ``price_effect`` from trips billing more or
+    less than they did in the same pickup zone, and ``mix_effect`` is the rest: trips moving between
+    cheap and dear zones. A month that follows one without trips has no row.
+    """
+    zone = ("service_type", "pickup_locationid")
+    mean_bill = money.ratio("revenue", "trips")
+    repriced = F.col("trips") * (mean_bill - months_earlier(mean_bill, zone, "pickup_month"))
+    months = (
+        picked_up_in(fact, period)
+        .groupBy(*zone, pickup_month())
+        .agg(*trips_and_revenue())
+        .withColumn("price_effect", F.coalesce(repriced, F.lit(0.0)))
+        .groupBy("service_type", "pickup_month")
+        .agg(*(F.sum(name).alias(name) for name in ("trips", "revenue", "price_effect")))
+    )
+
+    def before(value: Column | str) -> Column:
+        return months_earlier(value, ["service_type"], "pickup_month")
+
+    return require(
+        months.withColumn("revenue_change", money.subtract("revenue", before("revenue")))
+        .withColumn("volume_effect", (F.col("trips") - before("trips")) * before(mean_bill))
+        .withColumn("mix_effect", F.expr("revenue_change - volume_effect - price_effect")),
+        "revenue_change",
+    )

@@ -75,9 +75,13 @@ class Warehouse:
 
     def register_external(self, path: str, name: str, schema: StructType) -> DataFrame:
         """Give a name and a schema to the Parquet files under ``path``, without copying them."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        return self.spark.catalog.createTable(
-            self.qualified(name),
+        catalog, table = self.spark.catalog, self.qualified(name)
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and is not an external table")
+            self.spark.sql(f"DROP TABLE {table}")
+        return catalog.createTable(
+            table,
             path=files.qualify(self.spark, path),
             source="parquet",
             schema=schema,
@@ -85,13 +89,15 @@ class Warehouse:
         )
 
     def _recover(self, name: str) -> None:
+        """Put a stored table back into the catalog, unless it has no file to take a schema from."""
         catalog, folder = self.spark.catalog, f"{self.root}/{name}"
-        if _PLAIN_NAME.fullmatch(name) and not catalog.tableExists(self.qualified(name)):
-            if files.glob(self.spark, f"{folder}/*=*"):
-                catalog.createTable(self.qualified(name), folder, "parquet")
-                catalog.recoverPartitions(self.qualified(name))
-            elif files.glob(self.spark, f"{folder}/part-*"):
-                catalog.createTable(self.qualified(name), folder, "parquet")
+        if not _PLAIN_NAME.fullmatch(name) or catalog.tableExists(self.qualified(name)):
+            return
+        is_partitioned = bool(files.glob(self.spark, f"{folder}/*=*"))
+        if is_partitioned or files.glob(self.spark, f"{folder}/part-00000*"):
+            catalog.createTable(self.qualified(name), folder, "parquet")
+        if is_partitioned:
+            catalog.recoverPartitions(self.qualified(name))
 
 
 def _checked(name: str) -> str:

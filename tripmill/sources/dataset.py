@@ -8,8 +8,10 @@ the zone table in force, and ``zone_csv`` the lines of the latest downloaded zon
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmill.schemas import ZONE_SCHEMA, Service
+from tripmill.operators.rows import union_all
+from tripmill.schemas import SERVICES, ZONE_SCHEMA, Service
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.parquet import read_conformed, read_declared
 
@@ -32,6 +34,20 @@ def read_trips(spark: SparkSession, data_dir: str, service: Service) -> DataFram
     return read_declared(spark, table_path(data_dir, service.table), service.file_schema)
 
 
+def read_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``service``, file, pickup time and zone ids of every raw row of all three services."""
+    return union_all(
+        read_trips(spark, data_dir, service).select(
+            F.lit(service.name).alias("service"),
+            "source_month",
+            F.col(service.pickup).alias("pickup_datetime"),
+            "pulocationid",
+            "dolocationid",
+        )
+        for service in SERVICES
+    )
+
+
 def read_reissues(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """A service's corrected files, converted to the declared types."""
     return read_conformed(spark, [_reissue_path(data_dir, service)], service.issue_schema)

@@ -30,12 +30,12 @@ def monitor_quality(
     schema = _verdicts(tallies.read()).schema
     verdicts = PartitionedTable(spark, f"{folder}/verdicts", schema, ["service_type"])
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def update_verdicts(batch: DataFrame, batch_id: int) -> None:
         offenders.record(batch.where("broken_rules != ''"), batch_id)
         tallies.record(_tally(batch), batch_id)
         verdicts.write(_verdicts(tallies.read()))
 
-    for_each_batch(flagged, folder, judge)
+    for_each_batch(flagged, folder, update_verdicts)
     return verdicts.read()
 
 

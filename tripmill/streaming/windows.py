@@ -130,5 +130,6 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     """The state grows with zones, bases and hours, not with trips: one store a core will do."""
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.numRecentProgressUpdates": "1000000",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
