@@ -153,12 +153,24 @@ def test_forecast_beats_repeating_the_last_week(spark, request, size):
     assert error < np.linalg.norm(naive - found.actual_trips)
 
 
-def test_forecast_follows_trend_and_weekdays_and_ignores_the_future(spark):
-    daily = spark.range(168).selectExpr(
+@pytest.fixture
+def daily(spark):
+    """One zone's pickups over 24 weeks: rising steadily, and threefold on Saturdays."""
+    return spark.range(168).selectExpr(
         "1L AS pickup_locationid",
         "date_add(DATE '2019-01-07', int(id)) AS pickup_date",
         "(1000 + 2 * id) * if(id % 7 = 5, 3, 1) AS trips",
     )
+
+
+def test_forecast_is_not_misled_by_one_flooded_day(daily):
+    flood = daily.where("pickup_date = '2019-02-06'").selectExpr("2L", "pickup_date", "1000000L")
+    forecast = forecast_demand(daily.union(flood), Period(date(2019, 1, 7), date(2019, 5, 27)))
+    found = to_pandas(forecast.where("pickup_locationid = 1"))
+    np.testing.assert_allclose(found.forecast_trips, found.actual_trips, rtol=0.15)
+
+
+def test_forecast_follows_trend_and_weekdays_and_ignores_the_future(daily):
     history = Period(date(2019, 1, 7), date(2019, 5, 27))
     found = to_pandas(forecast_demand(daily, history).sort("pickup_date"))
     np.testing.assert_allclose(found.forecast_trips, found.actual_trips, rtol=0.02)

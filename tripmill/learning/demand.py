@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.period import Period
 
 _TREND_DAYS = 84
 _SHARE_HALF_LIFE_DAYS = 90
+_BUSIEST_DAY = 3
 # How many pickups it takes before a zone's own weekly rhythm counts as much as the city's.
 _PRIOR_PICKUPS = 50
 
@@ -21,52 +21,70 @@ def forecast_demand(daily: DataFrame, history: Period, horizon_days: int = 28) -
     """Forecast the days after ``history`` for every zone that had pickups in it.
 
     ``daily`` has ``pickup_locationid``, ``pickup_date`` and ``trips``, and is read three times.
-    Most zones are too quiet to show a trend, so the city's total is forecast and then divided by
-    each zone's recent share on that weekday. ``actual_trips`` is only there for comparison.
+    Most zones are too quiet to show a trend, so the city's total, which is one number a day, is
+    forecast and then divided by each zone's recent share on that weekday. ``actual_trips`` is only
+    there for comparison.
     """
     past = daily.where(history.contains("pickup_date"))
-    totals = dict(past.groupBy("pickup_date").agg(F.sum("trips")).collect())
-    city = _forecast_city(totals, history, horizon_days)
-
-    def weight(days_ago):
-        return 0.5 ** (days_ago / _SHARE_HALF_LIFE_DAYS)
-
-    city_by_weekday = [0.0] * 7
-    for day, trips in totals.items():
-        city_by_weekday[day.weekday()] += trips * weight((history.end - day).days)
-    weighted = F.col("trips") * weight(F.date_diff(F.lit(history.end), "pickup_date"))
-    weekday = F.weekday("pickup_date")
-    by_weekday = [F.sum(F.when(weekday == n, weighted).otherwise(0)) for n in range(7)]
-    zones = past.groupBy("pickup_locationid").agg(
-        (F.sum(weighted) / (sum(city_by_weekday) or 1)).alias("share"),
-        F.array(*by_weekday).alias("by_weekday"),
-    )
+    by_date = dict(past.groupBy("pickup_date").agg(F.sum("trips")).collect())
+    totals = np.array([by_date.get(day, 0) for day in history.days()], dtype=float)
+    credible = _capped(totals)
+    recency = 0.5 ** (np.arange(len(totals))[::-1] / _SHARE_HALF_LIFE_DAYS)
+    zones = _weekday_shares(past, history, totals, recency * credible / np.maximum(totals, 1))
 
-    expected = F.col("share") * F.lit(city_by_weekday)[weekday]
-    lift = (F.col("by_weekday")[weekday] + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
     horizon = Period(history.end, history.end + timedelta(days=horizon_days))
     actual = daily.where(horizon.contains("pickup_date"))
+    city = F.lit(_forecast_city(credible, horizon_days).tolist())
+    share = F.col("shares")[F.weekday("pickup_date")]
     return (
-        zones.select("*", F.posexplode(F.lit(city)).alias("days_ahead", "city_trips"))
+        zones.select("*", F.posexplode(city).alias("days_ahead", "city_trips"))
         .withColumn("pickup_date", F.date_add(F.lit(history.end), "days_ahead"))
         .join(actual, ["pickup_locationid", "pickup_date"], "left")
         .select(
             "pickup_locationid",
             "pickup_date",
             F.coalesce("trips", F.lit(0)).alias("actual_trips"),
-            (F.col("city_trips") * F.col("share") * lift).alias("forecast_trips"),
+            (F.col("city_trips") * share).alias("forecast_trips"),
         )
     )
 
 
-def _forecast_city(totals: Mapping[date, int], history: Period, horizon_days: int) -> list[float]:
+def _capped(totals: np.ndarray) -> np.ndarray:
+    """Limit each day to a few times its weekday's median, in case of a flood of misdated rows."""
+    limits = [np.median(days[days > 0]) if days.any() else 0 for days in _by_weekday(totals)]
+    return np.minimum(totals, _BUSIEST_DAY * np.resize(limits, len(totals)))
+
+
+def _by_weekday(series: np.ndarray) -> list[np.ndarray]:
+    """A daily series as seven weekly ones, the first of which starts on its first day."""
+    return [series[offset::7] for offset in range(7)]
+
+
+def _weekday_shares(
+    past: DataFrame, history: Period, totals: np.ndarray, weights: np.ndarray
+) -> DataFrame:
+    """Each zone's ``shares`` of the city's daily ``totals``, from Monday to Sunday."""
+    weekdays = [day.weekday() for day in history.days()]
+    city = np.bincount(weekdays, totals * weights, minlength=7).tolist()
+    weight = F.lit(weights)[F.date_diff("pickup_date", F.lit(history.start))]
+    overall_share = F.sum("weighted") / (sum(city) or 1)
+
+    def share_on(weekday: int) -> Column:
+        seen = F.sum(F.when(F.weekday("pickup_date") == weekday, F.col("weighted")).otherwise(0))
+        expected = overall_share * city[weekday]
+        return overall_share * (seen + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
+
+    zones = past.withColumn("weighted", F.col("trips") * weight).groupBy("pickup_locationid")
+    return zones.agg(F.array(*map(share_on, range(7))).alias("shares"))
+
+
+def _forecast_city(trips: np.ndarray, horizon_days: int) -> np.ndarray:
     """The city's pickups on the days ahead: a weekly rhythm on top of a straight recent trend.
 
     The trend is the Theil-Sen line, the median of all slopes, which a storm or a fair doesn't tilt.
     """
-    trips = np.array([totals.get(day, 0) for day in history.days()], dtype=float)
     days = np.arange(len(trips))
-    by_weekday = np.array([trips[n::7].mean() if n < len(trips) else 0.0 for n in range(7)])
+    by_weekday = np.array([weekly.mean() if len(weekly) else 0 for weekly in _by_weekday(trips)])
     rhythm = (by_weekday + 1) / (by_weekday + 1).mean()
 
     recent, levels = days[-_TREND_DAYS:], (trips / rhythm[days % 7])[-_TREND_DAYS:]
@@ -75,4 +93,4 @@ def _forecast_city(totals: Mapping[date, int], history: Period, horizon_days: in
     intercept = np.median(levels - slope * recent)
 
     ahead = len(trips) + np.arange(horizon_days)
-    return (np.maximum(intercept + slope * ahead, 0) * rhythm[ahead % 7]).tolist()
+    return np.maximum(intercept + slope * ahead, 0) * rhythm[ahead % 7]

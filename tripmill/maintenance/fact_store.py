@@ -17,7 +17,7 @@ from tripmill.functions import money
 from tripmill.functions.clock import day_of
 from tripmill.functions.columns import among
 from tripmill.operators.changes import apply_changes, find_changes
-from tripmill.operators.dedup import keep_preferred
+from tripmill.operators.dedup import keep_first, keep_preferred
 from tripmill.operators.joins import join_null_safe
 from tripmill.operators.rows import no_rows, project, require
 from tripmill.plans.facts import FACT_COLUMNS, FACT_KEY, fact_trips, pickup_month
@@ -44,8 +44,8 @@ class FactStore:
     """The tables ``fact`` and ``revenue`` under ``root``, partitioned by service and pickup month.
 
     Both follow from a log of the delivered meter records, to which deliveries are only ever added,
-    so any job that was stopped can be run again. The log keeps the losers of deduplication too:
-    one of those can win once a correction withdraws the survivor.
+    so any job that was stopped can be run again. The log keeps each file's best record of a trip,
+    even if it loses to another file's: it can still win once a correction withdraws the survivor.
     """
 
     def __init__(self, spark: SparkSession, root: str, zones: DataFrame) -> None:
@@ -91,7 +91,8 @@ class FactStore:
         """
         earlier = self._files.read().collect()
         number = max([time.time_ns(), *(entry.batch_id + 1 for entry in earlier)])
-        self._records.record(contenders(delivery), number)
+        best_of_file = keep_first(contenders(delivery), (*TRIP_KEY, "source_month"), SURVIVOR_ORDER)
+        self._records.record(best_of_file, number)
         self._files.record(delivery.select(*_FILE, pickup_month()).distinct(), number)
 
         entries = sorted(self._files.read().collect(), key=lambda entry: entry.batch_id)

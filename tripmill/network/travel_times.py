@@ -33,26 +33,24 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     """For each pair of zones that ``legs`` connect: the least time, and the fewest legs it takes.
 
     Every pass joins the best paths so far end to end, which doubles the number of legs they can
-    have, until nothing improves. Seconds and legs are packed into one ``cost`` so that the best
+    have, until none needs that many. Seconds and legs are packed into one ``cost`` so that the best
     path is a plain minimum, which Spark reduces before the shuffle without sorting.
     """
     legs = materialize(legs)
     per_second = 2 * legs.select("from_locationid").distinct().count() + 1
-    paths = legs.select(*_PAIR, (F.col("direct_seconds") * per_second + 1).alias("cost"))
+    packed = f"fastest_seconds * {per_second} + legs AS cost"
+    unpacked = (f"cost DIV {per_second} AS fastest_seconds", f"int(cost % {per_second}) AS legs")
     tasks = legs.sparkSession.sparkContext.defaultParallelism
 
-    longest = 1
-    while not paths.where(F.col("cost") % per_second >= longest).isEmpty():
-        first = paths.toDF("from_locationid", "via", "first").repartition(tasks, "from_locationid")
-        second = broadcast_if_small(paths.toDF("via", "to_locationid", "second"))
+    paths = legs.selectExpr(*_PAIR, "direct_seconds AS fastest_seconds", "1 AS legs")
+    most_legs = 1
+    while not paths.where(F.col("legs") == most_legs).isEmpty():
+        known = paths.selectExpr(*_PAIR, packed)
+        first = known.toDF("from_locationid", "via", "first").repartition(tasks, "from_locationid")
+        second = broadcast_if_small(known.toDF("via", "to_locationid", "second"))
         extended = first.join(second, "via").selectExpr(*_PAIR, "first + second AS cost")
-        candidates = paths.unionByName(extended.where("from_locationid != to_locationid"))
-        paths = materialize(candidates.groupBy(*_PAIR).agg(F.min("cost").alias("cost")))
-        longest *= 2
-
-    return paths.join(legs, list(_PAIR), "left").selectExpr(
-        *_PAIR,
-        f"cost DIV {per_second} AS fastest_seconds",
-        f"CAST(cost % {per_second} AS INT) AS legs",
-        "direct_seconds",
-    )
+        candidates = known.unionByName(extended.where("from_locationid != to_locationid"))
+        best = candidates.groupBy(*_PAIR).agg(F.min("cost").alias("cost"))
+        paths = materialize(best.selectExpr(*_PAIR, *unpacked))
+        most_legs *= 2
+    return paths.join(legs, list(_PAIR), "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from tripmill.functions.money import to_numeric
 from tripmill.operators.sizing import broadcast_if_small
@@ -35,8 +36,10 @@ def known_zones(zones: DataFrame) -> DataFrame:
     Converting the ids on this small side keeps the trips' side of a join on plain integers.
     """
     zone_id = F.col("locationid")
-    known = (F.col("borough") != UNKNOWN_BOROUGH) & (zone_id % 1 == 0)
-    return zones.where(known).withColumn("locationid", zone_id.try_cast("bigint"))
+    known = zones.where(F.col("borough") != UNKNOWN_BOROUGH)
+    if isinstance(zones.select(zone_id).schema[0].dataType, FractionalType):
+        known = known.where(F.floor(zone_id) == F.ceil(zone_id))
+    return known.withColumn("locationid", zone_id.try_cast("bigint"))
 
 
 def attach_zone(trips: DataFrame, zones: DataFrame, role: str, how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.maintenance.fact_store import SERVICE_MONTH, contenders, revenue_by_service_month
 from tripmill.operators.rows import no_rows
 from tripmill.plans.facts import fact_trips
-from tripmill.plans.staging import stage_records
+from tripmill.plans.staging import stage_records, survivors
 from tripmill.sinks.partitioned import BatchLedger, PartitionedTable, partitions_of
 from tripmill.streaming.arrivals import for_each_batch, read_arriving_records
 
@@ -21,9 +21,9 @@ def maintain_revenue(
 ) -> DataFrame:
     """After every batch, make the stored revenue equal to a batch build over all files so far.
 
-    Running sums won't do, because a late repeat can displace a trip that was already counted. The
-    records are kept by service and pickup month instead, and the months that a batch touches are
-    worked out afresh.
+    Running sums won't do, because a late repeat can displace a trip that was already counted. Each
+    batch's surviving records are kept by service and pickup month instead, and the months that a
+    batch touches are worked out afresh.
     """
 
     def revenue_of(records: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def maintain_revenue(
     revenue = PartitionedTable(spark, f"{folder}/revenue", schema, SERVICE_MONTH)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        records.record(batch, batch_id)
+        records.record(survivors(batch), batch_id)
         months = partitions_of(records.recorded(batch_id), SERVICE_MONTH)
         revenue.replace(months, revenue_of(records.read(months)))
 
