@@ -34,6 +34,28 @@ def test_a_build_can_be_repeated_and_fails_on_a_grave_check(spark, run, tmp_path
     assert values(spark.table("built.dm_monthly_zone_revenue"), "service_type") == ["Yellow"]
 
 
+def test_a_lookup_with_a_repeated_id_is_refused_before_any_trip_is_touched(run, tmp_path):
+    lookup = tmp_path / "zones.csv"
+    lookup.write_text("LocationID,Borough,Zone,service_zone\n1,North,Alder,\n1,South,Birch,\n")
+    with pytest.raises(ValueError, match="more than once"):
+        run(f"build {JANUARY} --database refused --zones {lookup}", "source", "lake", "warehouse")
+    assert not (tmp_path / "lake").exists()
+    assert not (tmp_path / "warehouse/zone_lookup").exists()
+
+
+def test_a_warehouse_is_rebuilt_from_its_own_merged_lookup(spark, run, tmp_path, capsys):
+    edition = tmp_path / "edition.csv"
+    edition.write_text("LocationID,Borough,Zone,service_zone\n1,North,Ash,\n1,North,Aspen,\n")
+    build, places = f"build {JANUARY} --database edited", ("source", "lake", "warehouse")
+    assert run(build, "zones", *places) == 0
+    assert run(f"merge-zones --database edited --csv {edition}", "warehouse") == 0
+    assert run(f"{build} --zones {tmp_path / 'warehouse/zone_lookup'}", *places) == 0
+    assert run("build-fhv --database edited", "warehouse") == 0
+    assert values(spark.table("edited.fact_fhv_trips"), "pickup_zone") == ["Aspen"]
+    assert run("quarantine --database edited", "warehouse") == 0
+    assert "bad_amount,bad_distance" in capsys.readouterr().out
+
+
 def test_landing_reports_missing_months_and_loading_takes_what_is_there(spark, run):
     assert run(f"land {JANUARY}", "source", "lake") == 0
     assert run("land --services fhv --months 2018-12 2019-01", "source", "lake") == 1

@@ -15,14 +15,19 @@ from tripmill.ingest.landing import describe_months, land_months
 from tripmill.ingest.loading import load_trip_table
 from tripmill.ingest.lookups import land_zone_file
 from tripmill.maintenance.fact_store import FactStore
+from tripmill.maintenance.zone_editions import merge_edition
 from tripmill.operators.rows import union_all
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import FACT_TRIPS, picked_up_in
+from tripmill.plans.fhv import build_fact_fhv_trips
 from tripmill.plans.staging import meter_records
+from tripmill.plans.zones import require_unique_ids
+from tripmill.quality.quarantine import quarantine_trips
 from tripmill.schemas import SERVICES, TAXI_SERVICES, ZONE_SCHEMA, Service
 from tripmill.session import build_session
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources.delimited import read_lines
 from tripmill.sources.monthly import read_months
 from tripmill.sources.parquet import read_conformed
 from tripmill.streaming.catch_up import catch_up
@@ -54,7 +59,7 @@ def _land(spark: SparkSession, args: Args) -> bool:
 
 def _land_zones(spark: SparkSession, args: Args) -> None:
     """Convert the zone CSV file to Parquet in the raw lake."""
-    _show(land_zone_file(args.zones, Lake(spark, args.lake)))
+    _show(land_zone_file(args.csv, Lake(spark, args.lake)))
 
 
 def _load(spark: SparkSession, args: Args) -> None:
@@ -72,6 +77,22 @@ def _build(spark: SparkSession, args: Args) -> bool:
     return built.checks_failed or any(built.missing_months.values())
 
 
+def _build_fhv(spark: SparkSession, args: Args) -> None:
+    """Rebuild the for-hire fact table in a built warehouse."""
+    build_fact_fhv_trips(_warehouse(spark, args))
+
+
+def _quarantine(spark: SparkSession, args: Args) -> None:
+    """Split the warehouse's fact table into plausible trips and a quarantine."""
+    _show(quarantine_trips(_warehouse(spark, args), _period(args)).groupBy("reasons").count())
+
+
+def _merge_zones(spark: SparkSession, args: Args) -> None:
+    """Merge a new edition of the zone CSV file into the warehouse's lookup."""
+    merged = merge_edition(_warehouse(spark, args), read_lines(spark, args.csv))
+    _show(merged.where("action != 'same'"))
+
+
 def _merge(spark: SparkSession, args: Args) -> None:
     """Merge new monthly files into incrementally kept fact and revenue tables."""
     FactStore(spark, args.folder, _zones(spark, args)).merge_delivery(_records(spark, args))
@@ -126,7 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     listed = "one of: %(choices)s"
     options = {
         "--source": dict(required=True, help="folder of the published monthly files"),
-        "--zones": dict(required=True, help="zone lookup: Parquet, or CSV to land or build from"),
+        "--zones": dict(required=True, help="the zone lookup as Parquet; build also takes CSV"),
+        "--csv": dict(required=True, help="the downloaded zone file"),
         "--lake": dict(required=True, help="root of the raw lake"),
         "--warehouse": dict(required=True, help="root of the warehouse's tables"),
         "--database": dict(default="trips", help="the warehouse's name in the catalog"),
@@ -155,9 +177,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **options[option])
 
     add("land", _land, "--source --lake --services --months --resume")
-    add("land-zones", _land_zones, "--zones --lake")
+    add("land-zones", _land_zones, "--csv --lake")
     add("load", _load, "--lake --warehouse --database --services")
     add("build", _build, "--source --zones --lake --warehouse --database --months --test-run")
+    add("build-fhv", _build_fhv, "--warehouse --database")
+    add("quarantine", _quarantine, "--warehouse --database --months")
+    add("merge-zones", _merge_zones, "--csv --warehouse --database")
     add("merge", _merge, "--source --zones --folder --taxis --months")
     add("correct", _correct, "--source --zones --folder --taxis --months")
     add("catch-up", _catch_up, "--source --folder --services --files-per-batch")
@@ -191,7 +216,7 @@ def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
 
 
 def _zones(spark: SparkSession, args: Args) -> DataFrame:
-    return read_conformed(spark, [args.zones], ZONE_SCHEMA)
+    return require_unique_ids(read_conformed(spark, [args.zones], ZONE_SCHEMA))
 
 
 def _records(spark: SparkSession, args: Args) -> DataFrame:

@@ -17,12 +17,13 @@ from tripmill.period import Period
 from tripmill.plans.facts import FACT_TRIPS, build_fact_trips
 from tripmill.plans.revenue import MONTHLY_ZONE_REVENUE, build_monthly_zone_revenue
 from tripmill.plans.staging import publish_staging_view, staging_view
-from tripmill.plans.zones import DIM_ZONES, build_dim_zones
+from tripmill.plans.zones import DIM_ZONES, build_dim_zones, require_unique_ids
 from tripmill.quality.suite import CHECK_REPORT, check_staging, has_errors, worst_status
 from tripmill.schemas import SERVICES, TAXI_SERVICES, Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources.dataset import ZONE_LOOKUP
 
 # What a build leaves in the warehouse, with the column that holds each relation's billed total.
 _RELATIONS = {
@@ -61,8 +62,10 @@ def build_warehouse(
         load_trip_table(lake, warehouse, service)
         return service.name, missing
 
+    # The lookup in force is only replaced once the new one is safely read and checked.
+    incoming = load_zone_lookup(warehouse, zone_lookup, f"incoming_{ZONE_LOOKUP}")
+    warehouse.store(require_unique_ids(incoming), ZONE_LOOKUP)
     missing_months = dict(run_concurrently(warehouse.spark, ingest, SERVICES))
-    load_zone_lookup(warehouse, zone_lookup)
     for service in TAXI_SERVICES:
         publish_staging_view(warehouse, service, test_run)
     build_dim_zones(warehouse)

@@ -58,12 +58,12 @@ def land_zone_file(source: str, lake: Lake) -> DataFrame:
     return csv_to_parquet(lake, source, ZONE_LOOKUP, ZONE_NAME_TYPES, INTEGER)
 
 
-def load_zone_lookup(warehouse: Warehouse, source: str) -> DataFrame:
-    """Replace the warehouse's zone lookup by a CSV file, with decimal ids, or a Parquet table."""
+def load_zone_lookup(warehouse: Warehouse, source: str, name: str = ZONE_LOOKUP) -> DataFrame:
+    """Store a zone lookup as a table: a CSV file with decimal ids, or Parquet as it is."""
     if source.endswith(".csv"):
         column_types = ZONE_NAME_TYPES | {"locationid": NUMERIC}
-        return load_seed(warehouse, source, ZONE_LOOKUP, column_types, PLAIN_DECIMAL)
-    return warehouse.store(read_conformed(warehouse.spark, [source], ZONE_SCHEMA), ZONE_LOOKUP)
+        return load_seed(warehouse, source, name, column_types, PLAIN_DECIMAL)
+    return warehouse.store(read_conformed(warehouse.spark, [source], ZONE_SCHEMA), name)
 
 
 def _report(rejected: DataFrame, source: str, folder: str) -> None:

@@ -30,6 +30,14 @@ def build_dim_zones(warehouse: Warehouse) -> DataFrame:
     return warehouse.store(dim_zones(warehouse.table(ZONE_LOOKUP)), DIM_ZONES)
 
 
+def require_unique_ids(lookup: DataFrame) -> DataFrame:
+    """The lookup, unless it repeats an id: every trip in such a zone would be counted twice."""
+    repeated = lookup.groupBy("locationid").count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"the zone lookup has the id {repeated[0]} more than once")
+    return lookup
+
+
 def known_zones(zones: DataFrame) -> DataFrame:
     """The zones of a lookup or dimension that lie in a known borough, with ids as trips have them.
 

@@ -5,54 +5,69 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_of, day_start, seconds_between, slot_of
 from tripmill.operators.joins import join_next_event
-from tripmill.operators.running import running_totals_over_time, sum_nearby
+from tripmill.operators.running import sum_nearby
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import FACT_KEY, ROUTE, picked_up_in, pickup_date
 from tripmill.quality.quarantine import plausible_duration
 from tripmill.sinks.scratch import materialize
 
-_FOLD_SPAN = timedelta(minutes=5)
+_SPAN = timedelta(minutes=5)
 
 
 def peak_concurrency(fact: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The most trips under way at once per service and day, and when that was first reached.
 
-    A trip counts from its pickup until just before its dropoff. One that crosses midnight starts
-    again on the new day, so every day can be swept on its own.
+    A trip counts from its pickup until just before its dropoff. Counts per short span of time give
+    the number under way at each span's edges, and a limit to it in between. Only the few spans
+    whose limit reaches the day's highest edge can hold the peak, and only those are swept.
     """
+    trips = picked_up_in(fact, period).where(plausible_duration())
+    times = materialize(trips.select("service_type", "pickup_datetime", "dropoff_datetime"))
+    events = _starts_and_ends(times).withColumn("span", slot_of("time", _SPAN))
+    day, change = ("service_type", "trip_date"), F.col("change")
+    whole_day = Window.partitionBy(*day)
+
+    candidates = materialize(
+        events.groupBy(*day, "span")
+        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("starts"))
+        .withColumn("at_start", F.sum(change).over(whole_day.orderBy("span")) - change)
+        .withColumn("highest_edge", F.max("at_start").over(whole_day))
+        .where("starts > 0 AND at_start + starts >= highest_edge")
+        .select(*day, "span", "at_start")
+    )
+    since_start = F.sum(change).over(Window.partitionBy(*day, "span").orderBy("time"))
+    return (
+        events.join(broadcast_if_small(candidates), [*day, "span"])
+        .groupBy(*candidates.columns, "time")
+        .agg(F.sum(change).alias("change"))
+        .withColumn("under_way", F.col("at_start") + since_start)
+        .groupBy(*day)
+        .agg(
+            F.max("under_way").alias("peak_trips"),
+            F.min(F.struct(-F.col("under_way"), "time"))["time"].alias("peak_at"),
+        )
+    )
+
+
+def _starts_and_ends(trips: DataFrame) -> DataFrame:
+    """Each ``change`` in the trips under way. One that crosses midnight starts again there."""
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
 
     def step(time: Column, change: Column) -> Column:
-        return F.struct(time.alias("time"), change.alias("change"))
+        return F.struct(time.alias("time"), day_of(time).alias("trip_date"), change.alias("change"))
 
     steps = F.array(
         step(pickup, F.lit(1)),
         step(day_start(dropoff), (day_of(dropoff) > day_of(pickup)).cast("int")),
         step(dropoff, F.lit(-1)),
     )
-    events = (
-        picked_up_in(fact, period)
-        .where(plausible_duration())
-        .select("service_type", F.inline(steps))
-        .where("change != 0")
-        .withColumn("trip_date", day_of("time"))
-    )
-    day = ("service_type", "trip_date")
-    under_way = F.col("change_so_far")
-    return (
-        running_totals_over_time(events, day, "time", ["change"])
-        .where("change > 0")
-        .groupBy(*day)
-        .agg(
-            F.max(under_way).alias("peak_trips"),
-            F.min(F.struct(-under_way, "time"))["time"].alias("peak_at"),
-        )
-    )
+    return trips.select("service_type", F.inline(steps)).where("change != 0")
 
 
 def next_pickups(fact: DataFrame, patience: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -106,7 +121,7 @@ def minimum_fleet(
     instants = sum_nearby(events, stand, "time", counts, "dropoffs", patience, timedelta(0))
     surplus, shortfall = F.expr("pickups - dropoffs"), F.expr("pickups - nearby")
     step = F.array(surplus, shortfall, surplus, F.greatest(shortfall, F.lit(0)))
-    steps = instants.withColumns({"matrix": step, "span": slot_of("time", _FOLD_SPAN)})
+    steps = instants.withColumns({"matrix": step, "span": slot_of("time", _SPAN)})
     stands = _fold(_fold(steps, (*stand, "slot", "span"), "time"), stand, "span")
     fresh = F.expr("greatest(matrix[2], matrix[3])")
     return stands.groupBy("service_type", "pickup_date").agg(

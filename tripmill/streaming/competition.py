@@ -25,11 +25,12 @@ def track_competition(
     service: Service,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Per zone and day: a taxi service's pickups, and the for-hire ones within ``REACH`` of them.
+    """Count, per zone and day, a taxi service's pickups and the for-hire pickups close to them.
 
-    Only rows picked up in their file's month or the month before count. A stream-to-stream join
-    would list every pair in a busy zone; here both sides are kept by month, and the months that a
-    batch touches are counted afresh. It doesn't matter which stream runs ahead.
+    Close means within ``REACH`` either way. Only rows picked up in their file's month or the month
+    before count. A stream-to-stream join would list every pair in a busy zone; here both sides are
+    kept by month, and the months that a batch touches are counted afresh. It doesn't matter which
+    stream runs ahead.
     """
 
     def pickups_of(feed: Service, reach: timedelta) -> DataFrame:

@@ -23,7 +23,7 @@ def monitor_quality(
     zones: DataFrame,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a verdict per monthly file, and copy the offending rows to the table ``offenders``."""
+    """Keep a verdict per monthly file, and a table of the offending rows."""
     flagged = flag_violations(read_arriving_records(spark, source, files_per_batch), zones)
     offenders = BatchLedger(spark, f"{folder}/offenders", flagged.drop(*RULES).schema)
     tallies = BatchLedger(spark, f"{folder}/tallies", _tally(flagged).schema)

@@ -22,11 +22,11 @@ def close_months(
     files_per_batch: int | None = None,
     period: Period = REPORTING_PERIOD,
 ) -> DataFrame:
-    """Each pickup month's booked and late rows and totals. Files must arrive in month order.
+    """Close each pickup month's books, and report its booked and late rows and totals.
 
-    A row with a vendor is booked if it comes no later than in the file after its pickup month.
-    Later rows go to the table ``adjustments``. A month's booked figures are written once, to the
-    table ``closed``, and never change.
+    Files must arrive in month order. A row with a vendor is booked if it comes no later than in the
+    file after its pickup month. Later rows go to the table ``adjustments``. A month's booked
+    figures are written once, to the table ``closed``, and never change.
     """
     counts = F.isnotnull("vendorid") & period.contains(service.pickup)
     rows = read_arrivals(spark, source, service, files_per_batch).withColumns(

@@ -33,7 +33,7 @@ def zone_demand_windows(
     zones: DataFrame,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Pickups and passengers per known zone in hour-long windows that start every half hour."""
+    """Count pickups and passengers per known zone in hours that start every half hour."""
     pickups = _timely_pickups(spark, source, service, files_per_batch)
     windows = (
         attach_zone(with_route(pickups), zones, "pickup")
@@ -61,9 +61,10 @@ def base_sessions(
     files_per_batch: int | None = None,
     gap: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Each dispatch base's spells of pickups that follow each other within ``gap``.
+    """Group each dispatch base's pickups into spells of continuous activity.
 
-    Every task merges its own pickups into sessions before the shuffle, which tames a hot base.
+    A spell ends after more than ``gap`` without a pickup. Every task merges its own pickups into
+    sessions before the shuffle, which tames a hot base.
     """
     pickups = _timely_pickups(spark, source, FHV, files_per_batch)
     sessions = (
