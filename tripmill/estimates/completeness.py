@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_number
+from tripmill.functions.trips import pickup_month
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import pickup_month
 
 
 def expected_rows(pickups: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.trips import pickup_month
 from tripmill.operators.rows import require
 from tripmill.operators.sampling import stratified_sample
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import FACT_KEY, picked_up_in, pickup_month
+from tripmill.plans.facts import FACT_KEY, picked_up_in
 
 _STRATUM = ("service_type", "pickup_month")
 

@@ -9,9 +9,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.trips import (
+    MAX_DURATION,
+    plausible_distance,
+    plausible_duration,
+    trip_seconds,
+)
 from tripmill.learning.training import band, condense, fit_and_store, hashed_features
-from tripmill.plans.facts import trip_seconds
-from tripmill.quality.quarantine import MAX_DURATION, plausible_distance, plausible_duration
 
 _NUMBERS = ("log_miles", "log_miles_squared")
 _CATEGORIES = ("service_type", "pickup_locationid", "boroughs", "hour_of_day")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions import money
 from tripmill.functions.clock import instant
+from tripmill.functions.trips import card_tip_rate
 from tripmill.operators.rows import require
 from tripmill.period import Period
-from tripmill.plans.facts import has_known_tip
 from tripmill.sinks.scratch import materialize
 
 SURCHARGE_START = date(2019, 2, 1)
@@ -33,30 +32,10 @@ def surcharge_effect(fact: DataFrame, start: date = SURCHARGE_START, weeks: int
     each zone as one observation. A ``start`` at which nothing changed makes a placebo test.
     """
     zones = materialize(_zone_changes(fact, start, timedelta(weeks=weeks)))
-    comparable = zones.where("NOT covered").groupBy("size_class").count().where("count > 1")
-    sizes = F.lit(sorted(row.size_class for row in comparable.collect())).cast("array<bigint>")
-    nearest = F.array_min(
-        F.transform(sizes, lambda size: F.array(F.abs(size - F.col("size_class")), size))
-    )[1]
-    changes = zones.withColumn("size_class", nearest).unpivot(
+    changes = _with_comparable_sizes(zones).unpivot(
         ["covered", "size_class", "trips"], ["log_pickups", "card_tip_rate"], "outcome", "change"
     )
-
-    trips, change, count = F.col("trips").cast("double"), F.col("change"), F.count("*")
-    mean = F.sum(trips * change) / F.sum(trips)
-    squares = [F.sum(trips * trips * change**power) for power in range(3)]
-    scatter = F.abs(squares[2] - 2 * mean * squares[1] + mean * mean * squares[0])
-    variance = scatter / F.sum(trips) ** 2 * count / F.greatest(count - 1, F.lit(1))
-    figures = {"zones": count, "trips": F.sum(trips), "mean": mean, "variance": variance}
-    groups = (
-        require(changes, "change")
-        .groupBy("outcome", "size_class", "covered")
-        .agg(F.struct(*(value.alias(name) for name, value in figures.items())).alias("figures"))
-    )
-    classes = groups.groupBy("outcome", "size_class").agg(
-        F.max(F.expr("if(covered, figures, NULL)")).alias("treated"),
-        F.max(F.expr("if(covered, NULL, figures)")).alias("control"),
-    )
+    classes = _mean_changes(require(changes, "change"))
 
     def pooled(value: str, power: int = 1) -> Column:
         weight = F.col("treated.trips")
@@ -90,17 +69,43 @@ def _zone_changes(fact: DataFrame, start: date, span: timedelta) -> DataFrame:
     since = F.col("pickup_datetime") >= instant(start)
     surcharged = F.avg(F.when(since, (F.col("congestion_surcharge") != 0).cast("int")))
     covered = F.when(surcharged >= _COVERED_FROM, True).when(surcharged <= _UNAFFECTED_UP_TO, False)
-
-    def tip_rate(in_span: Column) -> Column:
-        counted = in_span & has_known_tip()
-        tips, fares = (F.when(counted, F.col(name)) for name in ("tip_amount", "fare_amount"))
-        return money.ratio(F.sum(tips), F.sum(fares))
-
     zones = fact.groupBy("pickup_locationid").agg(
         covered.alias("covered"),
         F.count_if(before | after).alias("trips"),
         F.ln((F.count_if(after) + 0.5) / (F.count_if(before) + 0.5)).alias("log_pickups"),
-        (tip_rate(after) - tip_rate(before)).alias("card_tip_rate"),
+        (card_tip_rate(after) - card_tip_rate(before)).alias("card_tip_rate"),
     )
     size_class = F.floor(F.log(_SIZE_CLASS_RATIO, "trips"))
     return require(zones, "covered").where("trips > 0").withColumn("size_class", size_class)
+
+
+def _with_comparable_sizes(zones: DataFrame) -> DataFrame:
+    """Move every zone to the nearest size class that has two or more unaffected zones."""
+    comparable = zones.where("NOT covered").groupBy("size_class").count().where("count > 1")
+    classes = F.lit([row.size_class for row in comparable.collect()]).cast("array<bigint>")
+    distances = F.transform(classes, lambda size: F.array(F.abs(size - F.col("size_class")), size))
+    return zones.withColumn("size_class", F.array_min(distances)[1])
+
+
+def _mean_changes(changes: DataFrame) -> DataFrame:
+    """Per outcome and size class, the figures of the ``treated`` zones and of the ``control`` ones.
+
+    The mean change is weighted by trips; its variance sums the squares of the weighted deviations.
+    """
+    group = ("outcome", "size_class", "covered")
+    alike = Window.partitionBy(*group)
+    weighted = changes.withColumn("weight", F.col("trips") / F.sum("trips").over(alike))
+    centred = weighted.withColumn("mean", F.sum(F.expr("weight * change")).over(alike))
+    zones = F.count("*")
+    scatter = F.sum(F.expr("pow(weight * (change - mean), 2)"))
+    figures = F.struct(
+        zones.alias("zones"),
+        F.sum("trips").alias("trips"),
+        F.max("mean").alias("mean"),
+        (scatter * zones / F.greatest(zones - 1, F.lit(1))).alias("variance"),
+    )
+    sides = centred.groupBy(*group).agg(figures.alias("figures"))
+    return sides.groupBy("outcome", "size_class").agg(
+        F.max(F.expr("if(covered, figures, NULL)")).alias("treated"),
+        F.max(F.expr("if(covered, NULL, figures)")).alias("control"),
+    )

@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import quarter_of
+from tripmill.functions.trips import (
+    MAX_AMOUNT,
+    plausible_distance,
+    plausible_duration,
+    trip_seconds,
+)
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import picked_up_in, trip_seconds
-from tripmill.quality.quarantine import MAX_AMOUNT, plausible_distance, plausible_duration
+from tripmill.plans.facts import picked_up_in
 from tripmill.schemas import STANDARD_RATE
 
 # Miles and minutes count as collinear when their squared correlation is this close to 1.

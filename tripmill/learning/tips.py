@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions import money
+from tripmill.functions.trips import has_known_tip
 from tripmill.learning.training import band, condense, fit_and_store, hashed_features
-from tripmill.plans.facts import has_known_tip
 
 _NUMBERS = ("log_fare",)
 _CATEGORIES = ("pickup_locationid", "pickup_borough", "dropoff_borough", "ratecodeid", "hour")

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import money
+from tripmill.functions.trips import trip_seconds, unexplained_total
 from tripmill.operators.joins import join_null_safe
 from tripmill.operators.running import cumulative_counts
 from tripmill.operators.sizing import broadcast_if_small
-from tripmill.plans.facts import trip_seconds
-from tripmill.quality.fares import unexplained_total
 from tripmill.session import run_concurrently
 from tripmill.sinks.scratch import materialize
 

@@ -1,13 +1,7 @@
-"""Fact and revenue tables that are kept equal to a full rebuild without ever needing one.
-
-A trip's key includes its pickup time, so all repeats of a trip lie in the same pickup month,
-whichever file they came in. A service's pickup month is therefore the unit of work: it can be
-brought up to date from its own meter records, and no other month is read or written.
-"""
+"""Fact and revenue tables that are kept equal to a full rebuild without ever needing one."""
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +9,17 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import money
 from tripmill.functions.clock import day_of
-from tripmill.functions.columns import among
+from tripmill.maintenance.delivery_log import SERVICE_MONTH, DeliveryLog
 from tripmill.operators.changes import apply_changes, find_changes
-from tripmill.operators.dedup import keep_first, keep_preferred
+from tripmill.operators.dedup import keep_preferred
 from tripmill.operators.joins import join_null_safe
-from tripmill.operators.rows import no_rows, project, require
-from tripmill.plans.facts import FACT_COLUMNS, FACT_KEY, fact_trips, pickup_month
+from tripmill.operators.rows import project
+from tripmill.plans.facts import FACT_COLUMNS, FACT_KEY, fact_trips
 from tripmill.plans.revenue import REVENUE_KEY, monthly_zone_revenue
-from tripmill.plans.staging import STAGED_COLUMNS, SURVIVOR_ORDER, TRIP_KEY, meter_records
-from tripmill.schemas import GREEN
-from tripmill.sinks.partitioned import BatchLedger, Partition, PartitionedTable
+from tripmill.plans.staging import STAGED_COLUMNS, SURVIVOR_ORDER, TRIP_KEY
+from tripmill.sinks.partitioned import PartitionedTable
 from tripmill.sinks.scratch import materialize
 
-SERVICE_MONTH = ("service_type", "pickup_month")
-_FILE = ("service_type", "source_month")
-_FILE_MONTH = (*_FILE, "pickup_month")
-
 
 @dataclass(frozen=True)
 class Correction:
@@ -43,21 +32,17 @@ class Correction:
 class FactStore:
     """The tables ``fact`` and ``revenue`` under ``root``, partitioned by service and pickup month.
 
-    Both follow from a log of the delivered meter records, to which deliveries are only ever added,
-    so any job that was stopped can be run again. The log keeps each file's best record of a trip,
-    even if it loses to another file's: it can still win once a correction withdraws the survivor.
+    Both follow from the log of deliveries alone, so any job that was stopped can be run again.
+    Only the pickup months that a delivery touches are rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, zones: DataFrame) -> None:
         self._zones = zones
-        empty_file = no_rows(spark, GREEN.file_schema)
-        records = contenders(meter_records(empty_file, GREEN, "source_month"))
-        fact = self._fact_of(records)
+        self._log = DeliveryLog(spark, f"{root}/deliveries")
+        fact = self._fact_of(self._log.no_records)
         revenue = revenue_by_service_month(fact)
         self.fact = PartitionedTable(spark, f"{root}/fact", fact.schema, SERVICE_MONTH)
         self.revenue = PartitionedTable(spark, f"{root}/revenue", revenue.schema, SERVICE_MONTH)
-        self._records = BatchLedger(spark, f"{root}/records", records.schema, SERVICE_MONTH)
-        self._files = BatchLedger(spark, f"{root}/files", records.select(*_FILE_MONTH).schema)
 
     def merge_delivery(self, delivery: DataFrame) -> None:
         """Merge the meter records of some whole monthly files, told apart by ``source_month``.
@@ -65,14 +50,14 @@ class FactStore:
         New trips are inserted. A late repeat replaces the stored trip if it wins under the staging
         rule, and deletes it if it wins but lies in an unknown zone.
         """
-        months, fact = self._take_in(delivery)
-        self.fact.replace(months, fact)
+        months = self._log.add(delivery)
+        self.fact.replace(months, self._fact_of(self._log.read(months)))
         self.revenue.replace(months, revenue_by_service_month(self.fact.read(months)))
 
     def apply_reissues(self, reissued: DataFrame) -> Correction:
         """Let corrected files take the place of those of the same service and ``source_month``."""
-        months, after = self._take_in(reissued)
-        before = self.fact.read(months)
+        months = self._log.add(reissued)
+        before, after = self.fact.read(months), self._fact_of(self._log.read(months))
         changes = materialize(find_changes(before, after, FACT_KEY, ["first_source_month"]))
         self.fact.replace(months, apply_changes(before, changes, FACT_KEY))
 
@@ -82,30 +67,6 @@ class FactStore:
         trips = changes.where("action != 'touch'").select(*FACT_COLUMNS, "action")
         return Correction(trips, restated)
 
-    def _take_in(self, delivery: DataFrame) -> tuple[set[Partition], DataFrame]:
-        """Log a delivery; return the months it touches and the fact rows that they now have.
-
-        Of each file only the version delivered last counts, and the months that its earlier
-        versions had rows for are touched as well. A delivery takes effect with its entry in the
-        list of files, which has one row per file and pickup month.
-        """
-        earlier = self._files.read().collect()
-        number = max([time.time_ns(), *(entry.batch_id + 1 for entry in earlier)])
-        best_of_file = keep_first(contenders(delivery), (*TRIP_KEY, "source_month"), SURVIVOR_ORDER)
-        self._records.record(best_of_file, number)
-        self._files.record(delivery.select(*_FILE, pickup_month()).distinct(), number)
-
-        entries = sorted(self._files.read().collect(), key=lambda entry: entry.batch_id)
-        latest = {(entry.service_type, entry.source_month): entry.batch_id for entry in entries}
-        months = {
-            (entry.service_type, entry.pickup_month)
-            for entry in entries
-            if latest[entry.service_type, entry.source_month] == number
-        }
-        versions = [(batch_id, *file) for file, batch_id in latest.items()]
-        current = self._records.read(months).where(among(("batch_id", *_FILE), versions))
-        return months, self._fact_of(current)
-
     def _fact_of(self, records: DataFrame) -> DataFrame:
         """The fact rows of ``records``, each with the first file that mentions its trip."""
         first_file = F.min("source_month").alias("first_source_month")
@@ -116,11 +77,6 @@ class FactStore:
         return fact_trips(staged, self._zones, *kept)
 
 
-def contenders(records: DataFrame) -> DataFrame:
-    """The meter records that can stand for a trip, with the ``pickup_month`` they are kept by."""
-    return require(records, "vendorid").select("*", pickup_month())
-
-
 def revenue_by_service_month(fact: DataFrame) -> DataFrame:
     """The revenue table with the ``pickup_month`` it is kept by."""
     return monthly_zone_revenue(fact).withColumn("pickup_month", day_of("revenue_month"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.trips import pickup_month
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import ROUTE, picked_up_in, pickup_month
+from tripmill.plans.facts import ROUTE, picked_up_in
 from tripmill.sinks.scratch import materialize
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.trips import ends_after_it_starts, trip_seconds
 from tripmill.operators.running import nearest_rank, order_statistics
 from tripmill.operators.sizing import broadcast_if_small
-from tripmill.plans.facts import ROUTE, trip_seconds
+from tripmill.plans.facts import ROUTE
 from tripmill.sinks.scratch import materialize
 
 _PAIR = ("from_locationid", "to_locationid")
@@ -21,7 +22,8 @@ def travel_times(fact: DataFrame) -> DataFrame:
 def direct_legs(fact: DataFrame, min_trips: int = 3) -> DataFrame:
     """The median duration, in whole seconds, between different zones with enough direct trips."""
     durations = (
-        fact.where("dropoff_datetime > pickup_datetime AND pickup_locationid != dropoff_locationid")
+        fact.where(ends_after_it_starts())
+        .where("pickup_locationid != dropoff_locationid")
         .select(*ROUTE, F.ceil(trip_seconds()))
         .toDF(*_PAIR, "seconds")
     )

@@ -7,6 +7,7 @@ columns survives.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +103,8 @@ def deciding_columns(wanted: Collection[str]) -> Sequence[str]:
     Records that tie on a leading part of the order agree in all of its columns. So whoever reads
     only those gets the same values if the later ones are never scanned, sorted or shuffled.
     """
-    expressions = " ".join(STAGED_COLUMNS.get(name, "") for name in wanted)
-    used = [place for place, name in enumerate(SURVIVOR_ORDER) if name in expressions]
+    inputs = {word for name in wanted for word in re.findall(r"\w+", STAGED_COLUMNS.get(name, ""))}
+    used = [place for place, name in enumerate(SURVIVOR_ORDER) if name in inputs]
     return SURVIVOR_ORDER[: max(used, default=0) + 1]
 
 

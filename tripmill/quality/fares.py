@@ -7,23 +7,18 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import money
 from tripmill.functions.clock import months_earlier
+from tripmill.functions.trips import pickup_month, unexplained_total
 from tripmill.operators.rows import require
 from tripmill.operators.running import nearest_rank, order_statistics
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import ROUTE, picked_up_in, pickup_month
-from tripmill.schemas import CHARGES
+from tripmill.plans.facts import ROUTE, picked_up_in
 from tripmill.sinks.scratch import materialize
 
 FARE_BIN_WIDTH = 5
 FARE_BINS = 11
 
 
-def unexplained_total() -> Column:
-    """The billed total less the sum of the charges, exactly, with missing charges as 0."""
-    return money.subtract("total_amount", money.add(*map(money.or_zero, CHARGES)))
-
-
 def total_mismatches(fact: DataFrame) -> DataFrame:
     """Per service, vendor and month: how often and how far totals miss the sum of their charges.
 

@@ -1,35 +1,19 @@
-"""What makes a trip plausible, and the job that sets the other trips aside."""
+"""Set implausible trips aside, with every reason why."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import names_that_hold
+from tripmill.functions.trips import MAX_AMOUNT, plausible_distance, plausible_duration
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import FACT_TRIPS, trip_duration
+from tripmill.plans.facts import FACT_TRIPS
 from tripmill.sinks.warehouse import Warehouse
 
 CLEAN_TRIPS = "clean_trips"
 QUARANTINED_TRIPS = "quarantined_trips"
 
-MAX_AMOUNT = 1000
-MAX_MILES = 200
-MAX_DURATION = timedelta(hours=6)
-
-
-def plausible_distance() -> Column:
-    """Whether the distance is positive and within the limit; null if there is none."""
-    return (F.col("trip_distance") > 0) & (F.col("trip_distance") <= MAX_MILES)
-
-
-def plausible_duration() -> Column:
-    """Whether the duration is positive and within the limit; null if a time is missing."""
-    in_order = F.col("dropoff_datetime") > F.col("pickup_datetime")
-    return in_order & (trip_duration() <= F.lit(MAX_DURATION))
-
 
 def rejection_reasons(period: Period = REPORTING_PERIOD) -> Column:
     """All rules that a fact row breaks, separated by commas; empty for a plausible trip."""

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_number
+from tripmill.functions.trips import (
+    ends_after_it_starts,
+    pickup_month,
+    plausible_duration,
+    trip_seconds,
+)
 from tripmill.operators.running import nearest_rank, order_statistics, running_totals_over_time
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import ROUTE, picked_up_in, pickup_month, trip_seconds
-from tripmill.quality.quarantine import plausible_duration
+from tripmill.plans.facts import ROUTE, picked_up_in
 from tripmill.sinks.scratch import materialize
 
 SHARED_RIDE = 1
@@ -61,7 +66,7 @@ def shared_ride_overlaps(fhv_fact: DataFrame) -> DataFrame:
     """
     pool = ("base", "pickup_locationid")
     shared = fhv_fact.where(F.col("sr_flag") == SHARED_RIDE)
-    rides = shared.where("dropoff_datetime > pickup_datetime")
+    rides = shared.where(ends_after_it_starts())
     events = rides.selectExpr(
         *pool, "stack(2, pickup_datetime, 1, 0, dropoff_datetime, 0, 1) AS (time, starts, ends)"
     )

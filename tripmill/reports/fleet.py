@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_of, day_start, seconds_between, slot_of
+from tripmill.functions.trips import ends_after_it_starts, pickup_date, plausible_duration
 from tripmill.operators.joins import join_next_event
 from tripmill.operators.running import sum_nearby
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import FACT_KEY, ROUTE, picked_up_in, pickup_date
-from tripmill.quality.quarantine import plausible_duration
+from tripmill.plans.facts import FACT_KEY, ROUTE, picked_up_in
 from tripmill.sinks.scratch import materialize
 
 _SPAN = timedelta(minutes=5)
@@ -73,7 +73,7 @@ def _starts_and_ends(trips: DataFrame) -> DataFrame:
 def next_pickups(fact: DataFrame, patience: timedelta = timedelta(hours=1)) -> DataFrame:
     """For every trip, its service's next pickup in the zone where it ends, within ``patience``."""
     columns = (*FACT_KEY, *ROUTE, "pickup_datetime", "dropoff_datetime")
-    trips = materialize(fact.where("dropoff_datetime > pickup_datetime").select(*columns))
+    trips = materialize(fact.where(ends_after_it_starts()).select(*columns))
     dropoffs = trips.selectExpr(
         "service_type", "dropoff_locationid AS zone", "dropoff_datetime AS time", "tripid"
     )
@@ -108,7 +108,7 @@ def minimum_fleet(
     stand = ("service_type", "pickup_date", "zone")
     events = (
         picked_up_in(fact, period)
-        .where("dropoff_datetime > pickup_datetime")
+        .where(ends_after_it_starts())
         .select("*", pickup_date())
         .selectExpr(
             "service_type",

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import day_of, hour_start
+from tripmill.functions.trips import pickup_date, pickup_month
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import ROUTE, picked_up_in, pickup_date, pickup_month
+from tripmill.plans.facts import ROUTE, picked_up_in
 from tripmill.reports.revenue import trips_and_revenue
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import money
 from tripmill.functions.clock import months_earlier, quarter_of
+from tripmill.functions.trips import pickup_date, pickup_month
 from tripmill.operators.rows import require
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import picked_up_in, pickup_date, pickup_month
+from tripmill.plans.facts import picked_up_in
 from tripmill.plans.revenue import REVENUE_COMPONENTS
 
 _MARKET = ("service_type", "pickup_borough")

@@ -9,19 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions import money
-from tripmill.operators.running import order_statistics
-from tripmill.operators.sizing import broadcast_if_small
-from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import (
-    has_known_tip,
-    picked_up_in,
+from tripmill.functions.trips import (
+    card_tip_rate,
     pickup_month,
-    tag_service,
+    plausible_distance,
+    plausible_duration,
     trip_seconds,
 )
+from tripmill.operators.running import order_statistics
+from tripmill.operators.sizing import broadcast_if_small
+from tripmill.period import REPORTING_PERIOD, Period
+from tripmill.plans.facts import picked_up_in, tag_service
 from tripmill.plans.revenue import mean_passengers, trip_count
 from tripmill.plans.zones import known_zones
-from tripmill.quality.quarantine import plausible_distance, plausible_duration
 from tripmill.schemas import AIRPORT_RATES, FHV, SERVICES
 
 AIRPORT_SERVICE_ZONE = "Airport"
@@ -55,9 +55,8 @@ def payment_mix(fact: DataFrame) -> DataFrame:
     payment = F.col("payment_type")
     counts = [F.count_if(payment == code).alias(name) for code, name in _PAYMENT_COLUMNS.items()]
     undecoded = F.count("*") - F.count_if(payment.isin(list(_PAYMENT_COLUMNS)))
-    tips, fares = (F.sum(F.when(has_known_tip(), F.col(n))) for n in ("tip_amount", "fare_amount"))
     return fact.groupBy("service_type", "pickup_borough", pickup_month()).agg(
-        *counts, undecoded.alias("undecoded"), money.ratio(tips, fares).alias("card_tip_rate")
+        *counts, undecoded.alias("undecoded"), card_tip_rate().alias("card_tip_rate")
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import period_label
+from tripmill.functions.trips import pickup_date
 from tripmill.operators.rows import project, require
 from tripmill.operators.running import number_rows
-from tripmill.plans.facts import pickup_date
 from tripmill.plans.staging import (
     STAGED_COLUMNS,
     TRIP_KEY,

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_of
+from tripmill.functions.trips import pickup_date
 from tripmill.operators.rows import no_rows, require
 from tripmill.operators.running import sum_nearby
-from tripmill.plans.facts import pickup_date
 from tripmill.schemas import FHV, Service
 from tripmill.sinks.partitioned import BatchLedger, PartitionedTable, partitions_of
 from tripmill.streaming.arrivals import for_each_batch, is_timely, read_arrivals

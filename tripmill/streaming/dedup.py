@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.maintenance.fact_store import contenders
+from tripmill.maintenance.delivery_log import contenders
 from tripmill.operators.dedup import keep_first
 from tripmill.operators.joins import join_null_safe
 from tripmill.plans.staging import TRIP_KEY, meter_records

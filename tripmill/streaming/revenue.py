@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.maintenance.fact_store import SERVICE_MONTH, contenders, revenue_by_service_month
+from tripmill.maintenance.delivery_log import SERVICE_MONTH, contenders
+from tripmill.maintenance.fact_store import revenue_by_service_month
 from tripmill.operators.rows import no_rows
 from tripmill.plans.facts import fact_trips
 from tripmill.plans.staging import stage_records, survivors
