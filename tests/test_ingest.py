@@ -17,6 +17,7 @@ from tripmill.period import Period
 from tripmill.schemas import FHV, GREEN, YELLOW
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources.parquet import read_conformed
 
 WINTER = Period(date(2019, 12, 1), date(2020, 3, 1))
 
@@ -101,6 +102,12 @@ def test_months_may_store_other_names_and_types(spark, source, lake):
     assert values(converted, "total_amount", "passenger_count", "airport_fee") == [(12.3, 3, None)]
 
 
+def test_a_glob_is_conformed_file_by_file(spark, source):
+    pq.write_table(pa.table({"VENDORID": [1.5]}), source / "yellow_tripdata_2020-02.parquet")
+    trips = read_conformed(spark, [f"{source}/*.parquet"], YELLOW.schema)
+    assert values(trips, "vendorid", "total_amount") == [(1, 10.0)] * 4 + [(2, None)]
+
+
 def test_a_pickup_range_never_opens_other_dates(spark, source, lake, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "ranges")
     land_months(str(source), lake, YELLOW, WINTER)

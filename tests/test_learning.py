@@ -223,9 +223,10 @@ def test_planted_faults_come_first_with_their_reason(fact, fault, reason):
     ranked = rank_unusual_trips(fact.withColumns(faulty))
     found, planted = to_pandas(ranked), to_pandas(ranked.where(is_planted))
     assert len(found) == fact.count()
-    assert list(found.review_rank) == list(found.score.rank(method="min", ascending=False))
+    scores = found.groupby("service_type").score
+    assert list(found.review_rank) == list(scores.rank(method="min", ascending=False))
     assert set(planted.main_reason) == {reason}
-    assert planted.review_rank.median() <= 0.05 * len(found)
+    assert (planted.review_rank / planted.service_type.map(scores.size())).median() <= 0.05
 
 
 def test_surcharge_effect_recovers_a_planted_drop_despite_a_common_trend(spark):

@@ -37,7 +37,7 @@ def rank_unusual_trips(fact: DataFrame) -> DataFrame:
     """Every trip with its ``score``, the aspect that adds most to it, and its ``review_rank``.
 
     An aspect adds how much rarer the trip's bin is than the commonest one among comparable trips,
-    in bits. Rank 1 is the most unusual trip, and equal scores share a rank.
+    in bits. Rank 1 is a service's most unusual trip, and equal scores share a rank.
     """
     trips = materialize(_traits(fact))
     histograms = run_concurrently(fact.sparkSession, partial(_learn, trips), ASPECTS)
@@ -51,10 +51,10 @@ def rank_unusual_trips(fact: DataFrame) -> DataFrame:
         (F.rint(sum(map(F.col, ASPECTS)) * 100) / 100).alias("score"),
         F.when(strongest > 0, reason).alias("main_reason"),
     )
-    ranks = cumulative_counts(scored, [], "score").selectExpr(
-        "score", "rows_overall - rows_so_far + 1 AS review_rank"
+    ranks = cumulative_counts(scored, ["service_type"], "score").selectExpr(
+        "service_type", "score", "rows_overall - rows_so_far + 1 AS review_rank"
     )
-    ranked = scored.join(broadcast_if_small(materialize(ranks)), "score")
+    ranked = scored.join(broadcast_if_small(materialize(ranks)), ["service_type", "score"])
     return ranked.select(*scored.columns, "review_rank")
 
 

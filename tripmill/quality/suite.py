@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
@@ -106,10 +107,10 @@ def run_checks(read: ReadTable, checks: Sequence[Check]) -> DataFrame:
     A model may be a costly view, so its checked columns are computed once and set aside; every
     check then scans the one column it needs.
     """
-    checked = {}
-    for model in dict.fromkeys(check.model for check in checks):
-        columns = sorted({check.column for check in checks if check.model == model})
-        checked[model] = materialize(read(model).select(*columns))
+    columns = defaultdict(set)
+    for check in checks:
+        columns[check.model].add(check.column)
+    checked = {model: materialize(read(model).select(*sorted(columns[model]))) for model in columns}
 
     def outcome(check: Check) -> DataFrame:
         failures = F.count("*")

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_trips(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """A service's first issues: the declared columns and ``source_month``."""
-    return read_declared(spark, table_path(data_dir, service.table), service.file_schema)
+    return spark.read.schema(service.file_schema).parquet(table_path(data_dir, service.table))
 
 
 def read_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tripmill.operators.rows import conform, no_rows, union_all
 from tripmill.session import run_concurrently
+from tripmill.sources import files
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -28,11 +29,12 @@ def read_conformed(
 ) -> DataFrame:
     """Read files whose stored types and columns differ as one frame under ``schema``.
 
-    Each path is one published file: a Parquet file, or a folder of parts that were written
-    together. Spark can't merge types such as ``bigint`` and ``double``, so the paths are grouped
-    by the schema in their footers, and each group is one scan with its own conversions. ``derived``
-    columns are added at the scan, where they can use ``_metadata``.
+    Each path, or each match of a glob, is one published file: a Parquet file, or a folder of parts
+    that were written together. Spark can't merge types such as ``bigint`` and ``double``, so the
+    paths are grouped by the schema in their footers, and each group is one scan with its own
+    conversions. ``derived`` columns are added at the scan, where they can use ``_metadata``.
     """
+    paths = [match for path in paths for match in files.glob(spark, path) or [path]]
     stored_schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
     groups = defaultdict(list)
     for path, stored in zip(paths, stored_schemas):
