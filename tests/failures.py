@@ -19,10 +19,10 @@ def stop_at_write(after: int) -> Iterator[None]:
     """Let so many writes to partitioned tables succeed, and fail on the next one."""
     write, calls = PartitionedTable.write, itertools.count()
 
-    def write_or_stop(table, df):
+    def write_or_stop(*arguments):
         if next(calls) >= after:
             raise Stopped("stopped on purpose")
-        write(table, df)
+        write(*arguments)
 
     with mock.patch.object(PartitionedTable, "write", write_or_stop):
         yield

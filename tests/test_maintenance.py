@@ -81,7 +81,7 @@ def test_a_reissue_of_only_vendorless_rows_empties_its_month(spark, store):
     assert billed(store) == {1: 1, 2: 10}
 
 
-@pytest.mark.parametrize("writes", [1, 2])
+@pytest.mark.parametrize("writes", [1, 2, 3])
 @pytest.mark.parametrize(
     ("job", "month", "expected"),
     [
@@ -97,6 +97,13 @@ def test_a_stopped_job_can_be_run_again(spark, store, job, month, expected, writ
     assert billed(store) == expected
 
 
+def test_a_delivery_that_was_stopped_before_it_was_logged_leaves_no_trace(spark, store):
+    with pytest.raises(Stopped), stop_at_write(after=1):
+        store.merge_delivery(records(spark, trip(JANUARY, 5, "2019-03", total_amount=3.0)))
+    store.merge_delivery(records(spark, trip(JANUARY, 7, "2019-04", total_amount=4.0)))
+    assert billed(store) == {1: 4, 2: 10}
+
+
 def test_corrected_tables_equal_a_full_rebuild_in_every_column(spark, awkward_dataset, tmp_path):
     rows = read_meter_records(spark, awkward_dataset)
     in_march = F.col("source_month") == date(2019, 3, 1)

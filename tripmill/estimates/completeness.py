@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_number
@@ -27,7 +27,7 @@ def expected_rows(pickups: DataFrame, period: Period = REPORTING_PERIOD) -> Data
         .withColumn("step", F.explode(F.sequence(F.lit(0), "age")))
     )
 
-    def rows_where(condition: str):
+    def rows_where(condition: str) -> Column:
         return F.sum(F.expr(f"if({condition}, count, 0)"))
 
     growth = F.try_divide(rows_where("came_at <= step"), rows_where("came_at < step"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import period_label
@@ -55,7 +55,7 @@ def describe_months(lake: Lake, service: Service, period: Period) -> DataFrame:
         )
     )
 
-    def label(prefix: str, pattern: str):
+    def label(prefix: str, pattern: str) -> Column:
         return F.concat(F.lit(prefix), period_label("file_month", pattern))
 
     return calendar.join(landed, "file_month", "left").select(

@@ -51,7 +51,7 @@ class FactStore:
         rule, and deletes it if it wins but lies in an unknown zone.
         """
         months = self._log.add(delivery)
-        self.fact.replace(months, self._fact_of(self._log.read(months)))
+        self.fact.replace(months, self._fact_of(self._log.read(months)), clustered=True)
         self.revenue.replace(months, revenue_by_service_month(self.fact.read(months)))
 
     def apply_reissues(self, reissued: DataFrame) -> Correction:
@@ -68,12 +68,17 @@ class FactStore:
         return Correction(trips, restated)
 
     def _fact_of(self, records: DataFrame) -> DataFrame:
-        """The fact rows of ``records``, each with the first file that mentions its trip."""
+        """The fact rows of logged ``records``, each with the first file that mentions its trip.
+
+        The log has no hot keys left, so one shuffle by ranges of time brings together both the
+        repeats of a trip and the trips of a month, in tasks of even size.
+        """
+        in_time_order = records.repartitionByRange("service_type", "pickup_datetime", "vendorid")
         first_file = F.min("source_month").alias("first_source_month")
         staging_rule = dict.fromkeys(SURVIVOR_ORDER, "least")
-        survivors = keep_preferred(records, TRIP_KEY, staging_rule, first_file)
+        trips = keep_preferred(in_time_order, TRIP_KEY, staging_rule, first_file)
         kept = ("first_source_month", "pickup_month")
-        staged = project(survivors, STAGED_COLUMNS, "service_type", *kept)
+        staged = project(trips, STAGED_COLUMNS, "service_type", *kept)
         return fact_trips(staged, self._zones, *kept)
 
 

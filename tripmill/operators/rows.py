@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -41,9 +41,11 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     Columns match by name, whatever their case or position. Missing ones are null, undeclared ones
     are dropped, and the others are converted to their declared type.
     """
+    if {(field.name, field.dataType.simpleString()) for field in schema} <= set(df.dtypes):
+        return df.selectExpr(*(f"`{name}`" for name in schema.names))
     stored = {field.name.lower(): field for field in df.schema}
 
-    def value_of(declared: StructField):
+    def value_of(declared: StructField) -> Column:
         found = stored.get(declared.name.lower())
         if found is None:
             return F.lit(None).cast(declared.dataType)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -52,7 +52,7 @@ def profile_columns(
     numbers are told apart as such, since neighbouring large ones are the same double.
     """
 
-    def cell(place: int, name: str):
+    def cell(place: int, name: str) -> Column:
         is_whole = isinstance(df.schema[name].dataType, IntegralType)
         return F.struct(
             F.lit(place).alias("place"),

@@ -1,15 +1,18 @@
+-- Every dropoff is paired with the pickups of its own and the following hour.
 WITH trips AS (FROM ${dated_trips} WHERE seconds > 0),
 pickups AS (
-    SELECT service_type AS service, pickup_locationid AS zone, pickup_datetime AS picked_up,
-           min(tripid) AS candidate
-    FROM trips GROUP BY ALL
+    SELECT service_type, pickup_locationid AS dropoff_locationid, tripid AS next_tripid,
+           pickup_datetime AS picked_up,
+           date_trunc('hour', pickup_datetime) - to_hours(unnest([0, 1])) AS hour
+    FROM trips
 ),
-waits AS (
-    SELECT *, (epoch_us(picked_up) - epoch_us(dropoff_datetime)) / 1e6 AS wait
-    FROM trips ASOF LEFT JOIN pickups
-      ON service = service_type AND zone = dropoff_locationid AND dropoff_datetime <= picked_up
+nearest AS (
+    SELECT service_type, tripid, next_tripid,
+           (epoch_us(picked_up) - epoch_us(dropoff_datetime)) / 1e6 AS wait_seconds
+    FROM (SELECT *, date_trunc('hour', dropoff_datetime) AS hour FROM trips)
+    JOIN pickups USING (service_type, dropoff_locationid, hour)
+    WHERE wait_seconds BETWEEN 0 AND 3600
+    QUALIFY 1 = rank() OVER (PARTITION BY service_type, tripid ORDER BY picked_up, next_tripid)
 )
-SELECT service_type, tripid, dropoff_locationid,
-       if(wait <= 3600, candidate, NULL) AS next_tripid,
-       if(wait <= 3600, wait, NULL) AS wait_seconds
-FROM waits
+SELECT service_type, tripid, dropoff_locationid, next_tripid, wait_seconds
+FROM trips LEFT JOIN nearest USING (service_type, tripid)

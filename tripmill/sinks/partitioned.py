@@ -48,9 +48,15 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
         return rows if partitions is None else rows.where(among(self.partition_by, partitions))
 
-    def write(self, df: DataFrame) -> None:
-        """Replace the partitions that ``df`` has rows for. Hot ones are written by many tasks."""
-        cluster_for_write(conform(df, self.schema), self.partition_by).write.save(
+    def write(self, df: DataFrame, clustered: bool = False) -> None:
+        """Replace the partitions that ``df`` has rows for.
+
+        The rows are shuffled by partition first, unless they already are ``clustered`` that way.
+        """
+        rows = conform(df, self.schema)
+        if not clustered:
+            rows = cluster_for_write(rows, self.partition_by)
+        rows.write.save(
             self.path,
             format="parquet",
             mode="overwrite",
@@ -58,11 +64,13 @@ class PartitionedTable:
             partitionOverwriteMode="dynamic",
         )
 
-    def replace(self, partitions: Collection[Partition], df: DataFrame) -> None:
+    def replace(
+        self, partitions: Collection[Partition], df: DataFrame, clustered: bool = False
+    ) -> None:
         """Make ``df`` the content of ``partitions``, emptying those that it has no rows for."""
         folders = [self._folder(partition) for partition in partitions]
         earlier = {folder: files.glob(self.spark, f"{folder}/part-*") for folder in folders}
-        self.write(df)
+        self.write(df, clustered)
         for folder, parts in earlier.items():
             if parts and files.exists(self.spark, parts[0]):
                 nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
