@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import publish, trip, values, zones
-from tripmill.catalog import STREAMS
+from tripmill.catalog import STREAMS, named_queries
 from tripmill.cli import main
 from tripmill.plans.facts import FACT_TRIPS, read_fact
 from tripmill.schemas import GREEN, SERVICES, YELLOW
@@ -96,3 +96,9 @@ def test_a_later_session_analyses_and_scores_the_stored_fact(spark, run, tmp_pat
 def test_a_query_stores_its_result(spark, run, tmp_path, small_dataset):
     assert run(f"query check_accepted_codes --dataset {small_dataset}", "output") == 0
     assert "bad_value" in spark.read.parquet(str(tmp_path / "output")).columns
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["list"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(named_queries())

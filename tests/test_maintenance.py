@@ -128,6 +128,14 @@ def test_relanding_takes_the_last_issue_and_leaves_other_files_alone(spark, tmp_
     assert february and february <= data_files(tmp_path)
 
 
+def test_relanding_keeps_a_file_from_another_day_of_the_month(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    first_issues = [trip(JANUARY), trip(JANUARY, source_month=date(2019, 1, 15))]
+    lake.land_rows(frame(spark, first_issues, YELLOW.file_schema), YELLOW)
+    reland(lake, YELLOW, frame(spark, [trip(JANUARY, issue_no=1)], YELLOW.issue_schema))
+    assert values(lake.read(YELLOW), "day(source_month)", "issue_no") == [(1, 1), (15, None)]
+
+
 def test_merging_a_zone_edition_again_changes_nothing(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.store(zones(spark), ZONE_LOOKUP)

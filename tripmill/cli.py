@@ -43,10 +43,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    if args.command == "list":
+        _list_queries()
+        return 0
     needs_attention = args.job(build_session(), args)
     return 1 if needs_attention else 0
 
 
+def _list_queries() -> None:
+    """List the named queries and what they return."""
+    for name, query in named_queries().items():
+        print(f"{name:<30}{query.__doc__.splitlines()[0].replace('``', '')}")
+
+
 def _land(spark: SparkSession, args: Args) -> bool:
     """Land monthly trip files in the raw lake."""
     lake, period = Lake(spark, args.lake), _period(args)
@@ -192,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     add("analyse", _analyse, "analysis --warehouse --database --output")
     add("train", _train, "model --warehouse --database --folder --months")
     add("predict", _predict, "model --warehouse --database --folder --months --output")
+    add("list", _list_queries, "")
     add("query", _query, "query --dataset --output")
     return parser
 

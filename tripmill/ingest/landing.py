@@ -46,7 +46,7 @@ def describe_months(lake: Lake, service: Service, period: Period) -> DataFrame:
         F.add_months(F.lit(period.months()[0]), F.col("id").cast("int")).alias("file_month")
     )
     landed = (
-        lake.read(service, period)
+        lake.read(service, period.months())
         .groupBy("file_month")
         .agg(
             F.count("*").alias("row_count"),

@@ -26,8 +26,16 @@ def latest_issues(reissued: DataFrame) -> DataFrame:
 
 
 def reland(lake: Lake, service: Service, reissued: DataFrame) -> None:
-    """Replace each reissued month in the lake by its last issue, under the declared types."""
-    lake.land_rows(latest_issues(conform(reissued, service.issue_schema)), service)
+    """Replace each reissued ``source_month`` in the lake by its last issue, in the declared types.
+
+    The lake is rewritten by calendar month, so any file that is dated on another day of the same
+    month is carried over.
+    """
+    latest = latest_issues(conform(reissued, service.issue_schema))
+    replaced = partitions_of(latest, ["source_month"])
+    landed = lake.read(service, {month.replace(day=1) for (month,) in replaced})
+    neighbours = landed.where(~among(["source_month"], replaced)).drop("file_month")
+    lake.land_rows(latest.unionByName(materialize(neighbours)), service)
 
 
 def describe_issues(lake: Lake, service: Service) -> DataFrame:

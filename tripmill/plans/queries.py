@@ -25,12 +25,12 @@ def stage_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored zone dimension."""
+    """The stored zone dimension: every zone, with the green taxis' service zone relabelled."""
     return build_dim_zones(open_dataset(spark, data_dir))
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored taxi fact table."""
+    """The stored fact table: green and yellow trips with the borough and zone at both ends."""
     return _build_fact(open_dataset(spark, data_dir, *TAXI_SERVICES))
 
 
@@ -40,14 +40,17 @@ def build_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored revenue table. Nothing else reads the fact table here, so it stays a view."""
+    """The stored revenue table: exact sums, trips and averages per zone, month and service.
+
+    Nothing else reads the fact table here, so that stays a view.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.publish_frame(read_fact(spark, data_dir), FACT_TRIPS)
     return build_monthly_zone_revenue(warehouse)
 
 
 def fact_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored for-hire fact table."""
+    """The stored for-hire fact table: distinct trips with their base and both zones."""
     return build_fact_fhv_trips(open_dataset(spark, data_dir, FHV))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tripmill.functions.clock import period_label
-from tripmill.period import Period
 from tripmill.schemas import Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.partitioned import partitions_of
@@ -62,13 +62,12 @@ class Lake:
         pattern = f"{self.root}/{raw_folder(service.table)}/*/file_month=*"
         return {month_from_label(folder): folder for folder in files.glob(self.spark, pattern)}
 
-    def read(self, service: Service, period: Period | None = None) -> DataFrame:
-        """The landed rows under ``service.issue_schema``, each with its ``file_month``."""
+    def read(self, service: Service, months: Collection[date] | None = None) -> DataFrame:
+        """The rows of all or some months under ``service.issue_schema``, with ``file_month``."""
         landed = self.landed_months(service)
-        months = landed.keys() & period.months() if period else landed
         rows = read_conformed(
             self.spark,
-            [landed[month] for month in sorted(months)],
+            [folder for month, folder in landed.items() if months is None or month in months],
             service.issue_schema.add("file_month", DateType()),
             derived={"file_month": month_in_path("file_month=")},
         )
