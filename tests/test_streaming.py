@@ -8,15 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import UNKNOWN_ZONE, data_files, publish, trip, values, zones
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import assert_same_rows, connect, run_sql
 from tests.failures import stop_at_write
+from tripmill.crosscheck import crosscheck_sql
 from tripmill.schemas import FHV, GREEN, SERVICES, YELLOW
+from tripmill.session import session_settings
+from tripmill.streaming import queries
 from tripmill.streaming.catch_up import catch_up
 from tripmill.streaming.competition import track_competition
 from tripmill.streaming.dedup import deduplicate_arrivals
 from tripmill.streaming.monitor import monitor_quality
 from tripmill.streaming.month_close import close_months
-from tripmill.streaming.queries import stream_dedup_trips
 from tripmill.streaming.revenue import maintain_revenue
 from tripmill.streaming.windows import base_sessions, zone_demand_windows
 
@@ -50,7 +52,7 @@ def test_catching_up_takes_each_file_once_however_old_it_is(run, source):
 
 def test_every_key_is_passed_on_once_with_one_of_its_own_rows(spark, dataset):
     with connect(dataset) as connection:
-        connection.register("passed", stream_dedup_trips(spark, dataset).toArrow())
+        connection.register("passed", queries.stream_dedup_trips(spark, dataset).toArrow())
         columns = "tpep_dropoff_datetime, pulocationid, dolocationid, total_amount, source_month"
         keys = "DISTINCT vendorid, tpep_pickup_datetime AS pickup_datetime"
         raw = "FROM yellow_tripdata WHERE vendorid IS NOT NULL"
@@ -156,3 +158,27 @@ def test_a_job_that_fails_within_a_batch_ends_like_one_that_did_not(
     with pytest.raises(StreamingQueryException, match="on purpose"), stop_at_write(after=writes):
         run(job, **inputs)
     assert_same_rows(run(job, **inputs), run(job, folder="undisturbed", **inputs))
+
+
+@pytest.mark.parametrize(("job", "inputs"), [(catch_up, {"service": FHV}), (base_sessions, {})])
+def test_a_stream_stopped_by_a_broken_file_resumes_once_it_is_repaired(run, source, job, inputs):
+    publish(source, FHV, "2019-01", trip(JANUARY))
+    path = publish(source, FHV, "2019-05", trip("2019-05-05 10:00"))
+    whole, modified = path.read_bytes(), path.stat().st_mtime
+    # The file is ruined on purpose, and restored afterwards.
+    path.write_bytes(bytes(len(whole)))
+    os.utime(path, (modified, modified))
+    with pytest.raises(StreamingQueryException):
+        run(job, **inputs)
+    path.write_bytes(whole)
+    assert run(job, **inputs).count() == 2
+
+
+@pytest.mark.parametrize("name", ["stream_base_sessions", "stream_zone_demand_windows"])
+def test_the_watermark_loses_nothing_when_months_come_in_parts(
+    spark, awkward_dataset, monkeypatch, name
+):
+    monkeypatch.setattr(queries, "REPLAY_BATCHES", 20)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        found = getattr(queries, name)(spark, awkward_dataset)
+    assert_same_rows(found, run_sql(awkward_dataset, crosscheck_sql(name)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,34 +37,44 @@ def close_months(
             "is_late": counts & (month_number("source_month") > month_number(service.pickup) + 1),
         }
     )
-    adjustments = BatchLedger(spark, f"{folder}/adjustments", rows.drop("is_late").schema)
-    tallies = BatchLedger(spark, f"{folder}/tallies", _tally(rows).schema)
-    schema = _figures(tallies.read(), "booked", late=False).schema
-    closed = PartitionedTable(spark, f"{folder}/closed", schema, ["pickup_month"])
-
-    def still_open() -> DataFrame:
-        booked = _figures(tallies.read(), "booked", late=False)
-        return booked.join(closed.read(), "pickup_month", "left_anti")
-
-    def close(files_since: int) -> None:
-        latest_file = tallies.read().agg(F.max(month_number("latest_file"))).scalar()
-        closed.write(still_open().where(month_number("pickup_month") + files_since <= latest_file))
-
-    def book(batch: DataFrame, batch_id: int) -> None:
-        adjustments.record(batch.where("is_late"), batch_id)
-        tallies.record(_tally(batch), batch_id)
-        # More parts of the latest file may follow in the next batch, so it can't close a month yet.
-        close(files_since=2)
-
-    for_each_batch(rows, folder, book)
-    close(files_since=1)
-
-    books = closed.read().withColumn("is_closed", F.lit(True))
-    books = books.unionByName(still_open().withColumn("is_closed", F.lit(False)))
-    late = _figures(tallies.read(), "late", late=True)
-    return books.join(late, "pickup_month").select(
-        "pickup_month", "booked_rows", "booked_total", "late_rows", "late_total", "is_closed"
-    )
+    books = _Books(spark, folder, rows)
+    for_each_batch(rows, folder, books.enter)
+    books.close(files_since=1)
+    return books.report()
+
+
+class _Books:
+    """The job's tables: the late rows, each batch's sums, and the figures of closed months."""
+
+    def __init__(self, spark: SparkSession, folder: str, rows: DataFrame) -> None:
+        self.adjustments = BatchLedger(spark, f"{folder}/adjustments", rows.drop("is_late").schema)
+        self.tallies = BatchLedger(spark, f"{folder}/tallies", _tally(rows).schema)
+        schema = _figures(self.tallies.read(), "booked").schema
+        self.closed = PartitionedTable(spark, f"{folder}/closed", schema, ["pickup_month"])
+
+    def enter(self, batch: DataFrame, batch_id: int) -> None:
+        """Book a batch. More parts of its last file may follow, so that one closes no month yet."""
+        self.adjustments.record(batch.where("is_late"), batch_id)
+        self.tallies.record(_tally(batch), batch_id)
+        self.close(files_since=2)
+
+    def close(self, files_since: int) -> None:
+        """Close the open months that lie at least so many months before the latest file."""
+        latest_file = self.tallies.read().agg(F.max(month_number("latest_file"))).scalar()
+        is_due = month_number("pickup_month") + files_since <= latest_file
+        self.closed.write(self._open_months().where(is_due))
+
+    def report(self) -> DataFrame:
+        """All months' booked and late figures."""
+        booked = self.closed.read().withColumn("is_closed", F.lit(True))
+        booked = booked.unionByName(self._open_months().withColumn("is_closed", F.lit(False)))
+        return booked.join(_figures(self.tallies.read(), "late"), "pickup_month").select(
+            "pickup_month", "booked_rows", "booked_total", "late_rows", "late_total", "is_closed"
+        )
+
+    def _open_months(self) -> DataFrame:
+        booked = _figures(self.tallies.read(), "booked")
+        return booked.join(self.closed.read(), "pickup_month", "left_anti")
 
 
 def _tally(rows: DataFrame) -> DataFrame:
@@ -74,13 +86,14 @@ def _tally(rows: DataFrame) -> DataFrame:
     )
 
 
-def _figures(tallies: DataFrame, name: str, late: bool) -> DataFrame:
-    wanted = F.col("is_late") == late
+def _figures(tallies: DataFrame, kind: Literal["booked", "late"]) -> DataFrame:
+    """Each month's rows and total of one kind, 0 if it only has the other."""
+    wanted = F.col("is_late") == (kind == "late")
     return (
         require(tallies, "pickup_month")
         .groupBy("pickup_month")
         .agg(
-            F.sum(F.when(wanted, F.col("rows")).otherwise(0)).alias(f"{name}_rows"),
-            money.total(F.when(wanted, F.col("total"))).alias(f"{name}_total"),
+            F.sum(F.when(wanted, F.col("rows")).otherwise(0)).alias(f"{kind}_rows"),
+            money.total(F.when(wanted, F.col("total"))).alias(f"{kind}_total"),
         )
     )
