@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,13 +12,13 @@ from py4j.protocol import Py4JJavaError
 from tests.awkward import ZONE_FILE
 from tests.builders import data_files, publish, trip, values
 from tripmill.ingest.landing import describe_months, land_months
-from tripmill.ingest.loading import load_trip_table, read_pickup_range
+from tripmill.ingest.loading import consolidate, load_trip_table, read_pickup_range
 from tripmill.ingest.lookups import csv_to_parquet, land_zone_file, load_seed
 from tripmill.period import Period
 from tripmill.schemas import FHV, GREEN, YELLOW
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.parquet import read_conformed
+from tripmill.sources.parquet import read_conformed, read_declared
 
 WINTER = Period(date(2019, 12, 1), date(2020, 3, 1))
 
@@ -84,6 +85,26 @@ def test_a_reload_replaces_the_whole_table_and_keeps_services_apart(spark, sourc
     assert load_trip_table(lake, warehouse, FHV).count() == 0
 
 
+def test_gathering_again_copies_only_new_months_and_forgets_expired_ones(spark, source, lake):
+    def gathered():
+        folder = consolidate(lake, YELLOW)
+        return data_files(folder), read_declared(spark, folder, YELLOW.schema).count()
+
+    land_months(str(source), lake, YELLOW, WINTER)
+    first_files, _ = gathered()
+    assert gathered() == (first_files, 4)
+
+    publish(source, YELLOW, "2020-02", trip("2020-02-02 10:00"))
+    land_months(str(source), lake, YELLOW, WINTER, resume=True)
+    later_files, rows = gathered()
+    assert first_files < later_files and rows == 5
+
+    recent = lake.landed_months(YELLOW)
+    del recent[date(2019, 12, 1)]
+    with mock.patch.object(Lake, "landed_months", return_value=recent):
+        assert gathered()[1] == 3
+
+
 def test_months_may_store_other_names_and_types(spark, source, lake):
     drifted = {
         "Total_Amount": [Decimal("12.30")],

@@ -2,25 +2,41 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tripmill.functions.clock import MICROSECOND, day_of, instant
 from tripmill.schemas import Service
+from tripmill.session import run_concurrently
 from tripmill.sinks.lake import Lake
+from tripmill.sinks.partitioned import PartitionedTable
 from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources import files
 
 
 def consolidate(lake: Lake, service: Service) -> str:
     """Gather a service's months from all year folders in one folder, and return that folder.
 
     The copy has the declared types throughout, so that any reader can scan it under one schema.
-    The landed months stay where they are.
+    The landed months stay where they are. A marker in each copied month names the landing that it
+    came from, so a later run only copies the months that have been landed since.
     """
-    folder = f"{lake.root}/{service.name}/{service.table}"
-    lake.read(service).select(*service.schema.names).write.parquet(folder, mode="overwrite")
+    spark, folder = lake.spark, f"{lake.root}/{service.name}/{service.table}"
+    schema = StructType([*service.schema, StructField("file_month", DateType())])
+    copy = PartitionedTable(spark, folder, schema, ["file_month"])
+    markers = {
+        month: f"{copy.folder_of((month,))}/_copy_of_{files.first_part(spark, landed)}"
+        for month, landed in lake.landed_months(service).items()
+    }
+    fresh = [month for month, marker in markers.items() if not files.exists(spark, marker)]
+    copied = {date.fromisoformat(path[-10:]) for path in files.glob(spark, f"{folder}/*=*")}
+    outdated = [(month,) for month in {*fresh, *(copied - markers.keys())}]
+
+    copy.replace(outdated, lake.read(service, fresh), clustered=True)
+    run_concurrently(spark, lambda month: files.touch(spark, markers[month]), fresh)
     return folder
 
 

@@ -68,15 +68,16 @@ class PartitionedTable:
         self, partitions: Collection[Partition], df: DataFrame, clustered: bool = False
     ) -> None:
         """Make ``df`` the content of ``partitions``, emptying those that it has no rows for."""
-        folders = [self._folder(partition) for partition in partitions]
-        earlier = {folder: files.glob(self.spark, f"{folder}/part-*") for folder in folders}
+        folders = [self.folder_of(partition) for partition in partitions]
+        earlier = {folder: files.first_part(self.spark, folder) for folder in folders}
         self.write(df, clustered)
-        for folder, parts in earlier.items():
-            if parts and files.exists(self.spark, parts[0]):
+        for folder, part in earlier.items():
+            if part and files.exists(self.spark, f"{folder}/{part}"):
                 nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
                 nothing.write.parquet(folder, mode="overwrite")
 
-    def _folder(self, partition: Partition) -> str:
+    def folder_of(self, partition: Partition) -> str:
+        """Where a partition's files lie."""
         levels = [
             f"{name}={_NULL_FOLDER if value is None else value}"
             for name, value in zip(self.partition_by, partition, strict=True)

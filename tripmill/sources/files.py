@@ -29,6 +29,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ())
 
 
+def first_part(spark: SparkSession, folder: str) -> str | None:
+    """The name of one data file that Spark wrote to ``folder``, if there is any.
+
+    Every write names its files anew, so this tells whether a folder has been rewritten.
+    """
+    file_system, pattern = _locate(spark, f"{folder}/part-*")
+    parts = file_system.globStatus(pattern)
+    return parts[0].getPath().getName() if parts else None
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there already is one."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that isn't taken yet."""
     file_system, source = _locate(spark, path)
