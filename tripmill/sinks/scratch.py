@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.session import session_settings
+from tripmill.sources.files import temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +44,23 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor, and tells the optimizer the true
     size of the result.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, new_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables only last for the ``with`` block.
+
+    Inside the block, shuffle files are freed as soon as their query ends. Whatever is to be read
+    after the block has to be written elsewhere first.
+    """
+    with (
+        temporary_folder(spark, shared_folder(spark)) as folder,
+        session_settings(spark, _FREE_SHUFFLE_FILES),
+    ):
+        yield lambda df: _store(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
