@@ -57,9 +57,8 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    # A filter would be pushed down with copies of the whole computation.
-    survivor = F.when(~changed | F.col("text").rlike(WORD), F.array(row))
-    return _cleaned(docs, chunking).select(F.inline(survivor))
+    survivors = _cleaned(docs, chunking).where(~changed | F.col("text").rlike(WORD))
+    return survivors.select(row.alias("row")).select("row.*")
 
 
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
