@@ -87,9 +87,10 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def one_list(values: np.ndarray) -> pa.Array:
-    """A column of one row that holds all of ``values``."""
-    return lists(values, np.array([0, len(values)]))
+def packed(values: pa.Array) -> pa.Array:
+    """Each list of integers as the bytes of little-endian 32-bit ones."""
+    numbers, offsets = flat_values(values)
+    return binaries(numbers.astype("<i4", copy=False), offsets)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -29,6 +29,10 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
+def _n_tokens(packed_ids: str) -> Column:
+    return F.expr(f"length({packed_ids}) DIV 4").alias("n_tokens")
+
+
 def _held_out(folds: int) -> Column:
     """One in every ``folds`` documents, by a checksum of its id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
@@ -49,12 +53,8 @@ def token_record_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token records, and describe each as it is read back."""
     folder, tokenizer = new_folder(spark, "records"), tokenizer_file("word_bpe_49k.json")
     write_token_records(_documents(spark, data_dir), folder, tokenizer, end_id=1, word_by_word=True)
-    return read_token_records(spark, folder).select(
-        "doc_id",
-        "start",
-        _count("ids").alias("n_tokens"),
-        F.crc32(packed_ids("ids")).alias("ids_crc32"),
-    )
+    records = read_token_records(spark, folder, packed=True)
+    return records.select("doc_id", "start", _n_tokens("ids"), F.crc32("ids").alias("ids_crc32"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,12 +186,13 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_records(
-    spark: SparkSession, folder: str, shuffle_seed: int | None = None
+    spark: SparkSession, folder: str, shuffle_seed: int | None = None, packed: bool = False
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of every record, fetched by its offset and verified.
 
     The rows come in the order of the files, or in a random order that ``shuffle_seed`` fixes. Only
-    the index is shuffled. A damaged record raises ``CorruptRecordError`` in its task.
+    the index is shuffled. ``ids`` is an array, or if ``packed`` the bytes of little-endian 32-bit
+    integers. A damaged record raises ``CorruptRecordError`` in its task.
     """
     ship_library(spark)
     folder = files.qualify(spark, folder)
@@ -205,10 +206,12 @@ def read_token_records(
             for rows in arrays.portions(batch["size"].to_numpy(), BATCH_BYTES):
                 entries = batch[rows]
                 ids = pa.array(_fetch(folder, entries.to_pylist()), pa.list_(pa.int32()))
+                ids = arrays.packed(ids) if packed else ids
                 yield entries.select(["doc_id", "start"]).append_column("ids", ids)
 
     ordered = index.repartitionByRange(tasks, *order).sortWithinPartitions(*order, "doc_id")
-    return ordered.mapInArrow(read_partition, "doc_id long, start long, ids array<int>")
+    ids_type = "binary" if packed else "array<int>"
+    return ordered.mapInArrow(read_partition, f"doc_id long, start long, ids {ids_type}")
 
 
 def _fetch(folder: str, entries: Iterable[dict]) -> Iterator[np.ndarray]:
