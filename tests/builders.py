@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.awkward import ZONES
-from tripmill.plans.staging import meter_records
+from tripmill.plans.facts import fact_trips
+from tripmill.plans.staging import meter_records, stage_records
 from tripmill.schemas import YELLOW, ZONE_SCHEMA, Service
 
 UNKNOWN_ZONE = 8
@@ -52,13 +52,15 @@ def records(spark: SparkSession, *trips: dict, service: Service = YELLOW) -> Dat
     return meter_records(frame(spark, list(trips), service.file_schema), service, "source_month")
 
 
+def fact_of(spark: SparkSession, trips: list[dict]) -> DataFrame:
+    return fact_trips(stage_records(records(spark, *trips)), zones(spark))
+
+
 def publish(folder: Path, service: Service, month: str, *trips: dict) -> Path:
-    """Write a monthly file as a publisher would: without ``source_month``, and after the others."""
-    folder.mkdir(exist_ok=True)
+    """Write a monthly file as a publisher would: without ``source_month``."""
+    folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"{service.table}_{month}.parquet"
     pq.write_table(pa.Table.from_pylist(list(trips), to_arrow_schema(service.schema)), path)
-    modified = max(other.stat().st_mtime for other in folder.iterdir()) + 1
-    os.utime(path, (modified, modified))
     return path
 
 

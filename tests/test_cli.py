@@ -5,7 +5,7 @@ import pytest
 from tests.builders import publish, trip, values, zones
 from tripmill.catalog import STREAMS, named_queries
 from tripmill.cli import main
-from tripmill.plans.facts import FACT_TRIPS, read_fact
+from tripmill.plans.facts import read_fact, store_fact_trips
 from tripmill.schemas import GREEN, SERVICES, YELLOW
 from tripmill.sinks.warehouse import Warehouse
 
@@ -56,6 +56,20 @@ def test_a_warehouse_is_rebuilt_from_its_own_merged_lookup(spark, run, tmp_path,
     assert "bad_amount,bad_distance" in capsys.readouterr().out
 
 
+def test_later_sessions_build_check_and_document_what_was_caught_up(spark, run, tmp_path, capsys):
+    Warehouse(spark, str(tmp_path / "warehouse"), "seeded").store(zones(spark), "zone_lookup")
+    assert run("catch-up --database arrived", "source", "lake", "warehouse") == 0
+    assert run("models --database modelled", "warehouse") == 0
+    assert values(spark.table("modelled.fact_trips"), "service_type") == ["Green", "Yellow"]
+    assert run("check --database checked", "warehouse") == 0
+    assert run("document --database documented", "warehouse") == 0
+    assert "4 out of town" in capsys.readouterr().out
+
+    publish(tmp_path / "source", GREEN, "2019-02", trip("2019-02-15 08:30", dolocationid=99))
+    assert run("catch-up --database arrived", "source", "lake", "warehouse") == 0
+    assert run("check --database checked_again", "warehouse") == 1
+
+
 def test_landing_reports_missing_months_and_loading_takes_what_is_there(spark, run):
     assert run(f"land {JANUARY}", "source", "lake") == 0
     assert run("land --services fhv --months 2018-12 2019-01", "source", "lake") == 1
@@ -83,7 +97,7 @@ def test_streams_show_their_result(run, capsys, name):
 
 def test_a_later_session_analyses_and_scores_the_stored_fact(spark, run, tmp_path, small_dataset):
     fact = read_fact(spark, small_dataset)
-    Warehouse(spark, str(tmp_path / "warehouse"), "earlier").store(fact, FACT_TRIPS)
+    store_fact_trips(Warehouse(spark, str(tmp_path / "warehouse"), "earlier"), fact)
     assert run("analyse trips --database later", "warehouse", "output") == 0
     assert sum(values(spark.read.parquet(str(tmp_path / "output")), "trips")) == fact.count()
 

@@ -55,6 +55,33 @@ def test_landing_a_month_again_replaces_only_that_month(source, lake):
     assert values(lake.read(YELLOW), "month(source_month)") == [1, 12, 12]
 
 
+def test_an_unchanged_file_is_not_landed_again(source, lake):
+    land_months(str(source), lake, YELLOW, WINTER)
+    landed = data_files(lake.root)
+    assert land_months(str(source), lake, YELLOW, WINTER) == [date(2020, 2, 1)]
+    assert data_files(lake.root) == landed
+
+
+def test_an_empty_file_replaces_its_month_and_is_reported(source, lake):
+    land_months(str(source), lake, YELLOW, WINTER)
+    publish(source, YELLOW, "2020-01")
+    for _ in range(2):
+        assert land_months(str(source), lake, YELLOW, WINTER) == WINTER.months()[1:]
+    assert values(describe_months(lake, YELLOW, WINTER), "status") == ["landed", *["missing"] * 2]
+
+
+def test_the_parts_of_a_folder_are_each_read_by_their_own_schema(spark, source, lake):
+    folder = source / "yellow_tripdata_2020-02.parquet"
+    folder.mkdir()
+    pq.write_table(pa.table({"passenger_count": [1]}), folder / "a.parquet")
+    drifted = {"passenger_count": [2.0], "airport_fee": [1.25]}
+    pq.write_table(pa.table(drifted), folder / "b.parquet")
+    land_months(str(source), lake, YELLOW, WINTER)
+    direct = read_conformed(spark, [str(folder)], YELLOW.schema)
+    for rows in (direct, lake.read(YELLOW, [date(2020, 2, 1)])):
+        assert values(rows, "passenger_count", "airport_fee") == [(1, None), (2, 1.25)]
+
+
 def test_a_failed_landing_is_finished_without_redoing_the_other_months(source, lake):
     # A download that broke off, made up for the test.
     (source / "yellow_tripdata_2020-02.parquet").write_bytes(b"PAR1 and then nothing")
@@ -134,7 +161,7 @@ def test_a_pickup_range_never_opens_other_dates(spark, source, lake, tmp_path):
     land_months(str(source), lake, YELLOW, WINTER)
     load_trip_table(lake, warehouse, YELLOW)
     # The next day's file is ruined on purpose, so that reading it would fail.
-    (next_day,) = data_files(tmp_path / "warehouse/yellow_tripdata/pickup_date=2020-01-01")
+    (next_day,) = data_files(tmp_path / "warehouse/yellow_tripdata/a/pickup_date=2020-01-01")
     next_day.write_bytes(b"not Parquet")
     trips = read_pickup_range(warehouse, YELLOW, datetime(2019, 12, 24, 19), datetime(2020, 1, 1))
     assert values(trips, YELLOW.pickup) == [datetime(2019, 12, 24, 19)]
@@ -158,6 +185,21 @@ def test_broken_zone_lines_are_reported_and_the_others_kept_as_they_are(spark, l
     assert values(rejected, "line_text") == sorted(ZONE_FILE[-5:])
 
 
+def test_a_second_header_and_an_open_quote_in_the_zone_file_are_reported(spark, lake, tmp_path):
+    broken = [ZONE_FILE[0], '2,North,Birch,"open']
+    (tmp_path / "zones.csv").write_text("\n".join([*ZONE_FILE[:2], *broken]))
+    assert values(land_zone_file(str(tmp_path / "zones.csv"), lake), "locationid") == [1]
+    rejected = spark.read.parquet(f"{lake.root}/raw/zone_lookup_rejected")
+    assert values(rejected, "line_text") == broken
+
+
+def test_a_row_may_equal_the_header(spark, lake, tmp_path):
+    (tmp_path / "letters.csv").write_text("a,b\nx,y\na,b\nx,y,z\n")
+    converted = csv_to_parquet(lake, str(tmp_path / "letters.csv"), "letters")
+    assert values(converted, "a", "b") == [("a", "b"), ("x", "y")]
+    assert values(spark.read.parquet(f"{lake.root}/raw/letters_rejected"), "line_text") == ["x,y,z"]
+
+
 def test_only_csv_files_are_converted(lake, tmp_path):
     with pytest.raises(ValueError, match=r"\.csv"):
         land_zone_file(str(tmp_path / "zones.txt"), lake)

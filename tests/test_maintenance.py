@@ -48,6 +48,24 @@ def test_a_late_winner_replaces_its_trip_and_other_months_stay_untouched(spark,
     assert february and february <= data_files(tmp_path)
 
 
+def test_a_late_loser_rewrites_no_month_of_the_fact_table(spark, store, tmp_path):
+    stored = data_files(tmp_path / "fact")
+    store.merge_delivery(records(spark, trip(JANUARY, 20, month="2019-03", total_amount=7.0)))
+    assert billed(store) == {1: 10, 2: 10}
+    assert data_files(tmp_path / "fact") == stored
+
+
+def test_an_earlier_issue_never_undoes_a_correction(spark, store):
+    def issue(number, total):
+        rows = records(spark, trip(JANUARY, total_amount=total))
+        return rows.withColumn("issue_no", F.lit(number))
+
+    store.apply_reissues(issue(2, 7.0))
+    store.merge_delivery(records(spark, trip(JANUARY), trip(FEBRUARY)))
+    assert store.apply_reissues(issue(1, 8.0)).trips.isEmpty()
+    assert billed(store) == {1: 7, 2: 10}
+
+
 def test_a_winner_in_an_unknown_zone_deletes_the_trip_for_good(spark, store):
     store.merge_delivery(records(spark, trip(JANUARY, 5, "2019-03", pulocationid=UNKNOWN_ZONE)))
     assert billed(store) == {2: 10}
@@ -121,8 +139,8 @@ def test_relanding_takes_the_last_issue_and_leaves_other_files_alone(spark, tmp_
     lake.land_rows(frame(spark, [trip(JANUARY), trip(FEBRUARY)], YELLOW.issue_schema), YELLOW)
     february = data_files(tmp_path / "raw/yellow_tripdata/2019/file_month=2019-02")
     issues = [trip(FEBRUARY, month="2019-01", issue_no=number) for number in (10, 2, 10)]
-    for _ in range(2):
-        reland(lake, YELLOW, frame(spark, issues, YELLOW.issue_schema))
+    for delivered in (issues, issues, issues[1:2]):
+        reland(lake, YELLOW, frame(spark, delivered, YELLOW.issue_schema))
     landed = values(lake.read(YELLOW), "month(source_month)", "issue_no")
     assert landed == [(1, 10), (1, 10), (2, None)]
     assert february and february <= data_files(tmp_path)

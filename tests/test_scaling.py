@@ -13,7 +13,8 @@ from tripmill.plans.facts import read_fact
 from tripmill.plans.revenue import monthly_zone_revenue
 from tripmill.reports import queries as reports
 from tripmill.session import session_settings
-from tripmill.sinks.scratch import materialize, shared_folder
+from tripmill.sinks.scratch import materialize, scratch_tables, shared_folder
+from tripmill.sources import files
 from tripmill.sources.dataset import read_zones
 
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -57,6 +58,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert path.startswith(f"file://{spark.conf.get('spark.checkpoint.dir')}/")
 
 
+def test_scratch_tables_are_freed_and_results_stay(spark):
+    with scratch_tables(spark) as store:
+        intermediate = store(spark.range(3))
+        result = materialize(intermediate)
+    assert not any(files.exists(spark, path) for path in intermediate.inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_never_gets_a_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

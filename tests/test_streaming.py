@@ -4,6 +4,8 @@ import os
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,10 +13,14 @@ from tests.builders import UNKNOWN_ZONE, data_files, publish, trip, values, zone
 from tests.comparison import assert_same_rows, connect, run_sql
 from tests.failures import stop_at_write
 from tripmill.crosscheck import crosscheck_sql
+from tripmill.ingest.loading import load_trip_table
 from tripmill.schemas import FHV, GREEN, SERVICES, YELLOW
 from tripmill.session import session_settings
+from tripmill.sinks.lake import Lake
+from tripmill.sinks.warehouse import Warehouse
 from tripmill.streaming import queries
-from tripmill.streaming.catch_up import catch_up
+from tripmill.streaming.arrivals import Arrivals
+from tripmill.streaming.catch_up import catch_up, catch_up_trip_tables
 from tripmill.streaming.competition import track_competition
 from tripmill.streaming.dedup import deduplicate_arrivals
 from tripmill.streaming.monitor import monitor_quality
@@ -101,6 +107,8 @@ def test_a_month_is_closed_once_and_later_rows_are_adjustments(spark, run, sourc
     assert january() == [(1, 0, False)]
     for part in ("a", "b"):
         publish(source / "yellow_tripdata_2019-02.parquet", YELLOW, f"2019-02{part}", trip(JANUARY))
+        assert january() == [(2 + (part == "b"), 0, False)]
+    (source / "yellow_tripdata_2019-02.parquet/_SUCCESS").touch()
     assert january() == [(3, 0, True)]
     closed = data_files(tmp_path / "job/closed")
     publish(source, YELLOW, "2019-03", trip(JANUARY))
@@ -110,6 +118,49 @@ def test_a_month_is_closed_once_and_later_rows_are_adjustments(spark, run, sourc
     assert values(adjustments, "source_month") == [date(2019, 3, 1)]
 
 
+def test_a_file_out_of_order_becomes_adjustments_and_is_not_lost(run, source):
+    for month in ("2019-01", "2019-03", "2019-02"):
+        publish(source, YELLOW, month, trip(JANUARY))
+        books = run(close_months, service=YELLOW)
+    assert values(books, "booked_rows", "late_rows") == [(1, 2)]
+
+
+def test_a_batch_is_whole_months_in_month_order_whatever_their_parts(spark, source, tmp_path):
+    for age, month in enumerate(["2019-01", "2019-02", "2019-03"]):
+        folder = source / f"yellow_tripdata_{month}.parquet"
+        for part in "abcdefghijkl":
+            os.utime(publish(folder, YELLOW, part, trip(JANUARY)), (1e9 - age, 1e9 - age))
+    pq.write_table(pa.table({"passenger_count": [2.5]}), folder / "drifted.parquet")
+    batches = []
+    Arrivals(spark, str(source), str(tmp_path / "job"), [YELLOW]).consume(batches.append)
+    assert [values(b.rows(YELLOW), "month(source_month)", "passenger_count") for b in batches] == [
+        [(1, None)] * 12 + [(2, None)] * 12,
+        [(3, 3)] + [(3, None)] * 12,
+    ]
+
+
+def test_catching_up_carries_corrections_into_just_their_dates(spark, source, tmp_path):
+    lake, warehouse = Lake.scratch(spark), Warehouse(spark, str(tmp_path / "tables"), "caught_up")
+
+    def caught_up():
+        catch_up_trip_tables(str(source), lake, warehouse, [YELLOW])
+        return values(warehouse.table(YELLOW.table), "day(pickup_date)", "passenger_count")
+
+    publish(source, YELLOW, "2019-01", trip(JANUARY), trip(FEBRUARY), trip(None, month="2019-01"))
+    publish(source, YELLOW, "2019-02", trip(FEBRUARY, passenger_count=7), trip("2019-02-09 10:00"))
+    assert caught_up() == [(1, 7), (1, None), (9, None), (31, None), (None, None)]
+    ninth = {path for path in data_files(tmp_path) if "pickup_date=2019-02-09" in str(path)}
+
+    drifted = {YELLOW.pickup: [datetime(2019, 1, 5)], "passenger_count": [1.5]}
+    pq.write_table(pa.table(drifted), source / "yellow_tripdata_2019-01_issue10.parquet")
+    assert caught_up() == [(1, 7), (5, 2), (9, None)]
+    publish(source, YELLOW, "2019-01_issue9", trip(JANUARY))
+    assert caught_up() == [(1, 7), (5, 2), (9, None)]
+    assert ninth and ninth <= data_files(tmp_path)
+    full_load = load_trip_table(lake, Warehouse.scratch(spark), YELLOW)
+    assert_same_rows(warehouse.table(YELLOW.table), full_load)
+
+
 def test_a_late_pickup_fuses_two_sessions(spark, run, source, tmp_path):
     publish(source, FHV, "2019-01", trip("2019-01-01 00:00"), trip("2019-01-01 01:00"))
     assert values(run(base_sessions), "pickups") == [1, 1]
@@ -125,9 +176,19 @@ def test_windows_refuse_files_that_come_out_of_order(spark, run, source):
     publish(source, YELLOW, "2019-09", trip("2019-09-01 00:00"))
     demand = partial(run, zone_demand_windows, service=YELLOW, zones=zones(spark))
     assert demand().count() == 2
-    publish(source, YELLOW, "2019-01", trip(JANUARY))
-    with pytest.raises(RuntimeError, match="out of month order"):
-        demand()
+    too_old = publish(source, YELLOW, "2019-01", trip(JANUARY))
+    publish(source, YELLOW, "2019-10", trip("2019-10-01 00:00"))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="out of month order"):
+            demand()
+    too_old.unlink()
+    assert demand().count() == 4
+
+
+def test_windows_do_not_depend_on_modification_times(spark, run, source):
+    for age, month in enumerate(["2019-01", "2019-05", "2019-09"]):
+        os.utime(publish(source, YELLOW, month, trip(f"{month}-10 10:00")), (1e9 - age, 1e9 - age))
+    assert run(zone_demand_windows, service=YELLOW, zones=zones(spark)).count() == 6
 
 
 def test_competition_is_counted_whichever_stream_runs_ahead(run, source):
@@ -178,7 +239,7 @@ def test_a_stream_stopped_by_a_broken_file_resumes_once_it_is_repaired(run, sour
 def test_the_watermark_loses_nothing_when_months_come_in_parts(
     spark, awkward_dataset, monkeypatch, name
 ):
-    monkeypatch.setattr(queries, "REPLAY_BATCHES", 20)
+    monkeypatch.setattr(queries, "REPLAY_MONTHS", 2)
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
         found = getattr(queries, name)(spark, awkward_dataset)
     assert_same_rows(found, run_sql(awkward_dataset, crosscheck_sql(name)))

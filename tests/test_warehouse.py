@@ -1,8 +1,11 @@
 """Names in the warehouse: what they point to, and what replacing them may touch."""
 
+from collections import Counter
+
 import pytest
 
 from tests.builders import data_files, values
+from tripmill.session import session_settings
 from tripmill.sinks.warehouse import Warehouse
 
 
@@ -17,6 +20,26 @@ def test_stored_tables_are_found_again_without_a_metastore(spark, tmp_path):
     for name in ("plain", "by_day"):
         assert later.table(name).dtypes == rows.dtypes
         assert values(later.table(name).where("day = '2019-01-02'"), "id") == [1, 3]
+    assert later.table("no_days").dtypes == rows.dtypes
+
+
+@pytest.mark.parametrize("partition_by", [[], ["parity"]])
+def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, partition_by):
+    rows, warehouse = spark.range(4).selectExpr("id", "id % 2 AS parity"), Warehouse.scratch(spark)
+    warehouse.store(rows, "numbers", partition_by)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.store(rows.selectExpr("8 DIV id AS id", "parity"), "numbers", partition_by)
+    for opened in (warehouse, Warehouse(spark, warehouse.root, f"{warehouse.database}_later")):
+        assert values(opened.table("numbers"), "id") == [0, 1, 2, 3]
+    assert values(warehouse.store(rows.where("id = 3"), "numbers", partition_by), "id") == [3]
+
+
+def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(spark, tmp_path):
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("id", "if(id < 60, id % 3, 9) AS day")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        Warehouse(spark, str(tmp_path), "skewed").store(rows, "numbers", ["day"])
+    n_files = Counter(path.parent.name for path in data_files(tmp_path))
+    assert n_files.pop("day=9") > 2 and set(n_files.values()) == {1}
 
 
 def test_storing_under_an_external_name_leaves_its_files_alone(spark, tmp_path):

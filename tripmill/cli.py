@@ -1,4 +1,4 @@
-"""The command line. The exit status is 1 if a month is missing or a check ends in an error."""
+"""The command line. It exits with 1 if a month is missing, a table fails or a check errs."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.catalog import ANALYSES, MODELS, STREAMS, named_queries
-from tripmill.ingest.build import build_warehouse, describe_warehouse
+from tripmill.ingest.build import BUILD_REPORT, build_warehouse
 from tripmill.ingest.landing import describe_months, land_months
 from tripmill.ingest.loading import load_trip_table
 from tripmill.ingest.lookups import land_zone_file
@@ -18,19 +18,23 @@ from tripmill.maintenance.fact_store import FactStore
 from tripmill.maintenance.zone_editions import merge_edition
 from tripmill.operators.rows import union_all
 from tripmill.period import REPORTING_PERIOD, Period
-from tripmill.plans.facts import FACT_TRIPS, picked_up_in
+from tripmill.plans.facts import FACT_TRIPS, read_stored_fact
 from tripmill.plans.fhv import build_fact_fhv_trips
+from tripmill.plans.models import MODEL_INPUTS, Outcome, build_models, republish_views
 from tripmill.plans.staging import meter_records
 from tripmill.plans.zones import require_unique_ids
+from tripmill.quality.dictionary import data_dictionary
 from tripmill.quality.quarantine import quarantine_trips
+from tripmill.quality.suite import check_staging, has_errors
 from tripmill.schemas import SERVICES, TAXI_SERVICES, ZONE_SCHEMA, Service
 from tripmill.session import build_session
 from tripmill.sinks.lake import Lake
+from tripmill.sinks.versions import current_files
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.delimited import read_lines
 from tripmill.sources.monthly import read_months
 from tripmill.sources.parquet import read_conformed
-from tripmill.streaming.catch_up import catch_up
+from tripmill.streaming.catch_up import catch_up_trip_tables
 
 Args = argparse.Namespace
 
@@ -82,10 +86,31 @@ def _build(spark: SparkSession, args: Args) -> bool:
     """Land, load, build every model and run the checks."""
     lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
     built = build_warehouse(args.source, args.zones, lake, warehouse, _period(args), args.test_run)
-    _show(describe_warehouse(warehouse))
+    if _report(built.relations):
+        return True
+    _show(warehouse.table(BUILD_REPORT))
     return built.checks_failed or any(built.missing_months.values())
 
 
+def _models(spark: SparkSession, args: Args) -> bool:
+    """Rebuild all models from the stored tables, or the selected ones and their dependants."""
+    return _report(build_models(_warehouse(spark, args), args.select, args.test_run))
+
+
+def _check(spark: SparkSession, args: Args) -> bool:
+    """Run the declared checks on the staged trips, and nothing else."""
+    report = check_staging(_warehouse(spark, args))
+    _show(report)
+    return has_errors(report)
+
+
+def _document(spark: SparkSession, args: Args) -> None:
+    """List the models' columns with their types, descriptions, checks and missing values."""
+    warehouse = _warehouse(spark, args)
+    republish_views(warehouse)
+    _deliver(data_dictionary(warehouse), args)
+
+
 def _build_fhv(spark: SparkSession, args: Args) -> None:
     """Rebuild the for-hire fact table in a built warehouse."""
     build_fact_fhv_trips(_warehouse(spark, args))
@@ -114,9 +139,10 @@ def _correct(spark: SparkSession, args: Args) -> None:
 
 
 def _catch_up(spark: SparkSession, args: Args) -> None:
-    """Ingest every monthly file that hasn't been seen yet."""
-    for service in _services(args.services):
-        catch_up(spark, args.source, args.folder, service, args.files_per_batch)
+    """Take every file that hasn't been seen yet through the lake into the trip tables."""
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    services = _services(args.services)
+    catch_up_trip_tables(args.source, lake, warehouse, services, args.files_per_batch)
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
@@ -137,13 +163,13 @@ def _analyse(spark: SparkSession, args: Args) -> None:
 def _train(spark: SparkSession, args: Args) -> None:
     """Train a model on some months of the warehouse's fact table, and store it."""
     train, _ = MODELS[args.model]
-    train(picked_up_in(_warehouse(spark, args).table(FACT_TRIPS), _period(args)), args.folder)
+    train(read_stored_fact(_warehouse(spark, args), _period(args)), args.folder)
 
 
 def _predict(spark: SparkSession, args: Args) -> None:
     """Score some months of the warehouse's fact table with a stored model."""
     _, predict = MODELS[args.model]
-    trips = picked_up_in(_warehouse(spark, args).table(FACT_TRIPS), _period(args))
+    trips = read_stored_fact(_warehouse(spark, args), _period(args))
     _deliver(predict(trips, args.folder), args)
 
 
@@ -168,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
         "--months": dict(nargs=2, type=_month, metavar="YYYY-MM", help="the first and last month"),
         "--resume": dict(action="store_true", help="skip the months that are already landed"),
         "--test-run": dict(action="store_true", help="stage only 100 trips per service"),
-        "--files-per-batch": dict(type=int),
+        "--select": dict(nargs="+", choices=MODEL_INPUTS, default=list(MODEL_INPUTS)),
+        "--files-per-batch": dict(type=int, help="how many whole months to take at a time"),
         "--dataset": dict(required=True, help="folder with one Parquet table per feed"),
         "--output": dict(help="a new folder for the result; else its first rows are shown"),
         "analysis": dict(choices=ANALYSES, metavar="ANALYSIS", help=listed),
@@ -189,12 +216,16 @@ def _parser() -> argparse.ArgumentParser:
     add("land-zones", _land_zones, "--csv --lake")
     add("load", _load, "--lake --warehouse --database --services")
     add("build", _build, "--source --zones --lake --warehouse --database --months --test-run")
+    add("models", _models, "--warehouse --database --select --test-run")
+    add("check", _check, "--warehouse --database")
+    add("document", _document, "--warehouse --database --output")
     add("build-fhv", _build_fhv, "--warehouse --database")
     add("quarantine", _quarantine, "--warehouse --database --months")
     add("merge-zones", _merge_zones, "--csv --warehouse --database")
     add("merge", _merge, "--source --zones --folder --taxis --months")
     add("correct", _correct, "--source --zones --folder --taxis --months")
-    add("catch-up", _catch_up, "--source --folder --services --files-per-batch")
+    places = "--source --lake --warehouse --database"
+    add("catch-up", _catch_up, f"{places} --services --files-per-batch")
     for name, (job, inputs) in STREAMS.items():
         own = " ".join(f"--{option}" for option in inputs)
         add(f"stream-{name}", _stream, f"--source --folder --files-per-batch {own}", job.__doc__)
@@ -226,17 +257,25 @@ def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
 
 
 def _zones(spark: SparkSession, args: Args) -> DataFrame:
-    return require_unique_ids(read_conformed(spark, [args.zones], ZONE_SCHEMA))
+    zones = read_conformed(spark, [current_files(spark, args.zones)], ZONE_SCHEMA)
+    return require_unique_ids(zones)
 
 
 def _records(spark: SparkSession, args: Args) -> DataFrame:
-    period = _period(args)
+    period, file = _period(args), ("source_month", "issue_no")
     return union_all(
-        meter_records(read_months(spark, args.source, service, period), service, "source_month")
+        meter_records(read_months(spark, args.source, service, period), service, *file)
         for service in _services(args.taxis)
     )
 
 
+def _report(outcomes: dict[str, Outcome]) -> bool:
+    """Say what became of each relation, and tell whether any failed."""
+    for name, outcome in outcomes.items():
+        print(f"{name:<30}{outcome.status}")
+    return any(outcome.error for outcome in outcomes.values())
+
+
 def _deliver(result: DataFrame, args: Args) -> None:
     if args.output:
         result.write.parquet(args.output)

@@ -4,43 +4,40 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripmill.functions.money import to_numeric
 from tripmill.ingest.landing import land_months
-from tripmill.ingest.loading import load_trip_table
-from tripmill.ingest.lookups import load_zone_lookup
-from tripmill.operators.rows import union_all
+from tripmill.ingest.loading import store_by_pickup_date
+from tripmill.ingest.lookups import read_zone_lookup
 from tripmill.period import Period
-from tripmill.plans.facts import FACT_TRIPS, build_fact_trips
-from tripmill.plans.revenue import MONTHLY_ZONE_REVENUE, build_monthly_zone_revenue
-from tripmill.plans.staging import publish_staging_view, staging_view
-from tripmill.plans.zones import DIM_ZONES, build_dim_zones, require_unique_ids
-from tripmill.quality.suite import CHECK_REPORT, check_staging, has_errors, worst_status
-from tripmill.schemas import SERVICES, TAXI_SERVICES, Service
+from tripmill.plans.models import MODEL_INPUTS, STAGING_VIEWS, Outcome, build_models, control_totals
+from tripmill.plans.zones import require_unique_ids
+from tripmill.quality.suite import CHECK_REPORT, has_errors, run_checks, worst_status
+from tripmill.schemas import SERVICES, Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.lake import Lake
-from tripmill.sinks.warehouse import Warehouse
+from tripmill.sinks.scratch import Store, scratch_tables
+from tripmill.sinks.warehouse import ReadTable, Warehouse
 from tripmill.sources.dataset import ZONE_LOOKUP
 
-# What a build leaves in the warehouse, with the column that holds each relation's billed total.
-_RELATIONS = {
-    **{service.table: None for service in SERVICES},
-    **{staging_view(service): "total_amount" for service in TAXI_SERVICES},
-    DIM_ZONES: None,
-    FACT_TRIPS: "total_amount",
-    MONTHLY_ZONE_REVENUE: "revenue_monthly_total_amount",
-}
+# The table with each built relation's row count, billed total and worst check status.
+BUILD_REPORT = "build_report"
 
 
 @dataclass(frozen=True)
 class BuildOutcome:
-    """What needs attention after a build: the months without a file, and failed checks."""
+    """What became of each table and view, the months without rows, and whether a check erred."""
 
+    relations: dict[str, Outcome]
     missing_months: dict[str, list[date]]
-    checks_failed: bool
+    checks_failed: bool = False
+
+    @property
+    def failed(self) -> list[str]:
+        """The tables and models whose rebuild raised an error."""
+        return [name for name, outcome in self.relations.items() if outcome.error]
 
 
 def build_warehouse(
@@ -53,37 +50,43 @@ def build_warehouse(
 ) -> BuildOutcome:
     """Land and load the files of ``period``, build every model, and then run the checks.
 
-    Every step replaces its output, so a build that was stopped is simply run again. Failed checks
-    undo nothing: it is for the caller to act on them. ``test_run`` caps both staging views.
+    Months and trip tables whose files haven't changed are kept. A table that fails keeps its last
+    good contents and stops only its dependants and the checks, so a failed or stopped build is
+    simply run again. Failed checks undo nothing. ``test_run`` caps both staging views.
     """
-
-    def ingest(service: Service) -> tuple[str, list[date]]:
-        missing = land_months(source, lake, service, period)
-        load_trip_table(lake, warehouse, service)
-        return service.name, missing
-
-    # The lookup in force is only replaced once the new one is safely read and checked.
-    incoming = load_zone_lookup(warehouse, zone_lookup, f"incoming_{ZONE_LOOKUP}")
-    warehouse.store(require_unique_ids(incoming), ZONE_LOOKUP)
-    missing_months = dict(run_concurrently(warehouse.spark, ingest, SERVICES))
-    for service in TAXI_SERVICES:
-        publish_staging_view(warehouse, service, test_run)
-    build_dim_zones(warehouse)
-    build_fact_trips(warehouse)
-    build_monthly_zone_revenue(warehouse)
-    return BuildOutcome(missing_months, has_errors(check_staging(warehouse)))
-
-
-def describe_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Each built relation's row count, billed total and worst check status, where it has them."""
-
-    def describe(name: str, total: str | None) -> DataFrame:
-        return warehouse.table(name).agg(
-            F.lit(name).alias("relation_name"),
-            F.count("*").alias("row_count"),
-            to_numeric(F.sum(total) if total else F.lit(None)).alias("total_amount"),
-        )
-
-    statuses = worst_status(warehouse.table(CHECK_REPORT)).toDF("relation_name", "check_status")
-    relations = union_all(describe(name, total) for name, total in _RELATIONS.items())
-    return relations.join(statuses, "relation_name", "left")
+    spark, missing_months = warehouse.spark, {}
+
+    def ingest(service: Service) -> DataFrame | None:
+        missing_months[service.name] = land_months(source, lake, service, period)
+        inputs = {"landings": lake.landings(service), "period": f"{period.start}/{period.end}"}
+        if warehouse.inputs_of(service.table) == inputs:
+            return None
+        return store_by_pickup_date(warehouse, lake.read(service), service, inputs)
+
+    def attempt(service: Service) -> tuple[str, Outcome]:
+        return service.table, Outcome.of(service.table, partial(ingest, service))
+
+    warehouse.store(require_unique_ids(read_zone_lookup(warehouse, zone_lookup)), ZONE_LOOKUP)
+    loaded = BuildOutcome(dict(run_concurrently(spark, attempt, SERVICES)), missing_months)
+    with scratch_tables(spark) as store:
+        read = _staging_once(warehouse, store)
+        models = build_models(warehouse, test_run=test_run, failed=loaded.failed, read=read)
+        built = BuildOutcome(loaded.relations | models, missing_months)
+        if built.failed:
+            return built
+        checks = warehouse.store(run_checks(read), CHECK_REPORT)
+        statuses = worst_status(checks).toDF("relation_name", "check_status")
+        totals = control_totals(read, [*loaded.relations, *MODEL_INPUTS])
+        warehouse.store(totals.join(statuses, "relation_name", "left"), BUILD_REPORT)
+    return BuildOutcome(built.relations, missing_months, has_errors(checks))
+
+
+def _staging_once(warehouse: Warehouse, store: Store) -> ReadTable:
+    """Read by name, but deduplicate the trips only once for the fact, the checks and the report."""
+
+    @cache
+    def staged() -> dict[str, DataFrame]:
+        views = map(warehouse.table, STAGING_VIEWS)
+        return dict(zip(STAGING_VIEWS, run_concurrently(warehouse.spark, store, views)))
+
+    return lambda name: staged()[name] if name in STAGING_VIEWS else warehouse.table(name)

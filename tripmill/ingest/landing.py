@@ -21,23 +21,24 @@ log = logging.getLogger(__name__)
 def land_months(
     source: str, lake: Lake, service: Service, period: Period, resume: bool = False
 ) -> list[date]:
-    """Land a service's files of ``period`` from ``source``, and return the months that have none.
+    """Land a service's files of ``period`` from ``source``, and return the months without rows.
 
     Each month is a job of its own, so one that is missing or unreadable doesn't hold up the rest.
-    Landing a month again replaces it; with ``resume``, months already in the lake are skipped.
+    A month is replaced if its file has changed, even by an empty one. With ``resume``, months that
+    are in the lake aren't looked at.
     """
     published = published_months(lake.spark, source, service)
     done = lake.landed_months(service) if resume else {}
     wanted = [month for month in period.months() if month not in done]
-    missing = [month for month in wanted if month not in published]
-    for month in missing:
-        log.warning("%s %s failed: no such file in %s", service.name, f"{month:%Y-%m}", source)
-    run_concurrently(
-        lake.spark,
-        lambda month: lake.land_file(published[month], service, month),
-        [month for month in wanted if month in published],
-    )
-    return missing
+
+    def land(month: date) -> bool:
+        has_rows = month in published and lake.land_file(published[month], service)
+        if not has_rows:
+            log.warning("%s %s failed: no rows in %s", service.name, f"{month:%Y-%m}", source)
+        return has_rows
+
+    landed = run_concurrently(lake.spark, land, wanted)
+    return [month for month, has_rows in zip(wanted, landed) if not has_rows]
 
 
 def describe_months(lake: Lake, service: Service, period: Period) -> DataFrame:

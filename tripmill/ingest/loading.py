@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tripmill.functions.clock import MICROSECOND, day_of, instant
+from tripmill.functions.clock import MICROSECOND, day_of, instant, period_label
+from tripmill.functions.columns import among
+from tripmill.functions.money import to_numeric
+from tripmill.operators.rows import conform, union_all
 from tripmill.schemas import Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.lake import Lake
-from tripmill.sinks.partitioned import PartitionedTable
+from tripmill.sinks.partitioned import Partition, PartitionedTable, partitions_of
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources import files
+from tripmill.sources.monthly import month_from_label
 
 
 def consolidate(lake: Lake, service: Service) -> str:
@@ -40,17 +46,76 @@ def consolidate(lake: Lake, service: Service) -> str:
     return folder
 
 
-def store_by_pickup_date(warehouse: Warehouse, trips: DataFrame, service: Service) -> DataFrame:
+def store_by_pickup_date(
+    warehouse: Warehouse, trips: DataFrame, service: Service, inputs: Mapping | None = None
+) -> DataFrame:
     """Replace the service's whole trip table by the declared columns of ``trips``."""
-    dated = trips.select(*service.schema.names, day_of(service.pickup).alias("pickup_date"))
-    return warehouse.store(dated, service.table, partition_by=["pickup_date"])
+    return warehouse.store(_dated(trips, service), service.table, ["pickup_date"], inputs=inputs)
 
 
 def load_trip_table(lake: Lake, warehouse: Warehouse, service: Service) -> DataFrame:
     """Rebuild a service's trip table from the lake, by way of an external table over its files."""
-    folder = consolidate(lake, service)
+    inputs, folder = {"landings": lake.landings(service)}, consolidate(lake, service)
     trips = warehouse.register_external(folder, f"{service.table}_external_table", service.schema)
-    return store_by_pickup_date(warehouse, trips, service)
+    return store_by_pickup_date(warehouse, trips, service, inputs)
+
+
+def refresh_trip_table(lake: Lake, warehouse: Warehouse, service: Service) -> DataFrame:
+    """Make a service's trip table equal to a full load of the lake, rewriting as little as it can.
+
+    Only the pickup dates of months that have come, gone or been replaced since the last load are
+    rewritten, from the months that have rows on those dates. If the dates of a replaced month were
+    never noted, the whole table is rebuilt.
+    """
+    landings, loaded = lake.landings(service), warehouse.inputs_of(service.table).get("landings")
+    if landings == loaded:
+        return warehouse.table(service.table)
+    inputs, dates = {"landings": landings}, _dates_by_landing(lake, warehouse, service, landings)
+    changed = landings.items() ^ (loaded or {}).items()
+    if loaded is None or not changed - landings.items() <= dates.keys():
+        return store_by_pickup_date(warehouse, lake.read(service), service, inputs)
+
+    touched = set().union(*(dates[landing] for landing in changed))
+    months = [month_from_label(item[0]) for item in landings.items() if dates[item] & touched]
+    trips = _dated(lake.read(service, months), service).where(among(["pickup_date"], touched))
+    return warehouse.replace_partitions(trips, service.table, touched, inputs)
+
+
+def _dates_by_landing(
+    lake: Lake, warehouse: Warehouse, service: Service, landings: Mapping[str, str]
+) -> defaultdict[tuple[str, str], set[Partition]]:
+    """The pickup dates of the current and all earlier landings, noted in a table of their own.
+
+    It has a row per month, landing and date, so the calendar bounds it.
+    """
+    name, columns = f"{service.table}_dates", ("month", "landing", "pickup_date")
+    noted = [warehouse.table(name)] if warehouse.exists(name) else []
+    known = partitions_of(noted[0], columns[:2]) if noted else set()
+    if unseen := dict(landings.items() - known):
+        month = period_label("file_month", "yyyy-MM")
+        landing = F.map_from_arrays(F.lit(list(unseen)), F.lit(list(unseen.values())))[month]
+        trips = lake.read(service, list(map(month_from_label, unseen)))
+        found = trips.select(month, landing, day_of(service.pickup)).toDF(*columns).distinct()
+        noted = [warehouse.store(union_all([*noted, found]), name)]
+    dates = defaultdict(set)
+    for month, landing, day in partitions_of(noted[0], columns) if noted else ():
+        dates[month, landing].add((day,))
+    return dates
+
+
+def _dated(trips: DataFrame, service: Service) -> DataFrame:
+    return trips.select(*service.schema.names, day_of(service.pickup).alias("pickup_date"))
+
+
+def describe_dates(warehouse: Warehouse, service: Service) -> DataFrame:
+    """The rows, passengers and billed total of each date in a service's trip table."""
+    measured = StructType.fromDDL("pickup_date date, passenger_count bigint, total_amount double")
+    trips = conform(warehouse.table(service.table), measured)
+    return trips.groupBy(F.lit(service.name).alias("service"), "pickup_date").agg(
+        F.count("*").alias("row_count"),
+        F.sum("passenger_count").alias("passengers"),
+        F.sum(to_numeric("total_amount")).alias("total_amount"),
+    )
 
 
 def read_pickup_range(

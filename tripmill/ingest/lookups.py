@@ -1,4 +1,7 @@
-"""Bring CSV lookups, the zone file above all, into the lake and the warehouse."""
+"""Bring CSV lookups, the zone file above all, into the lake and the warehouse.
+
+Each job replaces any earlier copy, and keeps the rejected lines beside it in ``<name>_rejected``.
+"""
 
 from __future__ import annotations
 
@@ -10,63 +13,63 @@ from pyspark.sql import DataFrame
 from tripmill.functions.money import NUMERIC
 from tripmill.schemas import ZONE_SCHEMA
 from tripmill.sinks.lake import Lake, raw_folder
+from tripmill.sinks.scratch import scratch_tables
+from tripmill.sinks.versions import current_files
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.dataset import ZONE_LOOKUP
-from tripmill.sources.delimited import INTEGER, PLAIN_DECIMAL, parse_lines, read_lines
+from tripmill.sources.delimited import ParsedCsv, parse_zone_lines, read_csv, read_lines
 from tripmill.sources.parquet import read_conformed
 
 log = logging.getLogger(__name__)
 
-# Names stay text even in a file where all of them happen to look like numbers.
-ZONE_NAME_TYPES = {"borough": "string", "zone": "string", "service_zone": "string"}
-
 
 def csv_to_parquet(
-    lake: Lake,
-    source: str,
-    name: str,
-    column_types: Mapping[str, str] | None = None,
-    id_pattern: str | None = None,
+    lake: Lake, source: str, name: str, column_types: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Convert a CSV file, as ``parse_lines`` reads it, to the lake's raw table ``name``.
-
-    It replaces any earlier copy. Rejected lines are kept beside it, in ``<name>_rejected``.
-    """
-    spark, target = lake.spark, f"{lake.root}/{raw_folder(name)}"
-    parsed = parse_lines(read_lines(spark, source), column_types, id_pattern)
-    _report(parsed.rejected, source, f"{target}_rejected")
-    rows = parsed.rows.drop("position")
-    rows.write.parquet(target, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(target)
+    """Convert a CSV file, as ``read_csv`` reads it, to the lake's raw table ``name``."""
+    target = f"{lake.root}/{raw_folder(name)}"
+    with scratch_tables(lake.spark) as store:
+        parsed = read_csv(lake.spark, source, column_types, store)
+        return _overwrite(_accepted(parsed, source, target), target)
 
 
 def load_seed(
-    warehouse: Warehouse,
-    source: str,
-    name: str,
-    column_types: Mapping[str, str] | None = None,
-    id_pattern: str | None = None,
+    warehouse: Warehouse, source: str, name: str, column_types: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Store a CSV file as the table ``name``. Rejected lines are kept beside the table's folder."""
-    parsed = parse_lines(read_lines(warehouse.spark, source), column_types, id_pattern)
-    _report(parsed.rejected, source, f"{warehouse.root}/{name}_rejected")
-    return warehouse.store(parsed.rows.drop("position"), name)
+    """Store a CSV file, as ``read_csv`` reads it, as the table ``name``."""
+    with scratch_tables(warehouse.spark) as store:
+        parsed = read_csv(warehouse.spark, source, column_types, store)
+        return warehouse.store(_accepted(parsed, source, warehouse.folder_of(name)), name)
 
 
 def land_zone_file(source: str, lake: Lake) -> DataFrame:
     """Convert the downloaded zone file to Parquet in the raw lake."""
-    return csv_to_parquet(lake, source, ZONE_LOOKUP, ZONE_NAME_TYPES, INTEGER)
+    target = f"{lake.root}/{raw_folder(ZONE_LOOKUP)}"
+    parsed = parse_zone_lines(read_lines(lake.spark, source))
+    return _overwrite(_accepted(parsed, source, target).drop("position"), target)
+
 
+def read_zone_lookup(warehouse: Warehouse, source: str) -> DataFrame:
+    """A lookup to be stored: a CSV file with decimal ids, Parquet files, or a stored table."""
+    spark = warehouse.spark
+    if not source.endswith(".csv"):
+        return read_conformed(spark, [current_files(spark, source)], ZONE_SCHEMA)
+    parsed = parse_zone_lines(read_lines(spark, source), NUMERIC)
+    return _accepted(parsed, source, warehouse.folder_of(ZONE_LOOKUP)).drop("position")
 
-def load_zone_lookup(warehouse: Warehouse, source: str, name: str = ZONE_LOOKUP) -> DataFrame:
-    """Store a zone lookup as a table: a CSV file with decimal ids, or Parquet as it is."""
-    if source.endswith(".csv"):
-        column_types = ZONE_NAME_TYPES | {"locationid": NUMERIC}
-        return load_seed(warehouse, source, name, column_types, PLAIN_DECIMAL)
-    return warehouse.store(read_conformed(warehouse.spark, [source], ZONE_SCHEMA), name)
 
+def load_zone_lookup(warehouse: Warehouse, source: str) -> DataFrame:
+    """Store ``read_zone_lookup`` as the warehouse's lookup."""
+    return warehouse.store(read_zone_lookup(warehouse, source), ZONE_LOOKUP)
 
-def _report(rejected: DataFrame, source: str, folder: str) -> None:
-    rejected.write.parquet(folder, mode="overwrite")
-    if count := rejected.sparkSession.read.schema(rejected.schema).parquet(folder).count():
+
+def _accepted(parsed: ParsedCsv, source: str, target: str) -> DataFrame:
+    folder = f"{target}_rejected"
+    if count := _overwrite(parsed.rejected, folder).count():
         log.warning("%d lines of %s were rejected; they are kept in %s", count, source, folder)
+    return parsed.rows
+
+
+def _overwrite(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

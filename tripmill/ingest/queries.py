@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.ingest import loading
-from tripmill.ingest.build import build_warehouse, describe_warehouse
+from tripmill.ingest.build import BUILD_REPORT, build_warehouse
 from tripmill.ingest.landing import describe_months, land_months
 from tripmill.ingest.lookups import land_zone_file, load_zone_lookup
 from tripmill.operators.rows import conform
 from tripmill.period import REPORTING_PERIOD
+from tripmill.plans.models import raise_failures
 from tripmill.schemas import FHV, GREEN, SERVICES, YELLOW, ZONE_SCHEMA, Service
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.warehouse import Warehouse
@@ -87,8 +88,9 @@ def build_warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     source = replay_monthly_files(spark, data_dir, *SERVICES)
     zone_lookup = table_path(data_dir, ZONE_LOOKUP)
     warehouse = Warehouse.scratch(spark)
-    build_warehouse(source, zone_lookup, Lake.scratch(spark), warehouse, REPORTING_PERIOD)
-    return describe_warehouse(warehouse)
+    built = build_warehouse(source, zone_lookup, Lake.scratch(spark), warehouse, REPORTING_PERIOD)
+    raise_failures(built.relations)
+    return warehouse.table(BUILD_REPORT)
 
 
 def _ingest_months(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:

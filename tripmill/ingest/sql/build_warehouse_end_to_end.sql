@@ -6,12 +6,7 @@ relations(relation_name, row_count, total_amount) AS (
     SELECT 'yellow_tripdata', count(*), NULL FROM yellow_tripdata
     UNION ALL SELECT 'green_tripdata', count(*), NULL FROM green_tripdata
     UNION ALL SELECT 'fhv_tripdata', count(*), NULL FROM fhv_tripdata
-    UNION ALL SELECT 'dim_zones', count(*), NULL FROM zone_lookup
-    UNION ALL SELECT 'stg_yellow_tripdata', count(*), sum(total_amount) FROM ${stage_yellow_trips}
-    UNION ALL SELECT 'stg_green_tripdata', count(*), sum(total_amount) FROM ${stage_green_trips}
-    UNION ALL SELECT 'fact_trips', count(*), sum(total_amount) FROM ${fact_trips}
-    UNION ALL SELECT 'dm_monthly_zone_revenue', count(*), sum(revenue_monthly_total_amount)
-              FROM ${monthly_zone_revenue}
+    UNION ALL SELECT * FROM ${model_totals}
 )
 SELECT relations.*, status AS check_status
 FROM relations LEFT JOIN ${worst_check_status} ON model = relation_name

@@ -8,8 +8,8 @@ can be brought up to date from its own records, and no other month is read or wr
 from __future__ import annotations
 
 import time
-from collections import defaultdict
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,25 @@ from tripmill.functions.columns import among
 from tripmill.functions.trips import pickup_month
 from tripmill.operators.dedup import keep_first
 from tripmill.operators.rows import no_rows, require
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.staging import SURVIVOR_ORDER, TRIP_KEY, meter_records
 from tripmill.schemas import GREEN
-from tripmill.sinks.partitioned import BatchLedger, Partition
+from tripmill.sinks.partitioned import BatchLedger, Partition, partitions_of
+from tripmill.sources.monthly import issue_rank
 
 SERVICE_MONTH = ("service_type", "pickup_month")
 _FILE = ("service_type", "source_month")
+_ISSUE = (*_FILE, "issue_no")
+
+
+class Delivery(NamedTuple):
+    """Logged ``files``, and the pickup ``months`` that they or their other versions touch.
+
+    Both are pairs of a service and a month.
+    """
+
+    files: set[Partition]
+    months: set[Partition]
 
 
 def contenders(records: DataFrame) -> DataFrame:
@@ -32,46 +45,46 @@ def contenders(records: DataFrame) -> DataFrame:
 
 
 class DeliveryLog:
-    """A log to which deliveries are only ever added. Of each file the last version counts.
+    """A log to which deliveries are only ever added.
 
-    It keeps each file's best record of a trip even if that loses to another file's, because it can
+    Of each file the greatest ``issue_no`` counts, and of equal ones the last delivered. The log
+    keeps each file's best record of a trip even if that loses to another file's, because it can
     still win once a correction withdraws the survivor. A delivery takes effect when it is entered
-    in the log's index, which has one row per file and pickup month and is small enough to fetch.
+    in the log's index, which has one row per file and pickup month.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        empty_file = no_rows(spark, GREEN.file_schema)
-        self.no_records = contenders(meter_records(empty_file, GREEN, "source_month"))
+        empty_file = no_rows(spark, GREEN.issue_schema)
+        nothing = meter_records(empty_file, GREEN, "source_month", "issue_no")
+        self.no_records = contenders(nothing.drop("issue_no"))
         self._records = BatchLedger(spark, f"{root}/records", self.no_records.schema, SERVICE_MONTH)
-        self._index = BatchLedger(spark, f"{root}/index", _index_of(self.no_records).schema)
+        self._index = BatchLedger(spark, f"{root}/index", _index_of(nothing).schema)
 
-    def add(self, delivery: DataFrame) -> set[Partition]:
-        """Log some whole files; return the months that these or their earlier versions touch."""
+    def add(self, delivery: DataFrame) -> Delivery:
+        """Log the meter records of some whole files, with ``source_month`` and ``issue_no``."""
         last = self._index.read().agg(F.max("batch_id")).first()[0] or 0
         # Going by the clock keeps clear of the number of a delivery that was stopped halfway.
         number = max(time.time_ns(), last + 1)
+        issues = sorted(partitions_of(delivery, _ISSUE), key=lambda issue: issue_rank(issue[-1]))
+        latest = {issue[:-1]: issue for issue in issues}
+        if len(latest) < len(issues):
+            delivery = delivery.where(among(_ISSUE, latest.values()))
         best_of_file = keep_first(contenders(delivery), (*TRIP_KEY, "source_month"), SURVIVOR_ORDER)
         self._records.record(best_of_file, number)
         self._index.record(_index_of(delivery), number)
-
-        entries = self._index.read().collect()
-        files = {(e.service_type, e.source_month) for e in entries if e.batch_id == number}
-        return {
-            (entry.service_type, entry.pickup_month)
-            for entry in entries
-            if (entry.service_type, entry.source_month) in files
-        }
+        entries = self._index.read().where(among(_FILE, latest))
+        return Delivery(set(latest), partitions_of(entries, SERVICE_MONTH))
 
     def read(self, months: Collection[Partition]) -> DataFrame:
-        """The records that the files' last versions have for some services' pickup months."""
-        versions = defaultdict(set)
-        for entry in self._index.read().collect():
-            versions[entry.service_type, entry.source_month].add(entry.batch_id)
-        completed = set().union(*versions.values())
-        superseded = [(*file, n) for file in versions for n in sorted(versions[file])[:-1]]
-        is_current = F.col("batch_id").isin(completed) & ~among((*_FILE, "batch_id"), superseded)
-        return self._records.read(months).where(is_current)
+        """The records that the files' current versions have for some services' pickup months."""
+        newest = F.max(F.struct("issue_no", "batch_id"))["batch_id"].alias("batch_id")
+        current = self._index.read().groupBy(*_FILE).agg(newest)
+        return self._records.read(months).join(broadcast_if_small(current), current.columns, "semi")
+
+    def trips_of(self, delivery: Delivery, months: Collection[Partition]) -> DataFrame:
+        """The keys of the trips in some months that any version of the delivered files mentions."""
+        return self._records.read(months).where(among(_FILE, delivery.files)).select(*TRIP_KEY)
 
 
 def _index_of(delivery: DataFrame) -> DataFrame:
-    return delivery.select(*_FILE, pickup_month()).distinct()
+    return delivery.select(*_ISSUE, pickup_month()).distinct()

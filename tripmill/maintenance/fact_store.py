@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import money
 from tripmill.functions.clock import day_of
-from tripmill.maintenance.delivery_log import SERVICE_MONTH, DeliveryLog
+from tripmill.maintenance.delivery_log import SERVICE_MONTH, Delivery, DeliveryLog
 from tripmill.operators.changes import apply_changes, find_changes
-from tripmill.operators.dedup import keep_preferred
 from tripmill.operators.joins import join_null_safe
 from tripmill.operators.rows import project
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import FACT_COLUMNS, FACT_KEY, fact_trips
 from tripmill.plans.revenue import REVENUE_KEY, monthly_zone_revenue
-from tripmill.plans.staging import STAGED_COLUMNS, SURVIVOR_ORDER, TRIP_KEY
-from tripmill.sinks.partitioned import PartitionedTable
-from tripmill.sinks.scratch import materialize
+from tripmill.plans.staging import STAGED_COLUMNS, TRIP_KEY, survivors
+from tripmill.sinks.partitioned import Partition, PartitionedTable, partitions_of
+from tripmill.sinks.scratch import Store, materialize, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class FactStore:
     """The tables ``fact`` and ``revenue`` under ``root``, partitioned by service and pickup month.
 
     Both follow from the log of deliveries alone, so any job that was stopped can be run again.
-    Only the pickup months that a delivery touches are rewritten.
+    Besides a delivery's own months, only those in which a trip really changes are rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, zones: DataFrame) -> None:
@@ -48,25 +48,45 @@ class FactStore:
         """Merge the meter records of some whole monthly files, told apart by ``source_month``.
 
         New trips are inserted. A late repeat replaces the stored trip if it wins under the staging
-        rule, and deletes it if it wins but lies in an unknown zone.
+        rule, and deletes it if it wins but lies in an unknown zone. Files without an ``issue_no``
+        are first issues, and never displace a correction.
         """
-        months = self._log.add(delivery)
-        self.fact.replace(months, self._fact_of(self._log.read(months)), clustered=True)
-        self.revenue.replace(months, revenue_by_service_month(self.fact.read(months)))
+        logged = self._log.add(_with_issue(delivery, default=None))
+        # The files' own months are mostly new. Any other stored month only gets a few late trips.
+        by_key = self.fact.existing(logged.months) - logged.files
+        whole = logged.months - by_key
+        with scratch_tables(delivery.sparkSession) as store:
+            self.fact.replace(whole, self._fact_of(self._log.read(whole)), clustered=True)
+            if by_key:
+                self._apply(store(self._changes(logged, by_key, store)))
+        self.revenue.replace(logged.months, revenue_by_service_month(self.fact.read(logged.months)))
 
     def apply_reissues(self, reissued: DataFrame) -> Correction:
-        """Let corrected files take the place of those of the same service and ``source_month``."""
-        months = self._log.add(reissued)
-        before, after = self.fact.read(months), self._fact_of(self._log.read(months))
-        changes = materialize(find_changes(before, after, FACT_KEY, ["first_source_month"]))
-        self.fact.replace(months, apply_changes(before, changes, FACT_KEY))
-
-        revenue = materialize(revenue_by_service_month(self.fact.read(months)))
-        restated = materialize(restatement(self.revenue.read(months), revenue))
-        self.revenue.replace(months, revenue)
+        """Let corrected files take the place of earlier issues of their service and month.
+
+        Files without an ``issue_no`` count as issue 1.
+        """
+        logged = self._log.add(_with_issue(reissued, default=1))
+        with scratch_tables(reissued.sparkSession) as store:
+            changes = materialize(self._changes(logged, logged.months, store))
+            self._apply(changes)
+            revenue = store(revenue_by_service_month(self.fact.read(logged.months)))
+            restated = materialize(restatement(self.revenue.read(logged.months), revenue))
+            self.revenue.replace(logged.months, revenue)
         trips = changes.where("action != 'touch'").select(*FACT_COLUMNS, "action")
         return Correction(trips, restated)
 
+    def _changes(self, logged: Delivery, months: set[Partition], store: Store) -> DataFrame:
+        """How the stored trips that a delivery mentions differ from what the log now says."""
+        keys = broadcast_if_small(store(self._log.trips_of(logged, months)))
+        before = join_null_safe(self.fact.read(months), keys, TRIP_KEY, "left_semi")
+        after = self._fact_of(join_null_safe(self._log.read(months), keys, TRIP_KEY, "left_semi"))
+        return find_changes(before, after, FACT_KEY, ["first_source_month"])
+
+    def _apply(self, changes: DataFrame) -> None:
+        if months := partitions_of(changes, SERVICE_MONTH):
+            self.fact.replace(months, apply_changes(self.fact.read(months), changes, FACT_KEY))
+
     def _fact_of(self, records: DataFrame) -> DataFrame:
         """The fact rows of logged ``records``, each with the first file that mentions its trip.
 
@@ -74,14 +94,18 @@ class FactStore:
         repeats of a trip and the trips of a month, in tasks of even size.
         """
         in_time_order = records.repartitionByRange("service_type", "pickup_datetime", "vendorid")
-        first_file = F.min("source_month").alias("first_source_month")
-        staging_rule = dict.fromkeys(SURVIVOR_ORDER, "least")
-        trips = keep_preferred(in_time_order, TRIP_KEY, staging_rule, first_file)
+        first_file = F.min("source_month").over(Window.partitionBy(*TRIP_KEY))
+        trips = survivors(in_time_order.withColumn("first_source_month", first_file))
         kept = ("first_source_month", "pickup_month")
         staged = project(trips, STAGED_COLUMNS, "service_type", *kept)
         return fact_trips(staged, self._zones, *kept)
 
 
+def _with_issue(records: DataFrame, default: int | None) -> DataFrame:
+    given = F.col("issue_no") if "issue_no" in records.columns else F.lit(None)
+    return records.withColumn("issue_no", F.coalesce(given, F.lit(default)).cast("int"))
+
+
 def revenue_by_service_month(fact: DataFrame) -> DataFrame:
     """The revenue table with the ``pickup_month`` it is kept by."""
     return monthly_zone_revenue(fact).withColumn("pickup_month", day_of("revenue_month"))

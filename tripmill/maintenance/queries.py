@@ -11,13 +11,16 @@ from tripmill.maintenance import reissues
 from tripmill.maintenance.fact_store import Correction, FactStore
 from tripmill.maintenance.zone_editions import count_touching_trips, merge_edition
 from tripmill.operators.rows import conform, union_all
+from tripmill.plans import models
 from tripmill.plans.facts import ROUTE
 from tripmill.plans.staging import meter_records, read_meter_records, read_staged
+from tripmill.plans.zones import DIM_ZONES
+from tripmill.quality.suite import check_staging
 from tripmill.schemas import GREEN, TAXI_SERVICES, YELLOW, Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.partitioned import partitions_of
-from tripmill.sinks.scratch import new_folder
+from tripmill.sinks.scratch import materialize, new_folder
 from tripmill.sources import dataset
 
 # The declared column that each service's corrected files leave out, and can't be compared on.
@@ -72,13 +75,36 @@ def diff_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_zone_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup merged with the downloaded edition, and the trips that each zone touches."""
-    lines = dataset.read_table(spark, data_dir, dataset.ZONE_CSV)
-    merged = merge_edition(
-        dataset.open_dataset(spark, data_dir), lines.withColumnRenamed("line_no", "position")
-    )
+    merged = merge_edition(dataset.open_dataset(spark, data_dir), _zone_lines(spark, data_dir))
     return count_touching_trips(merged, read_staged(spark, data_dir, *ROUTE))
 
 
+def refresh_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model before and after ``dim_zones`` and its dependants take up a new zone edition."""
+    warehouse = dataset.open_dataset(spark, data_dir, *TAXI_SERVICES)
+    models.raise_failures(models.build_models(warehouse))
+    before = models.control_totals(warehouse.table, models.MODEL_INPUTS)
+    before = materialize(before.drop("total_amount").toDF("model", "old_rows"))
+
+    merge_edition(warehouse, _zone_lines(spark, data_dir))
+    outcomes = models.build_models(warehouse, [DIM_ZONES])
+    models.raise_failures(outcomes)
+    rebuilt = [model for model, outcome in outcomes.items() if outcome.status == models.REPLACED]
+    action = F.when(F.col("model").isin(rebuilt), "rebuilt").otherwise("kept")
+    after = models.control_totals(warehouse.table, outcomes).toDF("model", "new_rows", "new_total")
+    checked = check_staging(warehouse).groupBy("model").agg(F.expr("sum(failures) check_failures"))
+    return (
+        before.select("model", action.alias("action"), "old_rows")
+        .join(after, "model")
+        .join(checked, "model", "left")
+    )
+
+
+def _zone_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = dataset.read_table(spark, data_dir, dataset.ZONE_CSV)
+    return lines.withColumnRenamed("line_no", "position")
+
+
 def _empty_store(spark: SparkSession, data_dir: str) -> FactStore:
     return FactStore(spark, new_folder(spark, "facts"), dataset.read_zones(spark, data_dir))
 
@@ -87,8 +113,8 @@ def _correct(spark: SparkSession, data_dir: str) -> Correction:
     """Store the first issues, then apply each month's last reissue."""
 
     def corrected_records(service: Service) -> DataFrame:
-        latest = reissues.latest_issues(dataset.read_reissues(spark, data_dir, service))
-        return meter_records(latest, service, "source_month")
+        reissued = dataset.read_reissues(spark, data_dir, service)
+        return meter_records(reissued, service, "source_month", "issue_no")
 
     store = _empty_store(spark, data_dir)
     store.merge_delivery(read_meter_records(spark, data_dir))

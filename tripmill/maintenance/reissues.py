@@ -14,28 +14,29 @@ from tripmill.operators.sizing import broadcast_if_small
 from tripmill.schemas import Service
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.partitioned import partitions_of
-from tripmill.sinks.scratch import materialize
+from tripmill.sinks.scratch import materialize, scratch_tables
+from tripmill.sources.monthly import issue_rank
 
 _ISSUE = ("source_month", "issue_no")
 
 
-def latest_issues(reissued: DataFrame) -> DataFrame:
-    """The rows of each month's last reissue. The files are picked by a filter, not by a join."""
-    latest = dict(sorted(partitions_of(reissued, _ISSUE)))
-    return reissued.where(among(_ISSUE, latest.items()))
-
-
 def reland(lake: Lake, service: Service, reissued: DataFrame) -> None:
     """Replace each reissued ``source_month`` in the lake by its last issue, in the declared types.
 
-    The lake is rewritten by calendar month, so any file that is dated on another day of the same
-    month is carried over.
+    A month of which the lake holds a later issue stays as it is. The lake is rewritten by calendar
+    month, so any file that is dated on another day of the same month is carried over.
     """
-    latest = latest_issues(conform(reissued, service.issue_schema))
-    replaced = partitions_of(latest, ["source_month"])
-    landed = lake.read(service, {month.replace(day=1) for (month,) in replaced})
-    neighbours = landed.where(~among(["source_month"], replaced)).drop("file_month")
-    lake.land_rows(latest.unionByName(materialize(neighbours)), service)
+    reissued = conform(reissued, service.issue_schema)
+    offered = dict(sorted(partitions_of(reissued, _ISSUE)))
+    landed = lake.read(service, {month.replace(day=1) for month in offered})
+    held = dict(landed.groupBy("source_month").agg(F.max("issue_no")).collect())
+    newer = {month: n for month, n in offered.items() if n >= issue_rank(held.get(month))}
+
+    landed = lake.read(service, {month.replace(day=1) for month in newer})
+    neighbours = landed.where(~among(["source_month"], zip(newer))).drop("file_month")
+    with scratch_tables(lake.spark) as store:
+        latest = reissued.where(among(_ISSUE, newer.items()))
+        lake.land_rows(latest.unionByName(store(neighbours)), service)
 
 
 def describe_issues(lake: Lake, service: Service) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.ingest.lookups import ZONE_NAME_TYPES
 from tripmill.plans.facts import ROUTE
 from tripmill.sinks.scratch import materialize
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.dataset import ZONE_LOOKUP
-from tripmill.sources.delimited import INTEGER, parse_lines
+from tripmill.sources.delimited import parse_zone_lines
 
 
 def merge_edition(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -19,8 +18,8 @@ def merge_edition(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     The actions are ``insert``, ``update``, ``same`` and ``absent``. Of a repeated id the last line
     wins. A zone that is absent from the edition stays, because past trips still refer to it.
     """
-    names = F.struct(*ZONE_NAME_TYPES)
-    rows = parse_lines(lines, ZONE_NAME_TYPES | {"locationid": "bigint"}, INTEGER).rows
+    names = F.struct("borough", "zone", "service_zone")
+    rows = parse_zone_lines(lines).rows
     edition = rows.groupBy("locationid").agg(F.max_by(names, "position").alias("new"))
     lookup = warehouse.table(ZONE_LOOKUP).select("locationid", names.alias("old"))
 

@@ -1,9 +1,7 @@
-"""Decisions that depend on how large a frame is."""
+"""Broadcasts behind a check of the size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +20,3 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = SMALL_BYTES) -> DataFra
     hot keys.
     """
     return F.broadcast(df) if is_small(df, limit_bytes) else df
-
-
-def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together: one file for most, and many tasks for a hot one.
-
-    A small frame costs by its number of files rather than by its rows. Rebalancing would hand all
-    of those to one task, so it is spread over the cores instead.
-    """
-    if is_small(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return df.hint("rebalance", *partition_by)

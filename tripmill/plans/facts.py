@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.trips import pickup_month
 from tripmill.operators.rows import union_all
 from tripmill.period import Period
+from tripmill.plans.descriptions import described
 from tripmill.plans.staging import STAGED_COLUMNS, read_staged, staging_view
 from tripmill.plans.zones import DIM_ZONES, attach_both_zones
 from tripmill.schemas import TAXI_SERVICES, Service
-from tripmill.sinks.warehouse import Warehouse
+from tripmill.sinks.warehouse import ReadTable, Warehouse
 from tripmill.sources.dataset import read_zones
 
 FACT_TRIPS = "fact_trips"
@@ -41,12 +43,29 @@ def fact_trips(staged: DataFrame, zones: DataFrame, *kept: str) -> DataFrame:
     return attach_both_zones(staged, zones).selectExpr(*FACT_COLUMNS, *kept)
 
 
-def build_fact_trips(warehouse: Warehouse) -> DataFrame:
+def build_fact_trips(warehouse: Warehouse, read: ReadTable | None = None) -> DataFrame:
     """Rebuild the stored fact table from the two staging views and the zone dimension."""
-    staged = union_all(
-        tag_service(warehouse.table(staging_view(service)), service) for service in TAXI_SERVICES
+    read = read or warehouse.table
+    staged = union_all(tag_service(read(staging_view(taxis)), taxis) for taxis in TAXI_SERVICES)
+    return store_fact_trips(warehouse, fact_trips(staged, read(DIM_ZONES)))
+
+
+def store_fact_trips(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Store fact rows, partitioned by service and by a pickup month that readers don't see."""
+    return warehouse.store(
+        described(fact).select("*", pickup_month()),
+        FACT_TRIPS,
+        partition_by=["service_type", "pickup_month"],
+        hidden=["pickup_month"],
+        description="Green and yellow taxi trips between known zones, with both ends' names.",
     )
-    return warehouse.store(fact_trips(staged, warehouse.table(DIM_ZONES)), FACT_TRIPS)
+
+
+def read_stored_fact(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The stored trips picked up in ``period``. No other month's files are opened."""
+    months = F.col("pickup_month").between(period.start.replace(day=1), period.last_day)
+    stored = warehouse.with_hidden_columns(FACT_TRIPS).where(months)
+    return picked_up_in(stored, period).select(*FACT_COLUMNS)
 
 
 def read_fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

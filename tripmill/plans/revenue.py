@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import money
 from tripmill.functions.clock import month_start
+from tripmill.plans.descriptions import described
 from tripmill.plans.facts import FACT_TRIPS
 from tripmill.sinks.warehouse import Warehouse
 
@@ -70,4 +71,8 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 
 def build_monthly_zone_revenue(warehouse: Warehouse) -> DataFrame:
     """Rebuild the stored revenue table from the stored fact table."""
-    return warehouse.store(monthly_zone_revenue(warehouse.table(FACT_TRIPS)), MONTHLY_ZONE_REVENUE)
+    return warehouse.store(
+        described(monthly_zone_revenue(warehouse.table(FACT_TRIPS))),
+        MONTHLY_ZONE_REVENUE,
+        description="Revenue, trips and averages per pickup zone name, month and service.",
+    )

@@ -13,8 +13,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions import macros
-from tripmill.operators.dedup import keep_first
-from tripmill.operators.rows import conform, project, require, union_all
+from tripmill.operators.rows import conform, project, union_all
+from tripmill.plans.descriptions import COLUMN_DESCRIPTIONS
 from tripmill.schemas import PAYMENT_TYPES, STREET_HAIL, TAXI_SERVICES, Service
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.dataset import read_trips
@@ -110,7 +110,7 @@ def deciding_columns(wanted: Collection[str]) -> Sequence[str]:
 
 def survivors(records: DataFrame, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
     """The one record that stands for each trip. Records without a vendor belong to no trip."""
-    return keep_first(require(records, "vendorid"), TRIP_KEY, order)
+    return _run(records, _survivor_steps(order))
 
 
 def stage_records(records: DataFrame, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
@@ -133,9 +133,7 @@ def stage_trips(raw: DataFrame, service: Service, test_run: bool = False) -> Dat
 
     A ``test_run`` keeps only the trips with the smallest ids, so that it is repeatable.
     """
-    records = meter_records(conform(raw, service.schema), service)
-    staged = stage_records(records).drop("service_type")
-    return staged.orderBy("tripid").limit(TEST_RUN_TRIPS) if test_run else staged
+    return _run(conform(raw, service.schema), _staging_steps(service, test_run))
 
 
 def staging_view(service: Service) -> str:
@@ -147,15 +145,37 @@ def publish_staging_view(
     warehouse: Warehouse, service: Service, test_run: bool = False
 ) -> DataFrame:
     """Publish ``stage_trips`` of the service's warehouse table as a view, and return it."""
-    order = ", ".join(f"{name} NULLS LAST" for name in SURVIVOR_ORDER)
-    steps = [
-        f"FROM {warehouse.qualified(service.table)}",
-        f"SELECT {', '.join(macros.select_list(record_layout(service)))}",
+    source = f"FROM {warehouse.qualified(service.table)}"
+    return warehouse.publish_view(
+        "\n|> ".join([source, *_staging_steps(service, test_run)]),
+        staging_view(service),
+        description=f"{service.label} taxi trips, typed and keyed: one per vendor and pickup time.",
+        comments={name: COLUMN_DESCRIPTIONS[name] for name in STAGED_COLUMNS},
+    )
+
+
+def _survivor_steps(order: Sequence[str]) -> list[str]:
+    """The deduplication rule as steps of piped SQL, which serve both views and DataFrames.
+
+    Spark applies the limit before the shuffle too, so a hot key sends one row per input partition.
+    """
+    ranking = ", ".join(f"{name} NULLS LAST" for name in order)
+    return [
         "WHERE vendorid IS NOT NULL",
-        f"EXTEND row_number() OVER (PARTITION BY {', '.join(TRIP_KEY)} ORDER BY {order}) AS place",
-        "WHERE place = 1",
+        f"EXTEND row_number() OVER (PARTITION BY {', '.join(TRIP_KEY)} ORDER BY {ranking}) _place",
+        "WHERE _place = 1",
+        "DROP _place",
+    ]
+
+
+def _staging_steps(service: Service, test_run: bool) -> list[str]:
+    return [
+        f"SELECT {', '.join(macros.select_list(record_layout(service)))}",
+        *_survivor_steps(SURVIVOR_ORDER),
         f"SELECT {', '.join(macros.select_list(STAGED_COLUMNS))}",
+        *(["ORDER BY tripid", f"LIMIT {TEST_RUN_TRIPS}"] if test_run else []),
     ]
-    if test_run:
-        steps += ["ORDER BY tripid", f"LIMIT {TEST_RUN_TRIPS}"]
-    return warehouse.publish_view("\n|> ".join(steps), staging_view(service))
+
+
+def _run(rows: DataFrame, steps: Sequence[str]) -> DataFrame:
+    return rows.sparkSession.sql("\n|> ".join(["FROM {rows}", *steps]), rows=rows)

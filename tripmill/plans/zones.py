@@ -8,6 +8,7 @@ from pyspark.sql.types import FractionalType
 
 from tripmill.functions.money import to_numeric
 from tripmill.operators.sizing import broadcast_if_small
+from tripmill.plans.descriptions import described
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.dataset import ZONE_LOOKUP
 
@@ -27,7 +28,8 @@ def dim_zones(lookup: DataFrame) -> DataFrame:
 
 def build_dim_zones(warehouse: Warehouse) -> DataFrame:
     """Rebuild the stored zone dimension from the warehouse's lookup."""
-    return warehouse.store(dim_zones(warehouse.table(ZONE_LOOKUP)), DIM_ZONES)
+    zones = described(dim_zones(warehouse.table(ZONE_LOOKUP)))
+    return warehouse.store(zones, DIM_ZONES, description="Every taxi zone, unknown ones included.")
 
 
 def require_unique_ids(lookup: DataFrame) -> DataFrame:

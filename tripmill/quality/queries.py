@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.rows import require, union_all
 from tripmill.plans.facts import FACT_KEY, FACT_TRIPS, ROUTE, read_fact
+from tripmill.plans.models import build_models, raise_failures
 from tripmill.plans.staging import (
     STAGED_COLUMNS,
     TRIP_KEY,
@@ -16,6 +17,7 @@ from tripmill.plans.staging import (
     read_staged,
 )
 from tripmill.quality import duplicates, fares, feeds, rules
+from tripmill.quality.dictionary import data_dictionary
 from tripmill.quality.quarantine import quarantine_trips
 from tripmill.quality.reconciliation import reconcile
 from tripmill.quality.suite import check_staging
@@ -48,6 +50,13 @@ def staging_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_staging(warehouse)
 
 
+def document_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary: every model's columns with types, descriptions, checks and nulls."""
+    warehouse = open_dataset(spark, data_dir, *TAXI_SERVICES)
+    raise_failures(build_models(warehouse))
+    return data_dictionary(warehouse)
+
+
 def check_unique_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ids that a service's raw rows repeat."""
     records = require(read_meter_records(spark, data_dir), "vendorid")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.rows import union_all
+from tripmill.plans.models import republish_views
 from tripmill.plans.staging import staging_view
 from tripmill.quality import rules
 from tripmill.schemas import GREEN, PAYMENT_TYPES, YELLOW, Service
-from tripmill.sinks.scratch import materialize
-from tripmill.sinks.warehouse import Warehouse
+from tripmill.session import run_concurrently
+from tripmill.sinks.scratch import scratch_tables
+from tripmill.sinks.warehouse import ReadTable, Warehouse
 from tripmill.sources.dataset import ZONE_LOOKUP
 
 CHECK_REPORT = "check_report"
 PASS, WARN, ERROR = STATUSES = ("pass", "warn", "error")
 
-ReadTable = Callable[[str], DataFrame]
-
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -101,20 +101,12 @@ STAGING_CHECKS = (
 )
 
 
-def run_checks(read: ReadTable, checks: Sequence[Check]) -> DataFrame:
-    """Run all checks and report each one's number of failures and its status.
-
-    A model may be a costly view, so its checked columns are computed once and set aside; every
-    check then scans the one column it needs.
-    """
-    columns = defaultdict(set)
-    for check in checks:
-        columns[check.model].add(check.column)
-    checked = {model: materialize(read(model).select(*sorted(columns[model]))) for model in columns}
+def run_checks(read: ReadTable, checks: Sequence[Check] = STAGING_CHECKS) -> DataFrame:
+    """Run all checks and report each one's number of failures and its status."""
 
     def outcome(check: Check) -> DataFrame:
         failures = F.count("*")
-        return check.violations(checked[check.model], read).agg(
+        return check.violations(read(check.model), read).agg(
             F.lit(check.model).alias("model"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
@@ -127,8 +119,22 @@ def run_checks(read: ReadTable, checks: Sequence[Check]) -> DataFrame:
 
 
 def check_staging(warehouse: Warehouse, checks: Sequence[Check] = STAGING_CHECKS) -> DataFrame:
-    """Check the warehouse's staging views, which stay as they are, and store the report."""
-    return warehouse.store(run_checks(warehouse.table, checks), CHECK_REPORT)
+    """Check the warehouse's staging views, which stay as they are, and store the report.
+
+    The views are costly, so their checked columns are computed once and set aside meanwhile.
+    """
+    republish_views(warehouse)
+    columns = defaultdict(set)
+    for check in checks:
+        columns[check.model].add(check.column)
+    with scratch_tables(warehouse.spark) as store:
+        narrow = (warehouse.table(model).select(*sorted(columns[model])) for model in columns)
+        checked = dict(zip(columns, run_concurrently(warehouse.spark, store, narrow)))
+
+        def read(name: str) -> DataFrame:
+            return checked[name] if name in checked else warehouse.table(name)
+
+        return warehouse.store(run_checks(read, checks), CHECK_REPORT)
 
 
 def has_errors(report: DataFrame) -> bool:

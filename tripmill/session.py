@@ -22,12 +22,14 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` is used.
 
     ANSI mode turns oversized amounts into errors rather than nulls, and adaptive execution splits
-    hot partitions. No job depends on the session's time zone.
+    hot partitions. It may merge small ones only so far that a write of many small files still uses
+    all cores. No job depends on the session's time zone.
     """
     builder = SparkSession.builder.appName("tripmill").config(
         map={
             "spark.sql.ansi.enabled": "true",
             "spark.sql.adaptive.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -16,8 +17,8 @@ from tripmill.session import run_concurrently
 from tripmill.sinks.partitioned import partitions_of
 from tripmill.sinks.scratch import new_folder
 from tripmill.sources import files
-from tripmill.sources.monthly import month_from_label, month_in_path
-from tripmill.sources.parquet import read_conformed
+from tripmill.sources.monthly import PublishedFile, issue_rank, month_from_label, month_in_path
+from tripmill.sources.parquet import read_as_stored, read_conformed
 
 
 def raw_folder(name: str) -> str:
@@ -42,9 +43,32 @@ class Lake:
         """A new, empty lake in the shared scratch folder."""
         return cls(spark, new_folder(spark, "lake"))
 
-    def land_file(self, path: str, service: Service, month: date) -> None:
-        """Replace one month by a published file, with all its columns and without a shuffle."""
-        self._replace(self.spark.read.parquet(path), service, month.year, F.lit(f"{month:%Y-%m}"))
+    def land_file(self, file: PublishedFile, service: Service) -> bool:
+        """Replace one month by a published file, and tell whether the month then has rows.
+
+        All columns are kept, and nothing is shuffled. A marker names the file that the month came
+        from. Nothing is written if that file is unchanged, or if the lake holds a later issue.
+        """
+        spark, label = self.spark, f"{file.month:%Y-%m}"
+        folder = f"{self.root}/{raw_folder(service.table)}/{file.month.year}/file_month={label}"
+        origin = hashlib.sha256(repr(sorted(files.data_files(spark, file.path).items())).encode())
+        marker, earlier = f"{folder}/_from_{origin.hexdigest()}", files.first_part(spark, folder)
+        if earlier and (files.exists(spark, marker) or self._has_later_issue(file, service)):
+            return True
+
+        rows = read_as_stored(spark, file.path, service.schema)
+        if file.issue_no is not None:
+            rows = rows.withColumn("issue_no", F.lit(file.issue_no))
+        self._replace(rows, service, file.month.year, F.lit(label))
+        has_rows = files.first_part(spark, folder) != earlier
+        if has_rows:
+            files.touch(spark, marker)
+        else:
+            # Spark only replaces the partitions that it has rows for.
+            rows.write.parquet(folder, mode="overwrite")
+        if file.issue_no is not None:
+            files.touch(spark, f"{folder}/_issue_{file.issue_no}")
+        return has_rows
 
     def land_rows(self, rows: DataFrame, service: Service) -> None:
         """Replace every month that occurs in the rows' ``source_month`` by its rows."""
@@ -62,6 +86,11 @@ class Lake:
         pattern = f"{self.root}/{raw_folder(service.table)}/*/file_month=*"
         return {month_from_label(folder): folder for folder in files.glob(self.spark, pattern)}
 
+    def landings(self, service: Service) -> dict[str, str]:
+        """For the label of each landed month, a name that changes whenever it is landed again."""
+        folders = self.landed_months(service).values()
+        return {folder[-7:]: files.first_part(self.spark, folder) or "" for folder in folders}
+
     def read(self, service: Service, months: Collection[date] | None = None) -> DataFrame:
         """The rows of all or some months under ``service.issue_schema``, with ``file_month``."""
         landed = self.landed_months(service)
@@ -73,6 +102,13 @@ class Lake:
         )
         return rows.withColumn("source_month", F.coalesce("source_month", "file_month"))
 
+    def _has_later_issue(self, file: PublishedFile, service: Service) -> bool:
+        """The month's rows say which issue it is; an issue without rows has left a marker."""
+        markers = files.glob(self.spark, f"{self.landed_months(service)[file.month]}/_issue_*")
+        issues = [int(marker.rpartition("_")[2]) for marker in markers]
+        issues += self.read(service, [file.month]).agg(F.max("issue_no")).first()
+        return max(map(issue_rank, issues)) > issue_rank(file.issue_no)
+
     def _replace(self, rows: DataFrame, service: Service, year: int, month: Column) -> None:
         rows.withColumn("file_month", month).write.save(
             f"{self.root}/{raw_folder(service.table)}/{year}",

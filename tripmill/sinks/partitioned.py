@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripmill.functions.columns import among
 from tripmill.operators.rows import conform, no_rows
-from tripmill.operators.sizing import cluster_for_write
 from tripmill.sources import files
 
 Partition = tuple
@@ -24,6 +22,11 @@ def partitions_of(df: DataFrame, columns: Sequence[str]) -> set[Partition]:
     return {tuple(row) for row in df.select(*columns).distinct().collect()}
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together: one file for most, and many tasks for a hot one."""
+    return df.hint("rebalance", *partition_by)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder that is partitioned by service labels, dates or batch numbers.
@@ -41,12 +44,24 @@ class PartitionedTable:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, which may be given by their leading values.
 
-        A table that nothing has been written to yet is empty.
+        Only those partitions' folders are listed. A table that was never written to is empty.
         """
-        if not files.exists(self.spark, self.path):
+        wanted = [()] if partitions is None else partitions
+        folders = sorted(map(self.folder_of, self.existing(wanted)))
+        if not folders:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if partitions is None else rows.where(among(self.partition_by, partitions))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def existing(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of some partitions that have a folder."""
+        root = files.qualify(self.spark, self.path)
+        found = {
+            self.path + folder.removeprefix(root)
+            for depth in set(map(len, partitions))
+            for folder in files.glob(self.spark, root + "/*=*" * depth)
+        }
+        return {partition for partition in partitions if self.folder_of(partition) in found}
 
     def write(self, df: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``df`` has rows for.
@@ -68,7 +83,7 @@ class PartitionedTable:
         self, partitions: Collection[Partition], df: DataFrame, clustered: bool = False
     ) -> None:
         """Make ``df`` the content of ``partitions``, emptying those that it has no rows for."""
-        folders = [self.folder_of(partition) for partition in partitions]
+        folders = map(self.folder_of, self.existing(partitions))
         earlier = {folder: files.first_part(self.spark, folder) for folder in folders}
         self.write(df, clustered)
         for folder, part in earlier.items():
@@ -77,10 +92,10 @@ class PartitionedTable:
                 nothing.write.parquet(folder, mode="overwrite")
 
     def folder_of(self, partition: Partition) -> str:
-        """Where a partition's files lie."""
+        """Where the files lie of a partition, or of all that have these leading values."""
         levels = [
             f"{name}={_NULL_FOLDER if value is None else value}"
-            for name, value in zip(self.partition_by, partition, strict=True)
+            for name, value in zip(self.partition_by, partition)
         ]
         return "/".join([self.path, *levels])
 
@@ -97,7 +112,3 @@ class BatchLedger(PartitionedTable):
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the contribution of a batch."""
         self.write(rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def recorded(self, batch_id: int) -> DataFrame:
-        """The stored contribution of a batch."""
-        return self.read().where(F.col("batch_id") == batch_id)

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmill.functions.macros import quoted
-from tripmill.operators.sizing import cluster_for_write
+from tripmill.sinks.partitioned import Partition, PartitionedTable, cluster_for_write
 from tripmill.sinks.scratch import new_folder
+from tripmill.sinks.versions import Version, current_version, make_current
 from tripmill.sources import files
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
+ReadTable = Callable[[str], DataFrame]
+
 
 class Warehouse:
     """A database of Spark's catalog whose tables are Parquet folders under ``root``.
@@ -30,8 +34,10 @@ class Warehouse:
         self.database = _checked(database)
         self._session_views: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(self.root)}")
-        for marker in files.glob(spark, f"{self.root}/*/_SUCCESS"):
-            self._recover(marker.split("/")[-2])
+        for notes in files.glob(spark, f"{self.root}/*/_versions"):
+            name = notes.split("/")[-2]
+            if not self.exists(name) and (version := self._version(name)):
+                self._register(name, version)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -43,28 +49,87 @@ class Warehouse:
         separator = "_" if name in self._session_views else "."
         return f"{self.database}{separator}{_checked(name)}"
 
+    def folder_of(self, name: str) -> str:
+        """Where the table ``name`` is stored."""
+        return f"{self.root}/{_checked(name)}"
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a table or view of that name."""
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def table(self, name: str) -> DataFrame:
         """Read a table or view by name."""
         return self.spark.table(self.qualified(name))
 
-    def store(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``df`` as a table, replacing all of an earlier one, and return the stored rows."""
-        self._session_views.discard(name)
-        if partition_by:
-            df = cluster_for_write(df, partition_by)
-        df.write.saveAsTable(
-            self.qualified(name),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=list(partition_by) or None,
-            path=f"{self.root}/{name}",
-            partitionOverwriteMode="static",
+    def with_hidden_columns(self, name: str) -> DataFrame:
+        """Read a table that has ``hidden`` columns with those, to prune partitions by them."""
+        return self.table(_backing(name))
+
+    def inputs_of(self, name: str) -> dict:
+        """The ``inputs`` that a table was last stored with; none if it never was."""
+        version = self._version(name)
+        return version.inputs if version else {}
+
+    def store(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: Sequence[str] = (),
+        hidden: Sequence[str] = (),
+        description: str = "",
+        inputs: Mapping | None = None,
+    ) -> DataFrame:
+        """Store ``df`` as a table in place of an earlier one, and return the stored rows.
+
+        The earlier table stays readable until the new one is whole, and for good if the write
+        fails. If partition columns are ``hidden``, ``name`` is a view of the other columns, and
+        the table itself is ``<name>_stored``. Columns keep the ``comment`` in their metadata.
+        """
+        earlier = self._version(name)
+        version = Version(
+            number=earlier.number + 1 if earlier else 1,
+            slot="b" if earlier and earlier.slot == "a" else "a",
+            schema=df.schema.toNullable().jsonValue(),
+            partition_by=list(partition_by),
+            hidden=list(hidden),
+            description=description,
+            inputs=dict(inputs or {}),
+        )
+        self.write_files(df, f"{self.folder_of(name)}/{version.slot}", partition_by)
+        return self._switch(name, version)
+
+    def write_files(self, df: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        """Write a table's next version to a folder that no reader uses."""
+        rows = cluster_for_write(df, partition_by) if partition_by else df
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+
+    def replace_partitions(
+        self, df: DataFrame, name: str, partitions: Collection[Partition], inputs: Mapping
+    ) -> DataFrame:
+        """Make ``df`` the content of some partitions of a stored table, and leave the others."""
+        version = self._version(name)
+        schema = StructType.fromJson(version.schema)
+        folder = f"{self.folder_of(name)}/{version.slot}"
+        PartitionedTable(self.spark, folder, schema, version.partition_by).replace(partitions, df)
+        return self._switch(name, replace(version, number=version.number + 1, inputs=dict(inputs)))
+
+    def publish_view(
+        self,
+        query: str,
+        name: str,
+        description: str = "",
+        comments: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Keep a SQL query under a name. It runs afresh, on its sources of the time, when read.
+
+        ``comments``, if given, describe all of its columns in their order.
+        """
+        listed = ", ".join(f"`{c}` COMMENT {quoted(text)}" for c, text in (comments or {}).items())
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} {listed and f'({listed})'} "
+            f"COMMENT {quoted(description)} AS {query}"
         )
-        return self.table(name)
-
-    def publish_view(self, query: str, name: str) -> DataFrame:
-        """Keep a SQL query under a name. It runs afresh, on its sources of the time, when read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.table(name)
 
     def publish_frame(self, df: DataFrame, name: str) -> DataFrame:
@@ -75,29 +140,55 @@ class Warehouse:
 
     def register_external(self, path: str, name: str, schema: StructType) -> DataFrame:
         """Give a name and a schema to the Parquet files under ``path``, without copying them."""
-        catalog, table = self.spark.catalog, self.qualified(name)
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {table}")
-        return catalog.createTable(
-            table,
+        self._forget(name)
+        return self.spark.catalog.createTable(
+            self.qualified(name),
             path=files.qualify(self.spark, path),
             source="parquet",
             schema=schema,
             recursiveFileLookup="true",
         )
 
-    def _recover(self, name: str) -> None:
-        """Put a stored table back into the catalog, unless it has no file to take a schema from."""
-        catalog, folder = self.spark.catalog, f"{self.root}/{name}"
-        if not _PLAIN_NAME.fullmatch(name) or catalog.tableExists(self.qualified(name)):
+    def _version(self, name: str) -> Version | None:
+        return current_version(self.spark, self.folder_of(name))
+
+    def _switch(self, name: str, version: Version) -> DataFrame:
+        make_current(self.spark, self.folder_of(name), version)
+        self._register(name, version)
+        return self.table(name)
+
+    def _register(self, name: str, version: Version) -> None:
+        schema = StructType.fromJson(version.schema)
+        table = _backing(name) if version.hidden else name
+        for taken in dict.fromkeys([name, table]):
+            self._forget(taken)
+        levels = ", ".join(version.partition_by)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) USING parquet "
+            f"{levels and f'PARTITIONED BY ({levels})'} COMMENT {quoted(version.description)} "
+            f"LOCATION {quoted(f'{self.folder_of(name)}/{version.slot}')}"
+        )
+        if levels:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+        if version.hidden:
+            shown = [field for field in schema if field.name not in version.hidden]
+            comments = {field.name: field.metadata.get("comment", "") for field in shown}
+            query = f"SELECT {', '.join(comments)} FROM {self.qualified(table)}"
+            self.publish_view(query, name, version.description, comments)
+
+    def _forget(self, name: str) -> None:
+        """Free a name. That never deletes files, so a managed table is refused."""
+        self._session_views.discard(name)
+        if not self.exists(name):
             return
-        is_partitioned = bool(files.glob(self.spark, f"{folder}/*=*"))
-        if is_partitioned or files.glob(self.spark, f"{folder}/part-00000*"):
-            catalog.createTable(self.qualified(name), folder, "parquet")
-        if is_partitioned:
-            catalog.recoverPartitions(self.qualified(name))
+        kind = self.spark.catalog.getTable(self.qualified(name)).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{self.qualified(name)} exists and is not an external table")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
+
+
+def _backing(name: str) -> str:
+    return f"{name}_stored"
 
 
 def _checked(name: str) -> str:

@@ -24,6 +24,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def reissue_path(data_dir: str, service: Service) -> str:
+    """Where a dataset keeps a service's corrected files."""
+    return table_path(data_dir, f"{service.name}_reissued")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all its columns, as stored."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -50,12 +55,12 @@ def read_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_reissues(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """A service's corrected files, converted to the declared types."""
-    return read_conformed(spark, [_reissue_path(data_dir, service)], service.issue_schema)
+    return read_conformed(spark, [reissue_path(data_dir, service)], service.issue_schema)
 
 
 def read_all_issues(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """First issues (null ``issue_no``) and corrected files together, under the declared types."""
-    paths = [table_path(data_dir, service.table), _reissue_path(data_dir, service)]
+    paths = [table_path(data_dir, service.table), reissue_path(data_dir, service)]
     return read_conformed(spark, paths, service.issue_schema)
 
 
@@ -71,7 +76,3 @@ def open_dataset(spark: SparkSession, data_dir: str, *services: Service) -> Ware
     for name, schema in schemas.items():
         warehouse.register_external(table_path(data_dir, name), name, schema)
     return warehouse
-
-
-def _reissue_path(data_dir: str, service: Service) -> str:
-    return table_path(data_dir, f"{service.name}_reissued")

@@ -1,45 +1,69 @@
 """CSV files with a header and one record per line.
 
 Fields may be quoted, with a doubled quote for a quote. An empty field is null, quoted or not; all
-other text, ``NA`` and spaces included, is kept as it is.
+other text, ``NA`` and spaces included, is kept as it is. Columns are named by the header, in lower
+case.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from tripmill.functions.columns import all_of
+from tripmill.schemas import ZONE_SCHEMA
+from tripmill.session import session_settings
+from tripmill.sinks.scratch import Store, materialize
 
-INTEGER = r"[+-]?[0-9]+"
-PLAIN_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
-
-# What all values of a column must look like for it to get a type; the first match wins.
-_INFERRED_TYPES = {
-    "bigint": INTEGER,
-    "double": PLAIN_DECIMAL + r"([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity",
-    "boolean": r"(?i)true|false",
-    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9:.]+",
-}
+_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_malformed"}
+_INTEGER = r"[+-]?[0-9]+"
+_PLAIN_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 
 
 @dataclass(frozen=True)
 class ParsedCsv:
-    """A file's typed ``rows``, and the lines that were ``rejected``. Both have a ``position``."""
+    """A file's typed ``rows``, and the ``line_text`` of the lines that were ``rejected``."""
 
     rows: DataFrame
     rejected: DataFrame
 
 
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    column_types: Mapping[str, str] | None = None,
+    store: Store = materialize,
+) -> ParsedCsv:
+    """Read a file with Spark's reader, typed by ``column_types`` or else by its values.
+
+    Whole numbers are ``bigint`` and times have no zone. A line is rejected if it has the wrong
+    number of fields or a field doesn't fit its type. The file is parsed once, into ``store``.
+    """
+    _require_csv_name(path)
+    with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        inferred = spark.read.csv(path, header=True, inferSchema=True, **_OPTIONS).dtypes
+    types = {name.lower(): "bigint" if kind == "int" else kind for name, kind in inferred}
+    declared = {name.lower(): kind for name, kind in (column_types or {}).items()}
+    if unknown := sorted(declared.keys() - types.keys()):
+        raise ValueError(f"the CSV file has no column {', '.join(unknown)}")
+
+    types |= declared | {"_malformed": "string"}
+    schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in types.items()])
+    records = store(spark.read.csv(path, schema, header=True, **_OPTIONS))
+    return ParsedCsv(
+        rows=records.where("_malformed IS NULL").drop("_malformed"),
+        rejected=records.where("_malformed IS NOT NULL").selectExpr("_malformed AS line_text"),
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_text`` of a CSV file, with a ``position`` that sorts in file order."""
-    if not path.endswith(".csv"):
-        raise ValueError(f"{path} is not a CSV file: its name must end in .csv")
+    _require_csv_name(path)
     position = F.struct(
         "_metadata.file_name",
         "_metadata.file_block_start",
@@ -48,64 +72,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(position, "value").toDF("position", "line_text")
 
 
-def parse_lines(
-    lines: DataFrame, column_types: Mapping[str, str] | None = None, id_pattern: str | None = None
-) -> ParsedCsv:
-    """Parse ``line_text`` values, the first of which by ``position`` is the header.
+def parse_zone_lines(lines: DataFrame, id_type: str = "bigint") -> ParsedCsv:
+    """Parse a zone file's ``line_text``, keeping each line's ``position``.
 
-    Columns are named by the header, in lower case, and typed by ``column_types`` or else by their
-    values. A line is rejected if it has the wrong number of fields, if a field can't have its
-    declared type, or if its first field doesn't match ``id_pattern``. Blank lines are skipped.
+    This is stricter than ``read_csv``, because a misread zone misplaces trips. Only the first line
+    is the header, and blank lines are skipped. Any other is rejected unless it has exactly four
+    fields, all its quotes are closed, and it starts with a plain number of ``id_type``.
     """
-    lines = lines.where(F.trim("line_text") != "")
-    header = lines.orderBy("position").select("line_text").first()
-    if header is None:
-        raise ValueError("the CSV file has no header")
-    names = [name.lower() for name in next(csv.reader([header.line_text]))]
-    declared = {name.lower(): kind for name, kind in (column_types or {}).items()}
-    if unknown := sorted(declared.keys() - names):
-        raise ValueError(f"the CSV file has no column {', '.join(unknown)}")
-
-    layout = ", ".join(f"field{place} STRING" for place in range(len(names))) + ", malformed STRING"
-    options = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
-    records = lines.where(F.col("line_text") != header.line_text).withColumn(
-        "record", F.from_csv("line_text", layout, options)
+    lines = materialize(lines.where(F.trim("line_text") != ""))
+    first = lines.orderBy("position").limit(1)
+    header = [name.lower() for row in first.collect() for name in next(csv.reader([row.line_text]))]
+    if header != ZONE_SCHEMA.names:
+        raise ValueError(f"the zone file's header must name {', '.join(ZONE_SCHEMA.names)}")
+
+    layout = ", ".join(f"{name} STRING" for name in header)
+    records = lines.join(first, "position", "left_anti").select(
+        "position", "line_text", F.from_csv("line_text", layout, _OPTIONS).alias("record")
     )
-    text = {name: F.col(f"record.field{place}") for place, name in enumerate(names)}
-
-    conditions = [F.col("record.malformed").isNull()]
-    conditions += [_fits(text[name], kind) for name, kind in declared.items()]
-    if id_pattern:
-        conditions.append(F.coalesce(_matches(text[names[0]], id_pattern), F.lit(False)))
-    accepted = records.where(all_of(conditions))
-
-    undeclared = [name for name in names if name not in declared]
-    inferred = _infer_types(accepted, [text[name] for name in undeclared])
-    types = declared | dict(zip(undeclared, inferred))
+    id_text = F.col("record.locationid")
+    is_valid = (
+        F.col("line_text").rlike(rf"\A{','.join([_FIELD] * len(header))}\z")
+        & id_text.try_cast(id_type).isNotNull()
+        & id_text.rlike(rf"\A{_INTEGER if id_type == 'bigint' else _PLAIN_DECIMAL}\z")
+    )
+    rows = records.where(is_valid).select("record.*", "position")
     return ParsedCsv(
-        rows=accepted.select(*(text[n].try_cast(types[n]).alias(n) for n in names), "position"),
-        rejected=records.where(~all_of(conditions)).select("position", "line_text"),
+        rows=rows.withColumn("locationid", F.col("locationid").try_cast(id_type)),
+        rejected=records.where(~is_valid).select("position", "line_text"),
     )
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
-def _fits(text: Column, kind: str) -> Column:
-    return text.isNull() | text.try_cast(kind).isNotNull()
-
-
-def _infer_types(records: DataFrame, texts: Sequence[Column]) -> list[str]:
-    """The narrowest type of each column, in one pass. Rejected lines have no say in it."""
-    if not texts:
-        return []
-
-    def narrowest(text: Column) -> Column:
-        candidates = [
-            F.when(F.bool_and(_matches(text, pattern) & _fits(text, kind)), kind)
-            for kind, pattern in _INFERRED_TYPES.items()
-        ]
-        return F.coalesce(*candidates, F.lit("string"))
-
-    return list(records.agg(*map(narrowest, texts)).first())
+def _require_csv_name(path: str) -> None:
+    if not path.endswith(".csv"):
+        raise ValueError(f"{path} is not a CSV file: its name must end in .csv")

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which must exist, is a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, hadoop_path = _locate(spark, path)
@@ -33,6 +39,28 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ())
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """The size and modification time of each file at or under ``path`` that Spark would read."""
+    file_system, hadoop_path = _locate(spark, path)
+    found = {}
+    for status in file_system.listStatus(hadoop_path):
+        child = status.getPath().toString()
+        if child.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            found |= data_files(spark, child)
+        else:
+            found[child] = status.getLen(), status.getModificationTime()
+    return found
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns and types in a Parquet file's footer, as text."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def first_part(spark: SparkSession, folder: str) -> str | None:
     """The name of one data file that Spark wrote to ``folder``, if there is any.
 
@@ -49,6 +77,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file under a name that isn't taken yet."""
     file_system, hadoop_path = _locate(spark, path)
@@ -76,9 +111,3 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
     if not file_system.rename(source, target):
         raise OSError(f"could not rename {path} to {new_path}")
-
-
-def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
-    """Set a file's modification time."""
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.setTimes(hadoop_path, epoch_seconds * 1000, -1)

@@ -1,11 +1,16 @@
 """The published trip files: one per service and month, like ``fhv_tripdata_2019-01.parquet``.
 
-A large month may also be a folder of that name that holds the file in parts.
+A corrected file is numbered, like ``fhv_tripdata_2019-01_issue2.parquet``, and replaces the whole
+month. A large file may also be a folder of that name that holds it in parts; a ``_SUCCESS`` marker
+there says that no more parts are to come.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +21,42 @@ from tripmill.sources import files
 from tripmill.sources.parquet import read_conformed
 
 _ANY_MONTH = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
+_SCANNED_FILE = "_metadata.file_path"
+_NAME = r"^.*/([a-z]+_tripdata)_(\d{4}-\d\d)(?:_issue(-?\d+))?\.parquet"
 
 
-def file_path(source: str, service: Service, month_label: str = _ANY_MONTH) -> str:
-    """The path of the file of a month such as ``2019-01``; by default a glob for all months."""
-    return f"{source}/{service.table}_{month_label}.parquet"
+class PublishedFile(NamedTuple):
+    """What a file's name says. ``issue_no`` is ``None`` for a first issue."""
+
+    path: str
+    table: str
+    month: date
+    issue_no: int | None
+
+    @classmethod
+    def at(cls, path: str) -> PublishedFile:
+        """The published file that ``path`` names or is a part of."""
+        name = re.match(_NAME, path)
+        if not name:
+            raise ValueError(f"{path} is not named like a monthly file")
+        return cls(name[0], name[1], month_from_label(name[2]), name[3] and int(name[3]))
+
+
+def issue_rank(issue_no: int | None) -> float:
+    """Orders the issues of a month: every reissue comes after the first issue."""
+    return float("-inf") if issue_no is None else issue_no
+
+
+def file_path(source: str, service: Service, label: str) -> str:
+    """The path of the file with a label such as ``2019-01`` or ``2019-01_issue2``."""
+    return f"{source}/{service.table}_{label}.parquet"
+
+
+def file_pattern(source: str, services: Iterable[Service], with_reissues: bool) -> str:
+    """A glob for the files of all months."""
+    tables = ",".join(service.table for service in services)
+    endings = ".parquet,_issue*[0-9].parquet" if with_reissues else ".parquet"
+    return f"{source}/{{{tables}}}_{_ANY_MONTH}{{{endings}}}"
 
 
 def month_from_label(text: str) -> date:
@@ -30,23 +66,50 @@ def month_from_label(text: str) -> date:
 
 def month_in_path(prefix: str) -> Column:
     """The month that follows the last ``prefix`` in the path of the file being scanned."""
-    return F.substring_index("_metadata.file_path", prefix, -1).substr(1, 7).cast("date")
+    return F.substring_index(_SCANNED_FILE, prefix, -1).substr(1, 7).cast("date")
 
 
-def published_months(spark: SparkSession, source: str, service: Service) -> dict[date, str]:
-    """The paths of a service's files in the folder ``source``, by month."""
-    paths = files.glob(spark, file_path(source, service))
-    return {month_from_label(path.removesuffix(".parquet")): path for path in paths}
+def latest_by_month(paths: Iterable[str]) -> dict[date, PublishedFile]:
+    """The latest issue of each month among one service's files, or parts of them."""
+    found = sorted(map(PublishedFile.at, paths), key=lambda file: issue_rank(file.issue_no))
+    return {file.month: file for file in found}
 
 
-def count_parts(spark: SparkSession, source: str, service: Service) -> int:
-    """How many Parquet files a service's published months consist of."""
-    months = published_months(spark, source, service).values()
-    return len(spark.read.schema(service.schema).parquet(*months).inputFiles()) if months else 0
+def published_months(
+    spark: SparkSession, source: str, service: Service, with_reissues: bool = True
+) -> dict[date, PublishedFile]:
+    """The latest issue of each month that a service has in the folder ``source``."""
+    return latest_by_month(files.glob(spark, file_pattern(source, [service], with_reissues)))
+
+
+def complete_months(spark: SparkSession, source: str, service: Service) -> set[date]:
+    """The months whose first issue is a single file, or a folder that is marked as complete."""
+    return {
+        month
+        for month, file in published_months(spark, source, service, with_reissues=False).items()
+        if files.exists(spark, f"{file.path}/_SUCCESS") or not files.is_folder(spark, file.path)
+    }
+
+
+def read_published(spark: SparkSession, paths: Iterable[str], service: Service) -> DataFrame:
+    """Published files or parts of them under ``service.issue_schema``, whatever they store.
+
+    Where a file has no ``source_month`` or ``issue_no`` column, those come from its name.
+    """
+    named = {
+        f"named_{column}": F.nullif(F.regexp_extract(_SCANNED_FILE, _NAME, group), F.lit(""))
+        for column, group in (("month", 2), ("issue", 3))
+    }
+    schema = service.issue_schema.add("named_month", "date").add("named_issue", "integer")
+    return read_conformed(spark, list(paths), schema, named).select(
+        *service.schema.names,
+        F.coalesce("source_month", "named_month").alias("source_month"),
+        F.coalesce("named_issue", "issue_no").alias("issue_no"),
+    )
 
 
 def read_months(spark: SparkSession, source: str, service: Service, period: Period) -> DataFrame:
-    """The files of ``period`` under the declared schema, with each file's ``source_month``.
+    """``read_published`` of the latest issue of each month of ``period``.
 
     Raises ``FileNotFoundError`` if a month has no file.
     """
@@ -54,9 +117,4 @@ def read_months(spark: SparkSession, source: str, service: Service, period: Peri
     missing = [f"{month:%Y-%m}" for month in period.months() if month not in published]
     if missing:
         raise FileNotFoundError(f"{source} has no {service.name} file for {', '.join(missing)}")
-    return read_conformed(
-        spark,
-        [published[month] for month in period.months()],
-        service.file_schema,
-        derived={"source_month": month_in_path(f"{service.table}_")},
-    )
+    return read_published(spark, (published[month].path for month in period.months()), service)

@@ -29,18 +29,48 @@ def read_conformed(
 ) -> DataFrame:
     """Read files whose stored types and columns differ as one frame under ``schema``.
 
-    Each path, or each match of a glob, is one published file: a Parquet file, or a folder of parts
-    that were written together. Spark can't merge types such as ``bigint`` and ``double``, so the
-    paths are grouped by the schema in their footers, and each group is one scan with its own
-    conversions. ``derived`` columns are added at the scan, where they can use ``_metadata``.
+    ``paths`` are files, folders or globs, and every file is converted from its own schema.
+    ``derived`` columns are added at the scan, where they can use ``_metadata``.
     """
-    paths = [match for path in paths for match in files.glob(spark, path) or [path]]
-    stored_schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
+    scans = [scan.withColumns(dict(derived or {})) for scan in _scans_by_schema(spark, paths)]
+    return union_all(conform(scan, schema) for scan in scans) if scans else no_rows(spark, schema)
+
+
+def read_as_stored(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """All columns of a file or folder, in their stored types.
+
+    Only if its parts disagree do the ``declared`` columns get their declared types.
+    """
+    scans = _scans_by_schema(spark, [path])
+    if len(scans) == 1:
+        return scans[0]
+    fields = {field.name.lower(): field for scan in scans for field in scan.schema}
+    schema = StructType([*(fields | {field.name: field for field in declared}).values()])
+    return union_all(conform(scan, schema) for scan in scans) if scans else no_rows(spark, schema)
+
+
+def _scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One scan for each schema that the files store.
+
+    Spark takes a folder's schema from one footer, and can't merge types such as ``bigint`` and
+    ``double``. So every footer is looked at, which takes no Spark job.
+    """
+    roots = [match for path in paths for match in files.glob(spark, path) or [path]]
+    parts = {root: list(files.data_files(spark, root)) for root in roots}
+    all_parts = [part for root in roots for part in parts[root]]
+    found = run_concurrently(spark, lambda part: files.parquet_layout(spark, part), all_parts)
+    layouts = dict(zip(all_parts, found))
+
     groups = defaultdict(list)
-    for path, stored in zip(paths, stored_schemas):
-        groups[stored].append(path)
-    scans = [
-        spark.read.schema(stored).parquet(*group).withColumns(dict(derived or {}))
-        for stored, group in groups.items()
+    for root in roots:
+        base = root if any("=" in part.removeprefix(root) for part in parts[root]) else None
+        is_flat = all(part.count("/") <= root.count("/") + 1 for part in parts[root])
+        if is_flat and len({layouts[part] for part in parts[root]}) == 1:
+            groups[layouts[parts[root][0]], None].append(root)
+        else:
+            for part in parts[root]:
+                groups[layouts[part], base].append(part)
+    return [
+        spark.read.options(**{"basePath": base} if base else {}).parquet(*group)
+        for (_, base), group in groups.items()
     ]
-    return union_all(conform(scan, schema) for scan in scans) if scans else no_rows(spark, schema)

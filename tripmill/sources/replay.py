@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.functions.clock import period_label
 from tripmill.schemas import Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.scratch import new_folder
 from tripmill.sources import files
-from tripmill.sources.dataset import ZONE_CSV, read_table
+from tripmill.sources.dataset import ZONE_CSV, read_table, reissue_path, table_path
 from tripmill.sources.monthly import file_path
+from tripmill.sources.parquet import read_as_stored
 
 
 def replay_monthly_files(spark: SparkSession, data_dir: str, *services: Service) -> str:
-    """Publish the services' monthly files in a new scratch folder, and return that folder."""
-    source = new_folder(spark, "published")
-    run_concurrently(
-        spark,
-        lambda service: _publish(read_table(spark, data_dir, service.table), source, service),
-        services,
-    )
+    """Publish the services' first issues in a new scratch folder, and return that folder."""
+    source, label = new_folder(spark, "published"), period_label("source_month", "yyyy-MM")
+
+    def publish(service: Service) -> None:
+        _publish(spark, table_path(data_dir, service.table), source, service, label)
+
+    run_concurrently(spark, publish, services)
     return source
 
 
+def replay_reissues(spark: SparkSession, data_dir: str, source: str, *services: Service) -> None:
+    """Publish the services' corrected files, in their own stored types, in ``source``."""
+    label = F.concat(period_label("source_month", "yyyy-MM"), F.lit("_issue"), "issue_no")
+
+    def publish(service: Service) -> None:
+        _publish(spark, reissue_path(data_dir, service), source, service, label)
+
+    run_concurrently(spark, publish, services)
+
+
 def replay_zone_file(spark: SparkSession, data_dir: str) -> str:
     """Publish the downloaded zone file in a new scratch folder, and return its path."""
     path = f"{new_folder(spark, 'published')}/zone_lookup.csv"
@@ -34,20 +44,14 @@ def replay_zone_file(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _publish(trips: DataFrame, source: str, service: Service) -> None:
-    """Write each month as one file, or as a folder of parts if it is too large for one task.
-
-    File streams go by modification time, so the months are dated in their order.
-    """
-    spark = trips.sparkSession
-    unnamed = f"{source}/unnamed-{service.name}"
-    by_month = trips.withColumn("month", period_label("source_month", "yyyy-MM"))
-    by_month.hint("rebalance", "month").write.parquet(unnamed, partitionBy="month")
-
-    folders = files.glob(spark, f"{unnamed}/month=*")
-    for modified, folder in enumerate(folders, start=int(time.time()) - len(folders)):
-        parts = files.glob(spark, f"{folder}/part-*")
-        for part in parts:
-            files.set_modified(spark, part, modified)
-        published = file_path(source, service, folder.rpartition("=")[2])
-        files.rename(spark, parts[0] if len(parts) == 1 else folder, published)
+def _publish(spark: SparkSession, table: str, source: str, service: Service, label: Column) -> None:
+    """Write each label's rows as one file, or as a folder of parts if one task isn't enough."""
+    rows = read_as_stored(spark, table, service.file_schema).withColumn("label", label)
+    with files.temporary_folder(spark, source) as unnamed:
+        rows.hint("rebalance", "label").write.parquet(unnamed, "append", partitionBy="label")
+        for folder in files.glob(spark, f"{unnamed}/label=*"):
+            first, *further = files.glob(spark, f"{folder}/part-*")
+            if further:
+                files.touch(spark, f"{folder}/_SUCCESS")
+            published = file_path(source, service, folder.rpartition("=")[2])
+            files.rename(spark, folder if further else first, published)

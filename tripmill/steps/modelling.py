@@ -11,13 +11,13 @@ from tripmill.plans import revenue
 from tripmill.plans.facts import FACT_KEY, ROUTE, read_fact, read_journeys, tag_service
 from tripmill.plans.staging import read_staged, stage_trips
 from tripmill.plans.zones import attach_zone, dim_zones, known_zones
-from tripmill.schemas import GREEN, TAXI_SERVICES, Service
+from tripmill.schemas import TAXI_SERVICES, Service
 from tripmill.sources.dataset import read_trips, read_zones
 
 
 def tag_service_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged green trips with their service."""
-    return _tagged(spark, data_dir, GREEN)
+    """The key of each staged green and yellow trip, which takes its service to be unique."""
+    return union_services(spark, data_dir).select(*FACT_KEY)
 
 
 def union_services(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM ${staged_trips} WHERE service_type = 'Green'
+SELECT tripid, service_type FROM ${staged_trips}

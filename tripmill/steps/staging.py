@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import period_label
 from tripmill.functions.trips import pickup_date
-from tripmill.operators.rows import project, require
+from tripmill.operators.rows import project, require, union_all
 from tripmill.operators.running import number_rows
+from tripmill.plans.facts import tag_service
 from tripmill.plans.staging import (
     STAGED_COLUMNS,
     TRIP_KEY,
@@ -16,8 +17,8 @@ from tripmill.plans.staging import (
     stage_trips,
     survivors,
 )
-from tripmill.schemas import CHARGES, GREEN, YELLOW
-from tripmill.sources.dataset import read_reissues, read_table
+from tripmill.schemas import CHARGES, GREEN, TAXI_SERVICES, YELLOW
+from tripmill.sources.dataset import read_reissues, read_trips
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,11 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred staged yellow trips that a test run keeps."""
-    return stage_trips(read_table(spark, data_dir, YELLOW.table), YELLOW, test_run=True)
+    """The hundred staged trips of each taxi service that a test run keeps."""
+    return union_all(
+        tag_service(stage_trips(read_trips(spark, data_dir, taxis), taxis, test_run=True), taxis)
+        for taxis in TAXI_SERVICES
+    )
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

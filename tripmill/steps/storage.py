@@ -22,7 +22,7 @@ from tripmill.streaming.catch_up import catch_up
 def scan_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow files of the reporting period, picked by name; a missing month is an error."""
     source = replay_monthly_files(spark, data_dir, YELLOW)
-    return read_months(spark, source, YELLOW, REPORTING_PERIOD)
+    return read_months(spark, source, YELLOW, REPORTING_PERIOD).drop("issue_no")
 
 
 def land_monthly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def land_monthly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The for-hire rows after catching up with all their files."""
     source = replay_monthly_files(spark, data_dir, FHV)
-    return catch_up(spark, source, new_folder(spark, "stream"), FHV)
+    return catch_up(spark, source, new_folder(spark, "lake"), FHV)
 
 
 def consolidate_service_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,81 +1,122 @@
-"""The stream of arriving monthly files, and ways to consume it exactly once."""
+"""The stream of arriving monthly files, and ways to consume it exactly once.
+
+Structured Streaming keeps track of which files are new, but only yields their paths. They are then
+taken a few whole months at a time, in month order, so neither the number of a month's parts nor
+their modification times matter. Each file is read by its own stored schema.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import itertools
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.clock import month_number
 from tripmill.operators.rows import union_all
 from tripmill.plans.staging import meter_records
 from tripmill.schemas import TAXI_SERVICES, Service
-from tripmill.session import session_settings
-from tripmill.sources.monthly import file_path, month_in_path
+from tripmill.sources import files
+from tripmill.sources.monthly import PublishedFile, file_pattern, month_from_label, read_published
 
 # By default Spark overlooks a file that is a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_BATCHES_PER_RUN = 1_000_000
 
 
-def read_arrivals(
-    spark: SparkSession, source: str, service: Service, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a service's files, oldest first: the declared columns and ``source_month``.
+@dataclass(frozen=True)
+class Batch:
+    """Newly arrived files or parts of files. Later batches have greater numbers."""
 
-    Where a file has no such column, the month comes from its name.
-    """
-    rows = spark.readStream.schema(service.file_schema).load(
-        file_path(source, service),
-        format="parquet",
-        maxFilesPerTrigger=files_per_batch or service.files_per_batch,
-        maxFileAge=_NEVER_TOO_OLD,
-    )
-    named_month = month_in_path(f"{service.table}_")
-    return rows.withColumn("source_month", F.coalesce("source_month", named_month))
-
-
-def read_arriving_records(
-    spark: SparkSession, source: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream both taxi services' files as meter records with ``source_month``."""
-    return union_all(
-        meter_records(read_arrivals(spark, source, taxis, files_per_batch), taxis, "source_month")
-        for taxis in TAXI_SERVICES
-    )
+    spark: SparkSession
+    number: int = -1
+    paths: Sequence[str] = ()
 
+    def rows(self, service: Service) -> DataFrame:
+        """A service's rows: the declared columns and ``source_month``."""
+        own = (path for path in self.paths if PublishedFile.at(path).table == service.table)
+        return read_published(self.spark, own, service).drop("issue_no")
 
-def is_timely(service: Service) -> Column:
-    """Whether a row was picked up in its file's month or in the month before."""
-    return (month_number("source_month") - month_number(service.pickup)).between(0, 1)
+    def records(self) -> DataFrame:
+        """Both taxi services' rows as meter records with ``source_month``."""
+        return union_all(meter_records(self.rows(s), s, "source_month") for s in TAXI_SERVICES)
 
 
-def append_to_files(
-    stream: DataFrame, path: str, checkpoint: str, settings: Mapping[str, str] | None = None
-) -> StreamingQuery:
-    """Append a stream to a Parquet folder, where readers only see batches that were completed.
+@dataclass(frozen=True)
+class Arrivals:
+    """The files that some services publish in ``source``, and a job's progress in ``folder``.
 
-    ``settings`` apply to this query alone, which copies the session's when it starts.
+    A batch has at most ``files_per_batch`` months, by default as many as the services state. With
+    ``in_order``, a file for a month before the latest one taken is refused, and the job does
+    nothing until that file is withdrawn.
     """
-    with session_settings(stream.sparkSession, settings or {}):
-        query = _start(stream.writeStream.format("parquet").option("path", path), checkpoint)
-    return _finish(query)
 
+    spark: SparkSession
+    source: str
+    folder: str
+    services: Sequence[Service]
+    files_per_batch: int | None = None
+    with_reissues: bool = False
+    in_order: bool = False
+
+    def consume(self, step: Callable[[Batch], None]) -> None:
+        """Call ``step`` with each batch of unseen files. After a failure the last comes again."""
+        listing = self.spark.readStream.schema(_FILE_COLUMNS).load(
+            file_pattern(self.source, self.services, self.with_reissues),
+            format="binaryFile",
+            maxFileAge=_NEVER_TOO_OLD,
+        )
+        writer = listing.select("path").writeStream
+        run_to_end(writer.foreachBatch(lambda new, run: self._take(new, run, step)), self.folder)
+
+    def _take(self, new: DataFrame, run: int, step: Callable[[Batch], None]) -> None:
+        """Cut one run's files into batches.
+
+        A marker notes each batch's last month before it starts. A run that is repeated goes on with
+        the last batch that was begun, and cuts it in the same way.
+        """
+        paths = defaultdict(list)
+        for (path,) in new.collect():
+            paths[PublishedFile.at(path).month].append(path)
+        markers = f"{self.folder}/batches"
+        if self.in_order and paths:
+            self._require_order(min(paths), run, markers)
+
+        begun = list(map(month_from_label, files.glob(self.spark, f"{markers}/{run}_*")))
+        waiting = sorted(month for month in paths if month > max(begun, default=date.min))
+        size = self.files_per_batch or min(service.files_per_batch for service in self.services)
+        ends = begun + [waiting[at : at + size][-1] for at in range(0, len(waiting), size)]
+        batches = list(enumerate(itertools.pairwise([date.min, *ends])))
+        for index, (after, last) in batches[max(len(begun) - 1, 0) :]:
+            files.touch(self.spark, f"{markers}/{run}_{last.isoformat()[:7]}")
+            taken = sorted(path for m in paths if after < m <= last for path in paths[m])
+            step(Batch(self.spark, run * _BATCHES_PER_RUN + index, taken))
+
+    def _require_order(self, earliest: date, run: int, markers: str) -> None:
+        for marker in files.glob(self.spark, f"{markers}/*"):
+            earlier_run, _, label = marker.rpartition("/")[2].partition("_")
+            if int(earlier_run) < run and earliest < month_from_label(label):
+                raise RuntimeError(
+                    f"the file of {earliest:%Y-%m} came out of month order, after that of {label}: "
+                    "withdraw it, or run the job in a new folder"
+                )
 
-def for_each_batch(stream: DataFrame, folder: str, step: Callable[[DataFrame, int], None]) -> None:
-    """Call ``step`` with every batch and its number. After a failure the last batch comes again."""
-    _finish(_start(stream.writeStream.foreachBatch(step), f"{folder}/checkpoint"))
 
-
-def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a query over the files that are there now, keeping its progress in ``checkpoint``."""
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def is_timely(service: Service) -> Column:
+    """Whether a row was picked up in its file's month or in the month before."""
+    return (month_number("source_month") - month_number(service.pickup)).between(0, 1)
 
 
-def _finish(query: StreamingQuery) -> StreamingQuery:
+def run_to_end(writer: DataStreamWriter, folder: str) -> None:
+    """Run a streaming query over what is there now, keeping its progress in ``folder``."""
+    writer.option("checkpointLocation", f"{folder}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return query

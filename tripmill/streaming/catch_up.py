@@ -1,26 +1,56 @@
-"""Ingest every monthly file that hasn't been seen yet, exactly once."""
+"""Take every monthly file that hasn't been seen yet into the lake, and on into the warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.schemas import Service
-from tripmill.streaming.arrivals import append_to_files, read_arrivals
+from tripmill.ingest.loading import refresh_trip_table
+from tripmill.schemas import SERVICES, Service
+from tripmill.session import run_concurrently
+from tripmill.sinks.lake import Lake
+from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources.monthly import latest_by_month
+from tripmill.streaming.arrivals import Arrivals, Batch
 
 
 def catch_up(
     spark: SparkSession,
     source: str,
-    folder: str,
+    lake_root: str,
     service: Service,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append all rows of a service's new files to its table, however late they are."""
-    rows = read_arrivals(spark, source, service, files_per_batch)
-    path = f"{folder}/{service.table}"
-    append_to_files(rows, path, f"{folder}/checkpoint/{service.name}")
-    return spark.read.schema(rows.schema).parquet(path)
+    """Land a service's new files, however late they are, and return all that the lake then holds.
+
+    A corrected file replaces its month, unless the lake already has a later issue.
+    """
+    lake, progress = Lake(spark, lake_root), f"{lake_root}/progress/{service.name}"
+
+    def land(batch: Batch) -> None:
+        published = latest_by_month(batch.paths).values()
+        run_concurrently(spark, lambda file: lake.land_file(file, service), published)
+
+    Arrivals(spark, source, progress, [service], files_per_batch, with_reissues=True).consume(land)
+    return lake.read(service).select(*service.file_schema.names)
+
+
+def catch_up_trip_tables(
+    source: str,
+    lake: Lake,
+    warehouse: Warehouse,
+    services: Sequence[Service] = SERVICES,
+    files_per_batch: int | None = None,
+) -> None:
+    """``catch_up`` with each service, and make its trip table equal to a full load of the lake."""
+
+    def bring_up_to_date(service: Service) -> None:
+        catch_up(lake.spark, source, lake.root, service, files_per_batch)
+        refresh_trip_table(lake, warehouse, service)
+
+    run_concurrently(lake.spark, bring_up_to_date, services)
 
 
 def describe_files(trips: DataFrame, service: Service) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_of
 from tripmill.functions.trips import pickup_date
-from tripmill.operators.rows import no_rows, require
+from tripmill.operators.rows import require
 from tripmill.operators.running import sum_nearby
 from tripmill.schemas import FHV, Service
 from tripmill.sinks.partitioned import BatchLedger, PartitionedTable, partitions_of
-from tripmill.streaming.arrivals import for_each_batch, is_timely, read_arrivals
+from tripmill.streaming.arrivals import Arrivals, Batch, is_timely
 
 REACH = timedelta(minutes=30)
 
@@ -32,13 +32,27 @@ def track_competition(
     kept by month, and the months that a batch touches are counted afresh. It doesn't matter which
     stream runs ahead.
     """
+    nothing = _pickups_in(Batch(spark), service)
+    pickups = BatchLedger(spark, f"{folder}/pickups", nothing.schema, ["month"])
+    schema = _count_matches(nothing, service).schema
+    results = PartitionedTable(spark, f"{folder}/competition", schema, ["month"])
+
+    def refresh(batch: Batch) -> None:
+        arrived = _pickups_in(batch, service)
+        pickups.record(arrived, batch.number)
+        results.write(_count_matches(pickups.read(partitions_of(arrived, ["month"])), service))
+
+    Arrivals(spark, source, folder, [service, FHV], files_per_batch).consume(refresh)
+    return results.read().drop("month")
+
+
+def _pickups_in(batch: Batch, service: Service) -> DataFrame:
+    """Both feeds' pickups. A for-hire one is filed under every month within ``REACH`` of it."""
 
     def pickups_of(feed: Service, reach: timedelta) -> DataFrame:
-        """A feed's pickups, each filed under every month that lies within ``reach`` of it."""
         time = F.col(feed.pickup)
         months = F.array(month_of(time - F.lit(reach)), month_of(time + F.lit(reach)))
-        rows = read_arrivals(spark, source, feed, files_per_batch).where(is_timely(feed))
-        return require(rows, "pulocationid").select(
+        return require(batch.rows(feed).where(is_timely(feed)), "pulocationid").select(
             "pulocationid",
             time.alias("pickup_datetime"),
             F.lit(int(feed is not FHV)).alias("taxis"),
@@ -46,18 +60,7 @@ def track_competition(
             F.explode(F.array_distinct(months)).alias("month"),
         )
 
-    arriving = pickups_of(service, timedelta(0)).unionByName(pickups_of(FHV, REACH))
-    pickups = BatchLedger(spark, f"{folder}/pickups", arriving.schema, ["month"])
-    schema = _count_matches(no_rows(spark, arriving.schema), service).schema
-    results = PartitionedTable(spark, f"{folder}/competition", schema, ["month"])
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        pickups.record(batch, batch_id)
-        months = partitions_of(pickups.recorded(batch_id), ["month"])
-        results.write(_count_matches(pickups.read(months), service))
-
-    for_each_batch(arriving, folder, refresh)
-    return results.read().drop("month")
+    return pickups_of(service, timedelta(0)).unionByName(pickups_of(FHV, REACH))
 
 
 def _count_matches(pickups: DataFrame, service: Service) -> DataFrame:

@@ -11,7 +11,7 @@ from tripmill.operators.joins import join_null_safe
 from tripmill.plans.staging import TRIP_KEY, meter_records
 from tripmill.schemas import Service
 from tripmill.sinks.partitioned import BatchLedger, partitions_of
-from tripmill.streaming.arrivals import for_each_batch, read_arrivals
+from tripmill.streaming.arrivals import Arrivals, Batch
 
 
 def deduplicate_arrivals(
@@ -27,15 +27,18 @@ def deduplicate_arrivals(
     that grows without end, the keys seen are looked up in the output itself, of which a batch only
     reads the key columns of its own pickup months.
     """
-    arrivals = read_arrivals(spark, source, service, files_per_batch)
-    records = contenders(meter_records(arrivals, service, "source_month"))
-    trips = BatchLedger(spark, f"{folder}/trips", records.schema, ["pickup_month"])
 
-    def append_new_keys(batch: DataFrame, batch_id: int) -> None:
-        months = partitions_of(batch, ["pickup_month"])
-        seen = trips.read(months).where(F.col("batch_id") < batch_id).select(*TRIP_KEY)
-        fresh = join_null_safe(keep_first(batch, TRIP_KEY), seen, TRIP_KEY, "left_anti")
-        trips.record(fresh, batch_id)
+    def records_in(batch: Batch) -> DataFrame:
+        return contenders(meter_records(batch.rows(service), service, "source_month"))
 
-    for_each_batch(records, folder, append_new_keys)
+    trips = BatchLedger(spark, f"{folder}/trips", records_in(Batch(spark)).schema, ["pickup_month"])
+
+    def append_new_keys(batch: Batch) -> None:
+        records = records_in(batch)
+        months = partitions_of(records, ["pickup_month"])
+        seen = trips.read(months).where(F.col("batch_id") < batch.number).select(*TRIP_KEY)
+        fresh = join_null_safe(keep_first(records, TRIP_KEY), seen, TRIP_KEY, "left_anti")
+        trips.record(fresh, batch.number)
+
+    Arrivals(spark, source, folder, [service], files_per_batch).consume(append_new_keys)
     return trips.read().drop("pickup_month", "batch_id")

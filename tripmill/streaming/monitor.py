@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tripmill.functions.columns import names_that_hold
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.quality.suite import ERROR, PASS, WARN
-from tripmill.schemas import GREEN, PAYMENT_TYPES
+from tripmill.schemas import GREEN, PAYMENT_TYPES, TAXI_SERVICES
 from tripmill.sinks.partitioned import BatchLedger, PartitionedTable
-from tripmill.streaming.arrivals import for_each_batch, read_arriving_records
+from tripmill.streaming.arrivals import Arrivals, Batch
 
 RULES = ("null_vendor", "orphan_pickup", "orphan_dropoff", "bad_payment")
 _FILE = ("service_type", "source_month")
@@ -24,18 +24,19 @@ def monitor_quality(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a verdict per monthly file, and a table of the offending rows."""
-    flagged = flag_violations(read_arriving_records(spark, source, files_per_batch), zones)
-    offenders = BatchLedger(spark, f"{folder}/offenders", flagged.drop(*RULES).schema)
-    tallies = BatchLedger(spark, f"{folder}/tallies", _tally(flagged).schema)
+    nothing = flag_violations(Batch(spark).records(), zones)
+    offenders = BatchLedger(spark, f"{folder}/offenders", nothing.drop(*RULES).schema)
+    tallies = BatchLedger(spark, f"{folder}/tallies", _tally(nothing).schema)
     schema = _verdicts(tallies.read()).schema
     verdicts = PartitionedTable(spark, f"{folder}/verdicts", schema, ["service_type"])
 
-    def update_verdicts(batch: DataFrame, batch_id: int) -> None:
-        offenders.record(batch.where("broken_rules != ''"), batch_id)
-        tallies.record(_tally(batch), batch_id)
+    def update_verdicts(batch: Batch) -> None:
+        flagged = flag_violations(batch.records(), zones)
+        offenders.record(flagged.where("broken_rules != ''"), batch.number)
+        tallies.record(_tally(flagged), batch.number)
         verdicts.write(_verdicts(tallies.read()))
 
-    for_each_batch(flagged, folder, update_verdicts)
+    Arrivals(spark, source, folder, TAXI_SERVICES, files_per_batch).consume(update_verdicts)
     return verdicts.read()
 
 

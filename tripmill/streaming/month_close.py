@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import money
 from tripmill.functions.clock import month_number, month_of
+from tripmill.functions.columns import among
 from tripmill.operators.rows import require
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.schemas import Service
-from tripmill.sinks.partitioned import BatchLedger, PartitionedTable
-from tripmill.streaming.arrivals import for_each_batch, read_arrivals
+from tripmill.sinks.partitioned import BatchLedger, PartitionedTable, partitions_of
+from tripmill.sources.monthly import complete_months
+from tripmill.streaming.arrivals import Arrivals, Batch
 
 
 def close_months(
@@ -26,52 +30,69 @@ def close_months(
 ) -> DataFrame:
     """Close each pickup month's books, and report its booked and late rows and totals.
 
-    Files must arrive in month order. A row with a vendor is booked if it comes no later than in the
-    file after its pickup month. Later rows go to the table ``adjustments``. A month's booked
-    figures are written once, to the table ``closed``, and never change.
+    A row with a vendor is booked if it comes no later than in the file after its pickup month. Once
+    that file is complete, or a later one is in, the month's booked figures are written to the table
+    ``closed`` and never change. All its other rows go to the table ``adjustments``, even those of a
+    file that comes out of order.
     """
-    counts = F.isnotnull("vendorid") & period.contains(service.pickup)
-    rows = read_arrivals(spark, source, service, files_per_batch).withColumns(
-        {
-            "pickup_month": F.when(counts, month_of(service.pickup)),
-            "is_late": counts & (month_number("source_month") > month_number(service.pickup) + 1),
-        }
-    )
-    books = _Books(spark, folder, rows)
-    for_each_batch(rows, folder, books.enter)
-    books.close(files_since=1)
+    books = _Books(spark, folder, service, period, complete_months(spark, source, service))
+    Arrivals(spark, source, folder, [service], files_per_batch).consume(books.enter)
+    books.close()
     return books.report()
 
 
 class _Books:
     """The job's tables: the late rows, each batch's sums, and the figures of closed months."""
 
-    def __init__(self, spark: SparkSession, folder: str, rows: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        service: Service,
+        period: Period,
+        complete_files: Collection[date],
+    ) -> None:
+        self._service, self._period, self._complete_files = service, period, complete_files
+        rows = self._sorted_out(Batch(spark), closed=())
         self.adjustments = BatchLedger(spark, f"{folder}/adjustments", rows.drop("is_late").schema)
         self.tallies = BatchLedger(spark, f"{folder}/tallies", _tally(rows).schema)
-        schema = _figures(self.tallies.read(), "booked").schema
+        schema = _figures(self.tallies.read(), "booked").schema.add("closed_by", "long")
         self.closed = PartitionedTable(spark, f"{folder}/closed", schema, ["pickup_month"])
 
-    def enter(self, batch: DataFrame, batch_id: int) -> None:
-        """Book a batch. More parts of its last file may follow, so that one closes no month yet."""
-        self.adjustments.record(batch.where("is_late"), batch_id)
-        self.tallies.record(_tally(batch), batch_id)
-        self.close(files_since=2)
-
-    def close(self, files_since: int) -> None:
-        """Close the open months that lie at least so many months before the latest file."""
-        latest_file = self.tallies.read().agg(F.max(month_number("latest_file"))).scalar()
-        is_due = month_number("pickup_month") + files_since <= latest_file
-        self.closed.write(self._open_months().where(is_due))
+    def enter(self, batch: Batch) -> None:
+        """Book a batch. If it is being repeated, the months that it closed itself count as open."""
+        earlier = self.closed.read().where(F.col("closed_by") < batch.number)
+        rows = self._sorted_out(batch, partitions_of(earlier, ["pickup_month"]))
+        self.adjustments.record(rows.where("is_late"), batch.number)
+        self.tallies.record(_tally(rows), batch.number)
+        self.close()
+
+    def close(self) -> None:
+        """Close the open months before the latest file, less one if more parts of it may come."""
+        latest, batch = self.tallies.read().agg(F.max("latest_file"), F.max("batch_id")).first()
+        if latest:
+            lag = 1 if latest.replace(day=1) in self._complete_files else 2
+            is_due = month_number("pickup_month") + lag <= month_number(F.lit(latest))
+            due = self._open_months().where(is_due)
+            self.closed.write(due.withColumn("closed_by", F.lit(batch)))
 
     def report(self) -> DataFrame:
         """All months' booked and late figures."""
-        booked = self.closed.read().withColumn("is_closed", F.lit(True))
+        booked = self.closed.read().drop("closed_by").withColumn("is_closed", F.lit(True))
         booked = booked.unionByName(self._open_months().withColumn("is_closed", F.lit(False)))
         return booked.join(_figures(self.tallies.read(), "late"), "pickup_month").select(
             "pickup_month", "booked_rows", "booked_total", "late_rows", "late_total", "is_closed"
         )
 
+    def _sorted_out(self, batch: Batch, closed: Collection[tuple[date]]) -> DataFrame:
+        """A batch's rows with the ``pickup_month`` they count for, if any, and ``is_late``."""
+        pickup = self._service.pickup
+        counts = F.isnotnull("vendorid") & self._period.contains(pickup)
+        overdue = month_number("source_month") > month_number(pickup) + 1
+        month = F.when(counts, month_of(pickup))
+        rows = batch.rows(self._service).withColumn("pickup_month", month)
+        return rows.withColumn("is_late", counts & (overdue | among(["pickup_month"], closed)))
+
     def _open_months(self) -> DataFrame:
         booked = _figures(self.tallies.read(), "booked")
         return booked.join(self.closed.read(), "pickup_month", "left_anti")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.ingest.loading import describe_dates
 from tripmill.operators.rows import union_all
 from tripmill.schemas import FHV, GREEN, SERVICES, TAXI_SERVICES, YELLOW, Service
 from tripmill.session import run_concurrently
+from tripmill.sinks.lake import Lake
 from tripmill.sinks.scratch import new_folder
+from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.dataset import read_zones
-from tripmill.sources.monthly import count_parts
-from tripmill.sources.replay import replay_monthly_files
-from tripmill.streaming.catch_up import catch_up, describe_files
+from tripmill.sources.replay import replay_monthly_files, replay_reissues
+from tripmill.streaming.catch_up import catch_up, catch_up_trip_tables, describe_files
 from tripmill.streaming.competition import track_competition
 from tripmill.streaming.dedup import deduplicate_arrivals
 from tripmill.streaming.monitor import monitor_quality
@@ -21,13 +21,13 @@ from tripmill.streaming.month_close import close_months
 from tripmill.streaming.revenue import maintain_revenue
 from tripmill.streaming.windows import base_sessions, zone_demand_windows
 
-# A replay has years of files waiting, so it takes them in a few large batches.
-REPLAY_BATCHES = 3
+# A replay has years of files waiting, so it takes half a year of them at a time.
+REPLAY_MONTHS = 6
 
 
 def catch_up_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the files of all three services a few at a time, and describe each ingested file."""
-    source, folder, _ = _replay(spark, data_dir, *SERVICES)
+    source, folder = _replay(spark, data_dir, *SERVICES)
 
     def ingest(service: Service) -> DataFrame:
         return describe_files(catch_up(spark, source, folder, service), service)
@@ -35,10 +35,20 @@ def catch_up_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_concurrently(spark, ingest, SERVICES))
 
 
+def catch_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date of the trip tables, after one run for the first issues and one for corrections."""
+    source = replay_monthly_files(spark, data_dir, *SERVICES)
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
+    catch_up_trip_tables(source, lake, warehouse)
+    replay_reissues(spark, data_dir, source, *TAXI_SERVICES)
+    catch_up_trip_tables(source, lake, warehouse)
+    return union_all(describe_dates(warehouse, service) for service in SERVICES)
+
+
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each yellow trip key, passed on when it was first seen."""
-    source, folder, batch_size = _replay(spark, data_dir, YELLOW)
-    return deduplicate_arrivals(spark, source, folder, YELLOW, batch_size).select(
+    source, folder = _replay(spark, data_dir, YELLOW)
+    return deduplicate_arrivals(spark, source, folder, YELLOW, REPLAY_MONTHS).select(
         "vendorid",
         "pickup_datetime",
         "dropoff_datetime",
@@ -51,43 +61,41 @@ def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table, kept current batch by batch."""
-    source, folder, batch_size = _replay(spark, data_dir, *TAXI_SERVICES)
-    return maintain_revenue(spark, source, folder, read_zones(spark, data_dir), batch_size)
+    source, folder = _replay(spark, data_dir, *TAXI_SERVICES)
+    return maintain_revenue(spark, source, folder, read_zones(spark, data_dir), REPLAY_MONTHS)
 
 
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow pickups and passengers per zone over a sliding hour."""
-    source, folder, batch_size = _replay(spark, data_dir, YELLOW)
+    source, folder = _replay(spark, data_dir, YELLOW)
     zones = read_zones(spark, data_dir)
-    return zone_demand_windows(spark, source, folder, YELLOW, zones, batch_size)
+    return zone_demand_windows(spark, source, folder, YELLOW, zones, REPLAY_MONTHS)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running verdict on each monthly taxi file."""
-    source, folder, batch_size = _replay(spark, data_dir, *TAXI_SERVICES)
-    return monitor_quality(spark, source, folder, read_zones(spark, data_dir), batch_size)
+    source, folder = _replay(spark, data_dir, *TAXI_SERVICES)
+    return monitor_quality(spark, source, folder, read_zones(spark, data_dir), REPLAY_MONTHS)
 
 
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's booked yellow total, and the adjustments that came after it was closed."""
-    source, folder, batch_size = _replay(spark, data_dir, YELLOW)
-    return close_months(spark, source, folder, YELLOW, batch_size)
+    source, folder = _replay(spark, data_dir, YELLOW)
+    return close_months(spark, source, folder, YELLOW, REPLAY_MONTHS)
 
 
 def stream_base_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dispatch base's spells of continuous activity."""
-    source, folder, batch_size = _replay(spark, data_dir, FHV)
-    return base_sessions(spark, source, folder, batch_size)
+    source, folder = _replay(spark, data_dir, FHV)
+    return base_sessions(spark, source, folder, REPLAY_MONTHS)
 
 
 def stream_taxi_fhv_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green pickups per zone and day, and the for-hire pickups at about the same times."""
-    source, folder, batch_size = _replay(spark, data_dir, GREEN, FHV)
-    return track_competition(spark, source, folder, GREEN, batch_size)
+    source, folder = _replay(spark, data_dir, GREEN, FHV)
+    return track_competition(spark, source, folder, GREEN, REPLAY_MONTHS)
 
 
-def _replay(spark: SparkSession, data_dir: str, *services: Service) -> tuple[str, str, int]:
-    """Publish the services' files; return their folder, one for the job, and a batch size."""
-    source = replay_monthly_files(spark, data_dir, *services)
-    most_files = max(count_parts(spark, source, service) for service in services)
-    return source, new_folder(spark, "stream"), math.ceil(most_files / REPLAY_BATCHES)
+def _replay(spark: SparkSession, data_dir: str, *services: Service) -> tuple[str, str]:
+    """Publish the services' files; return their folder, and one for the job."""
+    return replay_monthly_files(spark, data_dir, *services), new_folder(spark, "stream")

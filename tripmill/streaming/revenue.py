@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.maintenance.delivery_log import SERVICE_MONTH, contenders
 from tripmill.maintenance.fact_store import revenue_by_service_month
-from tripmill.operators.rows import no_rows
 from tripmill.plans.facts import fact_trips
 from tripmill.plans.staging import stage_records, survivors
+from tripmill.schemas import TAXI_SERVICES
 from tripmill.sinks.partitioned import BatchLedger, PartitionedTable, partitions_of
-from tripmill.streaming.arrivals import for_each_batch, read_arriving_records
+from tripmill.streaming.arrivals import Arrivals, Batch
 
 
 def maintain_revenue(
@@ -30,15 +30,16 @@ def maintain_revenue(
     def revenue_of(records: DataFrame) -> DataFrame:
         return revenue_by_service_month(fact_trips(stage_records(records), zones))
 
-    arriving = contenders(read_arriving_records(spark, source, files_per_batch))
-    records = BatchLedger(spark, f"{folder}/records", arriving.schema, SERVICE_MONTH)
-    schema = revenue_of(no_rows(spark, arriving.schema)).schema
+    nothing = contenders(Batch(spark).records())
+    records = BatchLedger(spark, f"{folder}/records", nothing.schema, SERVICE_MONTH)
+    schema = revenue_of(nothing).schema
     revenue = PartitionedTable(spark, f"{folder}/revenue", schema, SERVICE_MONTH)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        records.record(survivors(batch), batch_id)
-        months = partitions_of(records.recorded(batch_id), SERVICE_MONTH)
+    def refresh(batch: Batch) -> None:
+        arrived = contenders(batch.records())
+        records.record(survivors(arrived), batch.number)
+        months = partitions_of(arrived, SERVICE_MONTH)
         revenue.replace(months, revenue_of(records.read(months)))
 
-    for_each_batch(arriving, folder, refresh)
+    Arrivals(spark, source, folder, TAXI_SERVICES, files_per_batch).consume(refresh)
     return revenue.read().drop("pickup_month")

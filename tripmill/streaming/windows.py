@@ -1,7 +1,8 @@
 """Sliding windows and sessions over arriving pickups.
 
-Only rows picked up in their file's month or the month before count, and files must arrive in month
-order. That bounds how late a row can be, so finished windows leave the state store.
+Only rows picked up in their file's month or the month before count, and files are taken in month
+order; one that comes too late for that is refused before anything is stored. That bounds how late a
+row can be, so finished windows leave the state store.
 """
 
 from __future__ import annotations
@@ -13,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import at_utc, utc_reading
-from tripmill.operators.rows import no_rows, require
+from tripmill.operators.rows import no_rows, require, union_all
 from tripmill.plans.facts import with_route
 from tripmill.plans.fhv import dispatch_base
 from tripmill.plans.zones import attach_zone
 from tripmill.schemas import FHV, Service
+from tripmill.session import session_settings
 from tripmill.sources import files
-from tripmill.streaming.arrivals import append_to_files, is_timely, read_arrivals
+from tripmill.streaming.arrivals import Arrivals, Batch, is_timely, run_to_end
 
 # The longest two calendar months: the widest span of timely pickups within one file.
 _WATERMARK_DELAY = "62 days"
+_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def zone_demand_windows(
@@ -34,12 +39,15 @@ def zone_demand_windows(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count pickups and passengers per known zone in hours that start every half hour."""
-    pickups = _timely_pickups(spark, source, service, files_per_batch)
-    windows = (
-        attach_zone(with_route(pickups), zones, "pickup")
-        .groupBy("pulocationid", "pickup_borough", F.window("event_time", "1 hour", "30 minutes"))
-        .agg(F.count("*").alias("pickups"), F.sum("passenger_count").alias("passengers"))
-    )
+    zone = ("pulocationid", "pickup_borough")
+
+    def prepare(pickups: DataFrame) -> DataFrame:
+        placed = attach_zone(with_route(pickups), zones, "pickup")
+        return placed.select(*zone, "event_time", "passenger_count")
+
+    def aggregate(events: DataFrame) -> DataFrame:
+        windows = events.groupBy(*zone, F.window("event_time", "1 hour", "30 minutes"))
+        return windows.agg(F.count("*").alias("pickups"), F.expr("sum(passenger_count) passengers"))
 
     def publish(rows: DataFrame) -> DataFrame:
         return rows.select(
@@ -51,7 +59,8 @@ def zone_demand_windows(
         )
 
     in_state = ("key.*", "value.count AS pickups", "value.sum AS passengers")
-    return _store_windows(windows, in_state, publish, folder)
+    arrivals = Arrivals(spark, source, folder, [service], files_per_batch, in_order=True)
+    return _store_windows(arrivals, prepare, aggregate, in_state, publish)
 
 
 def base_sessions(
@@ -66,12 +75,13 @@ def base_sessions(
     A spell ends after more than ``gap`` without a pickup. Every task merges its own pickups into
     sessions before the shuffle, which tames a hot base.
     """
-    pickups = _timely_pickups(spark, source, FHV, files_per_batch)
-    sessions = (
-        require(pickups.withColumn("base", dispatch_base()), "base")
-        .groupBy("base", F.session_window("event_time", f"{gap.total_seconds()} seconds"))
-        .agg(F.count("*").alias("pickups"))
-    )
+
+    def prepare(pickups: DataFrame) -> DataFrame:
+        return require(pickups.select(dispatch_base().alias("base"), "event_time"), "base")
+
+    def aggregate(events: DataFrame) -> DataFrame:
+        session = F.session_window("event_time", f"{gap.total_seconds()} seconds")
+        return events.groupBy("base", session).agg(F.count("*").alias("pickups"))
 
     def publish(rows: DataFrame) -> DataFrame:
         return rows.select(
@@ -82,55 +92,48 @@ def base_sessions(
         )
 
     in_state = ("value.base", "value.session_window", "value.count AS pickups")
-    return _store_windows(sessions, in_state, publish, folder)
-
-
-def _timely_pickups(
-    spark: SparkSession, source: str, service: Service, files_per_batch: int | None
-) -> DataFrame:
-    """The timely rows with a watermark. It needs a zoned time, so the wall clock is read as UTC."""
-    return (
-        read_arrivals(spark, source, service, files_per_batch)
-        .where(is_timely(service))
-        .withColumn("event_time", at_utc(service.pickup))
-        .withWatermark("event_time", _WATERMARK_DELAY)
-    )
+    arrivals = Arrivals(spark, source, folder, [FHV], files_per_batch, in_order=True)
+    return _store_windows(arrivals, prepare, aggregate, in_state, publish)
 
 
 def _store_windows(
-    windows: DataFrame,
+    arrivals: Arrivals,
+    prepare: Transform,
+    aggregate: Transform,
     in_state: Sequence[str],
-    publish: Callable[[DataFrame], DataFrame],
-    folder: str,
+    publish: Transform,
 ) -> DataFrame:
-    """Run a windowed aggregation, and return all its windows.
+    """Run a windowed aggregation over the arriving pickups, and return all its windows.
 
-    Those that the watermark has passed are appended to the table ``final``. The rest may still
-    change: after each run they are copied from the state store, where ``in_state`` selects the
-    aggregation's columns, to the table ``open``.
+    What ``prepare`` needs of each batch is added to the folder ``events``, where the stateful query
+    finds it as one micro-batch. Windows that the watermark has passed are appended to the table
+    ``final``. The rest may still change: after each run they are copied from the state store, where
+    ``in_state`` selects the aggregation's columns, to the table ``open``.
     """
-    spark = windows.sparkSession
-    checkpoint = f"{folder}/checkpoint"
-    published = publish(windows)
-    query = append_to_files(published, f"{folder}/final", checkpoint, _state_settings(spark))
-    operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        raise RuntimeError(f"files came out of month order, so {folder} is incomplete")
-
+    spark, folder, (service,) = arrivals.spark, arrivals.folder, arrivals.services
+
+    def events_in(batch: Batch) -> DataFrame:
+        # A watermark needs a zoned time, so the wall clock is read as UTC.
+        timely = batch.rows(service).where(is_timely(service))
+        return prepare(timely.withColumn("event_time", at_utc(service.pickup)))
+
+    events = spark.readStream.schema(events_in(Batch(spark)).schema).parquet(f"{folder}/events/*")
+    published = publish(aggregate(events.withWatermark("event_time", _WATERMARK_DELAY)))
+
+    def advance(batch: Batch) -> None:
+        path = f"{folder}/events/{batch.number}"
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            events_in(batch).write.parquet(path, mode="overwrite")
+        writer = published.writeStream.format("parquet").option("path", f"{folder}/final")
+        with session_settings(spark, _MERGE_EARLY):
+            run_to_end(writer, f"{folder}/state")
+
+    arrivals.consume(advance)
+    checkpoint = f"{folder}/state/checkpoint"
     if files.glob(spark, f"{checkpoint}/commits/[0-9]*"):
         pending = publish(spark.read.load(checkpoint, format="statestore").selectExpr(*in_state))
     else:
         pending = no_rows(spark, published.schema)
     pending.write.parquet(f"{folder}/open", mode="overwrite")
-
-    reader = spark.read.schema(published.schema)
-    return reader.parquet(f"{folder}/final").unionByName(reader.parquet(f"{folder}/open"))
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """The state grows with zones, bases and hours, not with trips: one store a core will do."""
-    return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.numRecentProgressUpdates": "1000000",
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+    tables = files.glob(spark, f"{folder}/{{final,open}}")
+    return union_all(spark.read.schema(published.schema).parquet(table) for table in tables)
