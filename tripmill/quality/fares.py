@@ -13,7 +13,7 @@ from tripmill.operators.running import nearest_rank, order_statistics
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import ROUTE, picked_up_in
-from tripmill.sinks.scratch import materialize
+from tripmill.sinks.scratch import materialize, scratch_tables
 
 FARE_BIN_WIDTH = 5
 FARE_BINS = 11
@@ -79,13 +79,14 @@ def route_outliers(fact: DataFrame, min_trips: int = 8) -> DataFrame:
     find the quartiles and to test against them, so they are set aside first.
     """
     columns = ("service_type", "tripid", *ROUTE, "fare_amount")
-    fares = materialize(fact.where("fare_amount > 0").select(*columns))
     positions = {"lower_quartile": nearest_rank(1, 4), "upper_quartile": nearest_rank(3, 4)}
     spread = money.subtract("upper_quartile", "lower_quartile")
-    fences = materialize(
-        order_statistics(fares, ROUTE, "fare_amount", positions)
-        .where(F.col("value_count") >= min_trips)
-        .withColumn("fence", money.add("upper_quartile", spread, spread, spread))
-    )
-    judged = fares.join(broadcast_if_small(fences), list(ROUTE))
-    return judged.where("fare_amount > fence").select(*columns, *positions)
+    with scratch_tables(fact.sparkSession) as store:
+        fares = store(fact.where("fare_amount > 0").select(*columns))
+        fences = store(
+            order_statistics(fares, ROUTE, "fare_amount", positions)
+            .where(F.col("value_count") >= min_trips)
+            .withColumn("fence", money.add("upper_quartile", spread, spread, spread))
+        )
+        judged = fares.join(broadcast_if_small(fences), list(ROUTE))
+        return materialize(judged.where("fare_amount > fence").select(*columns, *positions))

@@ -15,7 +15,7 @@ from tripmill.operators.running import sum_nearby
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.period import REPORTING_PERIOD, Period
 from tripmill.plans.facts import FACT_KEY, ROUTE, picked_up_in
-from tripmill.sinks.scratch import materialize
+from tripmill.sinks.scratch import Store, materialize, scratch_tables
 
 _SPAN = timedelta(minutes=5)
 
@@ -28,12 +28,17 @@ def peak_concurrency(fact: DataFrame, period: Period = REPORTING_PERIOD) -> Data
     whose limit reaches the day's highest edge can hold the peak, and only those are swept.
     """
     trips = picked_up_in(fact, period).where(plausible_duration())
-    times = materialize(trips.select("service_type", "pickup_datetime", "dropoff_datetime"))
+    with scratch_tables(fact.sparkSession) as store:
+        times = store(trips.select("service_type", "pickup_datetime", "dropoff_datetime"))
+        return materialize(_daily_peaks(times, store))
+
+
+def _daily_peaks(times: DataFrame, store: Store) -> DataFrame:
     events = _starts_and_ends(times).withColumn("span", slot_of("time", _SPAN))
     day, change = ("service_type", "trip_date"), F.col("change")
     whole_day = Window.partitionBy(*day)
 
-    candidates = materialize(
+    candidates = store(
         events.groupBy(*day, "span")
         .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("starts"))
         .withColumn("at_start", F.sum(change).over(whole_day.orderBy("span")) - change)
@@ -47,6 +52,7 @@ def peak_concurrency(fact: DataFrame, period: Period = REPORTING_PERIOD) -> Data
         .groupBy(*candidates.columns, "time")
         .agg(F.sum(change).alias("change"))
         .withColumn("under_way", F.col("at_start") + since_start)
+        .where("under_way > 0")
         .groupBy(*day)
         .agg(
             F.max("under_way").alias("peak_trips"),
