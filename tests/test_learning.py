@@ -1,5 +1,6 @@
 """The models against held-out trips, textbook solutions and planted effects."""
 
+import itertools
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,28 +8,28 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import records, trip, values, zones
+from tests.builders import fact_of, trip, values
 from tests.comparison import assert_same_rows, select, to_pandas
 from tripmill.learning import queries
 from tripmill.learning.demand import forecast_demand
 from tripmill.learning.durations import predict_durations, train_duration_model
+from tripmill.learning.phases import demand_phases
 from tripmill.learning.surcharge import surcharge_effect
 from tripmill.learning.tariff import fit_tariff
 from tripmill.learning.tips import predict_tips, train_tip_model
 from tripmill.learning.unusual_trips import rank_unusual_trips
 from tripmill.learning.zone_profiles import cluster_zones
+from tripmill.operators.rows import union_all
 from tripmill.period import Period
 from tripmill.plans.facts import fact_trips, read_fact
-from tripmill.plans.staging import stage_records
+from tripmill.plans.staging import meter_records, stage_records
+from tripmill.schemas import TAXI_SERVICES
 from tripmill.sinks.scratch import materialize
+from tripmill.sources.dataset import read_table, read_zones
 
 TIMED = "seconds > 0 AND seconds <= 21600 AND trip_distance > 0 AND trip_distance <= 200"
 
 
-def fact_of(spark, trips):
-    return fact_trips(stage_records(records(spark, *trips)), zones(spark))
-
-
 @pytest.fixture(scope="module")
 def fact(spark, medium_dataset):
     return materialize(read_fact(spark, medium_dataset))
@@ -170,6 +171,42 @@ def test_forecast_is_not_misled_by_one_flooded_day(daily):
     np.testing.assert_allclose(found.forecast_trips, found.actual_trips, rtol=0.15)
 
 
+def test_forecast_follows_a_lasting_rise(spark):
+    daily = spark.range(731).selectExpr(
+        "1L AS pickup_locationid",
+        "date_add(DATE '2019-01-01', int(id)) AS pickup_date",
+        "if(id < 503, 1000L, 6000L) AS trips",
+    )
+    found = to_pandas(forecast_demand(daily, Period(date(2019, 1, 1), date(2020, 12, 4))))
+    np.testing.assert_allclose(found.forecast_trips, 6000, rtol=0.03)
+
+
+def test_phases_have_the_least_error_of_all_cuts(spark):
+    counts = np.random.default_rng(0).poisson(np.repeat([0, 6, 1, 9, 3], [5, 6, 2, 5, 6]))
+    period = Period(date(2019, 1, 1), date(2019, 1, 25))
+    trips = [trip(f"{day} 10:{n:02}") for day, k in zip(period.days(), counts) for n in range(k)]
+    found = to_pandas(demand_phases(fact_of(spark, trips), period, min_days=4).sort("phase"))
+
+    def error(cuts):
+        parts = np.split(counts, cuts)
+        return sum(part.var() * len(part) if len(part) >= 4 else np.inf for part in parts)
+
+    cuts = [day.day - 1 for day in found.first_day[1:]]
+    assert error(cuts) == pytest.approx(min(map(error, itertools.combinations(range(1, 24), 3))))
+    assert [day.day for day in found.last_day] == [*cuts, 24]
+    assert list(found.trips_per_day) == [part.mean() for part in np.split(counts, cuts)]
+    assert found.relative_level.isna().all()
+
+
+def test_the_busiest_zone_has_a_phase_of_collapse_in_spring(spark, medium_dataset):
+    found = to_pandas(queries.zone_demand_phases(spark, medium_dataset))
+    totals = select(medium_dataset, "period_trips").pickup_locationid.value_counts()
+    assert found.groupby("pickup_locationid").trips.sum().to_dict() == totals.to_dict()
+    busiest = found[found.pickup_locationid == totals.idxmax()]
+    lowest = busiest.loc[busiest.relative_level.idxmin()]
+    assert date(2020, 3, 1) < lowest.first_day < date(2020, 4, 15) and lowest.relative_level < 0.5
+
+
 def test_forecast_follows_trend_and_weekdays_and_ignores_the_future(daily):
     history = Period(date(2019, 1, 7), date(2019, 5, 27))
     found = to_pandas(forecast_demand(daily, history).sort("pickup_date"))
@@ -229,6 +266,37 @@ def test_planted_faults_come_first_with_their_reason(fact, fault, reason):
     assert (planted.review_rank / planted.service_type.map(scores.size())).median() <= 0.05
 
 
+def test_absurd_distances_rank_in_the_top_hundredth(fact):
+    # The faults are made up for the test, and add to those that the trips already have.
+    distance = F.expr("if(tripid < '001', 300 + 1000 * abs(trip_distance), trip_distance)")
+    found = to_pandas(rank_unusual_trips(fact.withColumn("trip_distance", distance)))
+    share = found.review_rank / found.service_type.map(found.service_type.value_counts())
+    absurd = share[found.trip_distance.astype(float) > 200]
+    assert len(absurd) > 5 and absurd.max() <= 0.01
+
+
+def test_the_surcharge_query_reports_effects_with_a_placebo(spark, large_dataset):
+    found = queries.estimate_surcharge_effect(spark, large_dataset).collect()
+    assert sorted(row.outcome for row in found) == ["card_tip_rate", "log_pickups"]
+    for row in found:
+        assert row.lower_95 < row.effect < row.upper_95
+        assert abs(row.placebo_effect) < 3 * row.placebo_error
+
+
+def test_the_change_of_habits_at_the_turn_of_the_year_is_found(spark, large_dataset):
+    rows = union_all(
+        meter_records(read_table(spark, large_dataset, f"{taxis.name}_{years}"), taxis)
+        for taxis in TAXI_SERVICES
+        for years in ("history", "tripdata")
+    )
+    fact = fact_trips(stage_records(rows), read_zones(spark, large_dataset))
+    found = {row.outcome: row for row in surcharge_effect(fact, date(2019, 1, 1), 48).collect()}
+    # Some trips from unaffected zones end in covered ones, which pulls the estimates towards zero.
+    for outcome, known in {"log_pickups": np.log(0.85), "card_tip_rate": -0.02}.items():
+        assert 1.2 * known < found[outcome].effect < 0.6 * known
+        assert abs(found[outcome].placebo_effect) < 3 * found[outcome].placebo_error
+
+
 def test_surcharge_effect_recovers_a_planted_drop_despite_a_common_trend(spark):
     # Everywhere demand rises by a quarter and tips by 2 points. Covered zones lose 20% and 3.
     trips = (
@@ -251,3 +319,8 @@ def test_surcharge_effect_recovers_a_planted_drop_despite_a_common_trend(spark):
         assert (found.covered_zones, found.comparison_zones) == (15, 25)
         assert abs(found.effect - planted) < 3 * found.standard_error
         assert found.lower_95 < found.effect < found.upper_95 < 0
+        assert abs(found.placebo_effect) < 3 * found.placebo_error
+
+    for lone in surcharge_effect(trips.where("pickup_locationid >= 14")).collect():
+        assert lone.covered_zones == 1
+        assert lone.standard_error > 2 * effects[lone.outcome].standard_error

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.estimates import sketches
 from tripmill.learning import durations, surcharge, tariff, tips, unusual_trips, zone_profiles
+from tripmill.learning.phases import demand_phases
 from tripmill.network import catchments, communities, ranking, travel_times
 from tripmill.quality import duplicates, fares
 from tripmill.reports import fleet, flows, revenue, trips
@@ -61,6 +62,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "travel-times": travel_times.travel_times,
     "quantiles": sketches.trip_quantiles,
     "tariff": tariff.fit_tariff,
+    "demand-phases": demand_phases,
     "zone-clusters": zone_profiles.cluster_zones,
     "unusual-trips": unusual_trips.rank_unusual_trips,
     "surcharge-effect": surcharge.surcharge_effect,

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tripmill.period import Period
 
-_TREND_DAYS = 84
+_TREND_HALF_LIFE_DAYS = 28
 _SHARE_HALF_LIFE_DAYS = 90
-_BUSIEST_DAY = 3
+# A day's weight is halved if it is this many times as busy as the days around it.
+_SUSPECT_RATIO = 4
 # How many pickups it takes before a zone's own weekly rhythm counts as much as the city's.
 _PRIOR_PICKUPS = 50
 
@@ -22,19 +23,18 @@ def forecast_demand(daily: DataFrame, history: Period, horizon_days: int = 28) -
 
     ``daily`` has ``pickup_locationid``, ``pickup_date`` and ``trips``, and is read three times.
     Most zones are too quiet to show a trend, so the city's total, which is one number a day, is
-    forecast and then divided by each zone's recent share on that weekday. ``actual_trips`` is only
-    there for comparison.
+    forecast and then divided by each zone's recent share on that weekday. Every day of the history
+    counts, older ones less. ``actual_trips`` is only there for comparison.
     """
     past = daily.where(history.contains("pickup_date"))
     by_date = dict(past.groupBy("pickup_date").agg(F.sum("trips")).collect())
     totals = np.array([by_date.get(day, 0) for day in history.days()], dtype=float)
-    credible = _capped(totals)
-    recency = 0.5 ** (np.arange(len(totals))[::-1] / _SHARE_HALF_LIFE_DAYS)
-    zones = _weekday_shares(past, history, totals, recency * credible / np.maximum(totals, 1))
+    weights = _recency(totals, _SHARE_HALF_LIFE_DAYS) * _credibility(totals)
+    zones = _weekday_shares(past, history, totals, weights)
 
     horizon = Period(history.end, history.end + timedelta(days=horizon_days))
     actual = daily.where(horizon.contains("pickup_date"))
-    city = F.lit(_forecast_city(credible, horizon_days).tolist())
+    city = F.lit(_forecast_city(totals, horizon_days).tolist())
     share = F.col("shares")[F.weekday("pickup_date")]
     return (
         zones.select("*", F.posexplode(city).alias("days_ahead", "city_trips"))
@@ -49,15 +49,22 @@ def forecast_demand(daily: DataFrame, history: Period, horizon_days: int = 28) -
     )
 
 
-def _capped(totals: np.ndarray) -> np.ndarray:
-    """Limit each day to a few times its weekday's median, in case of a flood of misdated rows."""
-    limits = [np.median(days[days > 0]) if days.any() else 0 for days in _by_weekday(totals)]
-    return np.minimum(totals, _BUSIEST_DAY * np.resize(limits, len(totals)))
+def _recency(series: np.ndarray, half_life_days: int) -> np.ndarray:
+    return 0.5 ** (np.arange(len(series))[::-1] / half_life_days)
 
 
-def _by_weekday(series: np.ndarray) -> list[np.ndarray]:
-    """A daily series as seven weekly ones, the first of which starts on its first day."""
-    return [series[offset::7] for offset in range(7)]
+def _credibility(totals: np.ndarray) -> np.ndarray:
+    """Robust weights: near 1, but near 0 for a lone flood of misdated rows.
+
+    A day is held against the median of the week either side, so a lasting rise is believed.
+    """
+    usual = np.array([np.median(totals[max(day - 7, 0) : day + 8]) for day in range(len(totals))])
+    return 1 / (1 + ((totals + 1) / (usual + 1) / _SUSPECT_RATIO) ** 4)
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(weights[order].cumsum(), weights.sum() / 2)]
 
 
 def _weekday_shares(
@@ -79,18 +86,21 @@ def _weekday_shares(
 
 
 def _forecast_city(trips: np.ndarray, horizon_days: int) -> np.ndarray:
-    """The city's pickups on the days ahead: a weekly rhythm on top of a straight recent trend.
+    """The city's pickups on the days ahead: a weekly rhythm on top of a straight trend.
 
-    The trend is the Theil-Sen line, the median of all slopes, which a storm or a fair doesn't tilt.
+    The trend is a Theil-Sen line, which a storm or a fair doesn't tilt: the median of the slopes
+    between all pairs of days, weighted by how recent both are.
     """
-    days = np.arange(len(trips))
-    by_weekday = np.array([weekly.mean() if len(weekly) else 0 for weekly in _by_weekday(trips)])
+    days, trust = np.arange(len(trips)), _credibility(trips)
+    trusted_days = np.bincount(days % 7, trust, 7)
+    by_weekday = np.bincount(days % 7, trust * trips, 7) / np.where(trusted_days, trusted_days, 1)
     rhythm = (by_weekday + 1) / (by_weekday + 1).mean()
 
-    recent, levels = days[-_TREND_DAYS:], (trips / rhythm[days % 7])[-_TREND_DAYS:]
-    first, second = np.triu_indices(len(recent), k=1)
-    slope = np.median((levels[second] - levels[first]) / (second - first)) if len(first) else 0.0
-    intercept = np.median(levels - slope * recent)
+    levels, weights = trips / rhythm[days % 7], _recency(trips, _TREND_HALF_LIFE_DAYS)
+    first, second = np.triu_indices(len(days), k=1)
+    slopes = (levels[second] - levels[first]) / (second - first)
+    slope = _weighted_median(slopes, weights[first] * weights[second]) if len(slopes) else 0.0
+    intercept = _weighted_median(levels - slope * days, weights)
 
     ahead = len(trips) + np.arange(horizon_days)
     return np.maximum(intercept + slope * ahead, 0) * rhythm[ahead % 7]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripmill.learning.boroughs import predict_boroughs, train_borough_model, with_actual_borough
 from tripmill.learning.demand import forecast_demand
 from tripmill.learning.durations import predict_durations, train_duration_model
+from tripmill.learning.phases import demand_phases
 from tripmill.learning.surcharge import surcharge_effect
 from tripmill.learning.tariff import fit_tariff
 from tripmill.learning.tips import predict_tips, train_tip_model
@@ -69,6 +70,11 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str, horizon_days: int =
     return forecast_demand(daily, history, horizon_days)
 
 
+def zone_demand_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's reporting period in four phases of steady demand, with their dates and levels."""
+    return demand_phases(read_journeys(spark, data_dir))
+
+
 def cluster_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones in four clusters by their daily rhythm of pickups."""
     return cluster_zones(read_journeys(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,9 +30,25 @@ def surcharge_effect(fact: DataFrame, start: date = SURCHARGE_START, weeks: int
     There is one row for ``log_pickups`` and one for ``card_tip_rate``. Covered zones are compared
     with unaffected zones of the nearest size class, and count by their trips. The ``effect`` is the
     surcharge's if both kinds of zone would have moved alike without it; its standard error treats
-    each zone as one observation. A ``start`` at which nothing changed makes a placebo test.
+    each zone as one observation.
+
+    ``placebo_effect`` tests that assumption. It is the same estimate between the two halves of the
+    weeks before ``start``, and should lie within about two ``placebo_error`` of zero. If riders
+    changed their habits before the surcharge was billed, ``start`` is the day on which they did.
     """
-    zones = materialize(_zone_changes(fact, start, timedelta(weeks=weeks)))
+    span = timedelta(weeks=weeks)
+    half = timedelta(days=span.days // 2)
+    comparisons = {"actual": (start, span), "placebo": (start - half, half)}
+    zones = materialize(_zone_changes(fact, comparisons))
+    actual, placebo = (_estimate(zones.select("covered", f"{name}.*")) for name in comparisons)
+    placebo = placebo.selectExpr("outcome", "effect placebo_effect", "standard_error placebo_error")
+    return actual.join(placebo, "outcome", "left")
+
+
+def _estimate(zones: DataFrame) -> DataFrame:
+    """Size goes by both spans together: the earlier one alone would mistake chance for change."""
+    size_class = F.floor(F.log(_SIZE_CLASS_RATIO, "trips"))
+    zones = zones.where("trips > 0").withColumn("size_class", size_class)
     changes = _with_comparable_sizes(zones).unpivot(
         ["covered", "size_class", "trips"], ["log_pickups", "card_tip_rate"], "outcome", "change"
     )
@@ -59,24 +76,24 @@ def surcharge_effect(fact: DataFrame, start: date = SURCHARGE_START, weeks: int
     )
 
 
-def _zone_changes(fact: DataFrame, start: date, span: timedelta) -> DataFrame:
-    """Each covered or unaffected zone's trips in the two spans, and the change between them.
+def _zone_changes(fact: DataFrame, comparisons: Mapping[str, tuple[date, timedelta]]) -> DataFrame:
+    """Each covered or unaffected zone's trips and changes, across each of some days and spans."""
 
-    Size goes by both spans together: going by the earlier one would mistake chance for change.
-    """
-    before = Period(start - span, start).contains("pickup_datetime")
-    after = Period(start, start + span).contains("pickup_datetime")
-    since = F.col("pickup_datetime") >= instant(start)
+    def change(start: date, span: timedelta) -> Column:
+        before = Period(start - span, start).contains("pickup_datetime")
+        after = Period(start, start + span).contains("pickup_datetime")
+        return F.struct(
+            F.count_if(before | after).alias("trips"),
+            F.ln((F.count_if(after) + 0.5) / (F.count_if(before) + 0.5)).alias("log_pickups"),
+            (card_tip_rate(after) - card_tip_rate(before)).alias("card_tip_rate"),
+        )
+
+    since = F.col("pickup_datetime") >= instant(SURCHARGE_START)
     surcharged = F.avg(F.when(since, (F.col("congestion_surcharge") != 0).cast("int")))
     covered = F.when(surcharged >= _COVERED_FROM, True).when(surcharged <= _UNAFFECTED_UP_TO, False)
-    zones = fact.groupBy("pickup_locationid").agg(
-        covered.alias("covered"),
-        F.count_if(before | after).alias("trips"),
-        F.ln((F.count_if(after) + 0.5) / (F.count_if(before) + 0.5)).alias("log_pickups"),
-        (card_tip_rate(after) - card_tip_rate(before)).alias("card_tip_rate"),
-    )
-    size_class = F.floor(F.log(_SIZE_CLASS_RATIO, "trips"))
-    return require(zones, "covered").where("trips > 0").withColumn("size_class", size_class)
+    changes = (change(*compared).alias(name) for name, compared in comparisons.items())
+    zones = fact.groupBy("pickup_locationid").agg(covered.alias("covered"), *changes)
+    return require(zones, "covered")
 
 
 def _with_comparable_sizes(zones: DataFrame) -> DataFrame:
@@ -91,19 +108,27 @@ def _mean_changes(changes: DataFrame) -> DataFrame:
     """Per outcome and size class, the figures of the ``treated`` zones and of the ``control`` ones.
 
     The mean change is weighted by trips; its variance sums the squares of the weighted deviations.
+    A lone zone has no deviation, and gets the variance per trip that the other zones show.
     """
     group = ("outcome", "size_class", "covered")
     alike = Window.partitionBy(*group)
     weighted = changes.withColumn("weight", F.col("trips") / F.sum("trips").over(alike))
     centred = weighted.withColumn("mean", F.sum(F.expr("weight * change")).over(alike))
+    outcome = Window.partitionBy("outcome")
+    per_trip = F.try_divide(
+        F.sum(F.expr("trips * pow(change - mean, 2)")).over(outcome),
+        F.sum(1 - F.col("weight")).over(outcome),
+    )
     zones = F.count("*")
     scatter = F.sum(F.expr("pow(weight * (change - mean), 2)"))
+    borrowed = F.max("variance_per_trip") / F.sum("trips")
     figures = F.struct(
         zones.alias("zones"),
         F.sum("trips").alias("trips"),
         F.max("mean").alias("mean"),
-        (scatter * zones / F.greatest(zones - 1, F.lit(1))).alias("variance"),
+        F.when(zones > 1, scatter * zones / (zones - 1)).otherwise(borrowed).alias("variance"),
     )
+    centred = centred.withColumn("variance_per_trip", per_trip)
     sides = centred.groupBy(*group).agg(figures.alias("figures"))
     return sides.groupBy("outcome", "size_class").agg(
         F.max(F.expr("if(covered, figures, NULL)")).alias("treated"),

@@ -7,8 +7,6 @@ treats missing, zero and negative values as bins like any other.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +16,15 @@ from tripmill.operators.joins import join_null_safe
 from tripmill.operators.running import cumulative_counts
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.session import run_concurrently
-from tripmill.sinks.scratch import materialize
+from tripmill.sinks.scratch import Store, materialize, scratch_tables
 
 _BINS_PER_DOUBLING = 2
 _SHOWN = ("service_type", "tripid", "pickup_datetime", "trip_distance", "total_amount")
 
 # For each aspect of a trip: the traits that make trips comparable, and those that are judged.
 ASPECTS = {
+    # Two aspects pick a trip's peers by its distance, so an absurd one has to be judged itself.
+    "distance": (("service_type",), ("miles",)),
     "fare_for_distance": (("ratecodeid", "miles"), ("fare",)),
     "distance_for_route": (("pickup_locationid", "dropoff_borough"), ("miles",)),
     "time_for_distance": (("hour", "miles"), ("seconds",)),
@@ -34,27 +34,33 @@ ASPECTS = {
 
 
 def rank_unusual_trips(fact: DataFrame) -> DataFrame:
-    """Every trip with its ``score``, the aspect that adds most to it, and its ``review_rank``.
+    """Every trip with its ``score``, its most surprising aspect, and its ``review_rank``.
 
-    An aspect adds how much rarer the trip's bin is than the commonest one among comparable trips,
-    in bits. Rank 1 is a service's most unusual trip, and equal scores share a rank.
+    An aspect's surprise is how much rarer the trip's bin is than the commonest one among comparable
+    trips, in bits. The score is the root of their squares' sum, so that one absurd value outweighs
+    several slightly rare ones. Rank 1 is a service's most unusual trip; equal scores share a rank.
     """
-    trips = materialize(_traits(fact))
-    histograms = run_concurrently(fact.sparkSession, partial(_learn, trips), ASPECTS)
+    with scratch_tables(fact.sparkSession) as store:
+        return materialize(_ranked(store(_traits(fact)), store))
+
+
+def _ranked(trips: DataFrame, store: Store) -> DataFrame:
+    histograms = run_concurrently(trips.sparkSession, store, [_learn(trips, a) for a in ASPECTS])
     for histogram, (peers, judged) in zip(histograms, ASPECTS.values()):
         trips = join_null_safe(trips, broadcast_if_small(histogram), [*peers, *judged])
 
     strongest = F.greatest(*ASPECTS)
     reason = F.coalesce(*(F.when(F.col(name) == strongest, name) for name in ASPECTS))
+    score = F.sqrt(sum(F.col(name) ** 2 for name in ASPECTS))
     scored = trips.select(
         *_SHOWN,
-        (F.rint(sum(map(F.col, ASPECTS)) * 100) / 100).alias("score"),
+        (F.rint(score * 100) / 100).alias("score"),
         F.when(strongest > 0, reason).alias("main_reason"),
     )
     ranks = cumulative_counts(scored, ["service_type"], "score").selectExpr(
         "service_type", "score", "rows_overall - rows_so_far + 1 AS review_rank"
     )
-    ranked = scored.join(broadcast_if_small(materialize(ranks)), ["service_type", "score"])
+    ranked = scored.join(broadcast_if_small(store(ranks)), ["service_type", "score"])
     return ranked.select(*scored.columns, "review_rank")
 
 
@@ -90,4 +96,4 @@ def _learn(trips: DataFrame, aspect: str) -> DataFrame:
     peers, judged = ASPECTS[aspect]
     commonest = F.max("count").over(Window.partitionBy(*peers))
     bins = trips.groupBy(*peers, *judged).count()
-    return materialize(bins.withColumn(aspect, F.log2(commonest / F.col("count"))).drop("count"))
+    return bins.withColumn(aspect, F.log2(commonest / F.col("count"))).drop("count")
