@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out chunks of lines that an earlier place has too, and drop documents with nothing left."""
+    """Cut out chunks of lines that came earlier too, and drop documents with nothing left."""
     return without_repeated_chunks(docs)
 
 

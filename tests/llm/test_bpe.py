@@ -34,7 +34,8 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, corpus, library
     expected = {}
     for doc_id, text in corpora.read_texts(corpus).items():
         ids = library.encode(text, add_special_tokens=False).ids
-        contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False)
+        decoded = library.decode(ids, skip_special_tokens=False)
+        contents = struct.pack(f"<{len(ids)}I", *ids), decoded
         expected[doc_id] = len(ids), *map(corpora.sha256, contents)
     result = bpe_round_trip(spark, corpus)
     assert corpora.by_id(result, "n_tokens", "ids_sha256", "decoded_sha256") == expected

@@ -28,7 +28,7 @@ def test_any_script_is_learned_and_texts_without_letters_are_undetermined(spark)
 
     texts = [prose(1, 3, syllables[lang]).upper() for lang in ("el", "ru", "zz")]
     found = identify_languages(documents(spark, [*texts, None, "", "4 + ½ 🙂"]), profiles)
-    assert by_id(found, "lang_pred") == dict(enumerate(zip(["el", "ru", "ja", "und", "und", "und"])))
+    assert by_id(found, "lang_pred") == dict(enumerate(zip("el ru ja und und und".split())))
     assert found.where("(lang_pred = 'und') != (score = 0)").isEmpty()
 
 

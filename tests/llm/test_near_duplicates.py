@@ -19,7 +19,8 @@ def all_pairs(docs):
     sets = {}
     for doc_id, text in docs.items():
         tokens = words(lowered(text))
-        sets[doc_id] = {tuple(tokens[at : at + 5]) for at in range(max(len(tokens) - 4, bool(tokens)))}
+        starts = range(max(len(tokens) - 4, bool(tokens)))
+        sets[doc_id] = {tuple(tokens[at : at + 5]) for at in starts}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for a, b in itertools.combinations(sets, 2):
         shared = len(sets[a] & sets[b])

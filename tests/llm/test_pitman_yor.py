@@ -28,7 +28,7 @@ def test_counts_and_base_scores_equal_those_of_plain_python(spark, corpus):
     assert result.keys() == tokens.keys()
     for n, row in result.items():
         known = sum(token in counts for token in tokens[n])
-        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens[n])
+        base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens[n])
         assert row[1:6] == (n in held_out, len(tokens[n]), known, total, pytest.approx(base))
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
     assert 0 > sum(result[n].score for n in held_out) > sum(result[n].base_score for n in held_out)
@@ -59,7 +59,8 @@ def test_a_markov_chain_is_learned_alike_on_any_grid(spark, monkeypatch):
     monkeypatch.setattr(pitman_yor, "_TOKENS_PER_TASK", 300)
     model = train_language_model(training.repartition(3), QUICK, cell_bytes=3000)
     assert model.grid.size == 5
-    assert score_texts(unseen, model, waves=2).first().score == pytest.approx(coarse.score, rel=1e-9)
+    fine = score_texts(unseen, model, waves=2).first()
+    assert fine.score == pytest.approx(coarse.score, rel=1e-9)
 
 
 @pytest.mark.parametrize("shape", [0.1, 1.0, 40.0, 1e9])

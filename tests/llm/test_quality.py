@@ -44,7 +44,8 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
     chance, accuracies = np.random.default_rng(0), [0.95, 0.9, 0.8, 0.7, 0.55]
     truth = np.where(chance.random(20_000) < 0.7, 1, -1)
     votes = {
-        f"v{n}": truth * np.where(chance.random(len(truth)) < a, 1, -1) * chance.integers(2, size=len(truth))
+        f"v{n}": np.where(chance.random(len(truth)) < a, truth, -truth)
+        * chance.integers(2, size=len(truth))
         for n, a in enumerate(accuracies)
     }
     measures = spark.createDataFrame(pa.table({"text_hash": range(len(truth)), **votes}))

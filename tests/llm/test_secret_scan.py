@@ -11,8 +11,9 @@ from tripmill.llm.queries import secret_spans
 from tripmill.llm.secret_scan import RULES, find_secrets, trigram_postings
 from tripmill.llm.trigram_query import ANY_TEXT, trigram_query
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 )
@@ -35,7 +36,8 @@ def satisfies(text, query):
 
 
 def test_spans_equal_those_of_a_full_scan(spark, corpus):
-    found = by_id(secret_spans(spark, corpus), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    columns = "n_assign", "n_access", "n_hex", "base_sha256", "spans"
+    found = by_id(secret_spans(spark, corpus), *columns)
     assert found == {doc_id: plain_scan(text) for doc_id, text in read_texts(corpus).items()}
 
 
@@ -58,7 +60,7 @@ def test_further_kinds_are_found_with_or_without_a_stored_index(spark):
 def test_only_rules_without_trigrams_look_beyond_the_index(spark):
     docs = documents(spark, ["token=" + "0" * 24] * 2)
     found = find_secrets(docs, postings=trigram_postings(docs).where("doc_id = 0"))
-    assert {(row.doc_id, row.kind) for row in found.collect()} == {(0, "assign"), (0, "hex"), (1, "hex")}
+    assert {row[:2] for row in found.collect()} == {(0, "assign"), (0, "hex"), (1, "hex")}
 
 
 @pytest.mark.parametrize(

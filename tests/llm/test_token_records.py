@@ -27,7 +27,7 @@ def records(spark, tmp_path):
     """Several shards, with an end id that needs four bytes."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tokenizer = tokenizer_file("byte_bpe_50k.json")
-        write_token_records(documents(spark, TEXTS), str(tmp_path / "a b"), tokenizer, end_id=70_000)
+        write_token_records(documents(spark, TEXTS), str(tmp_path / "a b"), tokenizer, 70_000)
     return tmp_path / "a b"
 
 
@@ -37,7 +37,8 @@ def test_ids_read_back_equal_those_of_the_library(spark, corpus):
         ids = tokenizer.encode(text, add_special_tokens=False).ids + [1]
         expected[doc_id] = start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
         start += len(ids)
-    assert by_id(token_record_checksums(spark, corpus), "start", "n_tokens", "ids_crc32") == expected
+    result = token_record_checksums(spark, corpus)
+    assert by_id(result, "start", "n_tokens", "ids_crc32") == expected
 
 
 def test_shards_can_be_read_in_order_or_by_the_index_in_any_order(spark, records):

@@ -55,20 +55,19 @@ class Grid:
             starts = arrays.run_starts(pairs)
             context, word = hashes[pairs[starts] >> 32], hashes[pairs[starts] & 0xFFFFFFFF]
             customers = np.diff(starts, append=len(pairs))
-            return parcels(self._cells(context, word), context=context, word=word, customers=customers)
+            return self._parcelled(context, word, customers)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counted = []
+            counted, names = [], ["context", "word", "customers"]
             for batch in batches:
-                entries = pa.table({name: batch[name].flatten() for name in batch.schema.names[1:]})
-                pairs = pa.concat_tables([*counted, entries]).group_by(["context", "word"], False)
-                counted = [pairs.aggregate([("customers", "sum")]).rename_columns(entries.schema.names)]
+                entries = pa.table({name: batch[name].flatten() for name in names})
+                pairs = pa.concat_tables([*counted, entries]).group_by(names[:2], use_threads=False)
+                counted = [pairs.aggregate([("customers", "sum")]).rename_columns(names)]
             context, word, customers = (column.to_numpy() for column in counted[0].columns)
             order = np.argsort(context)
             for repeated in (False, True):
                 some = order[(customers[order] > 1) == repeated]
-                columns = {"context": context[some], "word": word[some], "customers": customers[some]}
-                packed = parcels(self._cells(context[some], word[some]), **columns)
+                packed = self._parcelled(context[some], word[some], customers[some])
                 yield packed.append_column("repeated", pa.repeat(repeated, len(packed)))
 
         schema = "cell int, context array<long>, word array<long>, customers array<long>"
@@ -109,8 +108,9 @@ class Grid:
         )
         return slices.withColumn("cell", F.explode(cells)).drop("slice")
 
-    def _cells(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return context % self.size * self.size + word % self.size
+    def _parcelled(self, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        cells = context % self.size * self.size + word % self.size
+        return parcels(cells, context=context, word=word, customers=n)
 
 
 def parcels(cells: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

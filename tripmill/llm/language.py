@@ -102,11 +102,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
         scores = cosines.max(axis=1).clip(0, 1).round(4)
         return pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
-    return map_texts(texts(docs), predict, "doc_id long, lang_pred string, score double", _BATCH_BYTES)
+    schema = "doc_id long, lang_pred string, score double"
+    return map_texts(texts(docs), predict, schema, _BATCH_BYTES)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each letter: the number of its text, and its trigram as three code points in one number."""
+    """For each letter: the number of its text, and the three code points around it in one."""
     strings = arrays.objects(texts)
     points = np.frombuffer(f" {' '.join(strings)} ".encode("utf-32-le"), "<u4")
     letters = _lower_case_letters()[points]
@@ -153,7 +154,8 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     for place in range(3):
         points = (trigrams >> place * _POINT_BITS) & (2**_POINT_BITS - 1)
         letters, codes = np.unique(points, return_inverse=True)
-        bits ^= np.stack([_letter_bits(point, place, dimensions) for point in letters.tolist()])[codes]
+        rotated = np.stack([_letter_bits(point, place, dimensions) for point in letters.tolist()])
+        bits ^= rotated[codes]
     return (1 - 2 * np.unpackbits(bits, axis=1, count=dimensions).view(np.int8)).astype(np.float32)
 
 

@@ -29,10 +29,10 @@ def find_licenses(
     """Per document: ``doc_id``, ``n_words``, and its ``matches`` in order.
 
     A match has the ``start`` of its first key phrase (words from 0), the ``template``'s name, its
-    ``label`` and a ``score``: the share, by weight, of the template's ``rare_words`` that lie within
-    ``drift`` words of their place. Matches may overlap or tie. Null and empty texts have no words,
-    and long ones are read whole. Null and repeated ids are treated as in ``one_row_per_id``, and no
-    rows give none.
+    ``label`` and a ``score``: the share, by weight, of the template's ``rare_words`` that lie
+    within ``drift`` words of their place. Matches may overlap or tie. Null and empty texts have no
+    words, and long ones are read whole. Null and repeated ids are treated as in ``one_row_per_id``,
+    and no rows give none.
     """
     rows = texts(one_row_per_id(docs))
     vocabulary = sorted({word for template in templates for word in _words(template.text)})
@@ -71,7 +71,7 @@ def _words(text: str) -> list[str]:
 
 
 def _inverse_document_frequencies(rows: DataFrame, vocabulary: list[str]) -> dict[str, float]:
-    """Counted over all documents. The empty word is added to each, to count them in the same pass."""
+    """Counted over all documents. Each also gets the empty word, to count them in the same pass."""
     present = F.array_distinct(F.filter(terms_of("text"), lambda word: word.isin(vocabulary)))
     words = rows.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = dict(words.groupBy("word").count().collect())
@@ -113,14 +113,14 @@ def _postings(template: Template, weights: Mapping[str, float], rare_words: int)
 
 
 def _occurrences(rows: DataFrame, indexed: list[str], reach: int) -> DataFrame:
-    """Where each indexed ``word`` is ``at``, with the words ``around`` it; nulls if there is none."""
+    """Where each indexed ``word`` is ``at``, with the words ``around`` it; nulls if none is."""
 
     def scan(words: Column) -> Column:
         def occurrence(at: Column) -> Column:
             around = F.array(*(F.get(words, at + step) for step in range(-reach, reach + 1)))
             return F.struct(words[at].alias("word"), at.alias("at"), around.alias("around"))
 
-        places = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(indexed), at)))
+        places = F.array_compact(F.transform(words, lambda w, at: F.when(w.isin(indexed), at)))
         n_words = F.size(words).cast("long").alias("n_words")
         return F.array(F.struct(n_words, F.transform(places, occurrence).alias("found")))
 

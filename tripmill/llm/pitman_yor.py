@@ -142,7 +142,7 @@ def _by_token(pairs: DataFrame, amount: str) -> DataFrame:
 
 
 def _word_counts(pairs: DataFrame) -> DataFrame:
-    """Per ``token``: its ``count``, and the tables of lone customers that it hosts and is served at.
+    """Per ``token``: its ``count``, and the lone customers' tables that it hosts and is served at.
 
     It is ``shared`` if it is part of a repeated pair.
     """
@@ -159,15 +159,13 @@ def _word_counts(pairs: DataFrame) -> DataFrame:
 
 
 def _cell_loads(pairs: DataFrame) -> DataFrame:
-    return (
-        pairs.select("cell", F.explode("customers").alias("n"))
-        .groupBy("cell")
-        .agg(*map(F.expr, ("sum(n) AS tokens", "count_if(n = 1) AS once", "count_if(n = 2) AS twice")))
-    )
+    sums = ("sum(n) AS tokens", "count_if(n = 1) AS once", "count_if(n = 2) AS twice")
+    counts = pairs.select("cell", F.explode("customers").alias("n"))
+    return counts.groupBy("cell").agg(*map(F.expr, sums))
 
 
 def _tally(seating: DataFrame, words: DataFrame) -> DataFrame:
-    """For each shared ``token``, all tables ``hosted`` in its restaurant and all it is ``served`` at."""
+    """Per shared ``token``: all tables ``hosted`` in its restaurant, and all it is served at."""
     tables = _by_token(seating, "tables")
     return (
         tables.selectExpr("token", "tables * (1 - is_dish) AS hosted", "tables * is_dish AS served")
@@ -205,7 +203,8 @@ class _Sweep:
                 + log_weights(context, hosted + sampler.strength / discount, salts[0])
                 + log_weights(word, served - self.parent_discount, salts[1])
             )
-            tables = draw_tables(customers, new_table, discount, mix(_pair(context, word) + salts[2]))
+            seeds = mix(_pair(context, word) + salts[2])
+            tables = draw_tables(customers, new_table, discount, seeds)
             weight = unpack(dishes, "weight")[0] - discount * kept_share * tables
             cells = np.full(len(word), key[0].as_py())
             columns = dict(context=context, word=word, customers=customers)
@@ -224,12 +223,13 @@ class _Sweep:
             new_table.append(strength + self.discount * F.coalesce(hosted, "hosted"))
             customers = F.coalesce(served, "served")
             parent.append((customers - self.parent_discount) / (strength + n_tables))
-        weights = (F.array(*each).cast("array<float>") for each in (new_table, parent))
-        return words.select("token", "count", *weights).toDF("token", "count", "new_table", "parent")
+        weights = {"new_table": F.array(*new_table), "parent": F.array(*parent)}
+        floats = (each.cast("array<float>").alias(name) for name, each in weights.items())
+        return words.select("token", "count", *floats)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, waves: int = 4) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+    """Per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the text, with all unknown words as one, and
     ``base_score`` that of a unigram model with one added to each count. The cells are visited in

@@ -30,7 +30,7 @@ _MATCH_COLUMNS = ("phrase_id", "doc_id", "start", "end")
 
 
 def build_index(rows: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
-    """``segment``, ``term``, ``gaps`` and ``doc_ids``, for unique ids and texts that aren't null."""
+    """``segment``, ``term``, ``gaps`` and ``doc_ids``, for unique ids and non-null texts."""
     schema = "segment long, term binary, gaps array<int>, doc_ids array<long>"
     return map_texts(rows, _invert, schema, segment_bytes)
 

@@ -34,7 +34,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -67,7 +68,8 @@ def trigram_postings(docs: DataFrame, trigrams: Collection[str] | None = None) -
         wanted = F.lit(sorted(trigrams)).cast("array<string>")
         return F.filter(wanted, lambda trigram: text.contains(trigram))
 
-    return texts(docs).select(F.explode(let(F.lower("text"), present_in)).alias("trigram"), "doc_id")
+    present = let(F.lower("text"), present_in)
+    return texts(docs).select(F.explode(present).alias("trigram"), "doc_id")
 
 
 def find_secrets(

@@ -90,7 +90,8 @@ def write_token_records(
             shard = f"from-{first['doc_id'][0].as_py() + 2**63:016x}.records"
             yield from _write_shard(folder, shard, itertools.chain([first], batches), encoder)
 
-    ordered = texts(one_row_per_id(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = texts(one_row_per_id(docs))
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     schema = "doc_id long, shard string, offset long, size long, n_tokens long, start long"
     with scratch_tables(spark) as store:
         entries = store(ordered.mapInArrow(write_partition, schema))

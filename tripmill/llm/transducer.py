@@ -97,7 +97,8 @@ class Transducer(NamedTuple):
             at, states = at[going] + 1, self.targets[arcs[going]]
 
         known = taken[offsets[1:] - 1] >= 0
-        emitted = (self.offsets[taken + 1] - self.offsets[taken]) * np.repeat(known, np.diff(offsets))
+        emitted = self.offsets[taken + 1] - self.offsets[taken]
+        emitted *= np.repeat(known, np.diff(offsets))
         ids = self.outputs[arrays.ranges(self.offsets[taken], emitted)].astype(np.int32)
         id_offsets = pa.array(arrays.offsets_of(emitted)[offsets], pa.int32())
         return pa.ListArray.from_arrays(id_offsets, ids, mask=pa.array(~known))

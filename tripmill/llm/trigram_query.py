@@ -49,7 +49,7 @@ ANY_TEXT = TrigramQuery(True, frozenset())
 
 
 def trigram_query(pattern: str) -> TrigramQuery:
-    """The query for a pattern; ``ANY_TEXT`` if no trigram is mandatory or the syntax is Java's own."""
+    """A pattern's query; ``ANY_TEXT`` if no trigram is mandatory or the syntax is Java's own."""
     if _JAVA_CLASS.search(pattern):
         return ANY_TEXT
     try:

@@ -36,7 +36,7 @@ class Vocabulary:
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(definition)
         ids, byte_of = definition["model"]["vocab"], _byte_alphabet()
-        special_ids = {added["content"].encode(): added["id"] for added in definition["added_tokens"]}
+        special_ids = {each["content"].encode(): each["id"] for each in definition["added_tokens"]}
         tokens = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
         tokens |= {number: content for content, number in special_ids.items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"])
