@@ -95,7 +95,7 @@ def _further_tables(
         low, high = np.where(too_many, low, log_odds), np.where(too_many, log_odds, high)
     mean = np.maximum(np.exp(log_weights) / discount * -np.expm1(discount * log_rest), 1e-12)
     mean_less_variance = others / (1 + (1 - discount) * np.exp(log_odds))
-    trials = np.ceil(np.clip(mean**2 / mean_less_variance, mean, others)).astype(np.int64)
-    chances = np.minimum(mean / trials, 1)
+    trials = np.rint(np.clip(mean**2 / mean_less_variance, np.ceil(mean), 1e15)).astype(np.int64)
+    chances = mean / trials
     draws = (np.random.default_rng(s).binomial(n, p) for s, n, p in zip(seeds, trials, chances))
-    return np.fromiter(draws, np.int64)
+    return np.minimum(np.fromiter(draws, np.int64), others)
