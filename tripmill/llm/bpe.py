@@ -20,12 +20,13 @@ from tripmill.llm import arrays
 from tripmill.llm.corpus import map_texts, ship_library, texts
 from tripmill.llm.transducer import Transducer
 from tripmill.llm.vocabulary import Vocabulary
-from tripmill.sinks.scratch import new_folder
+from tripmill.sinks.scratch import new_folder, scratch_tables
 from tripmill.sources.files import qualify, write_bytes
 
 LEXICON_WORDS = 200_000
 LEXICON_WORD_BYTES = 48
 _BATCH_BYTES = 4 * 1024 * 1024
+_CLASSES_PER_DOUBLING = 8
 _IDS_AT_ONCE = 500_000
 
 
@@ -40,8 +41,9 @@ class BpeCodec:
     def compile_lexicon(self, docs: DataFrame, max_words: int = LEXICON_WORDS) -> str:
         """Write a lexicon of the most frequent words to the shared folder, and return its path.
 
-        Its size is bounded by ``max_words`` words of 48 bytes; ties go to the least word. Which
-        words it has changes the speed of ``encode``, never the ids.
+        It takes as many whole classes of about equally frequent words as fit into ``max_words``,
+        so the vocabulary is never sorted. No word is longer than 48 bytes. Which words it has
+        changes the speed of ``encode``, never the ids.
         """
         vocabulary = self._vocabulary
 
@@ -53,19 +55,22 @@ class BpeCodec:
             for batch in batches:
                 yield batch.append_column("ids", _merged(vocabulary.value, batch["word"]))
 
-        frequent = (
-            map_texts(texts(docs), count_words, "word binary, n long", 2 * _BATCH_BYTES)
-            .where(F.length("word") <= LEXICON_WORD_BYTES)
-            .groupBy("word")
-            .agg(F.sum("n").alias("n"))
-            .where("n > 1")
-            .orderBy(F.desc("n"), "word")
-            .limit(max_words)
-            .select("word")
-            .repartition(self._spark.sparkContext.defaultParallelism)
-            .mapInArrow(merge_words, "word binary, ids array<int>")
-            .toArrow()
-        )
+        with scratch_tables(self._spark) as store:
+            repeated = store(
+                map_texts(texts(docs), count_words, "word binary, n long", _BATCH_BYTES)
+                .where(F.length("word") <= LEXICON_WORD_BYTES)
+                .groupBy("word")
+                .agg(F.floor(F.log2(F.sum("n")) * _CLASSES_PER_DOUBLING).alias("frequency"))
+                .where("frequency > 0")
+            )
+            classes = sorted(repeated.groupBy("frequency").count().collect(), reverse=True)
+            fitting = np.cumsum([n_words for _, n_words in classes]) <= max_words
+            frequent = (
+                repeated.where(F.col("frequency").isin([c for c, _ in classes[: fitting.sum()]]))
+                .select("word")
+                .mapInArrow(merge_words, "word binary, ids array<int>")
+                .toArrow()
+            )
         lexicon = dict(zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist()))
         path = qualify(self._spark, f"{new_folder(self._spark, 'words')}.lexicon")
         write_bytes(self._spark, path, Transducer.compile(lexicon).to_bytes())
