@@ -7,7 +7,7 @@ lacks are merged where they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import PurePosixPath
 
 import numpy as np
@@ -83,24 +83,31 @@ class BpeCodec:
         have no ids, and long ones are encoded whole. Rows with a null or repeated id are encoded
         like all others, and no rows give none.
         """
-        lexicon_path = lexicon_path or self.compile_lexicon(docs)
-        self._spark.sparkContext.addFile(lexicon_path)
-        vocabulary, name = self._vocabulary, PurePosixPath(lexicon_path).name
+        ids_of = self._encoder(lexicon_path or self.compile_lexicon(docs))
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words = vocabulary.value.split(batch["text"])
-            known = Transducer.memory_map(SparkFiles.get(name)).look_up(words.distinct)
-            unseen = np.flatnonzero(known.is_null())
-            merged = _merged(vocabulary.value, words.distinct.take(unseen))
-            source = np.arange(len(known))
-            source[unseen] = len(known) + np.arange(len(unseen))
-            ids = arrays.spell_out(words, pa.concat_arrays([known, merged]).take(source))
-            return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids_of(batch["text"])})
 
         return map_texts(texts(docs), work, "doc_id long, ids array<int>", _BATCH_BYTES)
 
+    def round_trip(self, docs: DataFrame, lexicon_path: str | None = None) -> DataFrame:
+        """``encode`` and ``decode`` in one pass: ``doc_id``, ``packed_ids`` and ``decoded``.
+
+        The ids are the bytes of little-endian 32-bit integers.
+        """
+        ids_of = self._encoder(lexicon_path or self.compile_lexicon(docs))
+        vocabulary = self._vocabulary
+
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            ids = ids_of(batch["text"])
+            columns = [batch["doc_id"], arrays.packed(ids), vocabulary.value.decode(ids)]
+            return pa.record_batch(columns, ["doc_id", "packed_ids", "decoded"])
+
+        schema = "doc_id long, packed_ids binary, decoded string"
+        return map_texts(texts(docs), work, schema, _BATCH_BYTES)
+
     def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids, special tokens included. A null array gives an empty text."""
+        """The text of an array of ids, special tokens included. Null gives an empty text."""
         vocabulary = self._vocabulary
 
         def decoded(batch: pa.Array) -> pa.Array:
@@ -109,16 +116,21 @@ class BpeCodec:
 
         return F.arrow_udf(decoded, "string")(ids)
 
+    def _encoder(self, lexicon_path: str) -> Callable[[pa.Array], pa.Array]:
+        """A function for tasks, from texts to ids. Spark copies the lexicon to each machine."""
+        self._spark.sparkContext.addFile(lexicon_path)
+        vocabulary, name = self._vocabulary, PurePosixPath(lexicon_path).name
 
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers."""
-
-    def packed(batch: pa.Array) -> pa.Array:
-        numbers, offsets = arrays.flat_values(batch)
-        return arrays.binaries(numbers.astype("<i4", copy=False), offsets)
+        def ids_of(some_texts: pa.Array) -> pa.Array:
+            words = vocabulary.value.split(some_texts)
+            known = Transducer.memory_map(SparkFiles.get(name)).look_up(words.distinct)
+            unseen = np.flatnonzero(known.is_null())
+            merged = _merged(vocabulary.value, words.distinct.take(unseen))
+            source = np.arange(len(known))
+            source[unseen] = len(known) + np.arange(len(unseen))
+            return arrays.spell_out(words, pa.concat_arrays([known, merged]).take(source))
 
-    ship_library(SparkSession.active())
-    return F.arrow_udf(packed, "binary")(ids)
+        return ids_of
 
 
 def _merged(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:

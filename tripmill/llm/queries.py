@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm.bpe import BpeCodec, packed_ids
+from tripmill.llm.bpe import BpeCodec
 from tripmill.llm.corpus import tokenizer_file
 from tripmill.llm.decontamination import find_contamination
 from tripmill.llm.language import identify_languages, learn_profiles
@@ -61,6 +61,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many passwords, access keys and other credentials each document has, and where."""
     docs = _documents(spark, data_dir)
     rank = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))
+    counts = [F.count_if(F.col("kind") == rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES]
     span = F.struct("start", rank, F.concat_ws(":", "kind", "start", "end").alias("label"))
 
     def spans_of(rules: tuple) -> Column:
@@ -73,7 +74,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(find_secrets(docs), "doc_id", "left")
         .groupBy("doc_id")
         .agg(
-            *(F.count_if(F.col("kind") == rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES),
+            *counts,
             F.sha2(spans_of(BASE_RULES), 256).alias("base_sha256"),
             spans_of(RULES).alias("spans"),
         )
@@ -89,11 +90,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
     codec = BpeCodec(spark, tokenizer_file("byte_bpe_50k.json"))
-    return codec.encode(_documents(spark, data_dir)).select(
+    return codec.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
-        _count("ids").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        _n_tokens("packed_ids"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
