@@ -75,7 +75,8 @@ def refresh_trip_table(lake: Lake, warehouse: Warehouse, service: Service) -> Da
     if loaded is None or not changed - landings.items() <= dates.keys():
         return store_by_pickup_date(warehouse, lake.read(service), service, inputs)
 
-    touched = set().union(*(dates[landing] for landing in changed))
+    # Any earlier landing of a month may have been loaded in part, by a run that was stopped.
+    touched = set().union(*(days for (month, _), days in dates.items() if month in dict(changed)))
     months = [month_from_label(item[0]) for item in landings.items() if dates[item] & touched]
     trips = _dated(lake.read(service, months), service).where(among(["pickup_date"], touched))
     return warehouse.replace_partitions(trips, service.table, touched, inputs)
