@@ -55,9 +55,12 @@ class FactStore:
         # The files' own months are mostly new. Any other stored month only gets a few late trips.
         by_key = self.fact.existing(logged.months) - logged.files
         whole = logged.months - by_key
-        with scratch_tables(delivery.sparkSession) as store:
-            self.fact.replace(whole, self._fact_of(self._log.read(whole)), clustered=True)
-            if by_key:
+        # The log has no hot keys left, so one shuffle by ranges of time brings together both the
+        # repeats of a trip and the trips of a month, in tasks of even size.
+        records = self._log.read(whole).repartitionByRange("service_type", "pickup_datetime")
+        self.fact.replace(whole, self._fact_of(records), clustered=True)
+        if by_key:
+            with scratch_tables(delivery.sparkSession) as store:
                 self._apply(store(self._changes(logged, by_key, store)))
         self.revenue.replace(logged.months, revenue_by_service_month(self.fact.read(logged.months)))
 
@@ -88,14 +91,9 @@ class FactStore:
             self.fact.replace(months, apply_changes(self.fact.read(months), changes, FACT_KEY))
 
     def _fact_of(self, records: DataFrame) -> DataFrame:
-        """The fact rows of logged ``records``, each with the first file that mentions its trip.
-
-        The log has no hot keys left, so one shuffle by ranges of time brings together both the
-        repeats of a trip and the trips of a month, in tasks of even size.
-        """
-        in_time_order = records.repartitionByRange("service_type", "pickup_datetime", "vendorid")
+        """The fact rows of logged ``records``, each with the first file that mentions its trip."""
         first_file = F.min("source_month").over(Window.partitionBy(*TRIP_KEY))
-        trips = survivors(in_time_order.withColumn("first_source_month", first_file))
+        trips = survivors(records.withColumn("first_source_month", first_file))
         kept = ("first_source_month", "pickup_month")
         staged = project(trips, STAGED_COLUMNS, "service_type", *kept)
         return fact_trips(staged, self._zones, *kept)

@@ -53,21 +53,22 @@ class Lake:
         folder = f"{self.root}/{raw_folder(service.table)}/{file.month.year}/file_month={label}"
         origin = hashlib.sha256(repr(sorted(files.data_files(spark, file.path).items())).encode())
         marker, earlier = f"{folder}/_from_{origin.hexdigest()}", files.first_part(spark, folder)
+        empty_marker = f"{folder}/_without_rows"
         if earlier and (files.exists(spark, marker) or self._has_later_issue(file, service)):
-            return True
+            return not files.exists(spark, empty_marker)
 
         rows = read_as_stored(spark, file.path, service.schema)
         if file.issue_no is not None:
             rows = rows.withColumn("issue_no", F.lit(file.issue_no))
         self._replace(rows, service, file.month.year, F.lit(label))
         has_rows = files.first_part(spark, folder) != earlier
-        if has_rows:
-            files.touch(spark, marker)
-        else:
+        if not has_rows:
             # Spark only replaces the partitions that it has rows for.
             rows.write.parquet(folder, mode="overwrite")
-        if file.issue_no is not None:
-            files.touch(spark, f"{folder}/_issue_{file.issue_no}")
+            files.touch(spark, empty_marker)
+            if file.issue_no is not None:
+                files.touch(spark, f"{folder}/_issue_{file.issue_no}")
+        files.touch(spark, marker)
         return has_rows
 
     def land_rows(self, rows: DataFrame, service: Service) -> None:

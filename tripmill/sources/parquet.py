@@ -12,6 +12,9 @@ from tripmill.operators.rows import conform, no_rows, union_all
 from tripmill.session import run_concurrently
 from tripmill.sources import files
 
+# Spark takes a job to work out a file's schema, so it is only asked once per layout.
+_schema_of_layout: dict[str, StructType] = {}
+
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan all files under ``path``, at any depth, that already store the declared types.
@@ -70,7 +73,13 @@ def _scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFram
         else:
             for part in parts[root]:
                 groups[layouts[part], base].append(part)
-    return [
-        spark.read.options(**{"basePath": base} if base else {}).parquet(*group)
-        for (_, base), group in groups.items()
-    ]
+    return [_scan(spark, group, layout, base) for (layout, base), group in groups.items()]
+
+
+def _scan(spark: SparkSession, paths: list[str], layout: str, base: str | None) -> DataFrame:
+    """Scan files of one layout. Folders like ``key=value`` below ``base`` become columns."""
+    if base:
+        return spark.read.option("basePath", base).parquet(*paths)
+    if layout not in _schema_of_layout:
+        _schema_of_layout[layout] = spark.read.parquet(paths[0]).schema
+    return spark.read.schema(_schema_of_layout[layout]).parquet(*paths)

@@ -36,6 +36,7 @@ class Batch:
     spark: SparkSession
     number: int = -1
     paths: Sequence[str] = ()
+    ends_run: bool = True
 
     def rows(self, service: Service) -> DataFrame:
         """A service's rows: the declared columns and ``source_month``."""
@@ -95,7 +96,7 @@ class Arrivals:
         for index, (after, last) in batches[max(len(begun) - 1, 0) :]:
             files.touch(self.spark, f"{markers}/{run}_{last.isoformat()[:7]}")
             taken = sorted(path for m in paths if after < m <= last for path in paths[m])
-            step(Batch(self.spark, run * _BATCHES_PER_RUN + index, taken))
+            step(Batch(self.spark, run * _BATCHES_PER_RUN + index, taken, last == ends[-1]))
 
     def _require_order(self, earliest: date, run: int, markers: str) -> None:
         for marker in files.glob(self.spark, f"{markers}/*"):

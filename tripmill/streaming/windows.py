@@ -25,7 +25,9 @@ from tripmill.streaming.arrivals import Arrivals, Batch, is_timely, run_to_end
 
 # The longest two calendar months: the widest span of timely pickups within one file.
 _WATERMARK_DELAY = "62 days"
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Whether finished windows leave the state in a pass of their own, or with the next batch.
+_FLUSH = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -125,7 +127,7 @@ def _store_windows(
         if not files.exists(spark, f"{path}/_SUCCESS"):
             events_in(batch).write.parquet(path, mode="overwrite")
         writer = published.writeStream.format("parquet").option("path", f"{folder}/final")
-        with session_settings(spark, _MERGE_EARLY):
+        with session_settings(spark, {_MERGE_EARLY: "true", _FLUSH: str(batch.ends_run)}):
             run_to_end(writer, f"{folder}/state")
 
     arrivals.consume(advance)
