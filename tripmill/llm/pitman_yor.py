@@ -29,6 +29,7 @@ from tripmill.operators.sizing import broadcast_if_small
 from tripmill.sinks.scratch import materialize, scratch_tables
 
 _TOKENS_PER_TASK = 1_500_000
+_SUMS = dict(doc_id="long", n_tokens="long", n_known="long", base_score="double", score="double")
 
 
 @dataclass(frozen=True)
@@ -240,25 +241,30 @@ def score_texts(docs: DataFrame, model: LanguageModel, waves: int = 4) -> DataFr
     """
     rows = texts(one_row_per_id(docs))
     facts = model.dishes.unionByName(model.grid.spread(model.vocabulary), allowMissingColumns=True)
-    scorer = _Scorer(model.strength, model.unknown_word, model.n_tokens + model.n_words + 1)
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
+    base_total = model.n_tokens + model.n_words + 1
+    scorer = _Scorer(model.strength, model.unknown_word, base_total, model.grid.size**2)
+    parcelled = ", ".join(["cell int", *(f"{name} array<{kind}>" for name, kind in _SUMS.items())])
+    summed = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
     # A cell with more than its share of tokens is scored by several tasks, each with its facts.
     n_tasks = F.ceil(F.col("tokens") / _TOKENS_PER_TASK).cast("int").alias("tasks")
     crowded = broadcast_if_small(model.loads.select("cell", n_tasks).where("tasks > 1"))
     tasks = F.coalesce("tasks", F.lit(1))
 
+    def score_cell(tokens: pa.Table, known: pa.Table) -> pa.Table:
+        return scorer.score(tokens, known)
+
     def score_wave(wave: int) -> DataFrame:
         tokens = model.grid.route_tokens(rows, wave, waves).join(crowded, "cell", "left")
         tokens = tokens.withColumn("task", F.pmod(F.hash(F.col("doc_id")[0]), tasks))
         known = facts.where(F.col("cell") % waves == wave).join(crowded, "cell", "left")
         known = known.withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
         groups = [side.drop("tasks").groupBy("cell", "task") for side in (tokens, known)]
-        scored = groups[0].cogroup(groups[1]).applyInArrow(lambda a, b: scorer.score(a, b), schema)
-        return scored.groupBy("doc_id").agg(*sums)
+        scored = groups[0].cogroup(groups[1]).applyInArrow(score_cell, parcelled)
+        return scored.groupBy("cell").applyInArrow(_add_up, summed)
 
     with scratch_tables(rows.sparkSession) as store:
         parts = union_all([store(score_wave(wave)) for wave in range(waves)])
+        sums = [F.sum(name).alias(name) for name in _SUMS if name != "doc_id"]
         perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
         return materialize(parts.groupBy("doc_id").agg(*sums).withColumn("perplexity", perplexity))
 
@@ -268,9 +274,10 @@ class _Scorer:
     strength: float
     unknown_word: tuple[float, ...]
     base_total: int
+    n_cells: int
 
     def score(self, tokens: pa.Table, facts: pa.Table) -> pa.Table:
-        """Each document's sums over its tokens in one cell."""
+        """Each document's sums over its tokens in one cell, in parcels by a hash of its id."""
         doc_id, context, word = unpack(tokens, "doc_id", "context", "word")
         token, count, new_table, parent = unpack(facts, "token", "count", "new_table", "parent")
         # Whatever isn't found gets the last entry: no customers, and an unknown word's weights.
@@ -282,15 +289,25 @@ class _Scorer:
         mass = weight[_find(_pair(context, word), _pair(*unpack(facts, "context", "word")))]
         context, word = np.split(_find(np.concatenate([context, word]), token), 2)
         mass += np.einsum("ij,ij->i", new_table[context], parent[word]) / samples
-        amounts = {
-            "n_tokens": np.ones_like(doc_id),
-            "n_known": np.sign(count[word]),
-            "base_score": np.log10((count[word] + 1) / self.base_total),
-            "score": np.log10(mass / (self.strength + count[context])),
-        }
         starts = run_starts(doc_id)
-        sums = {name: np.add.reduceat(values, starts) for name, values in amounts.items()}
-        return pa.table({"doc_id": doc_id[starts], **sums})
+        sums = parcels(
+            mix(doc_id[starts]) % self.n_cells,
+            doc_id=doc_id[starts],
+            n_tokens=np.diff(starts, append=len(doc_id)),
+            n_known=np.add.reduceat(np.sign(count)[word], starts),
+            base_score=np.add.reduceat(np.log10((count + 1) / self.base_total)[word], starts),
+            score=np.add.reduceat(np.log10(mass / (self.strength + count)[context]), starts),
+        )
+        return pa.table(sums)
+
+
+def _add_up(sums: pa.Table) -> pa.Table:
+    """One row per document from parcels of its partial sums."""
+    doc_id, *amounts = unpack(sums, *_SUMS)
+    order = np.argsort(doc_id)
+    starts = run_starts(doc_id[order])
+    totals = (np.add.reduceat(values[order], starts) for values in amounts)
+    return pa.table([doc_id[order[starts]], *totals], list(_SUMS))
 
 
 def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
