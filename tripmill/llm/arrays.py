@@ -12,9 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 _SPACE = ord(" ")
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = [bytes([value]) for value in range(256)]
 
 # Ways to split texts into words, as byte translations that turn every separator into a space.
@@ -38,21 +39,43 @@ class Words(NamedTuple):
         encoded = binaries(data, np.append(starts, len(data))).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, objects(self.distinct)), np.uint64)
-
 
 def split_words(texts: pa.Array, translation: bytes) -> Words:
     """The words of texts that aren't null."""
+    data, _, lengths, offsets = _find_words(texts, translation)
+    return Words.cut(data[data != _SPACE], offsets_of(lengths)[:-1], offsets)
+
+
+def hash_words(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of texts that aren't null, and the texts' offsets.
+
+    A word is read eight bytes at a time, and the scrambled pieces are added up.
+    """
+    data, starts, lengths, offsets = _find_words(texts, translation)
+    eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(7, np.uint8)), strides=1)
+
+    def pieces(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        own_bytes = eight_bytes[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+        return mix(own_bytes + lengths.view(np.uint64) * _GOLDEN_RATIO)
+
+    hashes = pieces(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    words, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, words, pieces(starts[words] + skipped, lengths[words] - skipped))
+    return hashes, offsets
+
+
+def _find_words(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, ...]:
+    """The translated bytes, each word's start and length, and the texts' offsets in words."""
     data, offsets = flat_bytes(texts)
     data = np.frombuffer(data.tobytes().translate(translation), np.uint8)
     inside = data != _SPACE
-    may_start = np.append(True, ~inside)
-    may_start[offsets] = True
-    starts = inside & may_start[:-1]
-    first_words = np.searchsorted(np.flatnonzero(starts), offsets)
-    return Words.cut(data[inside], np.flatnonzero(starts[inside]), first_words)
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = inside[1:] & inside[:-1]
+    goes_on[offsets] = False
+    starts, lasts = np.flatnonzero(inside & ~goes_on[:-1]), np.flatnonzero(inside & ~goes_on[1:])
+    return data, starts, lasts + 1 - starts, np.searchsorted(starts, offsets)
 
 
 def objects(values: pa.Array) -> list:
@@ -132,7 +155,7 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the constants of the SplitMix64 generator."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    values = values.astype(np.uint64, copy=False) + _GOLDEN_RATIO
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> np.uint64(shift)
         values *= np.uint64(factor)

@@ -50,7 +50,8 @@ class Grid:
         """
 
         def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-            hashes, codes, _ = _tokens(batch["text"])
+            tokens = pa.array(_tokens(batch["text"])[0]).dictionary_encode()
+            hashes, codes = tokens.dictionary.to_numpy(), tokens.indices.to_numpy()
             pairs = np.sort((np.roll(codes, 1).astype(np.int64) << 32) | codes)
             starts = arrays.run_starts(pairs)
             context, word = hashes[pairs[starts] >> 32], hashes[pairs[starts] & 0xFFFFFFFF]
@@ -78,13 +79,12 @@ class Grid:
         """Parcels of ``doc_id``, ``context`` and ``word``, for one in every ``waves`` cells."""
 
         def route(batch: pa.RecordBatch) -> pa.RecordBatch:
-            hashes, codes, offsets = _tokens(batch["text"])
-            slices = (hashes % self.size).astype(np.int32)[codes]
+            tokens, offsets = _tokens(batch["text"])
+            slices = (tokens % self.size).astype(np.int32)
             cells = np.roll(slices, 1) * self.size + slices
             some = np.flatnonzero(cells % waves == wave)
             doc_id = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))[some]
-            context, word = hashes[codes[some - 1]], hashes[codes[some]]
-            return parcels(cells[some], doc_id=doc_id, context=context, word=word)
+            return parcels(cells[some], doc_id=doc_id, context=tokens[some - 1], word=tokens[some])
 
         schema = "cell int, doc_id array<long>, context array<long>, word array<long>"
         return map_texts(rows, route, schema, _BATCH_BYTES)
@@ -127,9 +127,7 @@ def unpack(packed: pa.Table, *names: str) -> list[np.ndarray]:
     return [arrays.flat_values(packed[name])[0] for name in names]
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, each occurrence's code, and the texts' offsets."""
-    words = arrays.split_words(texts, arrays.LOWERED_AT_WHITESPACE)
-    codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-    offsets = words.offsets + np.arange(len(words.offsets))
-    return np.append(words.hashes().view(np.int64), END), codes, offsets
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, and their offsets."""
+    words, offsets = arrays.hash_words(texts, arrays.LOWERED_AT_WHITESPACE)
+    return np.insert(words.view(np.int64), offsets[1:], END), offsets + np.arange(len(offsets))

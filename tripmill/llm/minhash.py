@@ -60,12 +60,12 @@ class MinHash:
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingle hashes in ascending order, and their offsets."""
-        words = arrays.split_words(texts, arrays.LOWERED_AT_WHITESPACE)
-        lengths, width = np.diff(words.offsets), self.shingle_words
+        words, offsets = arrays.hash_words(texts, arrays.LOWERED_AT_WHITESPACE)
+        lengths, width = np.diff(offsets), self.shingle_words
         # Zeros after each text fill up the only shingle of a short one.
         starts = arrays.offsets_of(lengths + width)
         padded = np.zeros(starts[-1] + width, np.uint64)
-        padded[arrays.ranges(starts[:-1], lengths)] = words.hashes()[words.codes]
+        padded[arrays.ranges(starts[:-1], lengths)] = words
         hashes = np.zeros(starts[-1], np.uint64)
         for step in range(width):
             hashes = hashes * _BASE + padded[step : step + len(hashes)]
