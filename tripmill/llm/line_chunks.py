@@ -44,7 +44,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     empty one stays empty, and long ones are read whole. Null and repeated ids are treated as in
     ``one_row_per_id``, and no rows give none.
     """
-    return _cleaned(docs, chunking).drop("row")
+    return _cleaned(one_row_per_id(docs), chunking)
 
 
 def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -52,18 +52,20 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     If there is an ``n_chars`` column, it follows a changed text. Other columns stay as they are.
     """
-    changed = F.size("removed_lines") > 0
+    docs, changed = one_row_per_id(docs), F.size("removed_lines") > 0
+    others = docs.select("doc_id", F.struct("*").withField("text", F.lit("")).alias("row"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
     survivors = _cleaned(docs, chunking).where(~changed | F.col("text").rlike(WORD))
-    return survivors.select(row.alias("row")).select("row.*")
+    return survivors.join(others, "doc_id").select(row.alias("row")).select("row.*")
 
 
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    text, nothing = F.col("row.text"), F.array()
+    """Texts are needed to compare and to cut. Without other columns, one shuffle serves both."""
+    rows = docs.select("doc_id", "text")
+    text, nothing = F.col("text"), F.array()
     lines = F.coalesce(F.split(text, "\n"), nothing)
 
     def chunks_of(lines: Column) -> Column:
@@ -75,7 +77,7 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     chunked = rows.join(_unique_lines(rows), "doc_id", "left").select(
-        "doc_id", "row", let(lines, chunks_of).alias("chunks")
+        "doc_id", "text", let(lines, chunks_of).alias("chunks")
     )
     repeats = F.array_except("chunks.span", F.coalesce("first_spans", nothing))
     removed = F.sort_array(F.array_distinct(F.flatten(F.transform(repeats, _lines_of_span))))
@@ -87,7 +89,6 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
             F.when(text.isNotNull(), let(lines, remaining)).alias("text"),
             F.size(lines).cast("long").alias("n_lines"),
             "removed_lines",
-            "row",
         )
     )
 
@@ -95,7 +96,7 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 def _unique_lines(rows: DataFrame) -> DataFrame:
     """Per document, the lines whose hash occurs nowhere else. Hot lines collapse map-side."""
     return (
-        rows.select("doc_id", F.posexplode(F.split("row.text", "\n")).alias("number", "line"))
+        rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .groupBy(F.xxhash64("line"))
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("number").alias("at"))
         .where("n = 1")
