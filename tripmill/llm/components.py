@@ -13,28 +13,28 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
 
     ``root`` is the smallest node reachable. Large-star and small-star steps alternate (Kiveris et
     al., 2014), which flattens even a long chain in a logarithmic number of passes. Each step is a
-    partial aggregation and a join, so no task gathers a node's neighbours.
+    stored aggregation and a join that Spark can split, so no task gathers a node's neighbours.
     """
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = store(ordered.where("node != root").distinct())
     while not _only_stars(links):
-        links = store(_small_star(store(_large_star(links))))
+        links = _small_star(_large_star(links, store), store)
     return links
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, store: Store) -> DataFrame:
     """Tie each node's larger neighbours to its smallest neighbour, or else to itself."""
-    least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    least = store(links.groupBy("node").agg(F.min("root")).toDF("root", "least"))
     moved = links.join(least, "root", "left")
-    return moved.select("node", F.coalesce("least", "root").alias("root"))
+    return store(moved.select("node", F.coalesce("least", "root").alias("root")))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, store: Store) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = store(links.groupBy("node").agg(F.min("root").alias("least")))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
+    return store(links.join(least, "node").select(moved, "least").toDF("node", "root").distinct())
 
 
 def _only_stars(links: DataFrame) -> bool:

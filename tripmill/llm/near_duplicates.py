@@ -6,6 +6,9 @@
 3. Members that the stars left in different groups may still resemble each other. They meet again
    in the buckets of their rarest shingles, where bounds on the overlap rule out nearly all pairs
    (Xiao et al., 2008), and further stars settle the rest. No bucket is capped or skipped.
+
+Facts about a bucket are aggregated map-side and stored before they are joined back to its members.
+Adaptive execution can only split a hot bucket's join if no aggregation is part of it.
 """
 
 from __future__ import annotations
@@ -107,9 +110,10 @@ def _stars(classes: DataFrame, store: Store) -> DataFrame:
     tends to be the original, which is close to all of them, and the same one in every band.
     """
     placed = classes.select("id", F.explode("buckets").alias("bucket"))
-    members = store(placed.join(placed.groupBy("bucket").count().where("count > 1"), "bucket"))
+    shared = store(placed.groupBy("bucket").count().where("count > 1"))
+    members = store(placed.join(shared, "bucket"))
     company = F.sum("count").over(Window.partitionBy("id"))
-    hubs = (
+    hubs = store(
         members.select("bucket", F.struct((-company).alias("rank"), "id").alias("member"))
         .groupBy("bucket")
         .agg(F.min("member")["id"].alias("hub"))
@@ -127,11 +131,11 @@ def _settle(groups: _Groups, spokes: DataFrame) -> None:
     store = groups.store
     spokes = groups.label(spokes)
     mixed = spokes.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = spokes.join(mixed.where("mixed"), "bucket").select("id").distinct()
+    unsettled = spokes.join(store(mixed.where("mixed")), "bucket").select("id").distinct()
     sets = store(groups.label(groups.sets.join(unsettled, "id")))
-    waiting = store(_rare_shingle_buckets(sets, groups.percent))
+    waiting = store(_rare_shingle_buckets(sets, groups.percent, store))
     for turn in itertools.count():
-        if waiting.isEmpty() or (waiting := store(_contested(waiting))).isEmpty():
+        if waiting.isEmpty() or (waiting := store(_contested(waiting, store))).isEmpty():
             return
         order = ["peers", "size", "id"] if turn else ["size", "id"]
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
@@ -145,7 +149,7 @@ def _settle(groups: _Groups, spokes: DataFrame) -> None:
         waiting = store(groups.label(others))
 
 
-def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_shingle_buckets(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Put each set in the buckets of the shingles that may be the rarest one shared with a match.
 
     Only shingles seen in several components can make a new link. If a shingle is the rarest that
@@ -155,7 +159,7 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     placed = sets.select(
         "id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
     )
-    crossing = (
+    crossing = store(
         placed.groupBy("bucket")
         .agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("crosses"))
         .where("crosses")
@@ -170,7 +174,7 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _contested(members: DataFrame) -> DataFrame:
+def _contested(members: DataFrame, store: Store) -> DataFrame:
     """The members whose bucket may hold a match in another component.
 
     ``peers`` counts the members of their own component there.
@@ -181,8 +185,9 @@ def _contested(members: DataFrame) -> DataFrame:
         F.min(F.when(F.col("size") <= F.col("room"), F.col("size"))).alias("least_size"),
         (F.min("component") < F.max("component")).alias("mixed"),
     )
+    rivals = store(parties.join(store(buckets.where("mixed")), "bucket"))
     return (
-        members.join(parties.join(buckets.where("mixed"), "bucket"), ["bucket", "component"])
+        members.join(rivals, ["bucket", "component"])
         .where("least(size, room) >= least_size")
         .drop("least_size", "mixed")
     )
