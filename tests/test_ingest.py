@@ -18,6 +18,7 @@ from tripmill.period import Period
 from tripmill.schemas import FHV, GREEN, YELLOW
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources import files
 from tripmill.sources.parquet import read_conformed, read_declared
 
 WINTER = Period(date(2019, 12, 1), date(2020, 3, 1))
@@ -82,6 +83,39 @@ def test_the_parts_of_a_folder_are_each_read_by_their_own_schema(spark, source,
         assert values(rows, "passenger_count", "airport_fee") == [(1, None), (2, 1.25)]
 
 
+def test_the_executors_read_the_footers_of_a_month_in_many_parts(spark, tmp_path):
+    extras = [{}] * 10 + [{"airport_fee": [1.25]}, {"Airport_fee": [1.75]}]
+    for number, extra in enumerate(extras):
+        part = pa.table({"passenger_count": [number], **extra})
+        pq.write_table(part, tmp_path / f"part-{number:02}.parquet")
+    with mock.patch.object(files, "parquet_layout", side_effect=AssertionError):
+        trips = read_conformed(spark, [str(tmp_path)], YELLOW.schema)
+    fees = [*[None] * 10, 1.25, 1.75]
+    assert values(trips, "passenger_count", "airport_fee") == list(enumerate(fees))
+
+
+@pytest.mark.parametrize(
+    "first",
+    [pa.nulls(1), pa.array([None], pa.decimal128(5, 2)), pa.array([None], pa.float32())],
+    ids=["untyped", "narrower", "other type"],
+)
+def test_a_part_may_store_a_column_in_another_way(spark, tmp_path, first):
+    fees = [first, *[pa.array([Decimal("1.25")], pa.decimal128(30, 2))] * 19]
+    for number, fee in enumerate(fees):
+        pq.write_table(pa.table({"airport_fee": fee}), tmp_path / f"part-{number:02}.parquet")
+    trips = read_conformed(spark, [str(tmp_path)], YELLOW.schema)
+    assert values(trips, "airport_fee") == [*[1.25] * 19, None]
+
+
+def test_named_subfolders_become_columns_whatever_their_files_store(spark, tmp_path):
+    for vendor, count in ((1, 4), (2, 5.0)):
+        folder = tmp_path / f"vendorid={vendor}"
+        folder.mkdir()
+        pq.write_table(pa.table({"passenger_count": [count]}), folder / "part.parquet")
+    trips = read_conformed(spark, [str(tmp_path)], YELLOW.schema)
+    assert values(trips, "vendorid", "passenger_count") == [(1, 4), (2, 5)]
+
+
 def test_a_failed_landing_is_finished_without_redoing_the_other_months(source, lake):
     # A download that broke off, made up for the test.
     (source / "yellow_tripdata_2020-02.parquet").write_bytes(b"PAR1 and then nothing")

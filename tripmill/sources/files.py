@@ -27,6 +27,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(hadoop_path).isDirectory()
 
 
+def is_in_parts(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of several data files, none of them in a subfolder."""
+
+    def count(pattern: str) -> int:
+        file_system, hadoop_path = _locate(spark, f"{path}/{pattern}")
+        return len(file_system.globStatus(hadoop_path) or ())
+
+    return count("[!_.]*") > 1 and count("[!_.]*/*") == 0
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, hadoop_path = _locate(spark, path)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,33 +55,46 @@ def read_as_stored(spark: SparkSession, path: str, declared: StructType) -> Data
 
 
 def _scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """One scan for each schema that the files store.
-
-    Spark takes a folder's schema from one footer, and can't merge types such as ``bigint`` and
-    ``double``. So every footer is looked at, which takes no Spark job.
-    """
+    """One scan for each schema that the files store."""
     roots = [match for path in paths for match in files.glob(spark, path) or [path]]
-    parts = {root: list(files.data_files(spark, root)) for root in roots}
-    all_parts = [part for root in roots for part in parts[root]]
-    found = run_concurrently(spark, lambda part: files.parquet_layout(spark, part), all_parts)
-    layouts = dict(zip(all_parts, found))
-
     groups = defaultdict(list)
-    for root in roots:
-        base = root if any("=" in part.removeprefix(root) for part in parts[root]) else None
-        is_flat = all(part.count("/") <= root.count("/") + 1 for part in parts[root])
-        if is_flat and len({layouts[part] for part in parts[root]}) == 1:
-            groups[layouts[parts[root][0]], None].append(root)
-        else:
-            for part in parts[root]:
-                groups[layouts[part], base].append(part)
-    return [_scan(spark, group, layout, base) for (layout, base), group in groups.items()]
-
-
-def _scan(spark: SparkSession, paths: list[str], layout: str, base: str | None) -> DataFrame:
-    """Scan files of one layout. Folders like ``key=value`` below ``base`` become columns."""
-    if base:
-        return spark.read.option("basePath", base).parquet(*paths)
+    for readers in run_concurrently(spark, lambda root: _readers(spark, root), roots):
+        for path, reader in readers.items():
+            groups[reader].append(path)
+    return [reader.scan(spark, group) for reader, group in groups.items()]
+
+
+class _Reader(NamedTuple):
+    """How to read some files. Folders like ``key=value`` below ``base`` become columns."""
+
+    schema: StructType
+    base: str | None = None
+
+    def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        options = {"basePath": self.base} if self.base else {}
+        return spark.read.schema(self.schema).options(**options).parquet(*paths)
+
+
+def _readers(spark: SparkSession, root: str) -> dict[str, _Reader]:
+    """A reader for all of ``root``, or else for each of its files.
+
+    The executors merge the schemas of a folder's parts, however many there are. It is only taken
+    apart if they store a column in types that Spark can't merge, such as ``bigint`` and ``double``.
+    """
+    if files.is_in_parts(spark, root):
+        try:
+            return {root: _Reader(spark.read.parquet(root, mergeSchema=True).schema)}
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+    parts = list(files.data_files(spark, root))
+    base = root if any("=" in part.removeprefix(root) for part in parts) else None
+    schemas = run_concurrently(spark, lambda part: _stored_schema(spark, part), parts)
+    return {part: _Reader(schema, base) for part, schema in zip(parts, schemas)}
+
+
+def _stored_schema(spark: SparkSession, file: str) -> StructType:
+    layout = files.parquet_layout(spark, file)
     if layout not in _schema_of_layout:
-        _schema_of_layout[layout] = spark.read.parquet(paths[0]).schema
-    return spark.read.schema(_schema_of_layout[layout]).parquet(*paths)
+        _schema_of_layout[layout] = spark.read.parquet(file).schema
+    return _schema_of_layout[layout]
