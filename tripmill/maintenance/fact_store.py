@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import FACT_COLUMNS, FACT_KEY, fact_trips
 from tripmill.plans.revenue import REVENUE_KEY, monthly_zone_revenue
 from tripmill.plans.staging import STAGED_COLUMNS, TRIP_KEY, survivors
+from tripmill.session import run_concurrently
 from tripmill.sinks.partitioned import Partition, PartitionedTable, partitions_of
 from tripmill.sinks.scratch import Store, materialize, scratch_tables
 
@@ -55,13 +58,8 @@ class FactStore:
         # The files' own months are mostly new. Any other stored month only gets a few late trips.
         by_key = self.fact.existing(logged.months) - logged.files
         whole = logged.months - by_key
-        # The log has no hot keys left, so one shuffle by ranges of time brings together both the
-        # repeats of a trip and the trips of a month, in tasks of even size.
-        records = self._log.read(whole).repartitionByRange("service_type", "pickup_datetime")
-        self.fact.replace(whole, self._fact_of(records), clustered=True)
-        if by_key:
-            with scratch_tables(delivery.sparkSession) as store:
-                self._apply(store(self._changes(logged, by_key, store)))
+        steps = [partial(self._rebuild, whole), partial(self._patch, logged, by_key)]
+        run_concurrently(delivery.sparkSession, operator.call, steps)
         self.revenue.replace(logged.months, revenue_by_service_month(self.fact.read(logged.months)))
 
     def apply_reissues(self, reissued: DataFrame) -> Correction:
@@ -79,6 +77,21 @@ class FactStore:
         trips = changes.where("action != 'touch'").select(*FACT_COLUMNS, "action")
         return Correction(trips, restated)
 
+    def _rebuild(self, months: set[Partition]) -> None:
+        """Write some months anew from the log.
+
+        That has no hot keys left, so one shuffle by ranges of time brings together both the repeats
+        of a trip and the trips of a month, in tasks of even size.
+        """
+        records = self._log.read(months).repartitionByRange("service_type", "pickup_datetime")
+        self.fact.replace(months, self._fact_of(records), clustered=True)
+
+    def _patch(self, logged: Delivery, months: set[Partition]) -> None:
+        """Bring the trips that a delivery mentions up to date in some stored months."""
+        if months:
+            with scratch_tables(self.fact.spark) as store:
+                self._apply(store(self._changes(logged, months, store)))
+
     def _changes(self, logged: Delivery, months: set[Partition], store: Store) -> DataFrame:
         """How the stored trips that a delivery mentions differ from what the log now says."""
         keys = broadcast_if_small(store(self._log.trips_of(logged, months)))
