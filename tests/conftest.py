@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.checkpoint.dir": str(folder / "shared"),

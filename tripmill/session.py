@@ -24,12 +24,19 @@ def build_session(
     ANSI mode turns oversized amounts into errors rather than nulls, and adaptive execution splits
     hot partitions. It may merge small ones only so far that a write of many small files still uses
     all cores. No job depends on the session's time zone.
+
+    Jobs repeat the same plans month after month, so generated code is kept for longer, and shared
+    with streaming queries. Columns don't note the line of Python that made them, which would take
+    several more calls into the JVM for each.
     """
     builder = SparkSession.builder.appName("tripmill").config(
         map={
             "spark.sql.ansi.enabled": "true",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
@@ -61,6 +68,9 @@ def run_concurrently(
 
     A failure doesn't stop the other jobs: it is raised once all of them have ended.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [job(items[0])]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [outcome.result() for outcome in running]
