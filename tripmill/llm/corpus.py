@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import portions
 from tripmill.operators.dedup import keep_first
-from tripmill.sinks.scratch import new_folder
+from tripmill.operators.sizing import broadcast_if_small
+from tripmill.sinks.scratch import materialize, new_folder
 from tripmill.sources.files import qualify, write_bytes
 
 # Words end at ASCII white space; terms end at any ASCII character but a lower-case letter or digit.
@@ -59,6 +60,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return keep_first(rows, ["doc_id"], ["text", "others"]).select("row.*")
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't in ``unwanted``, with all their columns as they are.
+
+    The ids are stored on their own, which shows their true size. Texts are only shuffled if there
+    are too many ids to broadcast.
+    """
+    ids = broadcast_if_small(materialize(unwanted.select("doc_id")))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once.
 

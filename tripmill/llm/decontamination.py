@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.corpus import let, one_row_per_id, terms_of, texts
+from tripmill.llm.corpus import let, one_row_per_id, terms_of, texts, without_ids
 from tripmill.llm.positional_index import build_index, document_lengths, search_phrases
 from tripmill.sinks.scratch import materialize, scratch_tables
 
@@ -40,7 +40,7 @@ def drop_contaminated(
     """The documents that ``find_contamination`` finds clean, with all their columns as they are."""
     docs = one_row_per_id(docs)
     leaks = _contamination(texts(docs), benchmark, window_words, slop=0).where("contaminated")
-    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
+    return without_ids(docs, leaks)
 
 
 def _contamination(

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm.components import connected_components
-from tripmill.llm.corpus import one_row_per_id, texts
+from tripmill.llm.corpus import one_row_per_id, texts, without_ids
 from tripmill.llm.minhash import MinHash
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.sinks.scratch import Store, materialize, scratch_tables
 
 _HUB_GROWTH = 32
@@ -45,8 +46,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns as they are."""
     docs = one_row_per_id(docs)
-    copies = _components(texts(docs), percent, minhash).where("NOT kept")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return without_ids(docs, _components(texts(docs), percent, minhash).where("NOT kept"))
 
 
 def _components(rows: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
@@ -60,7 +60,8 @@ def _components(rows: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
             .agg(F.min("doc_id").alias("id"), F.any_value("buckets").alias("buckets"))
         )
         spokes = store(_stars(classes, store))
-        candidates = spokes.select(F.explode(F.array("id", "hub")).alias("doc_id")).distinct()
+        ends = spokes.select(F.explode(F.array("id", "hub")).alias("doc_id"))
+        candidates = broadcast_if_small(store(ends.distinct()))
         sets = store(minhash.shingle_sets(rows.join(candidates, "doc_id", "left_semi")))
 
         groups = _Groups(sets.toDF("id", "shingles"), percent, store)
