@@ -4,6 +4,10 @@ A rolling hash runs over the hashes of the lines, and a chunk starts wherever it
 minimum. Boundaries depend on nearby lines alone, so a passage is cut alike wherever it is pasted.
 A line that occurs only once in the corpus can't be part of a repeat and ends a chunk as well, so
 that a passage's first and last lines aren't tied to the text around it.
+
+Where the lines around a passage repeat too, its ends can still be cut differently in each place.
+Every two neighbouring lines with words are therefore compared as well. These pairs overlap, so they
+cover a repeated passage wherever the boundaries fall.
 """
 
 from __future__ import annotations
@@ -38,11 +42,11 @@ class Chunking:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``removed_lines``.
 
-    Of chunks that are equal byte for byte, only the first stays: ties go to the least ``doc_id``,
-    then to the earliest place. A chunk needs two lines with words or one paragraph, so lone short
-    lines stay. Lines end at ``\\n`` and count from 0. A null text stays null and has no lines, an
-    empty one stays empty, and long ones are read whole. Null and repeated ids are treated as in
-    ``one_row_per_id``, and no rows give none.
+    A passage of whole lines goes if an earlier place has it byte for byte: in a lesser ``doc_id``,
+    or further up in the same text. It needs two lines with words or one paragraph, so lone short
+    lines stay, and so may blank lines at its ends. Lines end at ``\\n`` and count from 0. A null
+    text stays null and has no lines, an empty one stays empty, and long ones are read whole. Null
+    and repeated ids are treated as in ``one_row_per_id``, and no rows give none.
     """
     return _cleaned(one_row_per_id(docs), chunking)
 
@@ -142,7 +146,23 @@ def _chunks(lines: Column, repeated: Column, chunking: Chunking) -> Column:
     starts = let(rolled, lambda hashes: _local_minima(hashes, chunking.min_lines - 1))
     chunks = F.filter(let(starts, spans_from), has_several_lines)
     paragraphs = F.transform(F.filter(repeated, is_paragraph), lambda number: _span(number, number))
-    return F.transform(F.concat(chunks, paragraphs), with_body)
+    spans = F.array_distinct(F.concat(chunks, _pairs(lines, repeated), paragraphs))
+    return F.transform(spans, with_body)
+
+
+def _pairs(lines: Column, repeated: Column) -> Column:
+    """The spans from each line with words to the next, if all their lines are ``repeated``."""
+
+    def spans_between(places: Column) -> Column:
+        def span(place: Column, at: Column) -> Column:
+            following = F.get(places, at + 1)
+            first, last = repeated[place], F.get(repeated, following)
+            return F.when(last - first == following - place, _span(first, last))
+
+        return F.filter(F.transform(places, span), lambda found: found.isNotNull())
+
+    with_words = F.filter(_numbers(repeated), lambda place: lines[repeated[place]].rlike(WORD))
+    return let(with_words, spans_between)
 
 
 def _rolling_hashes(hashes: Column, numbers: Column, window: int) -> Column:
