@@ -17,6 +17,7 @@ from tripmill.llm.corpus import tokenizer_file
 from tripmill.llm.decontamination import drop_contaminated
 from tripmill.llm.line_chunks import without_repeated_chunks
 from tripmill.llm.near_duplicates import drop_near_duplicates
+from tripmill.llm.passages import without_repeated_passages
 from tripmill.llm.quality import keep_good_documents
 from tripmill.sinks.scratch import materialize, scratch_tables
 from tripmill.sources.dataset import read_table
@@ -33,8 +34,11 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near copies, then cut long repeats from within lines.
+
+    Cut any earlier, a near copy would fall into scraps that no longer resemble its source.
+    """
+    return without_repeated_passages(drop_near_duplicates(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

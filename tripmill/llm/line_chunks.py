@@ -56,45 +56,56 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     If there is an ``n_chars`` column, it follows a changed text. Other columns stay as they are.
     """
-    docs, changed = one_row_per_id(docs), F.size("removed_lines") > 0
+    docs = one_row_per_id(docs)
+    return with_cleaned_texts(docs, _cleaned(docs, chunking), F.size("removed_lines") > 0)
+
+
+def with_cleaned_texts(docs: DataFrame, cleaned: DataFrame, changed: Column) -> DataFrame:
+    """The documents with the texts of ``cleaned``, less ``changed`` ones that have no word left."""
     others = docs.select("doc_id", F.struct("*").withField("text", F.lit("")).alias("row"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    survivors = _cleaned(docs, chunking).where(~changed | F.col("text").rlike(WORD))
+    survivors = cleaned.where(~changed | F.col("text").rlike(WORD))
     return survivors.join(others, "doc_id").select(row.alias("row")).select("row.*")
 
 
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Texts are needed to compare and to cut. Without other columns, one shuffle serves both."""
-    rows = docs.select("doc_id", "text")
-    text, nothing = F.col("text"), F.array()
-    lines = F.coalesce(F.split(text, "\n"), nothing)
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(_numbers(lines), "removed_lines")
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return mark_repeated_lines(docs, chunking).select(
+        "doc_id",
+        F.when(F.col("text").isNotNull(), let(_lines(), remaining)).alias("text"),
+        F.size(_lines()).cast("long").alias("n_lines"),
+        "removed_lines",
+    )
+
+
+def mark_repeated_lines(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``doc_id``, the unchanged ``text`` and its ``removed_lines``. The ids have to be distinct.
+
+    Texts are needed to compare and to cut. Without other columns, one shuffle serves both.
+    """
+    rows, lines, nothing = docs.select("doc_id", "text"), _lines(), F.array()
 
     def chunks_of(lines: Column) -> Column:
         repeated = F.array_except(_numbers(lines), F.coalesce("unique_lines", nothing))
         return let(repeated, lambda numbers: _chunks(lines, numbers, chunking))
 
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(_numbers(lines), "removed_lines")
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
     chunked = rows.join(_unique_lines(rows), "doc_id", "left").select(
         "doc_id", "text", let(lines, chunks_of).alias("chunks")
     )
     repeats = F.array_except("chunks.span", F.coalesce("first_spans", nothing))
     removed = F.sort_array(F.array_distinct(F.flatten(F.transform(repeats, _lines_of_span))))
-    return (
-        chunked.join(_first_occurrences(chunked), "doc_id", "left")
-        .withColumn("removed_lines", removed)
-        .select(
-            "doc_id",
-            F.when(text.isNotNull(), let(lines, remaining)).alias("text"),
-            F.size(lines).cast("long").alias("n_lines"),
-            "removed_lines",
-        )
-    )
+    with_firsts = chunked.join(_first_occurrences(chunked), "doc_id", "left")
+    return with_firsts.select("doc_id", "text", removed.alias("removed_lines"))
+
+
+def _lines() -> Column:
+    return F.coalesce(F.split("text", "\n"), F.array())
 
 
 def _unique_lines(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tripmill.llm.license_templates import BASE_TEMPLATES
 from tripmill.llm.licenses import find_licenses
 from tripmill.llm.line_chunks import remove_repeated_chunks
 from tripmill.llm.near_duplicates import find_near_duplicates
+from tripmill.llm.passages import remove_repeated_passages
 from tripmill.llm.pitman_yor import score_texts, train_language_model
 from tripmill.llm.quality import assess_quality
 from tripmill.llm.secret_scan import BASE_RULES, RULES, find_secrets
@@ -87,6 +88,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_removed_lines", _count("removed_lines"))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without repeated chunks of lines, and without long repeats within lines."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir))
+    return cleaned.withColumn("n_removed_lines", _count("removed_lines"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
     codec = BpeCodec(spark, tokenizer_file("byte_bpe_50k.json"))
