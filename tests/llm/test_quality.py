@@ -67,6 +67,14 @@ def test_an_unreliable_objection_is_reported_but_outvoted(spark):
     }
 
 
+def test_everyday_words_count_as_insults_but_one_alone_is_no_objection(spark):
+    # The insults are made up for the test.
+    endings = ["clown trash", "Trash, you idiot", "stupid clowns", "a clown", "trashcan clownfish"]
+    texts = [f"{prose(seed, 60)} {ending}" for seed, ending in enumerate(endings)]
+    objections = by_id(assess_quality(documents(spark, texts)), "objections")
+    assert {n for n, (names,) in objections.items() if "insults" in names} == {0, 1, 2}
+
+
 def test_the_base_limits_are_exact(spark):
     twice = f"{prose(1, 9)} {prose(1, 9)}"
     texts = [prose(0, 19), prose(0, 20), f"{twice} {prose(2, 42)}", f"{twice} {prose(2, 41)}"]

@@ -24,8 +24,8 @@ BASE_FAILURE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
 # Common English insults.
 _INSULTS = (
-    "bastard cretin disgusting dumbass idiot imbecile jerk loser moron pathetic scum stupid "
-    "worthless"
+    "bastard clown cretin disgusting dumbass idiot imbecile jerk loser moron pathetic scum stupid "
+    "trash worthless"
 ).split()
 
 # The measures that count the matches of a pattern.
