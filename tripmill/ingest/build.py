@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,14 +12,14 @@ from tripmill.ingest.landing import land_months
 from tripmill.ingest.loading import store_by_pickup_date
 from tripmill.ingest.lookups import read_zone_lookup
 from tripmill.period import Period
-from tripmill.plans.models import MODEL_INPUTS, STAGING_VIEWS, Outcome, build_models, control_totals
+from tripmill.plans.models import MODEL_INPUTS, Outcome, build_models, control_totals, staging_once
 from tripmill.plans.zones import require_unique_ids
 from tripmill.quality.suite import CHECK_REPORT, has_errors, run_checks, worst_status
 from tripmill.schemas import SERVICES, Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.lake import Lake
-from tripmill.sinks.scratch import Store, scratch_tables
-from tripmill.sinks.warehouse import ReadTable, Warehouse
+from tripmill.sinks.scratch import scratch_tables
+from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.dataset import ZONE_LOOKUP
 
 # The table with each built relation's row count, billed total and worst check status.
@@ -69,7 +69,7 @@ def build_warehouse(
     warehouse.store(require_unique_ids(read_zone_lookup(warehouse, zone_lookup)), ZONE_LOOKUP)
     loaded = BuildOutcome(dict(run_concurrently(spark, attempt, SERVICES)), missing_months)
     with scratch_tables(spark) as store:
-        read = _staging_once(warehouse, store)
+        read = staging_once(warehouse, store)
         models = build_models(warehouse, test_run=test_run, failed=loaded.failed, read=read)
         built = BuildOutcome(loaded.relations | models, missing_months)
         if built.failed:
@@ -79,14 +79,3 @@ def build_warehouse(
         totals = control_totals(read, [*loaded.relations, *MODEL_INPUTS])
         warehouse.store(totals.join(statuses, "relation_name", "left"), BUILD_REPORT)
     return BuildOutcome(built.relations, missing_months, has_errors(checks))
-
-
-def _staging_once(warehouse: Warehouse, store: Store) -> ReadTable:
-    """Read by name, but deduplicate the trips only once for the fact, the checks and the report."""
-
-    @cache
-    def staged() -> dict[str, DataFrame]:
-        views = map(warehouse.table, STAGING_VIEWS)
-        return dict(zip(STAGING_VIEWS, run_concurrently(warehouse.spark, store, views)))
-
-    return lambda name: staged()[name] if name in STAGING_VIEWS else warehouse.table(name)

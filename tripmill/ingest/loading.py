@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tripmill.functions.clock import MICROSECOND, day_of, instant, period_label
+from tripmill.functions.clock import MICROSECOND, day_of, instant, month_of, period_label
 from tripmill.functions.columns import among
 from tripmill.functions.money import to_numeric
 from tripmill.operators.rows import conform, union_all
 from tripmill.schemas import Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.lake import Lake
-from tripmill.sinks.partitioned import Partition, PartitionedTable, partitions_of
+from tripmill.sinks.partitioned import Partition, PartitionedTable, cluster_for_write, partitions_of
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources import files
 from tripmill.sources.monthly import month_from_label
@@ -49,8 +49,19 @@ def consolidate(lake: Lake, service: Service) -> str:
 def store_by_pickup_date(
     warehouse: Warehouse, trips: DataFrame, service: Service, inputs: Mapping | None = None
 ) -> DataFrame:
-    """Replace the service's whole trip table by the declared columns of ``trips``."""
-    return warehouse.store(_dated(trips, service), service.table, ["pickup_date"], inputs=inputs)
+    """Replace the service's whole trip table by the declared columns of ``trips``.
+
+    Rows from the lake, which have a ``file_month``, already lie together by month and are split
+    into dates where they are read. Only those picked up in another month are shuffled.
+    """
+    by_date, from_lake = ["pickup_date"], "file_month" in trips.columns
+    if from_lake:
+        in_month = month_of(service.pickup).eqNullSafe(F.col("file_month"))
+        strays = cluster_for_write(_dated(trips.where(~in_month), service), by_date)
+        rows = _dated(trips.where(in_month), service).unionByName(strays)
+    else:
+        rows = _dated(trips, service)
+    return warehouse.store(rows, service.table, by_date, inputs=inputs, clustered=from_lake)
 
 
 def load_trip_table(lake: Lake, warehouse: Warehouse, service: Service) -> DataFrame:

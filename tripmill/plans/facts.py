@@ -51,13 +51,18 @@ def build_fact_trips(warehouse: Warehouse, read: ReadTable | None = None) -> Dat
 
 
 def store_fact_trips(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Store fact rows, partitioned by service and by a pickup month that readers don't see."""
+    """Store fact rows, partitioned by service and by a pickup month that readers don't see.
+
+    Deduplication has spread the trips evenly, and a fact row is three times as large as a meter
+    record. So they aren't shuffled again, at the price of a file per task and month.
+    """
     return warehouse.store(
         described(fact).select("*", pickup_month()),
         FACT_TRIPS,
         partition_by=["service_type", "pickup_month"],
         hidden=["pickup_month"],
         description="Green and yellow taxi trips between known zones, with both ends' names.",
+        clustered=True,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,12 @@ from tripmill.functions.money import to_numeric
 from tripmill.operators.rows import union_all
 from tripmill.plans.facts import FACT_TRIPS, build_fact_trips
 from tripmill.plans.revenue import MONTHLY_ZONE_REVENUE, build_monthly_zone_revenue
-from tripmill.plans.staging import publish_staging_view, staging_view
+from tripmill.plans.staging import STAGED_COLUMNS, publish_staging_view, staging_view
 from tripmill.plans.zones import DIM_ZONES, build_dim_zones
 from tripmill.schemas import TAXI_SERVICES
+from tripmill.session import run_concurrently
+from tripmill.sinks.layout import short_scans
+from tripmill.sinks.scratch import Store
 from tripmill.sinks.warehouse import ReadTable, Warehouse
 from tripmill.sources.dataset import ZONE_LOOKUP
 
@@ -80,6 +83,25 @@ def republish_views(warehouse: Warehouse) -> None:
             publish_staging_view(warehouse, service)
 
 
+def staging_once(warehouse: Warehouse, store: Store) -> ReadTable:
+    """Read by name, but deduplicate the trips only once for the fact, the checks and the totals.
+
+    Trip ids would take up half of what is set aside, so they are worked out whenever it is read.
+    """
+
+    def set_aside(view: str) -> DataFrame:
+        trips = store(warehouse.table(view).drop("tripid"))
+        return trips.select(F.expr(STAGED_COLUMNS["tripid"]).alias("tripid"), "*")
+
+    @cache
+    def staged() -> dict[str, DataFrame]:
+        with short_scans(warehouse.spark):
+            tables = run_concurrently(warehouse.spark, set_aside, STAGING_VIEWS)
+        return dict(zip(STAGING_VIEWS, tables))
+
+    return lambda name: staged()[name] if name in STAGING_VIEWS else warehouse.table(name)
+
+
 def build_models(
     warehouse: Warehouse,
     selected: Collection[str] = tuple(MODEL_INPUTS),

@@ -6,10 +6,12 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tripmill.functions.columns import any_of
 from tripmill.operators.rows import require
 from tripmill.operators.sizing import broadcast_if_small
+from tripmill.sinks.scratch import materialize
 
 
 def unique(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -18,6 +20,18 @@ def unique(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     return counts.where("n_records > 1")
 
 
+def possible_repeats(df: DataFrame, column: str) -> DataFrame:
+    """Enough rows for ``unique`` to find all repeats: of texts, those whose hash occurs twice.
+
+    Only the hashes of the other texts are shuffled, which are far shorter than ids.
+    """
+    if df.select(column).schema[0].dataType != StringType():
+        return df
+    hashed = df.withColumn("_hash", F.xxhash64(column))
+    repeated = materialize(unique(hashed, "_hash").select("_hash"))
+    return hashed.join(broadcast_if_small(repeated), "_hash", "left_semi").drop("_hash")
+
+
 def not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of ``columns`` that it lacks, named in ``column_name``."""
     missing = {name: F.col(name).isNull() for name in columns}

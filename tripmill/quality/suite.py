@@ -49,7 +49,7 @@ class Unique(Check):
     name = "unique"
 
     def violations(self, rows: DataFrame, read: ReadTable) -> DataFrame:
-        return rules.unique(rows, self.column)
+        return rules.unique(rules.possible_repeats(rows, self.column), self.column)
 
 
 class NotNull(Check):
@@ -118,12 +118,17 @@ def run_checks(read: ReadTable, checks: Sequence[Check] = STAGING_CHECKS) -> Dat
     return union_all(map(outcome, checks))
 
 
-def check_staging(warehouse: Warehouse, checks: Sequence[Check] = STAGING_CHECKS) -> DataFrame:
+def check_staging(
+    warehouse: Warehouse, checks: Sequence[Check] = STAGING_CHECKS, staged: ReadTable | None = None
+) -> DataFrame:
     """Check the warehouse's staging views, which stay as they are, and store the report.
 
-    The views are costly, so their checked columns are computed once and set aside meanwhile.
+    The views are costly, so their checked columns are computed once and set aside meanwhile, unless
+    the caller already has them ``staged``.
     """
     republish_views(warehouse)
+    if staged:
+        return warehouse.store(run_checks(staged, checks), CHECK_REPORT)
     columns = defaultdict(set)
     for check in checks:
         columns[check.model].add(check.column)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmill.functions.macros import quoted
+from tripmill.sinks.layout import parquet_writer, short_scans
 from tripmill.sinks.partitioned import Partition, PartitionedTable, cluster_for_write
 from tripmill.sinks.scratch import new_folder
 from tripmill.sinks.versions import Version, current_version, make_current
@@ -78,12 +80,14 @@ class Warehouse:
         hidden: Sequence[str] = (),
         description: str = "",
         inputs: Mapping | None = None,
+        clustered: bool = False,
     ) -> DataFrame:
         """Store ``df`` as a table in place of an earlier one, and return the stored rows.
 
         The earlier table stays readable until the new one is whole, and for good if the write
         fails. If partition columns are ``hidden``, ``name`` is a view of the other columns, and
         the table itself is ``<name>_stored``. Columns keep the ``comment`` in their metadata.
+        Rows that are ``clustered`` well enough aren't shuffled: each task writes its own files.
         """
         earlier = self._version(name)
         version = Version(
@@ -95,14 +99,15 @@ class Warehouse:
             description=description,
             inputs=dict(inputs or {}),
         )
-        self.write_files(df, f"{self.folder_of(name)}/{version.slot}", partition_by)
+        rows = cluster_for_write(df, partition_by) if partition_by and not clustered else df
+        with short_scans(self.spark) if clustered else nullcontext():
+            self.write_files(rows, f"{self.folder_of(name)}/{version.slot}", partition_by)
         return self._switch(name, version)
 
     def write_files(self, df: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         """Write a table's next version to a folder that no reader uses."""
-        rows = cluster_for_write(df, partition_by) if partition_by else df
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+        writer = parquet_writer(df).option("partitionOverwriteMode", "static")
+        writer.save(folder, mode="overwrite", partitionBy=list(partition_by) or None)
 
     def replace_partitions(
         self, df: DataFrame, name: str, partitions: Collection[Partition], inputs: Mapping
