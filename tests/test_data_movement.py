@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from tests.builders import frame, publish, trip, values, zones
+from tests.builders import frame, plan, publish, trip, values, zones
 from tests.writes import watched_writes
 from tripmill.ingest.build import build_warehouse
+from tripmill.maintenance.queries import refresh_selected_models
 from tripmill.period import Period
 from tripmill.quality import rules
 from tripmill.schemas import YELLOW
@@ -48,3 +49,9 @@ def test_overlapping_short_scans_restore_the_setting_when_the_last_ends(spark):
         assert spark.conf.get(setting) == str(layout.SPLIT_BYTES)
         block.__exit__(None, None, None)
     assert spark.conf.get(setting) == own
+
+
+def test_a_build_and_a_refresh_each_deduplicate_a_service_once(spark, awkward_dataset):
+    with watched_writes() as writes:
+        report = refresh_selected_models(spark, awkward_dataset)
+    assert sum(steps.count("Window [row_number") for steps in [*writes.plans(), plan(report)]) == 4

@@ -20,7 +20,7 @@ from tripmill.schemas import GREEN, TAXI_SERVICES, YELLOW, Service
 from tripmill.session import run_concurrently
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.partitioned import partitions_of
-from tripmill.sinks.scratch import materialize, new_folder
+from tripmill.sinks.scratch import materialize, new_folder, scratch_tables
 from tripmill.sources import dataset
 
 # The declared column that each service's corrected files leave out, and can't be compared on.
@@ -82,17 +82,23 @@ def merge_zone_edition(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model before and after ``dim_zones`` and its dependants take up a new zone edition."""
     warehouse = dataset.open_dataset(spark, data_dir, *TAXI_SERVICES)
-    models.raise_failures(models.build_models(warehouse))
-    before = models.control_totals(warehouse.table, models.MODEL_INPUTS)
-    before = materialize(before.drop("total_amount").toDF("model", "old_rows"))
+    with scratch_tables(spark) as store:
+        read = models.staging_once(warehouse, store)
+        models.raise_failures(models.build_models(warehouse, read=read))
+        before = models.control_totals(read, models.MODEL_INPUTS)
+        before = materialize(before.drop("total_amount").toDF("model", "old_rows"))
 
     merge_edition(warehouse, _zone_lines(spark, data_dir))
-    outcomes = models.build_models(warehouse, [DIM_ZONES])
-    models.raise_failures(outcomes)
+    with scratch_tables(spark) as store:
+        read = models.staging_once(warehouse, store)
+        outcomes = models.build_models(warehouse, [DIM_ZONES], read=read)
+        models.raise_failures(outcomes)
+        after = models.control_totals(read, outcomes)
+        after = materialize(after.toDF("model", "new_rows", "new_total"))
+        report = check_staging(warehouse, staged=read)
     rebuilt = [model for model, outcome in outcomes.items() if outcome.status == models.REPLACED]
     action = F.when(F.col("model").isin(rebuilt), "rebuilt").otherwise("kept")
-    after = models.control_totals(warehouse.table, outcomes).toDF("model", "new_rows", "new_total")
-    checked = check_staging(warehouse).groupBy("model").agg(F.expr("sum(failures) check_failures"))
+    checked = report.groupBy("model").agg(F.expr("sum(failures) check_failures"))
     return (
         before.select("model", action.alias("action"), "old_rows")
         .join(after, "model")
