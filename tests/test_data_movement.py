@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from tests.builders import frame, plan, publish, trip, values, zones
+from tests.builders import frame, plan, publish, records, trip, values, zones
 from tests.writes import watched_writes
 from tripmill.ingest.build import build_warehouse
+from tripmill.maintenance.fact_store import FactStore
 from tripmill.maintenance.queries import refresh_selected_models
 from tripmill.period import Period
 from tripmill.quality import rules
@@ -55,3 +56,17 @@ def test_a_build_and_a_refresh_each_deduplicate_a_service_once(spark, awkward_da
     with watched_writes() as writes:
         report = refresh_selected_models(spark, awkward_dataset)
     assert sum(steps.count("Window [row_number") for steps in [*writes.plans(), plan(report)]) == 4
+
+
+def test_a_correction_copies_the_trips_that_stay_without_a_shuffle(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path), zones(spark))
+    store.merge_delivery(records(spark, trip(JANUARY), trip(JANUARY, vendorid=2), trip(FEBRUARY)))
+    reissue = records(
+        spark, trip(FEBRUARY, total_amount=3.0), trip(JANUARY, 5, "2019-02", total_amount=4.0)
+    )
+    with watched_writes() as writes:
+        changed = store.apply_reissues(reissue).trips
+    (rewrite,) = writes.plans(store.fact.path)
+    assert SHUFFLE not in rewrite
+    assert values(changed, "action", "total_amount") == [("update", 3), ("update", 4)]
+    assert values(store.fact.read(), "total_amount") == [3, 4, 10]

@@ -14,7 +14,7 @@ from tripmill.functions.clock import day_of
 from tripmill.maintenance.delivery_log import SERVICE_MONTH, Delivery, DeliveryLog
 from tripmill.operators.changes import apply_changes, find_changes
 from tripmill.operators.joins import join_null_safe
-from tripmill.operators.rows import project
+from tripmill.operators.rows import project, union_all
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import FACT_COLUMNS, FACT_KEY, fact_trips
 from tripmill.plans.revenue import REVENUE_KEY, monthly_zone_revenue
@@ -68,13 +68,20 @@ class FactStore:
         Files without an ``issue_no`` count as issue 1.
         """
         logged = self._log.add(_with_issue(reissued, default=1))
+        # Nearly all keys lie in the files' own months. Taken apart from those, the keys of the many
+        # other months are few enough to broadcast, and their stored trips need no shuffle.
+        groups = [logged.months & logged.files, logged.months - logged.files]
         with scratch_tables(reissued.sparkSession) as store:
-            changes = materialize(self._changes(logged, logged.months, store))
-            self._apply(changes)
+
+            def changes_in(months: set[Partition]) -> DataFrame:
+                return materialize(self._changes(logged, months, store))
+
+            changes = run_concurrently(reissued.sparkSession, changes_in, groups)
+            self._apply(*changes)
             revenue = store(revenue_by_service_month(self.fact.read(logged.months)))
             restated = materialize(restatement(self.revenue.read(logged.months), revenue))
             self.revenue.replace(logged.months, revenue)
-        trips = changes.where("action != 'touch'").select(*FACT_COLUMNS, "action")
+        trips = union_all(changes).where("action != 'touch'").select(*FACT_COLUMNS, "action")
         return Correction(trips, restated)
 
     def _rebuild(self, months: set[Partition]) -> None:
@@ -99,9 +106,19 @@ class FactStore:
         after = self._fact_of(join_null_safe(self._log.read(months), keys, TRIP_KEY, "left_semi"))
         return find_changes(before, after, FACT_KEY, ["first_source_month"])
 
-    def _apply(self, changes: DataFrame) -> None:
-        if months := partitions_of(changes, SERVICE_MONTH):
-            self.fact.replace(months, apply_changes(self.fact.read(months), changes, FACT_KEY))
+    def _apply(self, *groups: DataFrame) -> None:
+        """Apply groups of changes, of which no two share a month, in one write.
+
+        The trips that stay are already stored by month, so they are copied by the tasks that read
+        them.
+        """
+        touched, changed = set(), []
+        for changes in groups:
+            if months := partitions_of(changes, SERVICE_MONTH):
+                touched |= months
+                changed.append(apply_changes(self.fact.read(months), changes, FACT_KEY))
+        if touched:
+            self.fact.replace(touched, union_all(changed), clustered=True)
 
     def _fact_of(self, records: DataFrame) -> DataFrame:
         """The fact rows of logged ``records``, each with the first file that mentions its trip."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripmill.operators.rows import conform, no_rows
+from tripmill.sinks.layout import parquet_writer, short_scans
 from tripmill.sources import files
 
 Partition = tuple
@@ -66,18 +68,19 @@ class PartitionedTable:
     def write(self, df: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``df`` has rows for.
 
-        The rows are shuffled by partition first, unless they already are ``clustered`` that way.
+        The rows are shuffled by partition first, unless they are ``clustered`` well enough: each
+        task then writes a file to every partition that it has rows for.
         """
         rows = conform(df, self.schema)
         if not clustered:
             rows = cluster_for_write(rows, self.partition_by)
-        rows.write.save(
-            self.path,
-            format="parquet",
-            mode="overwrite",
-            partitionBy=list(self.partition_by),
-            partitionOverwriteMode="dynamic",
-        )
+        with short_scans(rows.sparkSession) if clustered else nullcontext():
+            parquet_writer(rows).save(
+                self.path,
+                mode="overwrite",
+                partitionBy=list(self.partition_by),
+                partitionOverwriteMode="dynamic",
+            )
 
     def replace(
         self, partitions: Collection[Partition], df: DataFrame, clustered: bool = False
@@ -109,6 +112,6 @@ class BatchLedger(PartitionedTable):
         numbered = StructType([*schema, StructField("batch_id", LongType())])
         super().__init__(spark, path, numbered, (*partition_by, "batch_id"))
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
+    def record(self, rows: DataFrame, batch_id: int, clustered: bool = False) -> None:
         """Store ``rows`` as the contribution of a batch."""
-        self.write(rows.withColumn("batch_id", F.lit(batch_id)))
+        self.write(rows.withColumn("batch_id", F.lit(batch_id)), clustered)
