@@ -70,3 +70,20 @@ def test_a_correction_copies_the_trips_that_stay_without_a_shuffle(spark, tmp_pa
     assert SHUFFLE not in rewrite
     assert values(changed, "action", "total_amount") == [("update", 3), ("update", 4)]
     assert values(store.fact.read(), "total_amount") == [3, 4, 10]
+
+
+def test_a_restatement_looks_up_only_late_keys_in_other_months(spark, tmp_path, monkeypatch):
+    store, n_keys = FactStore(spark, str(tmp_path), zones(spark)), []
+    store.merge_delivery(records(spark, trip(JANUARY), trip(FEBRUARY)))
+
+    def counted(keys):
+        n_keys.append(keys.count())
+        return keys
+
+    monkeypatch.setattr("tripmill.maintenance.fact_store.broadcast_if_small", counted)
+    own = [trip(FEBRUARY, vendorid=vendor) for vendor in (1, 2, 3)]
+    late = trip(JANUARY, 5, "2019-02", total_amount=4.0)
+    restated = store.apply_reissues(records(spark, *own, late)).revenue
+    # February has the key of the first issue and the three of the second.
+    assert sorted(n_keys) == [1, 4]
+    assert values(restated, "month(revenue_month)", "total_change") == [(1, -6), (2, 20)]
