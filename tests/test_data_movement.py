@@ -13,6 +13,7 @@ from tripmill.schemas import YELLOW
 from tripmill.sinks import layout
 from tripmill.sinks.lake import Lake
 from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources.replay import replay_monthly_files
 
 JANUARY, FEBRUARY = "2019-01-15 08:30", "2019-02-15 08:30"
 SHUFFLE = "Exchange hashpartitioning"
@@ -87,3 +88,16 @@ def test_a_restatement_looks_up_only_late_keys_in_other_months(spark, tmp_path,
     # February has the key of the first issue and the three of the second.
     assert sorted(n_keys) == [1, 4]
     assert values(restated, "month(revenue_month)", "total_change") == [(1, -6), (2, 20)]
+
+
+def test_monthly_files_are_replayed_from_rows_in_any_order_without_a_shuffle(spark, tmp_path):
+    rows = frame(spark, [trip(JANUARY), trip(FEBRUARY), trip(JANUARY)], YELLOW.file_schema)
+    for _ in range(2):
+        rows.coalesce(1).write.parquet(str(tmp_path / "yellow_tripdata.parquet"), "append")
+    with watched_writes() as writes:
+        source = replay_monthly_files(spark, str(tmp_path), YELLOW)
+    (steps,) = writes.plans()
+    assert SHUFFLE not in steps
+    for month, expected in (("2019-01", [1] * 4), ("2019-02", [2] * 2)):
+        published = spark.read.parquet(f"{source}/yellow_tripdata_{month}.parquet")
+        assert values(published, "month(source_month)") == expected

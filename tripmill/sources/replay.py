@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.clock import period_label
 from tripmill.schemas import Service
 from tripmill.session import run_concurrently
+from tripmill.sinks.layout import parquet_writer, short_scans
 from tripmill.sinks.scratch import new_folder
 from tripmill.sources import files
 from tripmill.sources.dataset import ZONE_CSV, read_table, reissue_path, table_path
@@ -45,10 +46,11 @@ def replay_zone_file(spark: SparkSession, data_dir: str) -> str:
 
 
 def _publish(spark: SparkSession, table: str, source: str, service: Service, label: Column) -> None:
-    """Write each label's rows as one file, or as a folder of parts if one task isn't enough."""
+    """Write each label's rows as one file, or as a folder of parts if several tasks read them."""
     rows = read_as_stored(spark, table, service.file_schema).withColumn("label", label)
     with files.temporary_folder(spark, source) as unnamed:
-        rows.hint("rebalance", "label").write.parquet(unnamed, "append", partitionBy="label")
+        with short_scans(spark):
+            parquet_writer(rows).save(unnamed, mode="append", partitionBy="label")
         for folder in files.glob(spark, f"{unnamed}/label=*"):
             first, *further = files.glob(spark, f"{folder}/part-*")
             if further:
