@@ -5,6 +5,7 @@ from datetime import date
 from tests.builders import frame, plan, publish, records, trip, values, zones
 from tests.writes import watched_writes
 from tripmill.ingest.build import build_warehouse
+from tripmill.ingest.loading import consolidate
 from tripmill.maintenance.fact_store import FactStore
 from tripmill.maintenance.queries import refresh_selected_models
 from tripmill.period import Period
@@ -101,3 +102,16 @@ def test_monthly_files_are_replayed_from_rows_in_any_order_without_a_shuffle(spa
     for month, expected in (("2019-01", [1] * 4), ("2019-02", [2] * 2)):
         published = spark.read.parquet(f"{source}/yellow_tripdata_{month}.parquet")
         assert values(published, "month(source_month)") == expected
+
+
+def test_landing_and_gathering_give_a_task_a_limited_share(spark, tmp_path, monkeypatch):
+    n_parts = 2 * spark.sparkContext.defaultParallelism
+    for part in range(n_parts):
+        publish(tmp_path, YELLOW, str(part), trip(JANUARY, vendorid=part))
+    monkeypatch.setattr(layout, "SPLIT_BYTES", max(p.stat().st_size for p in tmp_path.iterdir()))
+    rows = spark.read.parquet(str(tmp_path)).selectExpr("*", "DATE '2019-01-01' AS source_month")
+    lake = Lake.scratch(spark)
+    lake.land_rows(rows, YELLOW)
+    for stored in (lake.read(YELLOW), spark.read.parquet(consolidate(lake, YELLOW))):
+        assert len(stored.inputFiles()) == n_parts
+        assert values(stored, "vendorid") == list(range(n_parts))

@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType
 from tripmill.functions.clock import period_label
 from tripmill.schemas import Service
 from tripmill.session import run_concurrently
+from tripmill.sinks.layout import SPLIT_BYTES, parquet_writer, short_scans
 from tripmill.sinks.partitioned import partitions_of
 from tripmill.sinks.scratch import new_folder
 from tripmill.sources import files
@@ -48,16 +49,19 @@ class Lake:
 
         All columns are kept, and nothing is shuffled. A marker names the file that the month came
         from. Nothing is written if that file is unchanged, or if the lake holds a later issue.
+        Small parts are joined, because each file of the lake becomes one per date when loaded.
         """
         spark, label = self.spark, f"{file.month:%Y-%m}"
         folder = f"{self.root}/{raw_folder(service.table)}/{file.month.year}/file_month={label}"
-        origin = hashlib.sha256(repr(sorted(files.data_files(spark, file.path).items())).encode())
+        parts = files.data_files(spark, file.path)
+        origin = hashlib.sha256(repr(sorted(parts.items())).encode())
         marker, earlier = f"{folder}/_from_{origin.hexdigest()}", files.first_part(spark, folder)
         empty_marker = f"{folder}/_without_rows"
         if earlier and (files.exists(spark, marker) or self._has_later_issue(file, service)):
             return not files.exists(spark, empty_marker)
 
-        rows = read_as_stored(spark, file.path, service.schema)
+        n_files = sum(size for size, _ in parts.values()) // SPLIT_BYTES + 1
+        rows = read_as_stored(spark, file.path, service.schema).coalesce(n_files)
         if file.issue_no is not None:
             rows = rows.withColumn("issue_no", F.lit(file.issue_no))
         self._replace(rows, service, file.month.year, F.lit(label))
@@ -80,7 +84,8 @@ class Lake:
             self._replace(in_year, service, year, period_label("source_month", "yyyy-MM"))
 
         years = {month.year for (month,) in partitions_of(rows, ["source_month"])}
-        run_concurrently(self.spark, land_year, sorted(years))
+        with short_scans(self.spark):
+            run_concurrently(self.spark, land_year, sorted(years))
 
     def landed_months(self, service: Service) -> dict[date, str]:
         """The folders of a service's months."""
@@ -111,9 +116,8 @@ class Lake:
         return max(map(issue_rank, issues)) > issue_rank(file.issue_no)
 
     def _replace(self, rows: DataFrame, service: Service, year: int, month: Column) -> None:
-        rows.withColumn("file_month", month).write.save(
+        parquet_writer(rows.withColumn("file_month", month)).save(
             f"{self.root}/{raw_folder(service.table)}/{year}",
-            format="parquet",
             mode="overwrite",
             partitionBy="file_month",
             partitionOverwriteMode="dynamic",
