@@ -115,3 +115,12 @@ def test_landing_and_gathering_give_a_task_a_limited_share(spark, tmp_path, monk
     for stored in (lake.read(YELLOW), spark.read.parquet(consolidate(lake, YELLOW))):
         assert len(stored.inputFiles()) == n_parts
         assert values(stored, "vendorid") == list(range(n_parts))
+
+
+def test_a_delivery_is_logged_with_one_shuffle(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path), zones(spark))
+    with watched_writes() as writes:
+        store.merge_delivery(records(spark, trip(JANUARY), trip(JANUARY, 20), trip(FEBRUARY)))
+    (logged,) = writes.plans("deliveries/records")
+    assert logged.count(SHUFFLE) == 1
+    assert values(store.fact.read(), "month(pickup_month)") == [1, 2]

@@ -70,7 +70,7 @@ class DeliveryLog:
         if len(latest) < len(issues):
             delivery = delivery.where(among(_ISSUE, latest.values()))
         best_of_file = keep_first(contenders(delivery), (*TRIP_KEY, "source_month"), SURVIVOR_ORDER)
-        self._records.record(best_of_file, number)
+        self._records.record(best_of_file, number, clustered=True)
         self._index.record(_index_of(delivery), number)
         entries = self._index.read().where(among(_FILE, latest))
         return Delivery(set(latest), partitions_of(entries, SERVICE_MONTH))
