@@ -2,12 +2,13 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, values
+from tests.builders import frame, plan, values
 from tests.comparison import assert_same_rows
 from tripmill.operators.changes import apply_changes, find_changes
 from tripmill.operators.dedup import keep_first, keep_preferred
@@ -86,6 +87,31 @@ def test_the_next_event_is_the_first_within_reach(spark):
     assert values(joined, "key", "time", "n", "next.time", "next.n") == expected
 
 
+@pytest.mark.parametrize("crowded_rows", [0, 40, 10_000])
+def test_crowded_and_quiet_slots_find_the_same_next_events(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr("tripmill.operators.joins.CROWDED_ROWS", crowded_rows)
+    midnight, within = datetime(2019, 3, 10), timedelta(minutes=20)
+    odd = [(None, midnight, 1), (1, None, 2), (1, midnight, 3), (1, midnight, 3)]
+    rows, happenings = [*events(1), *odd, (1, midnight - within, 4)], [*events(2), *odd]
+    joined = join_next_event(
+        frame(spark, rows, EVENTS), frame(spark, happenings, EVENTS), ["key"], "time", within
+    )
+
+    def first_after(key, time):
+        known = [(t, n) for k, t, n in happenings if k == key and None not in (k, t, time)]
+        return min(((t, n) for t, n in known if time <= t <= time + within), default=(None, None))
+
+    found = values(joined, "key", "time", "n", "next.time", "next.n")
+    assert Counter(found) == Counter((*row, *first_after(*row[:2])) for row in rows)
+
+
+def test_quiet_slots_find_their_next_events_in_one_shuffle(spark):
+    rows, happenings = (frame(spark, events(seed), EVENTS) for seed in (1, 2))
+    joined = join_next_event(rows, happenings, ["key"], "time", timedelta(minutes=20))
+    joined.collect()
+    assert plan(joined).partition("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_nearby_sums_include_both_ends_of_the_range(spark):
     rows, before, after = events(3), timedelta(minutes=90), timedelta(minutes=10)
     probed = frame(spark, rows, EVENTS).withColumn("probes", F.lit(1))

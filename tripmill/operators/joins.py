@@ -8,7 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import slot_of
+from tripmill.functions.clock import HOUR, slot_of
+from tripmill.operators.rows import require
+from tripmill.operators.sizing import broadcast_if_small
+from tripmill.sinks.scratch import materialize
+
+CROWDED_ROWS = 100_000
+_REACHES_PER_SLOT = 24
 
 
 def join_null_safe(
@@ -31,34 +37,36 @@ def join_next_event(
     which holds the event's time and its other columns and is null if there is no match. Among
     simultaneous events, the least by those other columns wins.
 
-    No pairs are formed. Time is cut into slots as long as ``within``, so a match lies in the row's
-    own slot or is the first event of the following one. Both sides are reduced to distinct instants
-    before a slot is swept, which bounds a task's work by the clock's resolution.
+    No pairs are formed. Time is cut into slots, and each is swept on its own, after being lent the
+    events just beyond its end. A slot with over ``CROWDED_ROWS`` rows and events of one key is
+    first reduced to distinct instants, which bounds a task's work by the clock's resolution. Such
+    slots are counted at once, so both frames are read more than once.
     """
     details = [name for name in events.columns if name not in (*keys, time)]
-    slot = slot_of(time, within).alias("_slot")
-
-    stream = events.select(*keys, time, F.struct(time, *details).alias("next")).unionByName(
-        rows.select(*keys, time, F.lit(True).alias("_asked")), allowMissingColumns=True
-    )
-    instants = (
-        stream.groupBy(time, *keys)
-        .agg(F.min("next").alias("next"), F.max("_asked").alias("_asked"))
-        .select("*", slot)
-    )
-    openers = (
-        events.groupBy(slot, *keys)
-        .agg(F.min(F.struct(time, *details)).alias("next"))
-        .select(*keys, f"next.{time}", "next", (F.col("_slot") - 1).alias("_slot"))
+    now, width = F.col(time), max(within * _REACHES_PER_SLOT, HOUR)
+    slots = F.sequence(slot_of(now - F.lit(within), width), slot_of(now, width))
+    offered = require(events, *keys, time).select(
+        *keys, time, F.struct(time, *details).alias("next"), F.explode(slots).alias("_slot")
     )
+    asked = rows.withColumns({"_slot": slot_of(now, width), "_asked": F.lit(True)})
+    stream = asked.unionByName(offered, allowMissingColumns=True)
+
+    place, instant = ["_slot", *keys], [time, "_slot", *keys]
+    crowded = stream.groupBy(*place).count().where(F.col("count") > CROWDED_ROWS)
+    crowded = broadcast_if_small(materialize(crowded))
+    sparse, dense = (join_null_safe(stream, crowded, place, how) for how in ("anti", "semi"))
     from_now_on = (
-        Window.partitionBy("_slot", *keys)
-        .orderBy(F.desc(time))
+        Window.partitionBy(*place)
+        .orderBy(F.desc(time), F.desc_nulls_last("next"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matches = (
-        instants.unionByName(openers, allowMissingColumns=True)
-        .withColumn("next", F.last("next", ignorenulls=True).over(from_now_on))
-        .where(F.col("_asked") & (F.col(f"next.{time}") - F.col(time) <= F.lit(within)))
-    )
-    return rows.join(matches.select(*keys, time, "next"), [time, *keys], "left")
+
+    def sweep(part: DataFrame) -> DataFrame:
+        found = F.last("next", ignorenulls=True).over(from_now_on)
+        return part.withColumn("next", found).where("_asked").drop("_asked")
+
+    instants = dense.groupBy(*instant).agg(F.expr("min(next) next"), F.expr("max(_asked) _asked"))
+    by_instant = dense.where("_asked").drop("_asked", "next").join(sweep(instants), instant, "left")
+    in_reach = F.when(F.col(f"next.{time}") - now <= F.lit(within), F.col("next")).alias("next")
+    others = [name for name in rows.columns if name not in (*keys, time)]
+    return sweep(sparse).unionByName(by_instant).select(time, *keys, *others, in_reach)
