@@ -9,6 +9,7 @@ from tripmill.ingest.loading import consolidate
 from tripmill.maintenance.fact_store import FactStore
 from tripmill.maintenance.queries import refresh_selected_models
 from tripmill.period import Period
+from tripmill.plans.queries import fact_trips
 from tripmill.quality import rules
 from tripmill.schemas import YELLOW
 from tripmill.sinks import layout
@@ -124,3 +125,10 @@ def test_a_delivery_is_logged_with_one_shuffle(spark, tmp_path):
     (logged,) = writes.plans("deliveries/records")
     assert logged.count(SHUFFLE) == 1
     assert values(store.fact.read(), "month(pickup_month)") == [1, 2]
+
+
+def test_the_fact_table_takes_one_shuffle_per_service(spark, awkward_dataset):
+    with watched_writes() as writes:
+        fact_trips(spark, awkward_dataset)
+    (steps,) = writes.plans("/fact_trips/")
+    assert steps.count(SHUFFLE) == 2
