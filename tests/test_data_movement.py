@@ -11,6 +11,7 @@ from tripmill.maintenance.queries import refresh_selected_models
 from tripmill.period import Period
 from tripmill.plans.queries import fact_trips
 from tripmill.quality import rules
+from tripmill.quality.queries import document_model_columns
 from tripmill.schemas import YELLOW
 from tripmill.sinks import layout
 from tripmill.sinks.lake import Lake
@@ -132,3 +133,9 @@ def test_the_fact_table_takes_one_shuffle_per_service(spark, awkward_dataset):
         fact_trips(spark, awkward_dataset)
     (steps,) = writes.plans("/fact_trips/")
     assert steps.count(SHUFFLE) == 2
+
+
+def test_documenting_the_models_shuffles_no_fact_rows(spark, awkward_dataset):
+    with watched_writes() as writes:
+        document_model_columns(spark, awkward_dataset)
+    assert writes.plans("/fact_trips/") and "REBALANCE" not in "".join(writes.plans())
