@@ -2,7 +2,10 @@
 
 import struct
 import zlib
+from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -12,6 +15,7 @@ from tripmill.llm.corpus import tokenizer_file
 from tripmill.llm.queries import token_record_checksums
 from tripmill.llm.token_records import (
     CorruptRecordError,
+    _Encoder,
     frame,
     read_token_records,
     unframe,
@@ -82,3 +86,23 @@ def test_every_byte_of_a_record_is_guarded():
         for damaged in (record[:at], record[:at] + bytes([record[at] ^ 4]) + record[at + 1 :]):
             with pytest.raises(CorruptRecordError):
                 unframe(damaged)
+
+
+def encoders():
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
+    return [_Encoder(definition, 1, word_by_word) for word_by_word in (True, False)]
+
+
+def test_unseen_words_reach_the_library_many_to_a_text():
+    by_words, whole = encoders()
+    texts = pa.array([" ".join(f"Word{number}," for number in range(2000))])
+    library = by_words._tokenizer = mock.Mock(wraps=by_words._tokenizer)
+    assert by_words.encode(texts) == whole.encode(texts)
+    assert sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list) < 20
+
+
+@pytest.mark.parametrize("odd", ["\x01 a\x01 \x01b", "\u00a0 \u0301e 's <|endoftext|> ΟΔΟΣ"])
+def test_words_with_the_divider_or_without_ids_keep_their_own_ids(odd):
+    by_words, whole = encoders()
+    texts = pa.array(["first", *odd.split(" "), "last", f"last {odd} first"])
+    assert by_words.encode(texts) == whole.encode(texts)

@@ -37,6 +37,8 @@ _MASK_DELTA = 0xA282EAD8
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 64
 _TEXTS_PER_CALL = 1024
+_WORDS_PER_TEXT = 256
+_DIVIDER = b" \x01 "
 
 
 class CorruptRecordError(OSError):
@@ -147,6 +149,7 @@ class _Encoder:
         self._end = self._pack([end_id])
         self._word_by_word = word_by_word
         self._known: dict[bytes, bytes] = {}
+        self._divider = self._ids(_DIVIDER)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids and the end id."""
@@ -164,13 +167,36 @@ class _Encoder:
         distinct = arrays.objects(words.distinct)
         encoded = list(map(self._known.get, distinct))
         new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._whole([distinct[at].decode() for at in new])):
+        for at, ids in zip(new, self._each_word([distinct[at] for at in new])):
             encoded[at] = ids
             if len(self._known) < _CACHED_WORDS and len(distinct[at]) <= _CACHED_WORD_BYTES:
                 self._known[distinct[at]] = ids
         data, offsets = arrays.flat_bytes(pa.array(encoded, pa.binary()).take(words.codes))
         return arrays.objects(arrays.binaries(data, offsets[words.offsets]))
 
+    def _each_word(self, words: list[bytes]) -> Iterator[bytes]:
+        """The library spends more on a text than on a word, so it gets many words as one text.
+
+        A divider between them shows where their ids part. If it has no id of its own among these
+        words, they are encoded one by one.
+        """
+        for start in range(0, len(words), _WORDS_PER_TEXT):
+            some = words[start : start + _WORDS_PER_TEXT]
+            yield from self._divided(some) or self._whole([word.decode() for word in some])
+
+    def _divided(self, words: list[bytes]) -> list[bytes] | None:
+        if len(self._divider) != 1:
+            return None
+        ids = self._ids(_DIVIDER.join([*words, b""]))
+        ends, data = (np.flatnonzero(ids == self._divider[0]) * self.width).tolist(), ids.tobytes()
+        if len(ends) != len(words):
+            return None
+        return [data[a + self.width : b] for a, b in itertools.pairwise([-self.width, *ends])]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (ids,) = self._whole([text.decode()])
+        return np.frombuffer(ids, f"<u{self.width}")
+
     def _pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
