@@ -14,14 +14,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.clock import HOUR, slot_of
 from tripmill.functions.columns import among
 from tripmill.functions.trips import pickup_month
 from tripmill.operators.dedup import keep_first
+from tripmill.operators.joins import CROWDED_ROWS, join_null_safe
 from tripmill.operators.rows import no_rows, require
 from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.staging import SURVIVOR_ORDER, TRIP_KEY, meter_records
 from tripmill.schemas import GREEN
 from tripmill.sinks.partitioned import BatchLedger, Partition, partitions_of
+from tripmill.sinks.scratch import Store, scratch_tables
 from tripmill.sources.monthly import issue_rank
 
 SERVICE_MONTH = ("service_type", "pickup_month")
@@ -49,8 +52,9 @@ class DeliveryLog:
 
     Of each file the greatest ``issue_no`` counts, and of equal ones the last delivered. The log
     keeps each file's best record of a trip even if that loses to another file's, because it can
-    still win once a correction withdraws the survivor. A delivery takes effect when it is entered
-    in the log's index, which has one row per file and pickup month.
+    still win once a correction withdraws the survivor. It may keep the file's other records too,
+    except those of hot keys. A delivery takes effect when it is entered in the log's index, which
+    has one row per file and pickup month.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -69,8 +73,9 @@ class DeliveryLog:
         latest = {issue[:-1]: issue for issue in issues}
         if len(latest) < len(issues):
             delivery = delivery.where(among(_ISSUE, latest.values()))
-        best_of_file = keep_first(contenders(delivery), (*TRIP_KEY, "source_month"), SURVIVOR_ORDER)
-        self._records.record(best_of_file, number, clustered=True)
+        with scratch_tables(delivery.sparkSession) as store:
+            records = _without_hot_keys(contenders(delivery), store)
+            self._records.record(records, number, clustered=True)
         self._index.record(_index_of(delivery), number)
         entries = self._index.read().where(among(_FILE, latest))
         return Delivery(set(latest), partitions_of(entries, SERVICE_MONTH))
@@ -86,5 +91,19 @@ class DeliveryLog:
         return self._records.read(months).where(among(_FILE, delivery.files)).select(*TRIP_KEY)
 
 
+def _without_hot_keys(records: DataFrame, store: Store) -> DataFrame:
+    """Of an hour with over ``CROWDED_ROWS`` records, keep only each file's best record of a trip.
+
+    Readers have to deduplicate across files anyway, so the other hours aren't shuffled for it here.
+    """
+    place = ["service_type", "_slot"]
+    slotted = records.withColumn("_slot", slot_of("pickup_datetime", HOUR))
+    crowded = slotted.groupBy(*place).count().where(F.col("count") > CROWDED_ROWS)
+    crowded = broadcast_if_small(store(crowded))
+    sparse, dense = (join_null_safe(slotted, crowded, place, how) for how in ("anti", "semi"))
+    best_of_file = keep_first(dense, (*TRIP_KEY, "source_month"), SURVIVOR_ORDER)
+    return sparse.unionByName(best_of_file).drop("_slot")
+
+
 def _index_of(delivery: DataFrame) -> DataFrame:
     return delivery.select(*_ISSUE, pickup_month()).distinct()
