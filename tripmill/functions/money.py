@@ -44,6 +44,11 @@ def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
     return F.when(count == 1, amount).otherwise(add(whole * count, fraction * count))
 
 
+def divide(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """An amount over a whole number to nine places, null if that is 0."""
+    return F.try_divide(amount, count).cast(NUMERIC)
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """One number over another as a double, null if the other is 0."""
     return F.try_divide(to_column(numerator).cast("double"), to_column(denominator).cast("double"))
@@ -59,4 +64,4 @@ def mean(amount: ColumnOrName) -> Column:
 
     ``avg`` would stop at 13 places first, and rounding twice can move the last digit.
     """
-    return F.try_divide(F.sum(amount), F.count(amount)).cast(NUMERIC)
+    return divide(F.sum(amount), F.count(amount))

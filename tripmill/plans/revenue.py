@@ -25,14 +25,19 @@ REVENUE_COMPONENTS = {
     "revenue_monthly_total_amount": "total_amount",
     "revenue_monthly_congestion_surcharge": "congestion_surcharge",
 }
+_MEASURES = (*REVENUE_COMPONENTS.values(), "passenger_count", "trip_distance")
 
 
-def by_zone_month(fact: DataFrame) -> GroupedData:
-    """Group trips by ``REVENUE_KEY``. Zones go by name, so ids that share a name merge."""
+def by_zone_month(fact: DataFrame, *further: str) -> GroupedData:
+    """Group trips by ``REVENUE_KEY`` and any ``further`` columns.
+
+    Zones go by name, so ids that share a name merge.
+    """
     return fact.groupBy(
         F.col("pickup_zone").alias("revenue_zone"),
         month_start("pickup_datetime").alias("revenue_month"),
         "service_type",
+        *further,
     )
 
 
@@ -69,6 +74,40 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bookings(fact: DataFrame) -> DataFrame:
+    """Each group's sums and counts, apart for trips that are added and that are ``withdrawn``."""
+    return by_zone_month(fact, "withdrawn").agg(
+        trip_count().alias("n_trips"),
+        *(money.total(money.to_numeric(name)).alias(name) for name in _MEASURES),
+        *(F.count(name).alias(f"n_{name}") for name in _MEASURES),
+    )
+
+
+def booked_revenue(bookings: DataFrame) -> DataFrame:
+    """``monthly_zone_revenue`` of the trips that are left after all ``revenue_bookings``."""
+
+    def count(name: str) -> Column:
+        return F.expr(f"sum(if(withdrawn, -n_{name}, n_{name}))")
+
+    def total(name: str) -> Column:
+        added = F.expr(f"sum(if(withdrawn, 0, {name}))")
+        withdrawn = F.expr(f"sum(if(withdrawn, {name}, 0))")
+        return F.when(count(name) > 0, money.subtract(added, withdrawn))
+
+    passengers = money.ratio(total("passenger_count"), count("passenger_count"))
+    distance = money.divide(total("trip_distance"), count("trip_distance"))
+    return (
+        bookings.groupBy(*REVENUE_KEY)
+        .agg(
+            *(total(charge).alias(name) for name, charge in REVENUE_COMPONENTS.items()),
+            count("trips").alias("total_monthly_trips"),
+            passengers.alias("avg_montly_passenger_count"),
+            distance.alias("avg_montly_trip_distance"),
+        )
+        .where("total_monthly_trips > 0")
+    )
+
+
 def build_monthly_zone_revenue(warehouse: Warehouse) -> DataFrame:
     """Rebuild the stored revenue table from the stored fact table."""
     return warehouse.store(

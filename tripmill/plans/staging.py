@@ -108,14 +108,21 @@ def deciding_columns(wanted: Collection[str]) -> Sequence[str]:
     return SURVIVOR_ORDER[: max(used, default=0) + 1]
 
 
-def survivors(records: DataFrame, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
-    """The one record that stands for each trip. Records without a vendor belong to no trip."""
-    return _run(records, _survivor_steps(order))
+def survivors(
+    records: DataFrame, order: Sequence[str] = SURVIVOR_ORDER, apart: Sequence[str] = ()
+) -> DataFrame:
+    """The one record that stands for each trip. Records without a vendor belong to no trip.
+
+    Records that differ in a column named in ``apart`` don't compete.
+    """
+    return _run(records, _survivor_steps(order, apart))
 
 
-def stage_records(records: DataFrame, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
-    """Stage the meter records of any mix of services in one shuffle, keeping ``service_type``."""
-    return project(survivors(records, order), STAGED_COLUMNS, "service_type")
+def stage_records(
+    records: DataFrame, order: Sequence[str] = SURVIVOR_ORDER, apart: Sequence[str] = ()
+) -> DataFrame:
+    """Stage any mix of services' records in one shuffle, keeping ``service_type`` and ``apart``."""
+    return project(survivors(records, order, apart), STAGED_COLUMNS, "service_type", *apart)
 
 
 def read_staged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -154,15 +161,16 @@ def publish_staging_view(
     )
 
 
-def _survivor_steps(order: Sequence[str]) -> list[str]:
+def _survivor_steps(order: Sequence[str], apart: Sequence[str] = ()) -> list[str]:
     """The deduplication rule as steps of piped SQL, which serve both views and DataFrames.
 
     Spark applies the limit before the shuffle too, so a hot key sends one row per input partition.
     """
+    key = ", ".join([*TRIP_KEY, *apart])
     ranking = ", ".join(f"{name} NULLS LAST" for name in order)
     return [
         "WHERE vendorid IS NOT NULL",
-        f"EXTEND row_number() OVER (PARTITION BY {', '.join(TRIP_KEY)} ORDER BY {ranking}) _place",
+        f"EXTEND row_number() OVER (PARTITION BY {key} ORDER BY {ranking}) _place",
         "WHERE _place = 1",
         "DROP _place",
     ]

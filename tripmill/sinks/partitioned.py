@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -115,3 +116,11 @@ class BatchLedger(PartitionedTable):
     def record(self, rows: DataFrame, batch_id: int, clustered: bool = False) -> None:
         """Store ``rows`` as the contribution of a batch."""
         self.write(rows.withColumn("batch_id", F.lit(batch_id)), clustered)
+
+    def batches(self) -> dict[int, set[Partition]]:
+        """The partitions that each batch has rows in, with the values as text, from the folders."""
+        depth, found = len(self.partition_by), defaultdict(set)
+        for folder in files.glob(self.spark, self.path + "/*=*" * depth):
+            *texts, batch_id = (level.partition("=")[2] for level in folder.split("/")[-depth:])
+            found[int(batch_id)].add(tuple(None if t == _NULL_FOLDER else t for t in texts))
+        return dict(found)

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmill.functions.clock import day_of
+from tripmill.functions.columns import among
 from tripmill.maintenance.delivery_log import SERVICE_MONTH, contenders
-from tripmill.maintenance.fact_store import revenue_by_service_month
+from tripmill.operators.joins import join_null_safe
+from tripmill.operators.sizing import broadcast_if_small
 from tripmill.plans.facts import fact_trips
-from tripmill.plans.staging import stage_records, survivors
+from tripmill.plans.revenue import booked_revenue, revenue_bookings
+from tripmill.plans.staging import TRIP_KEY, stage_records
 from tripmill.schemas import TAXI_SERVICES
-from tripmill.sinks.partitioned import BatchLedger, PartitionedTable, partitions_of
+from tripmill.sinks.layout import short_scans
+from tripmill.sinks.partitioned import BatchLedger, Partition, PartitionedTable
+from tripmill.sources.monthly import PublishedFile
 from tripmill.streaming.arrivals import Arrivals, Batch
 
 
@@ -22,24 +29,67 @@ def maintain_revenue(
 ) -> DataFrame:
     """After every batch, make the stored revenue equal to a batch build over all files so far.
 
-    Running sums won't do, because a late repeat can displace a trip that was already counted. Each
-    batch's surviving records are kept by service and pickup month instead, and the months that a
-    batch touches are worked out afresh.
+    A late repeat can displace a trip that was already counted, so the records are kept, by service
+    and pickup month. A batch withdraws what its trips had contributed before, and books what they
+    contribute now. The revenue of the months that it touches is then added up from the bookings.
     """
 
-    def revenue_of(records: DataFrame) -> DataFrame:
-        return revenue_by_service_month(fact_trips(stage_records(records), zones))
+    def bookings_of(records: DataFrame) -> DataFrame:
+        staged = stage_records(records, apart=["withdrawn"])
+        return _with_month(revenue_bookings(fact_trips(staged, zones, "withdrawn")))
 
-    nothing = contenders(Batch(spark).records())
+    nothing = _records_of(Batch(spark))
+    no_bookings = bookings_of(nothing.withColumn("withdrawn", F.lit(False)))
     records = BatchLedger(spark, f"{folder}/records", nothing.schema, SERVICE_MONTH)
-    schema = revenue_of(nothing).schema
+    bookings = BatchLedger(spark, f"{folder}/bookings", no_bookings.schema)
+    schema = _with_month(booked_revenue(no_bookings)).schema
     revenue = PartitionedTable(spark, f"{folder}/revenue", schema, SERVICE_MONTH)
 
     def refresh(batch: Batch) -> None:
-        arrived = contenders(batch.records())
-        records.record(survivors(arrived), batch.number)
-        months = partitions_of(arrived, SERVICE_MONTH)
-        revenue.replace(months, revenue_of(records.read(months)))
+        records.record(_records_of(batch), batch.number, clustered=True)
+        last = max((number for number in bookings.batches() if number < batch.number), default=-1)
+        unbooked = {(*m, n) for n, held in records.batches().items() if n > last for m in held}
+        changes = bookings_of(_to_book(records, unbooked, last, _own_months(batch)))
+        with short_scans(spark):
+            bookings.record(changes, batch.number)
+        months = {partition[:-1] for partition in unbooked}
+        touched = bookings.read().where(among(SERVICE_MONTH, months))
+        revenue.replace(months, _with_month(booked_revenue(touched)))
 
     Arrivals(spark, source, folder, TAXI_SERVICES, files_per_batch).consume(refresh)
     return revenue.read().drop("pickup_month")
+
+
+def _records_of(batch: Batch) -> DataFrame:
+    return contenders(batch.records()).drop("source_month")
+
+
+def _with_month(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("pickup_month", day_of("revenue_month"))
+
+
+def _own_months(batch: Batch) -> set[Partition]:
+    labels = {service.table: service.label for service in TAXI_SERVICES}
+    return {(labels[file.table], str(file.month)) for file in map(PublishedFile.at, batch.paths)}
+
+
+def _to_book(
+    records: BatchLedger, unbooked: set[Partition], last_booked: int, own_months: set[Partition]
+) -> DataFrame:
+    """The ``unbooked`` records, and their earlier rivals both with them and as ``withdrawn``.
+
+    A trip without a new record is withdrawn and added alike. So in the files' own months, which are
+    mostly new, all earlier records can be taken. Only the few late keys have to be looked up.
+    """
+
+    def earlier(partitions: set[Partition]) -> DataFrame:
+        months = {partition[:-1] for partition in partitions}
+        return records.read(months).where(F.col("batch_id") <= last_booked)
+
+    own = {partition for partition in unbooked if partition[:-1] in own_months}
+    late = records.read(unbooked - own)
+    late_keys = broadcast_if_small(late.select(*TRIP_KEY).distinct())
+    looked_up = join_null_safe(earlier(unbooked - own), late_keys, TRIP_KEY, "semi")
+    new = records.read(own).unionByName(late).withColumn("withdrawn", F.lit(False))
+    rivals = earlier(own).unionByName(looked_up)
+    return new.unionByName(rivals.withColumn("withdrawn", F.explode(F.lit([False, True]))))
