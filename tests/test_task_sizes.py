@@ -1,8 +1,16 @@
 """What the jobs that write fact rows shuffle, and how much of it one task has to sort."""
 
+import re
+
+import pytest
+
 from tests.builders import records, trip, values, zones
+from tests.writes import watched_writes
 from tripmill.maintenance import delivery_log
 from tripmill.maintenance.fact_store import FactStore
+from tripmill.plans.queries import fact_trips
+from tripmill.session import session_settings
+from tripmill.sinks import layout
 
 JANUARY, FEBRUARY = "2019-01-15 08:30", "2019-02-15 08:30"
 
@@ -21,3 +29,27 @@ def test_only_crowded_hours_are_deduplicated_for_the_log(spark, tmp_path, monkey
 
     restated = store.apply_reissues(records(spark, trip(FEBRUARY, vendorid=None))).revenue
     assert values(restated, "old_total", "new_total") == [(3, 5)]
+
+
+@pytest.mark.parametrize(("own", "inside"), [("1g", layout.SPLIT_BYTES), ("1k", 1024)])
+def test_a_writing_task_gets_a_limited_share_of_a_shuffle(spark, own, inside):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with session_settings(spark, {setting: own}):
+        with layout.short_scans(spark):
+            assert spark.conf.get(setting) == str(inside)
+        assert spark.conf.get(setting) == own
+
+
+def partitions_before_the_fact(spark, query, dataset):
+    with watched_writes() as writes:
+        query(spark, dataset)
+    (steps,) = writes.plans("/fact_trips/")
+    return min(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", steps)))
+
+
+def test_a_larger_fact_table_is_written_in_more_parts(spark, awkward_dataset, monkeypatch):
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with monkeypatch.context() as patch:
+        patch.setattr(layout, "SPLIT_BYTES", 4096)
+        assert partitions_before_the_fact(spark, fact_trips, awkward_dataset) > own
+    assert partitions_before_the_fact(spark, fact_trips, awkward_dataset) == own

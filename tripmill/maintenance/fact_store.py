@@ -20,6 +20,7 @@ from tripmill.plans.facts import FACT_COLUMNS, FACT_KEY, fact_trips
 from tripmill.plans.revenue import REVENUE_KEY, monthly_zone_revenue
 from tripmill.plans.staging import STAGED_COLUMNS, TRIP_KEY, survivors
 from tripmill.session import run_concurrently
+from tripmill.sinks.layout import short_shuffles
 from tripmill.sinks.partitioned import Partition, PartitionedTable, partitions_of
 from tripmill.sinks.scratch import Store, materialize, scratch_tables
 
@@ -91,7 +92,8 @@ class FactStore:
         of a trip and the trips of a month, in tasks of even size.
         """
         records = self._log.read(months).repartitionByRange("service_type", "pickup_datetime")
-        self.fact.replace(months, self._fact_of(records), clustered=True)
+        with short_shuffles(records):
+            self.fact.replace(months, self._fact_of(records), clustered=True)
 
     def _patch(self, logged: Delivery, months: set[Partition]) -> None:
         """Bring the trips that a delivery mentions up to date in some stored months."""

@@ -1,4 +1,4 @@
-"""Broadcasts behind a check of the size."""
+"""The size of a frame's files, and broadcasts behind a check of it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 SMALL_BYTES = 10 * 1024 * 1024
 
+# Spark takes a source of unknown size to hold exabytes.
+_UNKNOWN_BYTES = 2**50
+
+
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` is computed from, leaving out the sources of unknown size."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
 
 def is_small(df: DataFrame, limit_bytes: int = SMALL_BYTES) -> bool:
     """Whether the files behind ``df`` show it to be within the limit. An unknown size is not."""

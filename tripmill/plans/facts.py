@@ -12,6 +12,7 @@ from tripmill.plans.descriptions import described
 from tripmill.plans.staging import STAGED_COLUMNS, read_staged, staging_view
 from tripmill.plans.zones import DIM_ZONES, attach_both_zones
 from tripmill.schemas import TAXI_SERVICES, Service
+from tripmill.sinks.layout import short_shuffles
 from tripmill.sinks.warehouse import ReadTable, Warehouse
 from tripmill.sources.dataset import read_zones
 
@@ -56,14 +57,15 @@ def store_fact_trips(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     Deduplication has spread the trips evenly, and a fact row is three times as large as a meter
     record. So they aren't shuffled again, at the price of a file per task and month.
     """
-    return warehouse.store(
-        described(fact).select("*", pickup_month()),
-        FACT_TRIPS,
-        partition_by=["service_type", "pickup_month"],
-        hidden=["pickup_month"],
-        description="Green and yellow taxi trips between known zones, with both ends' names.",
-        clustered=True,
-    )
+    with short_shuffles(fact):
+        return warehouse.store(
+            described(fact).select("*", pickup_month()),
+            FACT_TRIPS,
+            partition_by=["service_type", "pickup_month"],
+            hidden=["pickup_month"],
+            description="Green and yellow taxi trips between known zones, with both ends' names.",
+            clustered=True,
+        )
 
 
 def read_stored_fact(warehouse: Warehouse, period: Period) -> DataFrame:

@@ -5,15 +5,19 @@ from __future__ import annotations
 import threading
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tripmill.operators.sizing import scanned_bytes
 from tripmill.session import session_settings
 
 # Trips take ten to twenty-five times as much room in a sort as they do in a file.
 SPLIT_BYTES = 24 * 1024 * 1024
 
+# And about three times as much in a shuffle.
+_SHUFFLE_GROWTH = 3
+
 _lock = threading.Lock()
 _open_blocks: Counter[SparkSession] = Counter()
 _restorers: dict[SparkSession, ExitStack] = {}
@@ -30,9 +34,9 @@ def parquet_writer(df: DataFrame) -> DataFrameWriter:
 def short_scans(spark: SparkSession) -> Iterator[None]:
     """Give a task at most ``SPLIT_BYTES`` of files, or one row group, inside a ``with`` block.
 
-    A task that writes to several partitions first sorts all that it reads, so without a shuffle
-    the scan decides how much memory it needs. Blocks of several threads may overlap; the session
-    gets its own setting back when the last one ends.
+    A task that writes to several partitions first sorts all that it reads, so that decides how much
+    memory it needs. Nor are the partitions of a shuffle merged beyond this size. Blocks of several
+    threads may overlap; the session gets its own settings back when the last one ends.
     """
     with _lock:
         if not _open_blocks[spark]:
@@ -49,12 +53,26 @@ def short_scans(spark: SparkSession) -> Iterator[None]:
                 _restorers.pop(spark).close()
 
 
+def short_shuffles(df: DataFrame) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, shuffle the trips behind ``df`` in parts of about ``SPLIT_BYTES``.
+
+    With a fixed number of partitions, a task's share would grow with the table until it spills.
+    """
+    own = df.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    needed = scanned_bytes(df) * _SHUFFLE_GROWTH // SPLIT_BYTES
+    more = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(needed)}
+    return session_settings(df.sparkSession, more if needed > own else {})
+
+
 def _shorter_splits(spark: SparkSession) -> dict[str, str]:
     """The cost of opening a file shrinks in step, so that small files make no more tasks."""
     own = spark._jsparkSession.sessionState().conf()
     split = min(own.filesMaxPartitionBytes(), SPLIT_BYTES)
     open_cost = own.filesOpenCostInBytes() * split // own.filesMaxPartitionBytes()
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
     return {
+        advisory: str(min(units.byteStringAsBytes(spark.conf.get(advisory)), SPLIT_BYTES)),
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.files.openCostInBytes": str(open_cost),
     }
