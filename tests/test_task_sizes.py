@@ -9,6 +9,7 @@ from tests.writes import watched_writes
 from tripmill.maintenance import delivery_log
 from tripmill.maintenance.fact_store import FactStore
 from tripmill.plans.queries import fact_trips
+from tripmill.quality.queries import document_model_columns
 from tripmill.session import session_settings
 from tripmill.sinks import layout
 
@@ -53,3 +54,21 @@ def test_a_larger_fact_table_is_written_in_more_parts(spark, awkward_dataset, mo
         patch.setattr(layout, "SPLIT_BYTES", 4096)
         assert partitions_before_the_fact(spark, fact_trips, awkward_dataset) > own
     assert partitions_before_the_fact(spark, fact_trips, awkward_dataset) == own
+
+
+def test_larger_models_are_documented_from_more_parts(spark, awkward_dataset, monkeypatch):
+    monkeypatch.setattr(layout, "SPLIT_BYTES", 4096)
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_before_the_fact(spark, document_model_columns, awkward_dataset) > own
+
+
+def test_the_models_are_counted_in_short_scans(spark, awkward_dataset, monkeypatch):
+    splits = []
+
+    def noted(dictionary):
+        splits.append(int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+        return dictionary
+
+    monkeypatch.setattr("tripmill.quality.queries.materialize", noted)
+    assert document_model_columns(spark, awkward_dataset).count() == 86
+    assert splits == [layout.SPLIT_BYTES]

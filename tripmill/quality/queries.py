@@ -29,6 +29,8 @@ from tripmill.schemas import (
     TAXI_SERVICES,
     YELLOW,
 )
+from tripmill.sinks.layout import short_scans
+from tripmill.sinks.scratch import materialize
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.dataset import open_dataset, read_pickups, read_table, read_zones
 
@@ -54,7 +56,9 @@ def document_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data dictionary: every model's columns with types, descriptions, checks and nulls."""
     warehouse = open_dataset(spark, data_dir, *TAXI_SERVICES)
     raise_failures(build_models(warehouse))
-    return data_dictionary(warehouse)
+    # Counting runs the staging views, whose tasks sort all that they scan.
+    with short_scans(spark):
+        return materialize(data_dictionary(warehouse))
 
 
 def check_unique_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
